@@ -38,7 +38,7 @@ def suggest_contacts(
     hubs = hot_keys(friends, "via", above=max_ordinary)
 
     ordinary = friends.where(~is_hot(hubs, "via"))
-    next_largest = hot_keys(ordinary, "via", above=max_ordinary) if hubs else []
+    next_largest = hot_keys(ordinary, "via", above=max_ordinary) if hubs else {}
     candidates = (
         salted_join(ordinary, ordinary.toDF("cid", "via"), "via", spread=["uid"], hot=next_largest)
         .groupBy(*PAIR)

@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only when both sides come straight out o
 only by the size of its input. A lookup in an aggregate, or one that fans out, needs a salt.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,15 @@ from tweetloom.sources.scratch import stash_measured
 HOT_KEY_ROWS = "spark.tweetloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key that misses the list holds at most this fraction of the rows, and takes the ordinary path.
+# A key that misses the list holds at most one in this many rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 4096
 
-# Keys are known by their 64-bit hash. A collision only sends a small key down the careful path.
-HotKeys = Sequence[int]
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 16
+
+# The number of salts for each hot key, largest key first. Keys are known by their 64-bit hash;
+# a collision only sends a small key down the careful path.
+HotKeys = Mapping[int, int]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -40,11 +45,15 @@ def hot_keys(
     """
     limit = hot_key_rows(rows.sparkSession) if above is None else above
     if at_most is not None and at_most <= limit:
-        return []
+        return {}
     size = F.count("*") if weight is None else F.sum(weight)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
     largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "key")
-    return [row.key for row in largest.limit(_MAX_HOT_KEYS).collect()]
+    all_tasks = shuffle_partitions(rows.sparkSession)
+    return {
+        key: _SALTS_PER_TASK * min(2 ** int(math.log2(size / max(limit, 1))), all_tasks)
+        for key, size in largest.limit(_MAX_HOT_KEYS).collect()
+    }
 
 
 def stash_with_hot_keys(rows: DataFrame, label: str, *keys: str) -> tuple[DataFrame, HotKeys]:
@@ -53,7 +62,7 @@ def stash_with_hot_keys(rows: DataFrame, label: str, *keys: str) -> tuple[DataFr
     return stored, hot_keys(stored, *keys, at_most=size["rows"])
 
 
-def is_hot(hot: HotKeys, *keys: str) -> Column:
+def is_hot(hot: Collection[int], *keys: str) -> Column:
     """Whether the row's key is one of the hot keys."""
     if not hot:
         return F.lit(False)
@@ -61,19 +70,24 @@ def is_hot(hot: HotKeys, *keys: str) -> Column:
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
+def _salt_count(hot: HotKeys, key: str) -> Column:
+    count = F.when(~is_hot(hot, key), 1)
+    for salts in sorted(set(hot.values())):
+        count = count.when(is_hot([known for known in hot if hot[known] == salts], key), salts)
+    return count
+
+
 def with_salt(facts: DataFrame, key: str, hot: HotKeys, spread: Sequence[str]) -> DataFrame:
     """Add `salt`: 0 for ordinary keys, and a hash of the `spread` columns for hot ones.
 
     The salt is never random, so a task that runs again sends every row to the same place.
     """
-    salt = F.pmod(F.hash(*spread), F.lit(shuffle_partitions(facts.sparkSession)))
-    return facts.withColumn("salt", F.when(is_hot(hot, key), salt).otherwise(0))
+    return facts.withColumn("salt", F.pmod(F.xxhash64(*spread), _salt_count(hot, key)).cast("int"))
 
 
 def with_every_salt(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Add `salt`, repeating the rows of hot keys for each value that `with_salt` can give."""
-    salts = F.when(is_hot(hot, key), shuffle_partitions(lookup.sparkSession)).otherwise(1)
-    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(hot, key) - 1)))
 
 
 def salted_join(
