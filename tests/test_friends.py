@@ -108,7 +108,7 @@ def test_unusable_ids_are_set_aside(spark, tmp_path):
     assert set(column_of(spark.read.parquet(str(tmp_path / "aside")))) == set(users[:3])
 
 
-def test_search_through_the_index_finds_the_same(spark, data_dir):
+def test_search_term_by_term_finds_the_same(spark, data_dir):
     tweets = tweets_table(spark, data_dir)
     requests = input_table(spark, data_dir, "contact_requests")
     found = search_contacts(requests, tweets, queries.pair_scores(spark, data_dir), max_scans=0)

@@ -91,10 +91,6 @@ def test_masks(apply, tweet, banned, everywhere, whole):
     assert apply(text.mask_whole_tokens, tweet, banned) == whole
 
 
-def test_fragments_overlap_and_keep_emoji_whole(apply):
-    assert apply(lambda value: text.fragments(value, 2), "a😀\nb") == ["a😀", "😀\n", "\nb"]
-
-
 def test_tags_are_lower_case_and_never_empty(apply):
     assert apply(tags.tags, ",Été,,ÉTÉ, x,") == ["été", "été", " x"]
     assert apply(tags.distinct_tags, "A,a,b") == ["a", "b"]

@@ -52,14 +52,15 @@ def _scanned(data_dir: str) -> list[dict]:
         except TypeError:
             record = None
         if line.strip(" \t"):
-            rows.append({"line_no": line_no, "malformed": not record} | (record or _fit({}, schema)))
+            fields = record or _fit({}, schema)
+            rows.append({"line_no": line_no, "malformed": not record, **fields})
     return rows
 
 
 @pytest.fixture
 def dump_as_deliveries(spark, data_dir, tmp_path) -> str:
     """Input tables whose `raw_tweets` are the dump's records, as plain Python parses them."""
-    rows = [row | {"arrival_no": row["line_no"], "received_at": at(0)} for row in _scanned(data_dir)]
+    rows = [dict(row, arrival_no=row["line_no"], received_at=at(0)) for row in _scanned(data_dir)]
     return write_inputs(tmp_path, {"raw_tweets": rows})
 
 

@@ -55,7 +55,7 @@ def test_the_last_line_wins_and_loading_twice_changes_nothing(spark, tmp_path):
     for action in ("inserted", "unchanged"):
         loaded = jobs.bulk_load(str(tmp_path / "*.csv"), table, str(tmp_path / "bad"), layout)
         assert loaded.rejected_lines == 1
-        assert sorted(cells.effect_of(table.versions(), loaded.version).collect()) == [
+        assert sorted(table.outcome(loaded.version).collect()) == [
             ("j", "f", "body", "second", action),
             ("k", "f", "body", "new", action),
             ("k", "f", "remark", "note", action),

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_topics_explain_the_words(spark, large_dir):
 
 def test_a_stored_topic_model_labels_tweets_as_before(spark, tmp_path):
     themes = [["sun", "Moon", "star"], ["cat", "dog", "ox"]]
-    worded = spark.createDataFrame([(no, themes[no % 2]) for no in range(40)], ["id", "topic_words"])
+    worded = spark.createDataFrame(list(enumerate(themes * 20)), ["id", "topic_words"])
     topics = dict(learn_topics(worded, str(tmp_path)).select("id", "topic").collect())
     again = Grouping.load(spark, str(tmp_path / "model")).assign(word_vectors(worded), "topic")
     assert dict(again.select("id", "topic").collect()) == topics
@@ -116,7 +117,7 @@ def test_recommendations_beat_popularity(spark, large_dir, tmp_path):
     authors = Counter(tag for used in past.values() for tag in used)
     ranking = sorted(authors, key=lambda tag: (-authors[tag], tag))
     baseline = sum(
-        bool(future[user].intersection([t for t in ranking[: len(used) + 10] if t not in used][:10]))
+        not future[user].isdisjoint(islice((tag for tag in ranking if tag not in used), 10))
         for user, used in past.items()
     )
     popular = input_word_list(spark, large_dir, "popular_hashtags")

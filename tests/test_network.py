@@ -104,7 +104,7 @@ def test_core_numbers(spark, data_dir, near):
     assert sorted(queries.contact_core_numbers(spark, data_dir).collect()) == _cores(near)
 
 
-def test_cores_of_a_clique_with_a_ring_a_tail_and_a_star(spark):
+def test_cores_of_a_clique_with_a_ring_a_tail_and_a_star(spark, strained):
     edges = [*combinations("abcde", 2), *pairwise("apqrsb"), *pairwise("ctuvwxyz")]
     edges += [("hub", fan) for fan in range(60)]
     found = core_numbers(contact_graph(replies_frame(spark, edges)))
@@ -175,7 +175,7 @@ def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, strained, max_ordi
     expected = []
     for user in sorted(friends):
         counts = Counter(other for friend in friends[user] for other in friends[friend])
-        ranked = sorted((-n, other) for other, n in counts.items() if other not in known[user] | {user})
+        ranked = sorted((-counts[other], other) for other in counts.keys() - known[user] - {user})
         expected += [(user, no, other, -n) for no, (n, other) in enumerate(ranked[:10], start=1)]
     found = suggest_contacts(directed_counts(tweets), max_ordinary=max_ordinary)
     assert sorted(found.collect()) == expected

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import word_list
 from tests.support import assert_same_rows, column_of, rows_of
 from tweetloom.operators import ordering, skew
+from tweetloom.operators.phrases import find_phrases
 from tweetloom.operators.ranges import interval_join
 
 pytestmark = pytest.mark.usefixtures("strained")
@@ -24,8 +25,8 @@ def facts(spark):
 def test_hot_keys_are_the_large_ones(facts):
     hot = skew.hot_keys(facts, "key")
     assert set(column_of(facts.where(skew.is_hot(hot, "key")))) == {"hot", None}
-    assert skew.hot_keys(facts, "key", above=50) == hot[:1]
-    assert skew.hot_keys(facts, "key", above=900) == []
+    assert list(skew.hot_keys(facts, "key", above=50)) == list(hot)[:1]
+    assert skew.hot_keys(facts, "key", above=900) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -108,4 +109,27 @@ def test_short_and_long_word_lists_match_alike(spark, max_inline):
     assert sifted(True) == [["Dog", "cat", "Dog"], [], [], ["cat"] * 20]
     assert sifted(False) == [["sun"], [], ["moon"], []]
     words = rows.select(F.explode("items").alias("item"), "id")
-    assert sorted(column_of(animals.exclude(words, "item", ["id"]))) == ["Dog", "Dog", "moon", "sun"]
+    unlisted = animals.exclude(words, "item", ["id"])
+    assert sorted(column_of(unlisted)) == ["Dog", "Dog", "moon", "sun"]
+
+
+def test_phrases_are_found_as_plain_containment_finds_them(spark):
+    chance = random.Random(6)
+
+    def babble(longest):
+        return "".join(chance.choices("abA 😀\0", k=chance.randrange(1, longest)))
+
+    texts = [(chance.choice("xxxyt"), no, babble(20)) for no in range(60)]
+    phrases = sorted({(chance.choice("xxxyp"), babble(4)) for _ in range(40)})
+    found = find_phrases(
+        spark.createDataFrame(texts, ["key", "id", "content"]),
+        spark.createDataFrame(phrases, ["key", "phrase"]),
+        "key",
+        spread=["id"],
+    )
+    assert sorted(found.collect()) == sorted(
+        (key, no, phrase)
+        for key, no, text in texts
+        for owner, phrase in phrases
+        if owner == key and phrase in text
+    )

@@ -82,7 +82,7 @@ def test_a_failed_merge_leaves_the_users_readable_and_a_second_one_idle(spark, t
     assert rows_of(table.read()) == before
 
     for name, action in (("second", "updated"), ("again", "kept")):
-        merged = incremental.outcome(table, incremental.merge_users(table, newer, name))
+        merged = table.outcome(incremental.merge_users(table, newer, name).version)
         assert merged.select("tweet_id_str", "action").collect() == [("2", action)]
 
 

@@ -1,7 +1,6 @@
 """Files, tables and the scratch folder."""
 
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -28,7 +27,7 @@ def test_a_table_is_replaced_only_on_request(spark, tmp_path):
 
 def test_csv_gives_every_string_back(spark, tmp_path):
     chance = random.Random(3)
-    pieces = [",", '"', '""', "\\", "\r", "\n", "\r\n", " ", "\t", "#", "é", "😀", "\\N", "null", "a"]
+    pieces = [*',"\\\r\n \t#é😀a', '""', "\r\n", "\\N", "null"]
     values = [None, "", *pieces, "x" * 100_000, "\0", "a\0b", "\ufeffa"]
     values += ["".join(chance.choices(pieces, k=chance.randrange(2, 6))) for _ in range(600)]
     rows = [(value, chance.choice(values), value) for value in values] + [(None, None, None)]
@@ -81,7 +80,7 @@ def test_upserts_survive_compaction(spark, tmp_path):
 
     first = put("a", 0, 3)
     put("b", 2, 4)
-    table.compact()
+    table.compact(fan_in=2)
     assert table.versions().count() == 4
     put("a", 0, 9)
     put("c", 0, 1)
@@ -89,6 +88,15 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert dict(table.read(as_of=first.version).collect()) == {0: "a", 1: "a", 2: "a"}
 
 
+def test_compaction_keeps_few_batches_and_every_row(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"))
+    for no in range(14):
+        table.append(spark.range(no, no + 1, numPartitions=1), f"batch-{no}")
+        table.compact(fan_in=3)
+        assert len(table.batches()) <= 4
+    assert sorted(column_of(table.read())) == list(range(14))
+
+
 def test_scratch_lies_in_the_configured_folder_and_leaves_the_rest_alone(spark, tmp_path):
     (tmp_path / "theirs").write_text("keep")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
@@ -96,11 +104,11 @@ def test_scratch_lies_in_the_configured_folder_and_leaves_the_rest_alone(spark,
             loop = scratch.LoopState("count")
             state = spark.range(3)
             for _ in range(4):
-                state, figures = loop.save(state.select((F.col("id") + 1).alias("id")), top=F.max("id"))
+                state, figures = loop.save(state.selectExpr("id + 1 AS id"), top=F.max("id"))
             assert figures == {"rows": 3, "top": 6}
             assert len(list(tmp_path.glob("*/count-*"))) == 2
             scratch.clear_scratch(spark)
-    assert list(Path(tmp_path).iterdir()) == [tmp_path / "theirs"]
+    assert list(tmp_path.iterdir()) == [tmp_path / "theirs"]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, delivery, json_line, profile, write_gzip
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, rows_of, settings, stated_rows
 from tweetloom.ingest.inputs import raw_tweets
 from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.lines import watch_lines
@@ -47,11 +47,21 @@ def test_a_batch_that_is_handed_over_twice_counts_once(spark, tmp_path, feed):
 
 
 def test_other_borders_and_compaction_give_the_same_table(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_OPEN_BATCHES", 2)
+    monkeypatch.setattr(runner, "COMPACTION_FAN_IN", 2)
     job = ReplySessions(spark, str(tmp_path))
     sessions = replay_rows(raw_tweets(spark, odd_dir), job, parts=6)
     assert_same_rows(rows_of(sessions), stated_rows(odd_dir, "stream_reply_sessions"))
-    assert job.sessions.versions().select("version").distinct().count() <= 2
+    assert len(job.sessions.batches()) < 6
+
+
+def test_ids_are_forgotten_only_on_request(spark, tmp_path, feed):
+    for memory, expected in (("1 hour", 1), ("1 millisecond", 2)):
+        job = PairScores(spark, str(tmp_path / f"job-{expected}"))
+        with settings(spark, {runner.FORGET_IDS_AFTER: memory}):
+            feed(job, delivery(expected, answers=memory))
+            feed(job, delivery(99))
+            pairs = feed(job, delivery(expected, answers=memory))
+        assert dict(pairs.select("cid", "reply_count").collect())[memory] == expected
 
 
 def test_a_late_reply_joins_two_conversations(spark, tmp_path, feed):

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingest", "friends", "keyed", "text", "hashtags", "network", "models", "plans", "streaming")
+AREAS = (
+    "ingest",
+    "friends",
+    "keyed",
+    "text",
+    "hashtags",
+    "network",
+    "models",
+    "plans",
+    "streaming",
+)
 
 
 def queries_of(area: str) -> dict[str, Query]:

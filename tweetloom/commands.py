@@ -169,7 +169,8 @@ def build(
 ) -> None:
     """Run or resume the whole graph build, from raw tweets to the keyed table."""
     raw = read_deliveries(spark, source, source_format)
-    graph = GraphBuild(raw, read_word_list(spark, popular, "popular_hashtags"), output)
+    excluded = read_word_list(spark, popular, "popular_hashtags")
+    graph = GraphBuild(raw, excluded, output, read_once=source_format == "json")
     graph.run(stages.split(","))
     graph.row_counts().show(truncate=False)
 
@@ -218,7 +219,7 @@ def stream_load(spark: SparkSession, source: str, output: str, *, every: str | N
 
 def stream(
     spark: SparkSession,
-    table: Literal[tuple(_TWEET_STREAMS)],
+    table: Literal["users", "pairs", "hashtags", "replies", "retweets"],
     source: str,
     output: str,
     *,

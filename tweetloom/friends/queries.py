@@ -1,4 +1,4 @@
-"""Friend table queries over a folder of input tables. What they store goes to the scratch folder."""
+"""Pair queries over a folder of input tables. What they store goes to the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +63,12 @@ def retweet_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_pairs(stored_tweets(spark, data_dir, *pairs.TWEET_COLUMNS), "retweet")
 
 
+def pair_text_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts and hashtags between each two users, in pages of a hundred tweets."""
+    pages = pairs.text_pages(stored_tweets(spark, data_dir, *pairs.TWEET_COLUMNS))
+    return write_table(pages, new_folder(spark, "pair-pages"))
+
+
 def friend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of users who interacted, scored by how often and by their shared hashtags."""
     return write_table(_friends(spark, data_dir), new_folder(spark, "friends"))

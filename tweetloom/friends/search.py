@@ -1,8 +1,8 @@
 """Batches of requests for the contacts with whom a user exchanged a phrase or a hashtag.
 
 Equal requests are one question and are answered once. A question is normally tried on each of its
-user's tweets. For a user with many different questions that would cost questions times tweets,
-so their tweets are indexed by tag and text fragment, and a question meets only likely ones.
+user's tweets. For a user with many different questions that would cost questions times tweets, so
+there the hits are counted once per phrase and per tag, and the answers are put together from those.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 from tweetloom.friends.contacts import scored_contacts
 from tweetloom.friends.pairs import KINDS, PAIR, find_hubs, from_both_ends, interactions
 from tweetloom.functions.tags import distinct_tags
-from tweetloom.functions.text import fragments
 from tweetloom.operators.ordering import top_per_key
-from tweetloom.operators.skew import HotKeys, hot_keys, is_hot, salted_join, stash_with_hot_keys
+from tweetloom.operators.phrases import find_phrases
+from tweetloom.operators.skew import (
+    HotKeys,
+    hot_keys,
+    is_hot,
+    join_both_ends,
+    salted_join,
+    stash_with_hot_keys,
+)
 from tweetloom.session import together
 from tweetloom.sources.scratch import stash
 
-MAX_SCANS_PER_USER = 64
+MAX_SCANS_PER_USER = 16
 
-_QUESTION = ["uid", "wanted", "phrase", "tag"]
+_QUESTION = ["uid", "wanted", "phrase", "hashtag"]
+_TERMS = ("phrase", "hashtag")
+_FINDINGS = ["cid", "phrase_hits", "hashtag_hits", "score"]
 _BOTH = "both"
-_FRAGMENT_LENGTH = 3
-# Longer than any fragment, so that the two kinds of index key never coincide.
-_TAG_KEY = "tag:"
 
 
 def search_contacts(
@@ -42,24 +48,18 @@ def search_contacts(
         lambda: find_hubs(interactions(tweets)),
     )
     questions = asked.select(*_QUESTION).distinct()
-    indexed = hot_keys(questions, "uid", above=max_scans)
-
-    scanned = questions.where(~is_hot(indexed, "uid"))
-    hits = _hits(salted_join(exchanges, scanned, "uid", spread=["id"], hot=hubs))
-    if indexed:
-        theirs = is_hot(indexed, "uid")
-        likely = _likely(questions.where(theirs), exchanges.where(theirs))
-        fallback = _closest(questions.where(theirs), contacts.where(theirs), count, indexed)
-        hits = hits.unionByName(_hits(likely)).unionByName(fallback)
-
-    counted = hits.groupBy(*_QUESTION, "cid").agg(
-        F.count_if("has_phrase").alias("phrase_hits"), F.count_if("has_tag").alias("hashtag_hits")
-    )
-    scored = salted_join(counted, contacts, PAIR, spread=_QUESTION, hot=indexed)
+    busy = hot_keys(questions, "uid", above=max_scans)
+
+    is_busy = is_hot(busy, "uid")
+    inputs = questions, exchanges, contacts
+    found = _by_scanning(*(rows.where(~is_busy) for rows in inputs), hubs)
+    if busy:
+        found = found.unionByName(_by_terms(*(rows.where(is_busy) for rows in inputs), busy, count))
+
     order = [(F.col("phrase_hits") + F.col("hashtag_hits")).desc(), F.desc("score"), "cid"]
-    answers = top_per_key(scored, _QUESTION, order, count)
+    answers = top_per_key(found, _QUESTION, order, count)
     answered = salted_join(asked, answers, _QUESTION, spread=["request_id"], hot=much_asked)
-    return answered.select("request_id", "rank", "cid", "phrase_hits", "hashtag_hits", "score")
+    return answered.select("request_id", "rank", *_FINDINGS)
 
 
 def _as_questions(requests: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _as_questions(requests: DataFrame) -> DataFrame:
             F.col("user_id_str").alias("uid"),
             F.col("kind").alias("wanted"),
             F.coalesce("phrase", F.lit("")).alias("phrase"),
-            F.coalesce(F.lower("hashtag"), F.lit("")).alias("tag"),
+            F.coalesce(F.lower("hashtag"), F.lit("")).alias("hashtag"),
         )
         .distinct()
     )
@@ -101,39 +101,84 @@ def _is_wanted() -> Column:
     return (wanted == kind) | (wanted == _BOTH) | (kind == _BOTH)
 
 
-def _hits(tried: DataFrame) -> DataFrame:
-    phrase = F.col("phrase")
-    return tried.where(_is_wanted()).select(
-        *_QUESTION,
-        "cid",
-        ((phrase != "") & F.col("content").contains(phrase)).alias("has_phrase"),
-        F.array_contains("tags", F.col("tag")).alias("has_tag"),
+def _by_scanning(
+    questions: DataFrame, exchanges: DataFrame, contacts: DataFrame, hubs: HotKeys
+) -> DataFrame:
+    """Every contact that a question covers, with its hits and score."""
+    has_phrase = (F.col("phrase") != "") & F.col("content").contains(F.col("phrase"))
+    return (
+        salted_join(exchanges, questions, "uid", spread=["id"], hot=hubs)
+        .where(_is_wanted())
+        .groupBy(*_QUESTION, "cid")
+        .agg(
+            F.count_if(has_phrase).alias("phrase_hits"),
+            F.count_if(F.array_contains("tags", F.col("hashtag"))).alias("hashtag_hits"),
+        )
+        .join(contacts, PAIR)
+        .select(*_QUESTION, *_FINDINGS)
     )
 
 
-def _likely(questions: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Each question with its user's tweets that hold its tag or the start of its phrase."""
+def _term(field: Column, text: str) -> Column:
+    """One phrase or one tag, as sought in one user's tweets of the wanted kinds."""
+    return F.struct("uid", "wanted", field.alias("field"), F.col(text).alias("text"))
+
 
-    def keyed(rows: DataFrame, keys: Column, *columns: str) -> DataFrame:
-        each = rows.select(*columns, F.explode(keys).alias("key"))
-        return each.withColumn("key", F.struct("uid", "key"))
+def _for_each_wanted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("wanted", F.explode(F.lit([*KINDS, _BOTH]))).where(_is_wanted())
 
-    held = F.concat(
-        F.transform("tags", lambda tag: F.concat(F.lit(_TAG_KEY), tag)),
-        *(fragments(F.col("content"), length + 1) for length in range(_FRAGMENT_LENGTH)),
+
+def _term_hits(questions: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """(term, cid, hits) for the questions' phrases and for all tags."""
+    phrases = questions.select("uid", "phrase").where(F.col("phrase") != "").distinct()
+    worded = find_phrases(exchanges.drop("tags"), phrases, "uid", spread=["id"])
+    by_phrase = worded.select(*PAIR, "kind", F.lit("phrase"), "phrase")
+    by_tag = exchanges.select(*PAIR, "kind", F.lit("hashtag"), F.explode("tags"))
+    matches = _for_each_wanted(by_phrase.union(by_tag).toDF(*PAIR, "kind", "field", "text"))
+    term = _term(F.col("field"), "text").alias("term")
+    return matches.groupBy(term, "cid").agg(F.count("*").alias("hits"))
+
+
+def _by_terms(
+    questions: DataFrame, exchanges: DataFrame, contacts: DataFrame, busy: HotKeys, count: int
+) -> DataFrame:
+    """The contacts that can be among a question's first `count`, with their hits and score.
+
+    They are those that its rarer term hits, the leaders for its commoner term, and the leaders by
+    score. Any other contact has `count` better ones ahead of it in one of the last two lists.
+    """
+    hits = stash(_term_hits(questions, exchanges), "term-hits")
+    terms = {f"{field}_term": _term(F.lit(field), field) for field in _TERMS}
+    sought = questions.withColumns(terms)
+    popular = hot_keys(sought.select(F.explode(F.array(*terms)).alias("term")), "term")
+    sized = join_both_ends(sought, hits.groupBy("term").count(), popular, "left", tuple(terms))
+    by_size = [
+        F.struct(F.col(f"{term}_count").alias("size"), F.col(term).alias("term")) for term in terms
+    ]
+
+    def contacts_for(choice: Column, lists: DataFrame) -> DataFrame:
+        chosen = sized.select(*_QUESTION, choice["term"].alias("term"))
+        listed = lists.select("term", "cid")
+        return salted_join(chosen, listed, "term", spread=_QUESTION, hot=popular).drop("term")
+
+    by_score = [F.desc("score"), "cid"]
+    scored_hits = hits.withColumn("uid", F.col("term.uid")).join(contacts, PAIR)
+    term_leaders = top_per_key(scored_hits, ["term"], [F.desc("hits"), *by_score], count)
+    leaders = top_per_key(_for_each_wanted(contacts), ["uid", "wanted"], by_score, count)
+    candidates = (
+        salted_join(questions, leaders, ["uid", "wanted"], spread=_QUESTION, hot=busy)
+        .select(*_QUESTION, "cid")
+        .unionByName(contacts_for(F.least(*by_size), hits))
+        .unionByName(contacts_for(F.greatest(*by_size), term_leaders))
+        .distinct()
+        .withColumns(terms)
     )
-    sought = F.array(F.concat(F.lit(_TAG_KEY), "tag"), F.left("phrase", F.lit(_FRAGMENT_LENGTH)))
-    probes = keyed(questions, sought, *_QUESTION)
-    index = keyed(exchanges, F.array_distinct(held), *PAIR, "id").drop("uid")
-    postings, common = stash_with_hot_keys(index, "search-index", "key")
-    met = salted_join(postings, probes, "key", spread=["id"], hot=common)
-    return met.drop("key").distinct().join(exchanges, [*PAIR, "id"])
-
-
-def _closest(questions: DataFrame, contacts: DataFrame, count: int, users: HotKeys) -> DataFrame:
-    """The only contacts that can make a question's list without a hit: those that score best."""
-    offered = contacts.withColumn("wanted", F.explode(F.lit([*KINDS, _BOTH]))).where(_is_wanted())
-    best = top_per_key(offered, ["uid", "wanted"], [F.desc("score"), "cid"], count)
-    joined = salted_join(questions, best, ["uid", "wanted"], spread=_QUESTION, hot=users)
-    no_hits = (F.lit(False).alias(name) for name in ("has_phrase", "has_tag"))
-    return joined.select(*_QUESTION, "cid", *no_hits)
+
+    # The same few leaders turn up in every question of a user.
+    found, favourites = stash_with_hot_keys(candidates, "candidates", "cid")
+    for field in _TERMS:
+        counts = hits.toDF(f"{field}_term", "cid", f"{field}_hits")
+        on = ["cid", f"{field}_term"]
+        found = salted_join(found, counts, on, "left", spread=_QUESTION, hot=favourites)
+    scored = salted_join(found, contacts, ["cid", "uid"], spread=_QUESTION, hot=favourites)
+    return scored.select(*_QUESTION, *_FINDINGS).fillna(0)

@@ -11,6 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """`value` as a column that later filters read, instead of being handed its whole expression.
+
+    Spark pushes filters through a projection by repeating what it computes, but not through a
+    generator. A `select` can hold only one.
+    """
+    return F.explode(F.array(value))
+
+
 def tally(items: Column) -> Column:
     """The distinct items in ascending order, each as struct(item, occurrences).
 

@@ -64,6 +64,6 @@ def mask_whole_tokens(text: Column, banned: Column) -> Column:
     return F.when(F.size(banned) > 0, F.array_join(pieces, "")).otherwise(text)
 
 
-def fragments(text: Column, length: int) -> Column:
-    """Every substring of that many characters, overlapping ones included."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+def lower_each(items: Column | str) -> Column:
+    """An array of words in lower case."""
+    return F.transform(items, F.lower)

@@ -27,8 +27,9 @@ def most_used(tweets: DataFrame, count: int = 100) -> DataFrame:
 
 def daily_risers(tweets: DataFrame, count: int = 10) -> DataFrame:
     """The tags that gained the most authors on each day, compared with the calendar day before."""
+    dated = tweets.dropna(subset="created_at")
     daily = (
-        tagged(tweets.dropna(subset="created_at"), utc_day("created_at").alias("day"), "user_id_str")
+        tagged(dated, utc_day("created_at").alias("day"), "user_id_str")
         .groupBy("day", "tag")
         .agg(F.count_distinct("user_id_str").alias("author_count"))
     )

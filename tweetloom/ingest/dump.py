@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.functions.arrays import once
 from tweetloom.functions.encoding import from_strict_json
 from tweetloom.ingest.cleaning import GRAPH_RULES, Rules
 from tweetloom.schemas import TWEET
@@ -20,10 +21,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kinds; its tweet columns are then null. Undeclared fields are dropped.
     """
     parsed = from_strict_json(F.col("line"), f"struct<{TWEET}>")
-    # Behind a generator the line is parsed once, and not again in every filter on its fields.
-    records = lines.where(F.col("line").rlike(r"[^ \t]")).withColumn(
-        "record", F.explode(F.array(parsed))
-    )
+    records = lines.where(F.col("line").rlike(r"[^ \t]")).withColumn("record", once(parsed))
     return records.select(*lines.columns, F.isnull("record").alias("malformed"), "record.*")
 
 

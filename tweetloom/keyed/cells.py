@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.functions.arrays import once
 from tweetloom.functions.encoding import split_fields, without_first, without_last
 from tweetloom.operators.ordering import first_per_key, number_rows
 from tweetloom.sources.scratch import stash_measured
@@ -47,8 +48,7 @@ def split_lines(lines: DataFrame, layout: Layout = DOCUMENT_LAYOUT) -> DataFrame
         .when(F.length(fields[0]) < 2, "empty_key")
         .when(F.array_contains(fields, ""), "empty_field")
     )
-    # Behind a generator the line is split once, and not again in every filter on the reason.
-    split = F.explode(F.array(split_fields(F.col("line"), layout.separator)))
+    split = once(split_fields(F.col("line"), layout.separator))
     return lines.withColumn("fields", split).withColumn("reason", reason)
 
 
@@ -80,28 +80,6 @@ def newest_cells(versions: DataFrame, order: str) -> DataFrame:
     return first_per_key(versions, CELL, [F.desc(order)])
 
 
-def effect_of(versions: DataFrame, version: int) -> DataFrame:
-    """Every cell as it stood after a batch, with the `action` that the batch took on it."""
-    earlier = F.when(F.col("version") < version, F.col("version"))
-    cells = (
-        versions.where(F.col("version") <= version)
-        .groupBy(*CELL)
-        .agg(
-            F.max_by("cell_value", "version").alias("cell_value"),
-            F.max_by("cell_value", earlier).alias("before"),
-            F.max(earlier).isNotNull().alias("was_stored"),
-            (F.max("version") == version).alias("was_loaded"),
-        )
-    )
-    action = (
-        F.when(~F.col("was_loaded"), "kept")
-        .when(~F.col("was_stored"), "inserted")
-        .when(F.col("before") == F.col("cell_value"), "unchanged")
-        .otherwise("updated")
-    )
-    return cells.select(*CELL, "cell_value", action.alias("action"))
-
-
 def split_points(cells: DataFrame, ranges: int = 16) -> DataFrame:
     """The row keys that cut the distinct keys into ranges of equal size, to pre-split a store."""
     keys, size = stash_measured(cells.select("row_key").distinct(), "row-keys")

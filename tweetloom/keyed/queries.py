@@ -42,8 +42,7 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _load_files(spark, data_dir),
         lambda: jobs.import_cells(input_table(spark, data_dir, "stored_cells"), table),
     )
-    loaded = _load(source, table, cells.DOCUMENT_LAYOUT)
-    return cells.effect_of(table.versions(), loaded.version)
+    return table.outcome(_load(source, table, cells.DOCUMENT_LAYOUT).version)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

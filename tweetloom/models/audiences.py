@@ -25,7 +25,8 @@ def tag_vectors(interests: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("slot", "uses"))).alias("entries"),
     )
     scaled = F.transform("entries.uses", lambda uses: uses / F.col("length"))
-    return authors.select("user_id_str", "tag_count", *vector(F.col("entries.slot"), scaled, F.lit(1)))
+    unit_vector = vector(F.col("entries.slot"), scaled, anchor=F.lit(1))
+    return authors.select("user_id_str", "tag_count", *unit_vector)
 
 
 def fit_clusters(vectors: DataFrame, clusters: int = 12, steps: int = 4) -> Grouping:
@@ -35,7 +36,8 @@ def fit_clusters(vectors: DataFrame, clusters: int = 12, steps: int = 4) -> Grou
     the origin and the others on the axes of the heaviest tags.
     """
     entries = vectors.select(F.inline(F.arrays_zip("slots", "values")))
-    mass = entries.where(F.col("slots") != ANCHOR).groupBy("slots").agg(F.sum("values").alias("mass"))
+    tags = entries.where(F.col("slots") != ANCHOR)
+    mass = tags.groupBy("slots").agg(F.sum("values").alias("mass"))
     heaviest = mass.orderBy(F.desc("mass"), "slots").limit(clusters - 1).collect()
     centres = np.zeros((SLOTS, clusters))
     for cluster, seed in enumerate(heaviest, start=1):

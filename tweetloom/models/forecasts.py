@@ -1,6 +1,6 @@
 """Two forecasts with Spark ML: whether a pair will interact again, and a tweet's retweets.
 
-Either holds out a fifth of its cases, stores its `model` and writes a `report` on the held-out ones.
+Either holds out a fifth of its cases, stores its `model` and writes a `report` on that fifth.
 """
 
 import logging
@@ -51,7 +51,7 @@ def _report(spark: SparkSession, output: str, **figures: float | None) -> None:
 
 
 def pair_cases(tweets: DataFrame, cut: datetime) -> DataFrame:
-    """The pairs that interacted before `cut`, described by that time alone, and if they returned."""
+    """The pairs that interacted before `cut`, with features of that time and the outcome."""
     days_ago = (F.lit(cut.timestamp()) - F.unix_seconds("created_at")) / DAY
     is_past = days_ago > 0
     past_count = F.count_if(is_past)
@@ -101,7 +101,7 @@ def forecast_returns(tweets: DataFrame, cut: datetime, output: str) -> DataFrame
 
 
 def retweet_cases(kept: DataFrame) -> DataFrame:
-    """Original raw tweets with `actual`, the log of their retweets, and what was known at posting."""
+    """Original raw tweets with `actual`, the log of their retweets, and their features."""
     followers = F.log1p("user.followers_count")
     clock = F.unix_seconds(parse_created_at("created_at")) * (2 * math.pi / DAY)
     originals = kept.where(F.col("retweeted_status").isNull() & (F.col("retweet_count") >= 0))
@@ -127,9 +127,8 @@ def retweet_cases(kept: DataFrame) -> DataFrame:
 
 def forecast_retweets(kept: DataFrame, output: str) -> DataFrame:
     """The held-out tweets with the `actual` and the `predicted` log of their retweets."""
-    cases, training = stash_measured(
-        retweet_cases(kept), "retweet-cases", mean=F.avg(F.when(~F.col("held_out"), F.col("actual")))
-    )
+    mean = F.avg(F.when(~F.col("held_out"), F.col("actual")))
+    cases, training = stash_measured(retweet_cases(kept), "retweet-cases", mean=mean)
     held_out = cases.where("held_out")
     if training["mean"] is None:
         rated = held_out.withColumn("predicted", F.lit(0.0))

@@ -33,7 +33,7 @@ def vector(slots: Column, values: Column, anchor: Column) -> list[Column]:
 
 
 class Grouping:
-    """Weights of shape (SLOTS + 1, groups). A vector belongs to the group that scores it highest."""
+    """Weights of shape (SLOTS + 1, groups). A vector joins the group that scores it highest."""
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights.astype(np.float32)

@@ -23,7 +23,9 @@ USE = ["user_id_str", "tag"]
 
 # An author's tags are dealt into baskets of about this size, and meet only within a basket.
 # So every tag counts, and the work grows with an author's tags and not with their square.
-_BASKET_SIZE = 24
+_BASKET_SIZE = 16
+
+_CERTAIN = 10**9
 
 
 class TagModel:
@@ -46,18 +48,20 @@ class TagModel:
         offers = salted_join(wanted, self._popularity, "place", spread=["user_id_str"], hot=crowded)
         return self._best_unused(offers.select(*USE, (-F.col("place")).alias("score")), count)
 
-    def neighbour_offers(self, fallback: DataFrame, count: int, neighbours: int = 30) -> DataFrame:
+    def neighbour_offers(self, fallback: DataFrame, count: int, neighbours: int = 15) -> DataFrame:
         """The `count` unused tags closest to each author's own, filled up from `fallback`."""
-        nearest = top_per_key(self._affinity(), ["tag"], [F.desc("score"), "other"], neighbours)
+        ranked = top_per_key(self._affinity(), ["tag"], [F.desc("score"), "other"], neighbours)
+        nearest = stash(ranked.drop("rank"), "tag-neighbours")
         offers = salted_join(self.uses, nearest, "tag", spread=["user_id_str"], hot=self._common)
-        summed = offers.groupBy("user_id_str", F.col("other").alias("tag")).agg(
-            F.round(F.sum("score"), 9).alias("score")
-        )
-        both = summed.unionByName(fallback.select(*summed.columns))
-        return self._best_unused(both.groupBy(*USE).agg(F.max("score").alias("score")), count)
+        close = offers.select("user_id_str", F.col("other").alias("tag"), "score")
+        spare = fallback.select(*USE, (-F.col("rank")).alias("score"))
+        return self._best_unused(close.union(spare), count)
 
     def _affinity(self) -> DataFrame:
-        """(tag, other, score): the chance of a walk from a tag over an author to another tag."""
+        """(tag, other, score): the chance of a walk from a tag over an author to another tag.
+
+        Chances are whole numbers, so their sums do not depend on the order of the rows.
+        """
         sized = salted_join(
             self.uses, self._breadth, "user_id_str", spread=["tag"], hot=self._prolific
         )
@@ -68,14 +72,20 @@ class TagModel:
             .withColumn("other", F.explode("basket"))
             .where(F.col("tag") != F.col("other"))
             .groupBy("tag", "other")
-            .agg(F.sum(1 / F.size("basket")).alias("weight"))
+            .agg(F.sum(F.floor(_CERTAIN / F.size("basket"))).alias("weight"))
         )
-        score = F.round(F.col("weight") / F.col("authors"), 12).alias("score")
+        score = F.floor(F.col("weight") / F.col("authors")).alias("score")
         weighed = salted_join(met, self._popularity, "tag", spread=["other"], hot=self._common)
         return weighed.select("tag", "other", score)
 
     def _best_unused(self, offers: DataFrame, count: int) -> DataFrame:
-        unused = offers.join(self.uses, USE, "anti")
+        """Sums each author's offers per tag. A used tag takes part without a score, as a veto."""
+        totals = (
+            offers.unionByName(self.uses, allowMissingColumns=True)
+            .groupBy(*USE)
+            .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("used"))
+        )
+        unused = totals.where(~F.col("used")).drop("used")
         return top_per_key(unused, ["user_id_str"], [F.desc("score"), "tag"], count)
 
 
@@ -92,7 +102,7 @@ def recommend_tags(
     baseline = stash(model.popular_offers(count), "popular-offers")
     offers = stash(model.neighbour_offers(baseline, count), "offers")
 
-    both = offers.withColumn("ours", F.lit(True)).unionByName(baseline.withColumn("ours", F.lit(False)))
+    both = offers.withColumn("ours", F.lit(True)).union(baseline.withColumn("ours", F.lit(False)))
     taken = both.join(interests(tweets.where(~is_past), popular), USE, "semi")
     author, ours = F.col("user_id_str"), F.col("ours")
     hits = taken.agg(

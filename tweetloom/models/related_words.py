@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.functions.arrays import once
+from tweetloom.functions.text import lower_each
 from tweetloom.operators.ordering import top_per_key
 from tweetloom.operators.skew import hot_keys, join_both_ends
 from tweetloom.sources.scratch import stash_measured
@@ -10,15 +12,17 @@ from tweetloom.sources.scratch import stash_measured
 _ENDS = ("word", "related")
 
 
-def related_words(worded: DataFrame, span: int = 4, min_count: int = 2, count: int = 10) -> DataFrame:
+def related_words(
+    worded: DataFrame, span: int = 4, min_count: int = 2, count: int = 10
+) -> DataFrame:
     """(word, rank, related, pair_count, strength) for the lower-cased topic words.
 
-    Two different words meet when at most `span` places lie between them in a tweet, so the work
+    Two different words meet when they stand at most `span` places apart in a tweet, so the work
     grows with a text's length and not with its square. `strength` is the Poisson log-likelihood
     ratio of their meetings against chance, which neither rare nor very common words can win
     merely by being so.
     """
-    texts = worded.select(F.explode(F.array(F.transform("topic_words", F.lower))).alias("words"))
+    texts = worded.select(once(lower_each("topic_words")).alias("words"))
     placed = texts.select("words", F.posexplode("words").alias("place", "word"))
     following = F.explode(F.slice("words", F.col("place") + 2, span)).alias("related")
     meetings, size = stash_measured(

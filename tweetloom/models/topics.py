@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.functions.arrays import once
+from tweetloom.functions.text import lower_each
 from tweetloom.models.grouping import ANCHOR, SLOTS, Grouping, slot_of, vector
 from tweetloom.operators.ordering import top_per_key
 from tweetloom.sources.scratch import stash
@@ -19,7 +21,7 @@ _SMOOTHING = 0.4
 
 def word_vectors(worded: DataFrame) -> DataFrame:
     """The tweets that have topic words, with those `words` in lower case and as a vector."""
-    each = worded.select("id", F.explode(F.array(F.transform("topic_words", F.lower))).alias("words"))
+    each = worded.select("id", once(lower_each("topic_words")).alias("words"))
     total = F.size("words").cast("bigint")
     return each.where(total > 0).select(
         "id",

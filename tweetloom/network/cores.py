@@ -11,25 +11,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetloom.network.graph import Graph
+from tweetloom.operators.skew import hot_key_rows
 from tweetloom.sources.scratch import LoopState
 
+# Passes over the whole graph that run as one job.
+_PASSES_PER_JOB = 3
+
 # Once fewer than one user in this many changes, only their neighbours are looked at again.
 _FEW_CHANGES = 20
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Each user's degree and core number."""
+    # In a graph that is only a task's worth of rows, picking out a part costs more than it saves.
+    is_large = graph.arc_count > hot_key_rows(graph.arcs.sparkSession)
     loop = LoopState("cores")
     start = graph.degrees().withColumns({"bound": F.col("degree"), "fell": F.lit(True)})
     users, counts = loop.save(start, fell=F.count_if("fell"))
     while counts["fell"]:
-        is_late = counts["fell"] * _FEW_CHANGES < counts["rows"]
-        scope = _next_to(graph, users.where("fell")) if is_late else graph
-        lowered = users.join(_supported(scope, users), "uid", "left").select(
+        bounds = users.select("uid", "bound")
+        if is_large and counts["fell"] * _FEW_CHANGES < counts["rows"]:
+            bounds = _tighten(_next_to(graph, users.where("fell")), bounds)
+        else:
+            for _ in range(_PASSES_PER_JOB):
+                bounds = _tighten(graph, bounds)
+        lowered = users.join(bounds.toDF("uid", "new"), "uid", "left").select(
             "uid",
             "degree",
-            F.least("bound", "supported").alias("bound"),
-            (F.col("supported") < F.col("bound")).alias("fell"),
+            F.least("bound", "new").alias("bound"),
+            (F.col("new") < F.col("bound")).alias("fell"),
         )
         users, counts = loop.save(lowered, fell=F.count_if("fell"))
     core_number = F.col("bound").cast("int").alias("core_number")
@@ -43,9 +53,9 @@ def _next_to(graph: Graph, users: DataFrame) -> Graph:
     return replace(graph, arcs=arcs)
 
 
-def _supported(graph: Graph, users: DataFrame) -> DataFrame:
+def _tighten(graph: Graph, bounds: DataFrame) -> DataFrame:
     """The window runs over a histogram of the neighbours' bounds, which is short even for hubs."""
-    histogram = graph.from_neighbours(users.select("uid", "bound")).groupBy("uid", "bound").count()
+    histogram = graph.from_neighbours(bounds).groupBy("uid", "bound").count()
     at_least = F.sum("count").over(Window.partitionBy("uid").orderBy(F.desc("bound")))
     levels = histogram.select("uid", F.least("bound", at_least).alias("level"))
-    return levels.groupBy("uid").agg(F.max("level").alias("supported"))
+    return levels.groupBy("uid").agg(F.max("level").alias("bound"))

@@ -1,5 +1,6 @@
 """Shortest routes from the best-connected user, by breadth-first search."""
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tweetloom.network.graph import Graph
 from tweetloom.operators.skew import salted_join
-from tweetloom.sources.scratch import new_folder
+from tweetloom.sources.scratch import new_folder, stash
 from tweetloom.sources.tables import write_measured, write_table
 
 # After this many hops the arcs of reached users are dropped, so that a long tail scans little.
@@ -39,9 +40,10 @@ def routes_from_hub(graph: Graph) -> DataFrame:
             break
         previous, frontier = frontier, layer
         if hops % _PRUNE_EVERY == 0:
-            remaining = Graph.of(
-                salted_join(remaining.arcs, reached(), "uid", "anti", spread=["cid"], hot=graph.hubs)
+            unvisited = salted_join(
+                remaining.arcs, reached(), "uid", "anti", spread=["cid"], hot=remaining.hubs
             )
+            remaining = replace(remaining, arcs=stash(unvisited, "arcs"))
 
     routes = graph.degrees().join(reached(), "uid", "left")
     return routes.select(F.col("uid").alias("user_id_str"), "hops", "via_id")

@@ -18,7 +18,7 @@ from tweetloom.operators.skew import (
     with_salt,
 )
 from tweetloom.session import shuffle_partitions
-from tweetloom.sources.scratch import LoopState
+from tweetloom.sources.scratch import LoopState, stash
 
 # Steps that run as one job, between two stored states.
 _STEPS_PER_JOB = 6
@@ -36,22 +36,22 @@ def page_rank(tweets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         "edges",
         "user_id_str",
     )
-    users = edges.select(F.explode(F.array("user_id_str", "target")).alias("user_id_str")).distinct()
+    ends = F.explode(F.array("user_id_str", "target")).alias("user_id_str")
+    users = edges.select(ends).distinct()
     keys = ["user_id_str", "salt"] if loud else ["user_id_str"]
-    # The links stay in place for all steps; a lost partition is rebuilt from the stored edges.
-    links = with_salt(_links(edges, users, damping, loud), "user_id_str", loud, ["target"])
-    links = links.repartition(shuffle_partitions(edges.sparkSession), *keys).persist()
+    salted = with_salt(_links(edges, users, damping, loud), "user_id_str", loud, ["target"])
+    # The links stay in place for all steps; a lost partition is rebuilt from their stored copy.
+    tasks = shuffle_partitions(tweets.sparkSession)
+    links = stash(salted, "links").repartition(tasks, *keys).persist()
+
+    rank = 1 + F.sum(F.col("rank") * F.col("share"))
+    before = F.max(F.when(F.col("user_id_str") == F.col("target"), F.col("rank")))
+    receiver = F.col("target").alias("user_id_str")
+    received = [rank.alias("rank"), (rank - before).alias("growth")]
 
     def step(ranks: DataFrame) -> DataFrame:
         senders = with_every_salt(ranks, "user_id_str", loud) if loud else ranks
-        rank = 1 + F.sum(F.col("rank") * F.col("share"))
-        before = F.max(F.when(F.col("user_id_str") == F.col("target"), F.col("rank")))
-        return (
-            links.join(senders.hint("shuffle_hash"), keys)
-            .groupBy("target")
-            .agg(rank.alias("rank"), (rank - before).alias("growth"))
-            .withColumnRenamed("target", "user_id_str")
-        )
+        return links.join(senders.hint("shuffle_hash"), keys).groupBy(receiver).agg(*received)
 
     loop = LoopState("ranks")
     ranks = users.withColumn("rank", F.lit(1.0))

@@ -20,7 +20,7 @@ def common_contacts(graph: Graph) -> DataFrame:
     """
     edges = graph.arcs.where(F.col("uid") < F.col("cid"))
     edges = stash(join_both_ends(edges, graph.degrees(), graph.hubs), "edges")
-    ends = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")) for end in PAIR]
+    ends = [F.struct(F.col(f"{end}_degree").alias("size"), F.col(end).alias("id")) for end in PAIR]
     upward = edges.select(F.least(*ends)["id"].alias("low"), F.greatest(*ends)["id"].alias("high"))
     above = upward.groupBy("low").agg(F.collect_list("high").alias("above"))
 

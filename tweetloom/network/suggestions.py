@@ -82,8 +82,10 @@ def _through_hubs_alone(lists: DataFrame, hubs: HotKeys) -> DataFrame:
     members = each.select(F.col("uid").alias("cid"), "hub", "hubs")
 
     overlap = F.size(F.array_intersect("start", "hubs")).alias("mutual_count")
-    rated = salted_join(members, rankings, "hub", spread=["cid"], hot=hubs)
-    rated, long = stash_with_hot_keys(rated.select("start", "cid", "depth", overlap), "fof", "start")
+    entrants = salted_join(members, rankings, "hub", spread=["cid"], hot=hubs)
+    rated, long = stash_with_hot_keys(
+        entrants.select("start", "cid", "depth", overlap), "rankings", "start"
+    )
     ranked = number_within(rated, ["start"], [F.desc("mutual_count"), "cid"], "place", long)
 
     # Rankings are handed out in bands of doubling length, so that reading one is an equi-join.

@@ -35,12 +35,17 @@ def top_rows(rows: DataFrame, order: Order, count: int, rank: str = "rank") -> D
 
 
 def count_off(
-    rows: DataFrame, block: Column, serial: Column, name: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    block: Column,
+    serial: Column,
+    name: str,
+    within: Sequence[str] = (),
+    few_blocks: bool = False,
 ) -> DataFrame:
     """Number rows from 1 that lie in ordered blocks and have consecutive serials in each block.
 
     A block is the share of one task, so the table of block offsets has one row per task (and
-    per key of `within`, which must be few).
+    per key of `within`, which must be few). It is broadcast if there are known to be `few_blocks`.
     """
     placed = rows.withColumns({"_block": block, "_serial": serial})
     blocks = placed.groupBy(*within, "_block").agg(
@@ -49,6 +54,8 @@ def count_off(
     so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_block"))
     identity = F.struct(*within, "_block").alias("_part")
     offsets = blocks.select(identity, (so_far - F.col("last")).alias("_offset"))
+    if few_blocks:
+        offsets = F.broadcast(offsets)
     numbered = placed.select("*", identity).join(offsets, "_part")
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(name))
 
@@ -58,7 +65,9 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     placed = rows.orderBy(*within, *order).withColumns(
         {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     )
-    numbered = count_off(stash(placed, "sorted"), F.col("_task"), F.col("_row"), name, within)
+    # The sort has no more blocks than the session has shuffle partitions.
+    blocks = stash(placed, "sorted")
+    numbered = count_off(blocks, F.col("_task"), F.col("_row"), name, within, few_blocks=True)
     return numbered.drop("_task", "_row")
 
 

@@ -47,11 +47,15 @@ class GraphBuild:
 
     A stage counts as finished only once its output is whole, so a build that stopped for whatever
     reason is resumed by running it again. New input needs a new folder.
+
+    Two stages read `raw`, each its own columns. If reading it means parsing JSON, `read_once`
+    has them share one pass.
     """
 
-    def __init__(self, raw: DataFrame, popular: WordList, root: str):
+    def __init__(self, raw: DataFrame, popular: WordList, root: str, read_once: bool = False):
         self._spark = raw.sparkSession
-        self._raw = raw
+        self._kept = keep_first(raw)
+        self._read_once = read_once
         self._popular = popular
         self._root = root
 
@@ -63,6 +67,8 @@ class GraphBuild:
         built = []
         for wave in WAVES:
             due = [stage for stage in wave if stage in chosen and not self.is_finished(stage)]
+            if self._read_once and tuple(due) == WAVES[0]:
+                self._kept = stash(self._kept.drop("line", "file_name", "position"), "kept")
             together(self._spark, *(partial(self._build, stage) for stage in due))
             built += due
         return built
@@ -113,8 +119,8 @@ class GraphBuild:
 
     def _rows(self, stage: str) -> DataFrame:
         recipes = {
-            "tweets_table": lambda: flatten(keep_first(self._raw)),
-            "users_table": lambda: latest_profiles(keep_first(self._raw)),
+            "tweets_table": lambda: flatten(self._kept),
+            "users_table": lambda: latest_profiles(self._kept),
             "reply_pairs": lambda: pair_table(self.output("tweets_table"), "reply"),
             "retweet_pairs": lambda: pair_table(self.output("tweets_table"), "retweet"),
             "user_hashtags": lambda: hashtags_by_author(self.output("tweets_table")),

@@ -104,17 +104,3 @@ def merge_pairs(table: UpsertTable, new_tweets: DataFrame, name: str) -> Batch:
         touched = table.read().join(added, table.keys, "semi")
         changed = merge_summaries(touched.unionByName(added), at_most=2)
     return table.append(changed, name)
-
-
-def outcome(table: UpsertTable, batch: Batch) -> DataFrame:
-    """The table after a batch, with its `action` on each row: inserted, updated or kept."""
-    versions = table.versions(batch.version)
-    values = versions.drop(*table.keys, "version").columns
-    action = (
-        F.when(F.max("version") < batch.version, "kept")
-        .when(F.min("version") < batch.version, "updated")
-        .otherwise("inserted")
-    )
-    newest = F.max_by(F.struct(*values), "version").alias("row")
-    rows = versions.groupBy(*table.keys).agg(newest, action.alias("action"))
-    return rows.select(*table.keys, "row.*", "action")

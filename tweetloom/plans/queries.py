@@ -57,7 +57,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.merge_users(table, latest_profiles(kept_tweets(spark, data_dir)), "collected")
     dumped = keep_first(parse_lines(input_table(spark, data_dir, "dump_lines")))
     merged = incremental.merge_users(table, latest_profiles(dumped), "dump")
-    return incremental.outcome(table, merged)
+    return table.outcome(merged.version)
 
 
 def pair_tables_merge(
@@ -68,7 +68,7 @@ def pair_tables_merge(
     table = incremental.stored_pairs(spark, new_folder(spark, "pairs"))
     incremental.merge_pairs(table, tweets.where(~F.col("is_new")), "old")
     merged = incremental.merge_pairs(table, tweets.where("is_new"), "new")
-    return incremental.outcome(table, merged).select(
+    return table.outcome(merged.version).select(
         *table.keys, "count", "tweet", "ts_tw", "tweet_id", "action"
     )
 

@@ -9,26 +9,28 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.operators.ordering import first_per_key
-from tweetloom.sources.files import matching
+from tweetloom.sources.files import exists, matching
 
-_COMPACTED = "_compacted"
+# Starts the name of a batch that stands in for all earlier ones from a given version on.
+_MERGED = "_since"
 
 
 class Batch(NamedTuple):
-    """A finished batch."""
+    """One attempt to write a batch."""
 
     version: int
     name: str
     folder: str
 
-
-def _batch_at(folder: str) -> Batch:
-    version, name = folder.rsplit("/", 1)[1].split("-", 1)
-    return Batch(int(version), name, folder)
+    @property
+    def covers(self) -> range:
+        """The versions whose rows it holds."""
+        first = self.name.removeprefix(_MERGED) if self.name.startswith(_MERGED) else self.version
+        return range(int(first), self.version + 1)
 
 
 class BatchTable:
@@ -38,14 +40,19 @@ class BatchTable:
         self.spark = spark
         self.path = path
 
-    def batches(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        markers = matching(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")
-        return [_batch_at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def batches(self, as_of: int | None = None) -> list[Batch]:
+        """The batches that make up the table, now or as it stood at a version, oldest first."""
+        live = []
+        for batch in reversed(self._attempts()):
+            if (as_of is None or batch.version <= as_of) and self._is_finished(batch):
+                live.append(batch)
+                as_of = batch.covers.start - 1
+        return live[::-1]
 
     def find(self, name: str) -> Batch | None:
         """The finished batch of that name, if there is one."""
-        return next((batch for batch in self.batches() if batch.name == name), None)
+        named = (batch for batch in self._attempts() if batch.name == name)
+        return next(filter(self._is_finished, named), None)
 
     def commit(self, name: str, write: Callable[[Batch], object]) -> Batch:
         """Have `write` fill the folder of a new batch, unless one of that name is finished."""
@@ -57,15 +64,38 @@ class BatchTable:
         """Add the rows, unless a batch of that name is finished."""
         return self.commit(name, lambda batch: self._write(rows, batch))
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._scan(self.batches())
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table, now or as it stood at a version."""
+        return self._combine(self.batches(as_of))
+
+    def compact(self, fan_in: int = 16) -> None:
+        """Merge the newest `fan_in` batches into one, unless the oldest outweighs the others.
+
+        Called after every batch, this keeps the batches to read few, and rewrites a row only as
+        often as the number of batches doubles.
+        """
+        newest = self.batches()[-fan_in:]
+        sizes = [len(batch.covers) for batch in newest]
+        if len(newest) == fan_in and sizes[0] <= sum(sizes[1:]):
+            name = f"{_MERGED}{newest[0].covers.start}"
+            self._attempt(name, lambda batch: self._write(self._combine(newest), batch))
+
+    def _attempts(self) -> list[Batch]:
+        attempts = []
+        for folder in matching(self.spark, f"{self.path}/[0-9]*-*"):
+            version, name = folder.rsplit("/", 1)[1].split("-", 1)
+            attempts.append(Batch(int(version), name, folder))
+        return sorted(attempts)
+
+    def _is_finished(self, batch: Batch) -> bool:
+        return exists(self.spark, f"{batch.folder}/_SUCCESS")
 
     def _attempt(self, name: str, write: Callable[[Batch], object]) -> Batch:
-        attempts = matching(self.spark, f"{self.path}/[0-9]*-*")
-        version = _batch_at(attempts[-1]).version + 1 if attempts else 1
+        version = max((attempt.version for attempt in self._attempts()), default=0) + 1
         batch = Batch(version, name, f"{self.path}/{version:08d}-{name}")
         write(batch)
+        if not self._is_finished(batch):
+            raise RuntimeError(f"{batch.folder} got no _SUCCESS file; batch tables depend on it")
         return batch
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:
@@ -76,12 +106,15 @@ class BatchTable:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
         return self.spark.read.parquet(*(batch.folder for batch in batches))
 
+    def _combine(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._scan(batches)
+
 
 class UpsertTable(BatchTable):
     """A keyed table. A batch holds only the keys it changes, so it costs its own size to write.
 
-    `merge` turns all stored rows, which carry their batch's `version`, into the current ones.
-    By default the newest row of a key wins. Files are sorted by key.
+    `merge` turns the rows of consecutive batches, which carry their `version`, into the rows of
+    one. By default the newest row of a key wins. Files are sorted by key.
     """
 
     def __init__(
@@ -96,25 +129,34 @@ class UpsertTable(BatchTable):
         self._merge = merge or (lambda rows: first_per_key(rows, keys, [F.desc("version")]))
 
     def versions(self, as_of: int | None = None) -> DataFrame:
-        """The stored rows behind the table, now or as it stood at a version."""
-        return self._scan(self._live(as_of))
-
-    def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table, now or as it stood at a version. `where` is a condition on the keys."""
-        live = self._live(as_of)
-        rows = self._scan(live) if where is None else self._scan(live).where(where)
-        return (self._merge(rows) if len(live) > 1 else rows).drop("version")
-
-    def compact(self, above: int = 1) -> None:
-        """Fold the table into one batch if it is spread over more than `above` of them."""
-        if len(self._live(None)) > above:
-            self._attempt(_COMPACTED, lambda batch: self._write(self.read(), batch))
-
-    def _live(self, as_of: int | None) -> list[Batch]:
-        batches = [batch for batch in self.batches() if as_of is None or batch.version <= as_of]
-        base = max((batch.version for batch in batches if batch.name == _COMPACTED), default=0)
-        return [batch for batch in batches if batch.version >= base]
+        """The unmerged rows behind the table, now or as it stood at a version."""
+        return self._scan(self.batches(as_of))
+
+    def outcome(self, version: int) -> DataFrame:
+        """Each key's newest row as of a version, with the `action` of that version's batch on it.
+
+        The action is inserted, updated, unchanged (written again as it was) or kept (not written).
+        """
+        versions = self.versions(version)
+        row = F.struct(*versions.drop(*self.keys, "version").columns)
+        is_earlier = F.col("version") < version
+        before = F.max_by(row, F.when(is_earlier, F.col("version")))
+        written = F.max_by(row, F.when(~is_earlier, F.col("version")))
+        action = (
+            F.when(written.isNull(), "kept")
+            .when(before.isNull(), "inserted")
+            .when(before == written, "unchanged")
+            .otherwise("updated")
+        )
+        rows = versions.groupBy(*self.keys).agg(
+            F.coalesce(written, before).alias("row"), action.alias("action")
+        )
+        return rows.select(*self.keys, "row.*", "action")
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:
         versioned = rows.withColumn("version", F.lit(batch.version))
         versioned.sortWithinPartitions(*self.keys).write.parquet(batch.folder)
+
+    def _combine(self, batches: Sequence[Batch]) -> DataFrame:
+        rows = self._scan(batches)
+        return (self._merge(rows) if len(batches) > 1 else rows).drop("version")

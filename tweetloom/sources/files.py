@@ -3,9 +3,13 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,9 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, in ascending order."""
+    """The paths that match a glob. They cross over from the JVM in one call, however many."""
     file_system, location = locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def save_mode(overwrite: bool) -> str:

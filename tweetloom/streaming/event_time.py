@@ -13,7 +13,7 @@ from tweetloom.ingest.cleaning import flatten
 from tweetloom.operators.skew import HotKeys, hot_keys, salted_join
 from tweetloom.session import together
 from tweetloom.sources.batches import BatchTable, UpsertTable
-from tweetloom.streaming.runner import TweetJob, upsert
+from tweetloom.streaming.runner import TweetJob, store
 
 MAX_DELAY = DAY
 CONVERSATION_GAP = 30 * MINUTE
@@ -50,8 +50,8 @@ class HashtagWindows(TweetJob):
         )
         together(
             self.spark,
-            lambda: upsert(self.hours, self._merge(uses), name),
-            lambda: self.late.append(tweets.where(~F.col("timely")).drop("timely"), name),
+            lambda: store(self.hours, self._merge(uses), name),
+            lambda: store(self.late, tweets.where(~F.col("timely")).drop("timely"), name),
         )
 
     def result(self) -> DataFrame:
@@ -107,7 +107,7 @@ class ReplySessions(TweetJob):
             F.lit(1).alias("reply_count"),
             (F.col("user_id_str") == F.col("uid")).cast("int").alias("by_uid"),
         )
-        upsert(self.sessions, merge_conversations(replies), name)
+        store(self.sessions, merge_conversations(replies), name)
 
     def result(self) -> DataFrame:
         two_way = (F.col("by_uid") > 0) & (F.col("by_uid") < F.col("reply_count"))
@@ -121,22 +121,22 @@ class RetweetLags(TweetJob):
         super().__init__(spark, folder)
         self.matches = BatchTable(spark, f"{folder}/matches")
         # Sorted by time, so that a batch reads only the files of the days next to its own.
-        self._seen = UpsertTable(spark, f"{folder}/seen", ["second", "id"])
+        self._seen = UpsertTable(spark, f"{folder}/seen", ["second", "id"], lambda rows: rows)
 
     def narrow(self, valid: DataFrame) -> DataFrame:
         return _with_timeliness(valid, "id_str", "user_id_str", "retweet_id_str")
 
     def absorb(self, tweets: DataFrame, name: str) -> None:
-        second = F.unix_seconds("created_at").alias("second")
-        timely = tweets.where("timely").select("id", "id_str", "user_id_str", "retweet_id_str", second)
-        batch = self._seen.append(timely, name)
+        dated = tweets.where("timely").withColumn("second", F.unix_seconds("created_at"))
+        timely = dated.drop("timely", "created_at")
+        batch = store(self._seen, timely, name)
         new = self.spark.read.schema(timely.schema).parquet(batch.folder)
         reach = new.agg(F.min("second") - MAX_RETWEET_LAG, F.max("second") + MAX_RETWEET_LAG)
         near = self._seen.versions(batch.version).where(F.col("second").between(*reach.first()))
         earlier = near.where(F.col("version") < batch.version)
 
         viral = hot_keys(near.dropna(subset="retweet_id_str"), "retweet_id_str")
-        self.matches.append(_match(new, near, viral).union(_match(earlier, new, viral)), name)
+        store(self.matches, _match(new, near, viral).union(_match(earlier, new, viral)), name)
 
     def result(self) -> DataFrame:
         return self.matches.read()

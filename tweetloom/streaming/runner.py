@@ -3,9 +3,9 @@
 Spark may hand a micro-batch over again after a stop. A job therefore writes only to batch tables,
 under the micro-batch's number, and they take each name once.
 
-No job uses a watermark. Copies and late tweets may come after any delay, and whether a tweet counts
-must depend on its own row, not on which other rows happened to arrive first. The state store holds
-only the tweet ids; everything else is kept in the tables as partial results that can be merged.
+No job has a watermark on event time. Late tweets may come after any delay, one wrongly dated tweet
+would move it by years, and whether a tweet counts must not depend on where batches end. The state
+store holds only tweet ids; all else is kept in the tables, as partial results that can be merged.
 """
 
 from abc import ABC, abstractmethod
@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetloom.ingest.cleaning import GRAPH_RULES, delivery_order
-from tweetloom.sources.batches import UpsertTable
+from tweetloom.sources.batches import Batch, BatchTable
+
+# A session setting such as "30 days" that bounds the state; a copy that comes later counts again.
+# It must stay set, or unset, for the life of a checkpoint.
+FORGET_IDS_AFTER = "spark.tweetloom.forgetIdsAfter"
 
 # The ids outgrow any heap, so they are kept on disk, and each batch uploads only its new ones.
 _STATE_SETTINGS = {
@@ -25,10 +29,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# An upserted table is compacted when readers would have to merge more batches than this.
-MAX_OPEN_BATCHES = 64
+COMPACTION_FAN_IN = 16
 
 
 @contextmanager
@@ -49,22 +53,29 @@ def with_new_ids(rows: DataFrame, valid: DataFrame) -> DataFrame:
     Spark's own deduplication keeps an arbitrary copy from within a micro-batch. Run on the ids
     alone, it only says which are new, and `first_arrivals` picks the right copy.
     """
-    new_ids = valid.select("id").dropDuplicates().withColumn("is_new", F.lit(True))
-    return rows.unionByName(new_ids, allowMissingColumns=True)
+    if memory := valid.sparkSession.conf.get(FORGET_IDS_AFTER, None):
+        stamped = valid.select("id", F.current_timestamp().alias("seen_at"))
+        new = stamped.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["id"])
+    else:
+        new = valid.select("id").dropDuplicates()
+    return rows.unionByName(new.select("id", F.lit(True).alias("is_new")), allowMissingColumns=True)
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """From a micro-batch of `with_new_ids`, the first copy of every tweet not seen before."""
     tweet = F.struct(*batch.drop("is_new").columns)
     order = F.when(F.isnull("is_new"), F.col(delivery_order(batch)))
-    copies = batch.groupBy("id").agg(F.min_by(tweet, order).alias("first"), F.bool_or("is_new").alias("is_new"))
+    copies = batch.groupBy("id").agg(
+        F.min_by(tweet, order).alias("first"), F.bool_or("is_new").alias("is_new")
+    )
     return copies.where("is_new").select("first.*")
 
 
-def upsert(table: UpsertTable, rows: DataFrame, name: str) -> None:
-    """Add a micro-batch's rows to a keyed table, and compact it now and then."""
-    table.append(rows, name)
-    table.compact(above=MAX_OPEN_BATCHES)
+def store(table: BatchTable, rows: DataFrame, name: str) -> Batch:
+    """Add a micro-batch's rows to a table, and keep the table from crumbling into small files."""
+    batch = table.append(rows, name)
+    table.compact(COMPACTION_FAN_IN)
+    return batch
 
 
 class StreamJob(ABC):
@@ -75,7 +86,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job: for what has landed by now, or for ever, say "1 minute" apart."""
+        """Start or resume. The job stops once it has caught up, or goes on `every` "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with _state_defaults(self.spark):

@@ -13,7 +13,7 @@ from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
 from tweetloom.sources.batches import BatchTable, UpsertTable
 from tweetloom.sources.lines import with_position
-from tweetloom.streaming.runner import StreamJob, TweetJob, first_arrivals, upsert, with_new_ids
+from tweetloom.streaming.runner import StreamJob, TweetJob, first_arrivals, store, with_new_ids
 from tweetloom.text.scoring import ENGLISH, score_table, texts_of
 
 
@@ -33,8 +33,8 @@ class DumpIngest(StreamJob):
         new = first_arrivals(with_position(batch).where(F.isnull("reason")))
         together(
             self.spark,
-            lambda: self.tweets.append(flatten(new), name),
-            lambda: self.rejects.append(refused_lines(batch), name),
+            lambda: store(self.tweets, flatten(new), name),
+            lambda: store(self.rejects, refused_lines(batch), name),
         )
 
     def result(self) -> DataFrame:
@@ -52,7 +52,7 @@ class LatestUsers(TweetJob):
         return valid.select("id", "arrival_no", "id_str", "created_at", "user", "retweeted_status")
 
     def absorb(self, tweets: DataFrame, name: str) -> None:
-        upsert(self.users, latest_sightings(sightings(tweets).dropna(subset="user_id_str")), name)
+        store(self.users, latest_sightings(sightings(tweets).dropna(subset="user_id_str")), name)
 
     def result(self) -> DataFrame:
         return self.users.read().select(*USER_COLUMNS)
@@ -69,7 +69,7 @@ class PairScores(TweetJob):
         return flatten(valid, "arrival_no").select(*TWEET_COLUMNS, "arrival_no")
 
     def absorb(self, tweets: DataFrame, name: str) -> None:
-        upsert(self.pairs, pair_activity(tweets), name)
+        store(self.pairs, pair_activity(tweets), name)
 
     def result(self) -> DataFrame:
         scored = scored_activity(self.pairs.read())
@@ -90,7 +90,7 @@ class TextScores(TweetJob):
         return texts_of(valid, "arrival_no")
 
     def absorb(self, tweets: DataFrame, name: str) -> None:
-        self.scores.append(score_table(tweets, *self._lists), name)
+        store(self.scores, score_table(tweets, *self._lists), name)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -116,8 +116,8 @@ class KeyedLoad(StreamJob):
         puts = cells.puts(lines, delivery_order(lines), self._layout)
         together(
             self.spark,
-            lambda: upsert(self.cells, self._merge(puts.withColumn("put_count", F.lit(1))), name),
-            lambda: self.rejects.append(cells.rejected_lines(lines, self._layout), name),
+            lambda: store(self.cells, self._merge(puts.withColumn("put_count", F.lit(1))), name),
+            lambda: store(self.rejects, cells.rejected_lines(lines, self._layout), name),
         )
 
     def result(self) -> DataFrame:

@@ -30,7 +30,7 @@ def write_scores(
 def validate(
     spark: SparkSession, scores: str, answers: str, output: str, overwrite: bool = False
 ) -> tuple[DataFrame, Verdict]:
-    """Compare a stored score table with answer files; write the comparison and judge it."""
+    """Compare a stored score table with answer files; write the comparison and sum it up."""
     comparison, counts = write_measured(
         compare_scores(spark.read.parquet(scores), read_answers(spark, answers)),
         output,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.functions.arrays import tally
+from tweetloom.functions.text import lower_each
 from tweetloom.functions.times import utc_day
 from tweetloom.operators.ordering import number_rows
 from tweetloom.operators.skew import hot_keys, salted_join
@@ -39,7 +40,7 @@ def frequent_words(worded: DataFrame, one_in: int = 1000) -> DataFrame:
 
     Each task sends on one count per word, so counting exactly costs little more than a sketch.
     """
-    words = worded.select(F.explode(F.transform("topic_words", F.lower)).alias("word"))
+    words = worded.select(F.explode(lower_each("topic_words")).alias("word"))
     vocabulary, size = stash_measured(
         words.groupBy("word").agg(F.count("*").alias("count_estimate")),
         "vocabulary",
@@ -75,7 +76,7 @@ def daily_impact_quantiles(scored: DataFrame) -> DataFrame:
 
 def daily_banned_words(texts: DataFrame, banned: WordList) -> DataFrame:
     """Per day and banned word: its uses, and the tweets and the authors that they come from."""
-    found = F.inline(tally(F.transform("banned_tokens", F.lower))).alias("word", "uses")
+    found = F.inline(tally(lower_each("banned_tokens"))).alias("word", "uses")
     return (
         with_banned_tokens(texts, banned)
         .select(_day(), "user_id", found)
