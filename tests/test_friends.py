@@ -84,6 +84,27 @@ def test_a_hub_is_paged_across_tasks(spark, strained):
     ] == [contacts[start : start + 8] for start in range(0, 46, 8)]
 
 
+def test_cells_hold_what_the_documents_hold(spark, data_dir):
+    found = defaultdict(dict)
+    cells = sorted(queries.adjacency_cells(spark, data_dir).collect())
+    assert len({cell[:3] for cell in cells}) == len(cells)
+    for user, family, qualifier, value in cells:
+        content = json.loads(value)
+        if family == "contact":
+            found[user, qualifier] |= content
+        else:
+            assert 0 < len(content["texts"]) == len(content["hashtags"]) <= 100
+            found[user, qualifier.rsplit("/", 1)[0]].setdefault(family, []).extend(content["texts"])
+
+    users = _entries_by_user(data_dir)
+    expected = {(user, entry["cid"]): entry for user in users for entry in users[user]}
+    assert found.keys() == expected.keys()
+    for key, entry in expected.items():
+        assert all(found[key][name] == entry[name] for name in ("hscore", "intscore", "abs_latest"))
+        assert ":::".join(found[key].get("reply", ())) == entry.get("rp_twlist", "")
+        assert ":::".join(found[key].get("retweet", ())) == entry.get("rt_twlist", "")
+
+
 def test_exported_lines_load_back_whole(spark, data_dir, tmp_path):
     expected = {
         user: entries

@@ -1,6 +1,5 @@
 """Stopping, resuming and repeating the jobs of several steps."""
 
-import shutil
 from datetime import date
 
 import pytest
@@ -62,9 +61,9 @@ def test_a_load_that_stopped_between_two_days_is_completed(spark, tmp_path):
     raw = raw_frame(spark, [delivery(1), delivery(2, second=86400)])
     table = incremental.DailyTweets(spark, str(tmp_path))
     table.load(raw, MONDAY)
-    unfinished = tmp_path / "_temporary" / "0" / "task_1"
-    unfinished.mkdir(parents=True)
-    shutil.move(tmp_path / "created_day=2022-12-27", unfinished)
+    (staging,) = (tmp_path / "_staging").iterdir()
+    (tmp_path / "created_day=2022-12-27").rename(staging / "created_day=2022-12-27")
+    assert table.read().count() == 1
 
     table.load(raw, MONDAY)
     assert sorted(row.id for row in table.read().collect()) == [1, 2]

@@ -22,7 +22,12 @@ def test_a_table_is_replaced_only_on_request(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_table(spark.range(5), path)
     assert spark.read.parquet(path).count() == 3
+    with pytest.raises(Exception, match="lost"):
+        write_table(spark.sql("SELECT string(raise_error('lost')) AS id"), path, overwrite=True)
+    assert spark.read.parquet(path).count() == 3
     assert write_table(spark.range(5), path, overwrite=True).count() == 5
+    (replaced,) = tmp_path.glob("_table-old-*")
+    assert spark.read.parquet(*map(str, replaced.glob("*.parquet"))).count() == 3
 
 
 def test_csv_gives_every_string_back(spark, tmp_path):

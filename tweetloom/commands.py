@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tweetloom.catalog import all_queries
 from tweetloom.friends import adjacency, scores
-from tweetloom.friends.jobs import export_documents, write_pages
+from tweetloom.friends import jobs as friend_jobs
 from tweetloom.friends.pairs import pair_table
 from tweetloom.hashtags.usage import hashtags_by_author, interests
 from tweetloom.ingest.cleaning import Rules, flatten, keep_first
@@ -112,7 +112,9 @@ def friends(
     pair_tables = spark.read.parquet(reply_pairs), spark.read.parquet(retweet_pairs)
     finish = scores.fixed_friend_table if form == "fixed" else scores.classic_friend_table
     table = finish(scores.combine_pair_tables(*pair_tables, user_tags), hashtags)
-    write_table(scores.encode_texts(table) if form == "base64" else table, output, overwrite)
+    if form == "base64":
+        table = scores.encode_texts(table)
+    friend_jobs.write_friend_table(table, output, overwrite)
 
 
 def documents(
@@ -126,7 +128,7 @@ def documents(
     """Regroup a friend table into one document per user, or into pages of a given size."""
     table = spark.read.parquet(friend_table)
     if page_size > 0:
-        write_pages(table, output, page_size, overwrite)
+        friend_jobs.write_pages(table, output, page_size, overwrite)
     else:
         write_table(adjacency.documents(table), output, overwrite)
 
@@ -140,7 +142,7 @@ def export(
     overwrite: bool = False,
 ) -> None:
     """Write documents as the delimited text files that `load` reads."""
-    export_documents(spark.read.parquet(document_table), output, set_aside, overwrite)
+    friend_jobs.export_documents(spark.read.parquet(document_table), output, set_aside, overwrite)
 
 
 def load(
@@ -158,6 +160,13 @@ def load(
     bulk_load(source, keyed_table(spark, table), quarantine, layout, name)
 
 
+def cells(spark: SparkSession, tweets_table: str, table: str, *, popular: str) -> None:
+    """Load a tweets table's contacts into a keyed table as small cells instead of documents."""
+    excluded = read_word_list(spark, popular, "popular_hashtags")
+    stored = spark.read.parquet(tweets_table)
+    friend_jobs.load_contact_cells(stored, excluded, keyed_table(spark, table))
+
+
 def build(
     spark: SparkSession,
     source: str,
@@ -277,6 +286,7 @@ COMMANDS = (
     documents,
     export,
     load,
+    cells,
     score,
     validate,
     stream_ingest,

@@ -1,6 +1,7 @@
-"""The friend table regrouped by user: whole documents, pages, aligned lists and export lines.
+"""The friend table regrouped by user: documents, pages, aligned lists, cells and export lines.
 
-A whole document is one value, so it has to fit into one task. Pages have no such limit.
+A whole document is one value, so it has to fit into one task. Pages do not grow with a user's
+contacts, and cells grow neither with those nor with a pair's tweets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,31 @@ def parallel_lists(activity: DataFrame) -> DataFrame:
     return gathered.select("uid", "data.cids", "data.counts", "data.replies", "data.retweets")
 
 
+def contact_cells(scored: DataFrame, text_pages: DataFrame) -> DataFrame:
+    """What the documents hold, as cells of bounded size, from `score_pairs` and `text_pages`.
+
+    A user's row has a cell per contact in the family `contact`, and the pair's texts as cells
+    `<contact>/<page>` in the families `reply` and `retweet`. Nothing is grouped by user.
+    """
+
+    def cells(pairs: DataFrame, family: Column, qualifier: Column, *fields: str) -> DataFrame:
+        between_two = F.col("uid") != F.col("cid")
+        users = F.when(between_two, F.array(*PAIR)).otherwise(F.array("uid"))
+        owned = pairs.withColumn("row_key", F.explode(users))
+        contact = F.when(F.col("row_key") == F.col("uid"), F.col("cid")).otherwise(F.col("uid"))
+        return owned.withColumn("contact", contact).select(
+            "row_key",
+            family.alias("family"),
+            qualifier.alias("qualifier"),
+            F.to_json(F.struct(*fields)).alias("cell_value"),
+        )
+
+    summary = ("hscore", "intscore", "reply_count", "retweet_count", "abs_latest")
+    page = F.format_string("%s/%08d", "contact", "page_no")
+    contacts = cells(scored, F.lit("contact"), F.col("contact"), *summary)
+    return contacts.union(cells(text_pages, F.col("kind"), page, "texts", "hashtags"))
+
+
 def is_exportable() -> Column:
     """Whether a document's `uid` can be the key of a delimited line."""
     uid = F.col("uid")

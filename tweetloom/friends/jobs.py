@@ -5,13 +5,30 @@ import logging
 from pyspark.sql import DataFrame
 
 from tweetloom.friends import adjacency
-from tweetloom.friends.pairs import from_both_ends
-from tweetloom.friends.scores import changed_pairs
+from tweetloom.friends.pairs import from_both_ends, text_pages
+from tweetloom.friends.scores import changed_pairs, score_pairs
+from tweetloom.operators.word_list import WordList
+from tweetloom.session import together
+from tweetloom.sources.batches import UpsertTable
+from tweetloom.sources.files import unique_name
 from tweetloom.sources.lines import write_lines
 from tweetloom.sources.tables import write_measured, write_table
 
 log = logging.getLogger(__name__)
 
+# A prolific user's hashtags recur for each contact. A roomy dictionary stores them once per row
+# group, and early size checks keep the writer from buffering hundreds of such rows.
+_FRIEND_TABLE_OPTIONS = {
+    "parquet.dictionary.page.size": 64 * 2**20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+}
+
+
+def write_friend_table(friends: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Write the friend table, in any of its forms, and return it as read back."""
+    return write_table(friends, output, overwrite, _FRIEND_TABLE_OPTIONS)
+
 
 def export_documents(
     documents: DataFrame, output: str, set_aside: str, overwrite: bool = False
@@ -35,6 +52,14 @@ def write_pages(
     return write_table(keyed, output, overwrite)
 
 
+def load_contact_cells(tweets: DataFrame, popular: WordList, table: UpsertTable) -> None:
+    """From the stored tweets table to a keyed table, with no value that grows with the data."""
+    scored, pages = together(
+        table.spark, lambda: score_pairs(tweets, popular), lambda: text_pages(tweets)
+    )
+    table.append(adjacency.contact_cells(scored, pages), unique_name("contacts"))
+
+
 def write_changes(
     old: DataFrame, new: DataFrame, output: str, overwrite: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from tweetloom.friends import adjacency, contacts, jobs, pairs, scores, search
 from tweetloom.hashtags.usage import hashtags_by_author, interests
 from tweetloom.ingest.inputs import clean_tweets, kept_tweets, stored_tweets
 from tweetloom.ingest.users import latest_profiles
+from tweetloom.keyed.jobs import keyed_table
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
 from tweetloom.sources.scratch import new_folder, stash
@@ -71,7 +72,7 @@ def pair_text_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of users who interacted, scored by how often and by their shared hashtags."""
-    return write_table(_friends(spark, data_dir), new_folder(spark, "friends"))
+    return jobs.write_friend_table(_friends(spark, data_dir), new_folder(spark, "friends"))
 
 
 def friend_table_base64(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +128,13 @@ def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_pages(_stored_friends(spark, data_dir), new_folder(spark, "pages"))
 
 
+def adjacency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed table with a cell per contact and per page of texts, for graphs of any size."""
+    table = keyed_table(spark, new_folder(spark, "contact-cells"))
+    jobs.load_contact_cells(*_inputs(spark, data_dir), table)
+    return table.read()
+
+
 def adjacency_parallel_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's contacts, counts and latest texts as aligned lists."""
     activity = pairs.pair_activity(clean_tweets(spark, data_dir))

@@ -126,7 +126,8 @@ def with_user_hashtags(pairs: DataFrame, user_hashtags: DataFrame) -> DataFrame:
     volume = F.col("count") * (1 + F.col("tweet_count") / _TWEETS_PER_ROW)
     users = contacts.join(user_hashtags, "user_id_str", "left").fillna(0)
     bulky = hot_keys(users, "user_id_str", weight=volume)
-    return join_both_ends(pairs, user_hashtags.select("user_id_str", "hash"), bulky, "left")
+    hashes = user_hashtags.select("user_id_str", "hash")
+    return join_both_ends(pairs, hashes, bulky, "left", fans_out=True)
 
 
 def classic_friend_table(combined: DataFrame, user_hashtags: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ def _add_stuffed(plain: DataFrame, stuffed: DataFrame) -> DataFrame:
     tried = salted_join(plain.select(*TAG_PAIR), side(uses, "tag_a"), "tag_a", spread=["tag_b"])
     known = tried.join(side(uses, "tag_b"), ["id", "tag_b"], "semi")
     widest = hot_keys(shared, "id", above=MAX_PLAIN_TAGS**2)
-    fresh = salted_join(
-        side(shared, "tag_a"), side(shared, "tag_b"), "id", spread=["tag_a"], hot=widest
-    ).where(F.col("tag_a") < F.col("tag_b"))
+    sides = (side(shared, name) for name in TAG_PAIR)
+    met = salted_join(*sides, "id", spread=["tag_a"], hot=widest, fans_out=True)
+    fresh = met.where(F.col("tag_a") < F.col("tag_b"))
 
     found = known.unionByName(fresh).distinct().select(*TAG_PAIR, F.lit(1).alias("pair_count"))
     return plain.unionByName(found).groupBy(*TAG_PAIR).agg(F.sum("pair_count").alias("pair_count"))

@@ -83,7 +83,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     broad = side("broad", _is_enough(rest, size + rest, threshold))
     # The work on a tag is the square of its rows.
     crowded = hot_keys(broad, "tag", above=isqrt(100 * hot_key_rows(ranked.sparkSession)))
-    met = salted_join(broad, narrow, "tag", spread=["broad"], hot=crowded)
+    met = salted_join(broad, narrow, "tag", spread=["broad"], hot=crowded, fans_out=True)
 
     narrow_size, broad_size = F.col("narrow_size"), F.col("broad_size")
     both_sizes = narrow_size + broad_size

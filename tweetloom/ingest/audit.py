@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.functions.times import DAY, HOUR, parse_created_at, utc_day
 from tweetloom.ingest.cleaning import GRAPH_RULES, LANGUAGES, Rules, keep_first
 from tweetloom.operators.ordering import top_rows
 
@@ -65,6 +66,26 @@ def coverage_by_language(raw: DataFrame, languages: Sequence[str] = LANGUAGES) -
     return listed.join(delivered, "lang", "left").join(kept, "lang", "left").fillna(0)
 
 
+def delays_by_day(kept: DataFrame) -> DataFrame:
+    """Per day of receipt: how long after their creation the kept tweets came in."""
+    created = parse_created_at("created_at")
+    seconds = (F.unix_micros("received_at") - F.unix_micros(created)) / 1_000_000
+    delay = F.col("delay")
+    return (
+        kept.select(utc_day("received_at").alias("day"), seconds.alias("delay"))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("tweet_count"),
+            F.count_if(delay.isNull()).alias("undated"),
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay > HOUR).alias("over_an_hour"),
+            F.count_if(delay > DAY).alias("over_a_day"),
+            F.count_if(delay > 7 * DAY).alias("over_a_week"),
+            F.max(delay).alias("longest_seconds"),
+        )
+    )
+
+
 def earliest_tweets(tweets: DataFrame, count: int = 20) -> DataFrame:
     """The first rows of the tweets table in time order; undated tweets come last."""
     shown = tweets.select("id", "user_id_str", "created_at", "content")

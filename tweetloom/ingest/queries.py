@@ -79,6 +79,11 @@ def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.coverage_by_language(raw_tweets(spark, data_dir))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's tweets came in, which shows what a limit on lateness would cost."""
+    return audit.delays_by_day(kept_tweets(spark, data_dir))
+
+
 def tweets_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty earliest rows of the stored tweets table."""
     tweets = stored_tweets(spark, data_dir, "id", "user_id_str", "created_at", "content")

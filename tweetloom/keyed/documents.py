@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tweetloom.functions.encoding import from_strict_json
 from tweetloom.keyed.cells import DOCUMENT_QUALIFIER, FAMILY
 from tweetloom.operators.ordering import first_per_key
-from tweetloom.operators.skew import hot_keys, salted_join
+from tweetloom.operators.skew import hot_key_rows, hot_keys, salted_join
 
 _DOCUMENT = "array<struct<cid: string, hscore: double, intscore: double, abs_latest: string>>"
 
+# Every answer carries a whole document, which may weigh as much as this many ordinary rows.
+_ROWS_PER_DOCUMENT = 100
+
 
 def current_documents(stored: DataFrame, order: str = "written_at") -> DataFrame:
     """The newest version of each row key's document cell."""
@@ -23,9 +26,15 @@ def look_up(requests: DataFrame, stored: DataFrame, order: str = "written_at") -
         F.col("row_key").alias("user_id_str"), order, F.col("cell_value").alias("data")
     )
     asked = requests.select("request_id", "user_id_str")
-    much_asked = hot_keys(asked, "user_id_str")
+    limit = hot_key_rows(requests.sparkSession) // _ROWS_PER_DOCUMENT
     answered = salted_join(
-        asked.distinct(), documents, "user_id_str", "left", spread=["request_id"], hot=much_asked
+        asked.distinct(),
+        documents,
+        "user_id_str",
+        "left",
+        spread=["request_id"],
+        hot=hot_keys(asked, "user_id_str", above=limit),
+        fans_out=True,
     )
     return answered.select(*asked.columns, F.col(order).isNotNull().alias("found"), order, "data")
 

@@ -1,7 +1,6 @@
 """Keyed table jobs that read and write files."""
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tweetloom.keyed import cells, documents
 from tweetloom.session import together
 from tweetloom.sources.batches import BatchTable, UpsertTable
+from tweetloom.sources.files import unique_name
 from tweetloom.sources.lines import read_lines
 from tweetloom.sources.scratch import stash
 from tweetloom.sources.tables import write_measured
@@ -49,7 +49,7 @@ def bulk_load(
     go to `quarantine`. A load with the `name` of a finished one is skipped.
     """
     spark = table.spark
-    name = name or f"load-{uuid.uuid4().hex[:12]}"
+    name = name or unique_name("load")
     lines = read_lines(spark, source, line_end)
     loaded = cells.newest_cells(cells.puts(lines, "position", layout), "position")
     refused = cells.rejected_lines(lines, layout)

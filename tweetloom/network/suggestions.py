@@ -39,8 +39,9 @@ def suggest_contacts(
 
     ordinary = friends.where(~is_hot(hubs, "via"))
     next_largest = hot_keys(ordinary, "via", above=max_ordinary) if hubs else {}
+    others = ordinary.toDF("cid", "via")
     candidates = (
-        salted_join(ordinary, ordinary.toDF("cid", "via"), "via", spread=["uid"], hot=next_largest)
+        salted_join(ordinary, others, "via", spread=["uid"], hot=next_largest, fans_out=True)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("mutual_count"))
     )
@@ -82,7 +83,7 @@ def _through_hubs_alone(lists: DataFrame, hubs: HotKeys) -> DataFrame:
     members = each.select(F.col("uid").alias("cid"), "hub", "hubs")
 
     overlap = F.size(F.array_intersect("start", "hubs")).alias("mutual_count")
-    entrants = salted_join(members, rankings, "hub", spread=["cid"], hot=hubs)
+    entrants = salted_join(members, rankings, "hub", spread=["cid"], hot=hubs, fans_out=True)
     rated, long = stash_with_hot_keys(
         entrants.select("start", "cid", "depth", overlap), "rankings", "start"
     )

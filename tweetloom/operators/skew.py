@@ -98,17 +98,21 @@ def salted_join(
     *,
     spread: Sequence[str],
     hot: HotKeys | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the facts of hot keys over all tasks.
 
     Heat is judged by the first join column, and is measured here unless `hot` is given.
-    `spread` names columns that differ among the facts of one key.
+    `spread` names columns that differ among the facts of one key. Say that the join `fans_out` if
+    hot keys give far more than they take in, since Spark sizes its tasks by their input.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hot = hot_keys(facts, keys[0]) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)
     salted = with_salt(facts, keys[0], hot, spread)
+    if fans_out:
+        salted = salted.repartition(shuffle_partitions(facts.sparkSession), *keys, "salt")
     return salted.join(with_every_salt(lookup, keys[0], hot), [*keys, "salt"], how).drop("salt")
 
 
@@ -118,6 +122,7 @@ def join_both_ends(
     hot: HotKeys,
     how: str = "inner",
     ends: tuple[str, str] = ("uid", "cid"),
+    fans_out: bool = False,
 ) -> DataFrame:
     """Look both ends of each pair up by the first column of `lookup`.
 
@@ -125,7 +130,7 @@ def join_both_ends(
     """
     for end in ends:
         named = lookup.toDF(end, *(f"{end}_{column}" for column in lookup.columns[1:]))
-        pairs = salted_join(pairs, named, end, how, spread=ends, hot=hot)
+        pairs = salted_join(pairs, named, end, how, spread=ends, hot=hot, fans_out=fans_out)
     return pairs
 
 

@@ -1,7 +1,6 @@
 """The whole graph build, from raw tweets to the loaded keyed table."""
 
 import logging
-import uuid
 from collections.abc import Iterable
 from functools import partial, reduce
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.friends import adjacency
-from tweetloom.friends.jobs import export_documents
+from tweetloom.friends.jobs import export_documents, write_friend_table
 from tweetloom.friends.pairs import pair_table
 from tweetloom.friends.scores import classic_friend_table, combine_pair_tables
 from tweetloom.hashtags.usage import hashtags_by_author, interests
@@ -18,8 +17,10 @@ from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.jobs import bulk_load, keyed_table
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
-from tweetloom.sources.batches import Batch, BatchTable
+from tweetloom.sources.batches import BatchTable
+from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash
+from tweetloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -104,33 +105,32 @@ class GraphBuild:
 
     def _build(self, stage: str) -> None:
         log.info("building %s", stage)
-        if stage == "adjacency_export":
-            self._table(stage).commit(_BATCH, self._export)
-        elif stage == "keyed_table":
+        if stage == "keyed_table":
             table = keyed_table(self._spark, self._table(stage).path)
             quarantine = f"{self._root}/rejected_lines"
             bulk_load(self.folder("adjacency_export"), table, quarantine, name=_BATCH)
         else:
-            self._table(stage).append(self._rows(stage), _BATCH)
-
-    def _export(self, batch: Batch) -> None:
-        set_aside = f"{self._root}/unexportable/{uuid.uuid4().hex[:12]}"
-        export_documents(self.output("adjacency_documents"), batch.folder, set_aside)
-
-    def _rows(self, stage: str) -> DataFrame:
-        recipes = {
-            "tweets_table": lambda: flatten(self._kept),
-            "users_table": lambda: latest_profiles(self._kept),
-            "reply_pairs": lambda: pair_table(self.output("tweets_table"), "reply"),
-            "retweet_pairs": lambda: pair_table(self.output("tweets_table"), "retweet"),
-            "user_hashtags": lambda: hashtags_by_author(self.output("tweets_table")),
-            "friend_table": self._friend_table,
-            "adjacency_documents": lambda: adjacency.documents(self.output("friend_table")),
-        }
-        return recipes[stage]()
-
-    def _friend_table(self) -> DataFrame:
-        user_tags = stash(interests(self.output("tweets_table"), self._popular), "interests")
-        pair_tables = self.output("reply_pairs"), self.output("retweet_pairs")
-        combined = combine_pair_tables(*pair_tables, user_tags)
-        return classic_friend_table(combined, self.output("user_hashtags"))
+            self._table(stage).commit(_BATCH, lambda batch: self._write(stage, batch.folder))
+
+    def _write(self, stage: str, folder: str) -> None:
+        read = self.output
+        match stage:
+            case "tweets_table":
+                write_table(flatten(self._kept), folder)
+            case "users_table":
+                write_table(latest_profiles(self._kept), folder)
+            case "reply_pairs":
+                write_table(pair_table(read("tweets_table"), "reply"), folder)
+            case "retweet_pairs":
+                write_table(pair_table(read("tweets_table"), "retweet"), folder)
+            case "user_hashtags":
+                write_table(hashtags_by_author(read("tweets_table")), folder)
+            case "friend_table":
+                user_tags = stash(interests(read("tweets_table"), self._popular), "interests")
+                pairs = combine_pair_tables(read("reply_pairs"), read("retweet_pairs"), user_tags)
+                write_friend_table(classic_friend_table(pairs, read("user_hashtags")), folder)
+            case "adjacency_documents":
+                write_table(adjacency.documents(read("friend_table")), folder)
+            case "adjacency_export":
+                set_aside = f"{self._root}/unexportable/{unique_name('export')}"
+                export_documents(read("adjacency_documents"), folder, set_aside)

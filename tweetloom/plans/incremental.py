@@ -1,6 +1,6 @@
 """Folding new deliveries into stored tables. Each job may be stopped and run again."""
 
-import uuid
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tweetloom.functions.times import DAY, utc_day, utc_week
 from tweetloom.ingest.cleaning import GRAPH_RULES, flatten, keep_first
 from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.batches import Batch, UpsertTable
-from tweetloom.sources.files import exists
+from tweetloom.sources.files import matching, move, unique_name
 from tweetloom.sources.scratch import stash
 
 _EPOCH = date(1970, 1, 1)
@@ -32,33 +32,25 @@ class DailyTweets:
 
     def read(self) -> DataFrame:
         """All stored tweets, with their `created_day` and the `load_week` that brought them."""
-        if not exists(self._spark, self._path):
-            return self._empty.drop("load")
+        if not matching(self._spark, f"{self._path}/created_day=*"):
+            return self._empty
         return self._spark.read.schema(self._empty.schema).parquet(self._path).drop("load")
 
     def load(self, raw: DataFrame, week: date) -> None:
         """Insert the valid tweets whose id is not stored yet, however old they are."""
         # A later copy of a tweet may name another day, so no day can be left out of the check.
         new = keep_first(raw).join(self.read().select("id"), "id", "anti")
-        (
-            self._as_stored(new, week)
-            .hint("rebalance", "created_day")
-            .write.partitionBy("created_day", "load")
-            # No folder of this load exists yet. This mode is chosen because it stages its files
-            # in a folder of its own, where the leavings of a stopped load cannot get in.
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, mode="overwrite")
-        )
+        load = unique_name(week.isoformat())
+        staging = f"{self._path}/_staging/{load}"
+        by_day = self._as_stored(new, week).hint("rebalance", "created_day")
+        by_day.write.partitionBy("created_day").parquet(staging)
+        for folder in matching(self._spark, f"{staging}/created_day=*"):
+            move(self._spark, folder, f"{self._path}/{posixpath.basename(folder)}/load={load}")
 
     @staticmethod
     def _as_stored(kept: DataFrame, week: date) -> DataFrame:
-        return flatten(kept).withColumns(
-            {
-                "load_week": F.lit(week),
-                "created_day": utc_day("created_at"),
-                "load": F.lit(f"{week}-{uuid.uuid4().hex[:12]}"),
-            }
-        )
+        added = {"load_week": F.lit(week), "created_day": utc_day("created_at")}
+        return flatten(kept).withColumns(added)
 
 
 def weekly_loads(raw: DataFrame) -> list[tuple[DataFrame, date]]:

@@ -3,11 +3,9 @@
 An empty field is null and `""` is the empty string. Quotes are doubled, and values may span lines.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetloom.sources.files import require_writable, save_mode
+from tweetloom.sources.files import output_folder, unique_name
 
 _DIALECT = {
     "escape": '"',
@@ -19,13 +17,13 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a folder of CSV files."""
-    require_writable(rows.sparkSession, overwrite, path)
-    rows.write.mode(save_mode(overwrite)).options(**_DIALECT).csv(path)
+    with output_folder(rows.sparkSession, path, overwrite) as folder:
+        rows.write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read CSV files as the string columns `_c0`, `_c1` and so on."""
     schema = ", ".join(f"_c{place} string" for place in range(width))
     # Spark turns every value that equals its null marker into null, by default also `""`.
-    unused_marker = uuid.uuid4().hex
+    unused_marker = unique_name("null")
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, nullValue=unused_marker)

@@ -1,12 +1,25 @@
-"""Looking at files through Hadoop, so that every file system Spark can reach will do."""
+"""Files and folders through Hadoop, so that every file system Spark can reach will do."""
+
+import logging
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
 
+def unique_name(label: str) -> str:
+    """A name that starts with the label and has not been used before."""
+    return f"{label}-{uuid.uuid4().hex[:16]}"
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
@@ -29,9 +42,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
-def save_mode(overwrite: bool) -> str:
-    """Spark's save mode for an output that may be replaced only on request."""
-    return "overwrite" if overwrite else "errorifexists"
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, new = locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(locate(spark, source)[1], new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def require_writable(spark: SparkSession, overwrite: bool, *paths: str) -> None:
@@ -39,3 +57,22 @@ def require_writable(spark: SparkSession, overwrite: bool, *paths: str) -> None:
     for path in () if overwrite else paths:
         if exists(spark, path):
             raise FileExistsError(f"{path} exists already; ask for overwrite to replace it")
+
+
+@contextmanager
+def output_folder(spark: SparkSession, path: str, overwrite: bool) -> Iterator[str]:
+    """The folder to write to for an output that is meant to end up at `path`.
+
+    An existing output gives way only on request, and only once the new one is whole. It is not
+    removed, but kept beside the new one under a name that Spark's readers skip.
+    """
+    require_writable(spark, overwrite, path)
+    if not overwrite or not exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    new, old = (posixpath.join(parent, unique_name(f"_{name}-{age}")) for age in ("new", "old"))
+    yield new
+    move(spark, path, old)
+    move(spark, new, path)
+    log.info("replaced %s; what it held is now in %s", path, old)

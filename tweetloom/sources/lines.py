@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tweetloom.operators.ordering import count_off, number_rows
 from tweetloom.session import shuffle_partitions
-from tweetloom.sources.files import require_writable, save_mode
+from tweetloom.sources.files import output_folder
 
 # Spark numbers its output files with five digits; beyond that their names no longer sort.
 _MAX_ORDERED_FILES = 100_000
@@ -48,18 +48,18 @@ def with_line_no(lines: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a one-column DataFrame as UTF-8 text files."""
-    require_writable(lines.sparkSession, overwrite, path)
-    lines.write.mode(save_mode(overwrite)).text(path)
+    with output_folder(lines.sparkSession, path, overwrite) as folder:
+        lines.write.text(folder)
 
 
 def unpack_lines(archive: DataFrame, path: str, compression: str = "none") -> str:
-    """Add the lines of a table of (line_no, line) to a folder of text files, keeping their order.
+    """Write the lines of a table of (line_no, line) as a folder of text files, keeping their order.
 
     Read them with the line end "\\n" to get every line back as it was.
     """
     files = min(shuffle_partitions(archive.sparkSession), _MAX_ORDERED_FILES)
     ordered = archive.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.mode("append").text(path, compression=compression)
+    ordered.select("line").write.text(path, compression=compression)
     return path
 
 

@@ -5,15 +5,14 @@ by column, and tells the optimizer its true size.
 """
 
 import tempfile
-import uuid
 from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tweetloom.sources.files import locate
+from tweetloom.sources.files import locate, unique_name
 from tweetloom.sources.tables import write_measured, write_table
 
-_RUN_FOLDER = f"tweetloom-{uuid.uuid4().hex}"
+_RUN_FOLDER = unique_name("tweetloom")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in this run's scratch folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(label)}"
 
 
 def stash(rows: DataFrame, label: str) -> DataFrame:

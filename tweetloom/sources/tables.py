@@ -1,10 +1,12 @@
 """Plain Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.schemas import INPUT_TABLES
-from tweetloom.sources.files import require_writable, save_mode
+from tweetloom.sources.files import output_folder
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,11 +14,13 @@ def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write a table and return it as read back."""
+def write_table(
+    rows: DataFrame, path: str, overwrite: bool = False, options: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Write a table, with any `options` for the Parquet writer, and return it as read back."""
     spark = rows.sparkSession
-    require_writable(spark, overwrite, path)
-    rows.write.mode(save_mode(overwrite)).parquet(path)
+    with output_folder(spark, path, overwrite) as folder:
+        rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,18 +4,36 @@ The archive lands in a watched folder part by part. The job is started for each
 from its checkpoint, just as it would when run on a schedule.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.ingest.cleaning import delivery_order
+from tweetloom.session import together
+from tweetloom.sources.files import move
 from tweetloom.sources.lines import unpack_lines, watch_lines
 from tweetloom.sources.scratch import new_folder
+from tweetloom.sources.tables import write_table
 from tweetloom.streaming.runner import StreamJob
 
 
-def in_parts(archive: DataFrame, parts: int) -> list[DataFrame]:
+def replay_rows(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
+    """Feed a table to a job as Parquet files, and return the job's result."""
+    watch = job.spark.readStream.schema(archive.schema).parquet
+    return _replay(_in_parts(archive, parts), job, write_table, watch)
+
+
+def replay_lines(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
+    """Feed a table of numbered lines to a job as gzip text files, and return the job's result."""
+    write = partial(unpack_lines, compression="gzip")
+    watch = partial(watch_lines, job.spark, line_end="\n")
+    return _replay(_in_parts(archive, parts), job, write, watch)
+
+
+def _in_parts(archive: DataFrame, parts: int) -> list[DataFrame]:
     """The archive in consecutive stretches of its delivery order, of about equal size."""
     order = F.col(delivery_order(archive))
     shares = [part / parts for part in range(1, parts)]
@@ -26,19 +44,16 @@ def in_parts(archive: DataFrame, parts: int) -> list[DataFrame]:
     return [archive.where(part) for part in (order <= cuts[0], *between, order > cuts[-1])]
 
 
-def replay_rows(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
-    """Feed a table to a job as Parquet files, and return the job's result."""
-    landing = new_folder(job.spark, "landing")
-    for part in in_parts(archive, parts):
-        part.write.mode("append").parquet(landing)
-        job.start(job.spark.readStream.schema(archive.schema).parquet(landing)).awaitTermination()
-    return job.result()
-
-
-def replay_lines(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
-    """Feed a table of numbered lines to a job as gzip text files, and return the job's result."""
+def _replay(
+    parts: list[DataFrame],
+    job: StreamJob,
+    write: Callable[[DataFrame, str], object],
+    watch: Callable[[str], DataFrame],
+) -> DataFrame:
+    waiting = [new_folder(job.spark, "waiting") for _ in parts]
+    together(job.spark, *(partial(write, *delivery) for delivery in zip(parts, waiting)))
     landing = new_folder(job.spark, "landing")
-    for part in in_parts(archive, parts):
-        unpack_lines(part, landing, "gzip")
-        job.start(watch_lines(job.spark, landing, "\n")).awaitTermination()
+    for number, folder in enumerate(waiting):
+        move(job.spark, folder, f"{landing}/{number:06d}")
+        job.start(watch(f"{landing}/*")).awaitTermination()
     return job.result()

@@ -12,7 +12,7 @@ from tweetloom.sources.lines import write_lines
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import input_table
 from tweetloom.sources.word_lists import LIST_NAMES, input_word_list, list_words, read_entries
-from tweetloom.text import jobs, ranges, scoring, statistics
+from tweetloom.text import jobs, ranges, scoring, statistics, validation
 from tweetloom.text.inputs import english_texts, scored_texts, worded_texts
 
 
@@ -50,6 +50,14 @@ def text_scores_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "censored", "word_count", "impact_score")
 
 
+def scoring_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets whose score or censored text would change on moving to the fixed rules."""
+    lists = _stop_words(spark, data_dir), _banned_words(spark, data_dir)
+    classic = scoring.score_table(english_texts(spark, data_dir), *lists)
+    filled = english_texts(spark, data_dir, scoring.ENGLISH_NOT_EMPTY)
+    return validation.rule_changes(classic, scoring.score_table(filled, *lists, fixed=True))
+
+
 def censor_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English tweet with its banned words masked."""
     censored = scoring.with_censored(english_texts(spark, data_dir), _banned_words(spark, data_dir))

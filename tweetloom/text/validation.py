@@ -1,8 +1,8 @@
-"""Checking stored impact scores against a file of expected answers."""
+"""Checking stored impact scores against expected answers, and against other rules."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.schemas import EXPECTED_ANSWER
@@ -51,6 +51,27 @@ def compare_scores(scores: DataFrame, answers: DataFrame) -> DataFrame:
     return compared.select("id", "impact_score", "expected_score", status.alias("status"))
 
 
+def rule_changes(classic: DataFrame, fixed: DataFrame) -> DataFrame:
+    """The tweets of a classic score table that the fixed rules drop, score or censor otherwise."""
+
+    def side(table: DataFrame, rules: str) -> DataFrame:
+        results = table.select("id", "impact_score", "censored")
+        return results.toDF("id", f"{rules}_score", f"{rules}_text")
+
+    def differs(result: str) -> Column:
+        return ~F.col(f"classic_{result}").eqNullSafe(F.col(f"fixed_{result}"))
+
+    compared = side(classic, "classic").join(side(fixed, "fixed"), "id", "left")
+    return compared.where(differs("score") | differs("text")).select(
+        "id",
+        F.isnull("fixed_text").alias("dropped"),
+        "classic_score",
+        "fixed_score",
+        "classic_text",
+        "fixed_text",
+    )
+
+
 def spot_check(scores: DataFrame, answers: DataFrame, draws: int = 10, seed: int = 0) -> DataFrame:
     """Answers drawn at random with replacement, each beside our score for its tweet.
 
