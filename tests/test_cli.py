@@ -5,10 +5,11 @@ import json
 import pytest
 
 from tests.builders import delivery, json_line, write_gzip, write_inputs
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, column_of, rows_of
 from tweetloom.cli import main
 from tweetloom.keyed.jobs import keyed_table
-from tweetloom.streaming.tables import LatestUsers
+from tweetloom.plans.incremental import DailyTweets, stored_pairs, stored_users
+from tweetloom.streaming.tables import DumpIngest, LatestUsers
 
 
 @pytest.fixture
@@ -42,6 +43,21 @@ def test_single_commands_end_where_the_build_does(spark, tmp_path, run):
     assert_same_rows(stepwise, built)
 
 
+def test_commands_on_a_stored_tweets_table(spark, tmp_path, run):
+    for line in (
+        "ingest @dump @clean --drop-empty",
+        "cells @clean/tweets @cells --popular @popular",
+        "popular-list @clean/tweets @list --popular @popular --count 5",
+        *["merge-users @clean/users @users --name monday"] * 2,
+        *["merge-pairs @clean/tweets @pairs --name monday"] * 2,
+    ):
+        assert run(line) == 0
+    assert keyed_table(spark, str(tmp_path / "cells")).read().count() == 8
+    assert spark.read.text(str(tmp_path / "list")).collect() == [("tag",)]
+    assert stored_users(spark, str(tmp_path / "users")).read().count() == 3
+    assert column_of(stored_pairs(spark, str(tmp_path / "pairs")).read().select("count")) == [1, 1]
+
+
 def test_failures_show_in_the_exit_code(run):
     assert run("users @dump @users") == 0
     assert run("users @dump @users") == 1
@@ -64,5 +80,9 @@ def test_queries_and_streams_run_by_name(spark, tmp_path, run, capsys):
     assert spark.read.parquet(str(tmp_path / "activity")).count() == 1
     assert run("stream users @raw*.parquet @live") == 0
     assert LatestUsers(spark, str(tmp_path / "live")).result().count() == 1
+    assert run("stream-ingest @dump @landed") == 0
+    assert DumpIngest(spark, str(tmp_path / "landed")).result().count() == 2
+    assert run("merge-tweets @raw_tweets.parquet @daily") == 0
+    assert DailyTweets(spark, str(tmp_path / "daily")).read().count() == 1
     assert run("list") == 0
     assert "friend_table" in capsys.readouterr().out

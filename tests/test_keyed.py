@@ -1,11 +1,16 @@
 """Bulk loads and stored documents."""
 
 import json
+import pickle
+import uuid
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows, connect, rows_of, stated_rows
 from tweetloom.keyed import cells, jobs, queries
+from tweetloom.keyed.external import send_cells
 from tweetloom.sources.batches import BatchTable
 from tweetloom.sources.tables import input_table
 
@@ -64,6 +69,24 @@ def test_the_last_line_wins_and_loading_twice_changes_nothing(spark, tmp_path):
     assert_same_rows(rows_of(rejects), [{"line": "broken", "reason": "too_few_fields"}] * 2)
 
 
+def test_an_external_store_gets_every_cell_in_bounded_puts(spark, strained, tmp_path):
+    @contextmanager
+    def open_store():
+        puts = []
+        yield SimpleNamespace(put=lambda row, data: puts.append((row, data)))
+        (tmp_path / uuid.uuid4().hex).write_bytes(pickle.dumps(puts))
+
+    table = [("wide", "cf", str(no), "é") for no in range(200)] + [("narrow", "f", "q", "")]
+    send_cells(spark.createDataFrame(table, [*cells.CELL, "cell_value"]), open_store, max_cells=7)
+    tasks = [pickle.loads(file.read_bytes()) for file in tmp_path.iterdir()]
+    puts = [put for task in tasks for put in task]
+    assert len(tasks) > 1 and max(len(data) for _, data in puts) == 7
+    assert sorted((row, *cell) for row, data in puts for cell in data.items()) == sorted(
+        (row.encode(), f"{family}:{name}".encode(), value.encode())
+        for row, family, name, value in table
+    )
+
+
 @pytest.mark.parametrize(
     "options", [{"separator": ""}, {"header": ("uid",)}, {"header": ("uid", "a", "a")}]
 )

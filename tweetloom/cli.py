@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tweetloom.catalog import all_queries
 from tweetloom.commands import COMMANDS
 from tweetloom.session import get_session
-from tweetloom.sources.scratch import clear_scratch
+from tweetloom.sources.scratch import clear_scratch, scratch_folder
 
 log = logging.getLogger("tweetloom")
 
@@ -69,7 +69,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         succeeded = False
     finally:
-        if not keep_scratch:
+        if keep_scratch:
+            log.info("intermediate tables, models and reports are in %s", scratch_folder(spark))
+        else:
             clear_scratch(spark)
     log.info("%s %s", command.__name__, "succeeded" if succeeded else "failed")
     return 0 if succeeded else 1

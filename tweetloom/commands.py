@@ -12,12 +12,14 @@ from tweetloom.catalog import all_queries
 from tweetloom.friends import adjacency, scores
 from tweetloom.friends import jobs as friend_jobs
 from tweetloom.friends.pairs import pair_table
+from tweetloom.hashtags.jobs import refresh_popular_list
 from tweetloom.hashtags.usage import hashtags_by_author, interests
 from tweetloom.ingest.cleaning import Rules, flatten, keep_first
 from tweetloom.ingest.jobs import ingest_dump, read_deliveries
 from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.cells import SEPARATOR, Layout
 from tweetloom.keyed.jobs import bulk_load, keyed_table
+from tweetloom.plans import incremental
 from tweetloom.plans.graph_build import STAGES, GraphBuild
 from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.lines import watch_lines
@@ -184,6 +186,40 @@ def build(
     graph.row_counts().show(truncate=False)
 
 
+def merge_tweets(spark: SparkSession, source: str, table: str) -> None:
+    """Add Parquet files of raw deliveries, week by week, to a tweets table stored by day."""
+    daily = incremental.DailyTweets(spark, table)
+    for deliveries, week in incremental.weekly_loads(read_deliveries(spark, source, "parquet")):
+        daily.load(deliveries, week)
+
+
+def merge_users(spark: SparkSession, new_users: str, table: str, *, name: str) -> None:
+    """Merge the users table of a named delivery into a stored one."""
+    stored = incremental.stored_users(spark, table)
+    incremental.merge_users(stored, spark.read.parquet(new_users), name)
+
+
+def merge_pairs(spark: SparkSession, new_tweets: str, table: str, *, name: str) -> None:
+    """Fold the tweets table of a named delivery into the stored pair tables."""
+    stored = incremental.stored_pairs(spark, table)
+    incremental.merge_pairs(stored, spark.read.parquet(new_tweets), name)
+
+
+def popular_list(
+    spark: SparkSession,
+    tweets_table: str,
+    output: str,
+    *,
+    popular: str,
+    count: int = 100,
+    overwrite: bool = False,
+) -> None:
+    """Write a new list of popular hashtags, and show it against the current one."""
+    current = read_word_list(spark, popular, "popular_hashtags")
+    stored = spark.read.parquet(tweets_table)
+    refresh_popular_list(stored, current, output, count, overwrite).orderBy("rank").show(count)
+
+
 def score(
     spark: SparkSession,
     source: str,
@@ -287,6 +323,10 @@ COMMANDS = (
     export,
     load,
     cells,
+    merge_tweets,
+    merge_users,
+    merge_pairs,
+    popular_list,
     score,
     validate,
     stream_ingest,

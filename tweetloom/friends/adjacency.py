@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tweetloom.friends.pairs import PAIR, from_both_ends
 from tweetloom.functions.encoding import without_first, without_last
 from tweetloom.keyed.cells import SEPARATOR
-from tweetloom.operators.ordering import number_within
-from tweetloom.operators.skew import fold_groups
+from tweetloom.operators.ordering import paginate
+from tweetloom.operators.skew import fold_groups, hot_keys
 
 # The fields of an entry in a contact document, in their order.
 ENTRY_FIELDS = (
@@ -34,16 +34,13 @@ def entries(friends: DataFrame) -> DataFrame:
     return from_both_ends(friends).select(*PAIR, entry.alias("entry"))
 
 
-def _in_contact_order(column: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("cid", column)))[column]
-
-
 def _gather(user_entries: DataFrame) -> DataFrame:
     """(uid, data): each user's entries by contact. A hub's are sorted piecewise, by id prefix."""
+    in_order = F.sort_array(F.collect_list(F.struct("cid", "data")))
     return fold_groups(
         user_entries.select(*PAIR, F.array("entry").alias("data")),
         ["uid"],
-        [F.min("cid").alias("cid"), F.flatten(_in_contact_order("data")).alias("data")],
+        [F.min("cid").alias("cid"), F.flatten(in_order["data"]).alias("data")],
         piece=F.substring("cid", 1, 4),
     ).drop("cid")
 
@@ -55,13 +52,15 @@ def documents(friends: DataFrame) -> DataFrame:
 
 def pages(friends: DataFrame, page_size: int = 100) -> DataFrame:
     """Each user's entries in contact order, cut into pages. No task holds all of a hub's."""
-    numbered = number_within(entries(friends), ["uid"], ["cid"], "entry_no")
-    page_no = F.ceil(F.col("entry_no") / page_size).cast("int")
-    return numbered.groupBy("uid", page_no.alias("page_no")).agg(
-        F.count("*").cast("int").alias("entry_count"),
-        F.min("cid").alias("first_cid"),
-        F.max("cid").alias("last_cid"),
-        _in_contact_order("entry").alias("data"),
+    # An entry is about as long as its pair has tweets, and `intscore` is the log of that.
+    bulky = hot_keys(from_both_ends(friends), "uid", weight=F.expm1("intscore"))
+    return paginate(entries(friends), ["uid"], ["cid"], page_size, bulky).select(
+        "uid",
+        "page_no",
+        F.size("page").alias("entry_count"),
+        F.array_min("page.cid").alias("first_cid"),
+        F.array_max("page.cid").alias("last_cid"),
+        F.col("page.entry").alias("data"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.functions.times import MINUTE, period_no
-from tweetloom.operators.ordering import number_within
+from tweetloom.operators.ordering import paginate
 from tweetloom.operators.skew import HotKeys, fold_groups, hot_keys
 
 # `uid` is the smaller id and `cid` the larger one, compared as text.
@@ -110,14 +110,13 @@ def text_pages(tweets: DataFrame, page_size: int = 100) -> DataFrame:
     """The pair tables' lists as pages in time order, for pairs too busy to fit into one value."""
     keys = ["kind", *PAIR]
     passed = interactions(tweets).select(*keys, "created_at", "id", "content", "hashtags")
-    numbered = number_within(passed, keys, ["created_at", "id"], "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "content", "hashtags")))
-    page_no = F.ceil(F.col("place") / page_size).cast("int")
-    return numbered.groupBy(*keys, page_no.alias("page_no")).agg(
-        F.min("created_at").alias("first_ts"),
-        F.max("created_at").alias("last_ts"),
-        in_order["content"].alias("texts"),
-        in_order["hashtags"].alias("hashtags"),
+    return paginate(passed, keys, ["created_at", "id"], page_size).select(
+        *keys,
+        "page_no",
+        F.array_min("page.created_at").alias("first_ts"),
+        F.array_max("page.created_at").alias("last_ts"),
+        F.col("page.content").alias("texts"),
+        "page.hashtags",
     )
 
 

@@ -9,9 +9,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 SLOTS = 2**18
 
@@ -40,20 +40,20 @@ class Grouping:
 
     def assign(self, vectors: DataFrame, name: str) -> DataFrame:
         """Replace each row's vector by the number of its group."""
-        choose = self._chooser(vectors.sparkSession)
+        choose = _chooser(vectors.sparkSession.sparkContext.broadcast(self.weights))
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 groups = pa.array(choose(batch), pa.int32())
                 yield batch.drop_columns(["slots", "values"]).append_column(name, groups)
 
-        labelled = vectors.drop("slots", "values").withColumn(name, F.lit(None).cast(IntegerType()))
+        labelled = vectors.drop("slots", "values").withColumn(name, F.lit(None).cast("int"))
         return vectors.mapInArrow(label, labelled.schema)
 
     def sums(self, vectors: DataFrame) -> np.ndarray:
         """The sum of the vectors in each group, in the shape of the weights."""
-        choose = self._chooser(vectors.sparkSession)
-        shape = self.weights.shape
+        shared = vectors.sparkSession.sparkContext.broadcast(self.weights)
+        choose, shape = _chooser(shared), self.weights.shape
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(shape)
@@ -67,6 +67,7 @@ class Grouping:
 
         partial = vectors.select("slots", "values").mapInArrow(add_up, "cell bigint, total double")
         merged = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+        shared.destroy()
         sums = np.zeros(shape)
         sums.ravel()[merged["cell"].to_numpy()] = merged["total"].to_numpy()
         return sums
@@ -86,13 +87,14 @@ class Grouping:
         weights[table["slot"].to_numpy()] = stored
         return cls(weights)
 
-    def _chooser(self, spark: SparkSession) -> Callable[[pa.RecordBatch], np.ndarray]:
-        weights = spark.sparkContext.broadcast(self.weights)
 
-        def choose(batch: pa.RecordBatch) -> np.ndarray:
-            slots, values = batch["slots"], batch["values"].flatten().to_numpy()
-            lengths = slots.value_lengths().to_numpy()
-            terms = weights.value[slots.flatten().to_numpy()] * values[:, None]
-            return np.add.reduceat(terms, np.cumsum(lengths) - lengths).argmax(axis=1)
+def _chooser(weights: Broadcast) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A closure travels with its code, so executors do not need this package installed."""
 
-        return choose
+    def choose(batch: pa.RecordBatch) -> np.ndarray:
+        slots, values = batch["slots"], batch["values"].flatten().to_numpy()
+        lengths = slots.value_lengths().to_numpy()
+        terms = weights.value[slots.flatten().to_numpy()] * values[:, None]
+        return np.add.reduceat(terms, np.cumsum(lengths) - lengths).argmax(axis=1)
+
+    return choose

@@ -1,6 +1,7 @@
 """Picking and numbering rows by order, without sorting a whole table or hot key in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tweetloom.operators.skew import HotKeys, hot_keys, is_hot
 from tweetloom.sources.scratch import stash
 
 Order = Sequence[Column | str]
+Lags = Mapping[str, tuple[str, int]]
 
 
 def top_per_key(
@@ -77,21 +79,40 @@ def number_within(
     order: Order,
     name: str,
     hot: HotKeys | None = None,
-    lags: Mapping[str, tuple[str, int]] | None = None,
+    lags: Lags | None = None,
 ) -> DataFrame:
     """Number all rows of each key from 1: by a window, or for hot keys by a distributed sort.
 
     `lags` adds columns, as {name: (column, offset)}, that hold the value of `column` that many
     rows earlier in the key; a negative offset looks ahead.
     """
+    return reduce(DataFrame.unionByName, _numbered_parts(rows, keys, order, name, hot, lags or {}))
+
+
+def paginate(
+    rows: DataFrame, keys: Sequence[str], order: Order, page_size: int, hot: HotKeys | None = None
+) -> DataFrame:
+    """Cut each key's rows into pages: (keys, page_no, page), with the other columns in `page`."""
+    if page_size < 1:
+        raise ValueError("a page must hold at least one row")
+    item = F.struct("place", *rows.drop(*keys).columns)
+    page_no = F.ceil(F.col("place") / page_size).cast("int").alias("page_no")
+    page = F.sort_array(F.collect_list(item)).alias("page")
+    # Grouping each part by itself lets the ordinary keys stay where their window put them.
+    parts = _numbered_parts(rows, keys, order, "place", hot, {})
+    return reduce(DataFrame.union, (part.groupBy(*keys, page_no).agg(page) for part in parts))
+
+
+def _numbered_parts(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: HotKeys | None, lags: Lags
+) -> Iterator[DataFrame]:
     hot = hot_keys(rows, *keys) if hot is None else hot
-    lags = lags or {}
     window = Window.partitionBy(*keys).orderBy(*order)
     added = {name: F.row_number().over(window).cast("bigint")}
     added |= {lagged: F.lag(*source).over(window) for lagged, source in lags.items()}
-    ordinary = rows.where(~is_hot(hot, *keys)).withColumns(added)
+    yield rows.where(~is_hot(hot, *keys)).withColumns(added)
     if not hot:
-        return ordinary
+        return
 
     crowded = numbered = number_rows(rows.where(is_hot(hot, *keys)), order, name, keys)
     for lagged, (column, offset) in lags.items():
@@ -99,4 +120,4 @@ def number_within(
         there = F.struct(*keys, (F.col(name) + offset).alias(name)).alias("_at")
         shifted = numbered.select(there, F.col(column).alias(lagged))
         crowded = crowded.select("*", here).join(shifted, "_at", "left").drop("_at")
-    return ordinary.unionByName(crowded)
+    yield crowded

@@ -26,9 +26,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder that this run makes for itself inside the shared one."""
+    return f"{_shared_folder(spark)}/{_RUN_FOLDER}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in this run's scratch folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(label)}"
+    return f"{scratch_folder(spark)}/{unique_name(label)}"
 
 
 def stash(rows: DataFrame, label: str) -> DataFrame:
@@ -59,7 +64,7 @@ class LoopState:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. DataFrames that read from it stop working."""
-    _discard(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+    _discard(spark, scratch_folder(spark))
 
 
 def _discard(spark: SparkSession, own_folder: str) -> None:
