@@ -35,6 +35,7 @@ def test_stuffed_tweets_count_like_any_other(spark, strained, max_plain_tags):
     chance = random.Random(5)
     sets = [sorted(map(str, chance.sample(range(40), 1 + no % 4))) for no in range(120)]
     sets += [sorted(map(str, chance.sample(range(90), 30))) for _ in range(3)]
+    sets += sets[-1:] * 2
     tweets = tweets_frame(spark, [delivery(no, tags=tags) for no, tags in enumerate(sets)])
     counts = Counter(pair for tags in sets for pair in combinations(tags, 2))
     found = {row[:2]: row.pair_count for row in tag_pairs(tweets, max_plain_tags).collect()}

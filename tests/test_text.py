@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, raw_frame, word_list
@@ -14,7 +15,8 @@ from tweetloom.sources.tables import input_table
 from tweetloom.sources.word_lists import list_words
 from tweetloom.text import jobs, queries
 from tweetloom.text.inputs import english_texts
-from tweetloom.text.scoring import score_table, texts_of
+from tweetloom.text.scoring import AUDIENCE, score_table, texts_of
+from tweetloom.text.statistics import daily_impact_quantiles
 from tweetloom.text.validation import Verdict, spot_check
 
 
@@ -56,6 +58,17 @@ def test_quantiles_lie_at_the_right_positions(spark, data_dir):
             assert min(abs(no - share * len(scores)) for no in places) <= 0.001 * len(scores) + 1
 
 
+def test_quantiles_of_a_large_day_stay_within_a_thousandth(spark):
+    count = 2_000_003
+    scored = spark.range(count, numPartitions=40).select(
+        (F.col("id") * 7919 % count).cast("double").alias("impact_score"),
+        *(F.lit(0).alias(column) for column in ("epochtime", *AUDIENCE)),
+    )
+    (day,) = daily_impact_quantiles(scored).collect()
+    expected = [0.5 * count, 0.9 * count, 0.99 * count]
+    assert [day.p50, day.p90, day.p99] == pytest.approx(expected, abs=count / 1000)
+
+
 def test_validation_counts_each_status(spark, tmp_path):
     scores = [(1, 9.0), (2, None), (3, 1.0), (4, None), (5, 2.0)]
     spark.createDataFrame(scores, ["id", "impact_score"]).write.parquet(str(tmp_path / "scores"))

@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, keep_scratch = arguments.pop("command"), arguments.pop("keep_scratch")
     if command is None:
         for name, query in all_queries().items():
-            print(f"{name:26} {query.__doc__}")
+            print(f"{name:26} {query.__doc__.splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

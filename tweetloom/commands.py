@@ -23,6 +23,7 @@ from tweetloom.plans import incremental
 from tweetloom.plans.graph_build import STAGES, GraphBuild
 from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.lines import watch_lines
+from tweetloom.sources.scratch import stash
 from tweetloom.sources.tables import write_table
 from tweetloom.sources.word_lists import read_word_list
 from tweetloom.streaming import event_time, tables
@@ -110,7 +111,7 @@ def friends(
     """Write the friend table of the two pair tables and the user hashtag table."""
     hashtags = spark.read.parquet(hashtag_table)
     excluded = read_word_list(spark, popular, "popular_hashtags")
-    user_tags = interests(hashtags.withColumnRenamed("hash", "hashtags"), excluded)
+    user_tags = stash(interests(hashtags.withColumnRenamed("hash", "hashtags"), excluded), "tags")
     pair_tables = spark.read.parquet(reply_pairs), spark.read.parquet(retweet_pairs)
     finish = scores.fixed_friend_table if form == "fixed" else scores.classic_friend_table
     table = finish(scores.combine_pair_tables(*pair_tables, user_tags), hashtags)

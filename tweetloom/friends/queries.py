@@ -55,12 +55,20 @@ def _stored_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies between each two users: how many, the latest, and all texts and hashtags."""
+    """The replies between each two users: how many, the latest, and all texts and hashtags.
+
+    One row per unordered pair. `tweet`, `ts_tw` and `tweet_id` describe the latest reply. `tw_list`
+    and `ht_list` have an item per reply, joined by `:::`.
+    """
     return _stored_pairs(stored_tweets(spark, data_dir, *pairs.TWEET_COLUMNS), "reply")
 
 
 def retweet_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retweets between each two users: how many, the latest, and all texts and hashtags."""
+    """The retweets between each two users: how many, the latest, and all texts and hashtags.
+
+    The columns are those of `reply_pairs`. A tweet that is both reply and retweet is in both
+    tables.
+    """
     return _stored_pairs(stored_tweets(spark, data_dir, *pairs.TWEET_COLUMNS), "retweet")
 
 
@@ -71,17 +79,28 @@ def pair_text_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of users who interacted, scored by how often and by their shared hashtags."""
+    """Every pair of users who interacted, scored by how often and by their shared hashtags.
+
+    The `rp_` columns come from the pair's replies and the `rt_` columns from its retweets; either
+    side may be null. `abs_latest` is the latest text of the side with the greater tweet id.
+    `uid_hash` holds the hashtags of `cid`, and the other way about.
+    """
     return jobs.write_friend_table(_friends(spark, data_dir), new_folder(spark, "friends"))
 
 
 def friend_table_base64(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friend table with its free text encoded for line-based loaders."""
+    """The friend table with its free text encoded for line-based loaders.
+
+    A column that ends in 64 is the one-line Base64 of the column named without it.
+    """
     return scores.encode_texts(_friends(spark, data_dir))
 
 
 def friend_table_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friend table with the latest text chosen by time and each user's own hashtags."""
+    """The friend table with the latest text chosen by time and each user's own hashtags.
+
+    It also names that tweet, as `latest_ts` and `latest_id`, and has no lists.
+    """
     tweets, popular = _inputs(spark, data_dir)
     scored, hashtags = together(
         spark,
@@ -100,7 +119,10 @@ def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags behind each pair's hashtag score, with how often either user has used them."""
+    """The tags behind each pair's hashtag score, with how often either user has used them.
+
+    One row per pair and `tag`. Pairs that share nothing have none.
+    """
     tweets, popular = _inputs(spark, data_dir, "user_id_str", "hashtags", *pairs.KINDS.values())
     linked = pairs.interactions(tweets).select(*pairs.PAIR)
     user_tags, hubs = together(
@@ -112,19 +134,28 @@ def hashtag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per user that lists all their contacts with scores and texts."""
+    """One document per user that lists all their contacts with scores and texts.
+
+    `data` has one JSON object per contact, in contact order and without null fields.
+    """
     documents = adjacency.documents(_stored_friends(spark, data_dir))
     return write_table(documents, new_folder(spark, "documents"))
 
 
 def adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users' documents as the delimited lines that the bulk loader reads."""
+    """The users' documents as the delimited lines that the bulk loader reads.
+
+    A `line` reads `"<uid><SEP>[...]"`. Users whose id would break that form are set aside.
+    """
     output, set_aside = new_folder(spark, "export"), new_folder(spark, "unexportable")
     return jobs.export_documents(adjacency_documents(spark, data_dir), output, set_aside)
 
 
 def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users' documents in pages of a hundred contacts, so that no value grows with a hub."""
+    """The users' documents in pages of a hundred contacts, so that no value grows with a hub.
+
+    One row per user and `page_no`; `first_cid` and `last_cid` tell which page holds a contact.
+    """
     return jobs.write_pages(_stored_friends(spark, data_dir), new_folder(spark, "pages"))
 
 
@@ -136,19 +167,30 @@ def adjacency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_parallel_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's contacts, counts and latest texts as aligned lists."""
+    """Each user's contacts, counts and latest texts as aligned lists.
+
+    All four lists are in contact order. A pair without replies or without retweets has a null
+    there.
+    """
     activity = pairs.pair_activity(clean_tweets(spark, data_dir))
     return adjacency.parallel_lists(stash(activity, "pair-activity"))
 
 
 def top_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten closest contacts, with their profile and the latest shared tweet."""
+    """Each user's ten closest contacts, with their profile and the latest shared tweet.
+
+    `score` is `intscore` times `hscore`, and ties go to the smaller id.
+    """
     users = latest_profiles(kept_tweets(spark, data_dir))
     return contacts.closest_contacts(pair_scores(spark, data_dir), users)
 
 
 def contact_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, the ten contacts with whom its user most exchanged a phrase or a tag."""
+    """For each request, the ten contacts with whom its user most exchanged a phrase or a tag.
+
+    A request's `kind` is reply, retweet or both. Phrases match literally and tags in any case.
+    Contacts without a hit fill the list, by score.
+    """
     tweets, popular = _inputs(spark, data_dir)
     requests = input_table(spark, data_dir, "contact_requests")
     return search.search_contacts(requests, tweets, scores.score_pairs(tweets, popular))

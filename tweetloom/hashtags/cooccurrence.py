@@ -54,20 +54,21 @@ def _add_stuffed(plain: DataFrame, stuffed: DataFrame) -> DataFrame:
 
     A pair needs two tweets. Either one of them is plain, so the pair is known and is only looked
     up here, or both are stuffed, and then each of its tags recurs among the stuffed tweets.
+    Tweets with the same tags are handled once.
     """
-    uses = stash(stuffed.select("id", F.explode("tags").alias("tag")), "stuffed")
-    recurring = uses.groupBy("tag").count().where(F.col("count") > 1).select("tag")
-    shared = stash(salted_join(uses, recurring, "tag", "semi", spread=["id"]), "recurring")
+    sets = stuffed.groupBy("tags").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    each = stash(sets.select("id", "copies", F.explode("tags").alias("tag")), "stuffed")
+    recurs = each.groupBy("tag").agg((F.sum("copies") > 1).alias("recurs"))
+    uses = stash(salted_join(each, recurs, "tag", spread=["id"]), "stuffed")
+    first = uses.withColumnsRenamed({"tag": "tag_a", "recurs": "a_recurs"})
+    second = uses.withColumnsRenamed({"tag": "tag_b", "recurs": "b_recurs"}).drop("copies")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnRenamed("tag", name)
+    tried = salted_join(plain.select(*TAG_PAIR), first, "tag_a", spread=["tag_b"], fans_out=True)
+    known = tried.join(second, ["id", "tag_b"]).where(~(F.col("a_recurs") & F.col("b_recurs")))
+    recurring = first.where("a_recurs"), second.where("b_recurs")
+    widest = hot_keys(recurring[0], "id", above=MAX_PLAIN_TAGS**2)
+    met = salted_join(*recurring, "id", spread=["tag_a"], hot=widest, fans_out=True)
 
-    tried = salted_join(plain.select(*TAG_PAIR), side(uses, "tag_a"), "tag_a", spread=["tag_b"])
-    known = tried.join(side(uses, "tag_b"), ["id", "tag_b"], "semi")
-    widest = hot_keys(shared, "id", above=MAX_PLAIN_TAGS**2)
-    sides = (side(shared, name) for name in TAG_PAIR)
-    met = salted_join(*sides, "id", spread=["tag_a"], hot=widest, fans_out=True)
-    fresh = met.where(F.col("tag_a") < F.col("tag_b"))
-
-    found = known.unionByName(fresh).distinct().select(*TAG_PAIR, F.lit(1).alias("pair_count"))
-    return plain.unionByName(found).groupBy(*TAG_PAIR).agg(F.sum("pair_count").alias("pair_count"))
+    found = known.unionByName(met.where(F.col("tag_a") < F.col("tag_b")))
+    everywhere = plain.union(found.select(*TAG_PAIR, "copies"))
+    return everywhere.groupBy(*TAG_PAIR).agg(F.sum("pair_count").alias("pair_count"))

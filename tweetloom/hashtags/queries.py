@@ -11,7 +11,10 @@ from tweetloom.sources.word_lists import input_word_list
 
 
 def user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hashtag that each author has used, in one string."""
+    """Every hashtag that each author has used, in one string.
+
+    `hash` keeps case, repeats and popular tags, tweet after tweet in time order.
+    """
     tweets = stored_tweets(spark, data_dir, "id", "user_id_str", "hashtags", "created_at")
     return write_table(usage.hashtags_by_author(tweets), new_folder(spark, "user-hashtags"))
 
@@ -23,29 +26,45 @@ def user_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_hashtags_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most widely used tags, written as a new list and compared with the old one."""
+    """The hundred most widely used tags, written as a new list and compared with the old one.
+
+    Tags rank by their authors, so that one busy account cannot make a tag popular.
+    """
     current = input_word_list(spark, data_dir, "popular_hashtags")
     output = new_folder(spark, "popular-hashtags")
     return jobs.refresh_popular_list(clean_tweets(spark, data_dir), current, output)
 
 
 def hashtag_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten fastest-rising tags."""
+    """Each day's ten fastest-rising tags.
+
+    A tag rises by the authors it has beyond those of the day before. Tweets count on the day they
+    were written.
+    """
     return trends.daily_risers(clean_tweets(spark, data_dir))
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that are used together, and how much more often than by chance."""
+    """The tags that are used together, and how much more often than by chance.
+
+    One row per two tags that share at least two tweets. A `lift` of 1 is what chance would give.
+    """
     return cooccurrence.tag_pairs(clean_tweets(spark, data_dir))
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's authors per week and overall, estimated from stored weekly sketches."""
+    """Each tag's authors per week and overall, estimated from stored weekly sketches.
+
+    `period` is a week's Monday or `all`. `tweet_count` is exact.
+    """
     summaries = trends.weekly_summaries(clean_tweets(spark, data_dir))
     stored = write_table(summaries, new_folder(spark, "weekly-reach"))
     return trends.reach(stored, F.array(F.col("week").cast("string"), F.lit("all")))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors who share at least two fifths of their combined interests."""
+    """The authors who share at least two fifths of their combined interests.
+
+    Both need five or more distinct tags that are not on the popular list. No such pair is missed.
+    """
     return similarity.similar_authors(user_tag_counts(spark, data_dir))

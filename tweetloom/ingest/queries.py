@@ -16,7 +16,12 @@ def _dump_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def tweets_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid tweets, each once and flattened: the table that all graph jobs read."""
+    """Valid tweets, each once and flattened: the table that all graph jobs read.
+
+    One row per `id`, from its first valid delivery. `hashtags` joins the tags with commas,
+    `replier_id_str` is the user answered and `org_auth_str` the user retweeted. An unreadable
+    `created_at` is null.
+    """
     return write_table(clean_tweets(spark, data_dir), new_folder(spark, "tweets"))
 
 
@@ -27,30 +32,49 @@ def tweets_table_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known profile of every author and retweeted author."""
+    """The latest known profile of every author and retweeted author.
+
+    One row per `user_id_str`. Name and description come from one and the same tweet,
+    `tweet_id_str`, seen at `ts`; gaps are not filled from older tweets.
+    """
     profiles = users.latest_profiles(kept_tweets(spark, data_dir))
     return write_table(profiles, new_folder(spark, "users"))
 
 
 def users_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table, exported as headerless CSV and read back without loss."""
+    """The users table, exported as headerless CSV and read back without loss.
+
+    `_c0` to `_c4` are the table's columns as strings. Null and the empty string stay apart.
+    """
     profiles = users.latest_profiles(kept_tweets(spark, data_dir))
     return jobs.export_users_csv(profiles, new_folder(spark, "users-csv"))
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each user's profile, with the time in which it held."""
+    """Every version of each user's profile, with the time in which it held.
+
+    One row per user and `version_no`. `valid_to` is where the next version starts, and null for the
+    current one. Undated sightings are left out.
+    """
     return users.profile_versions(kept_tweets(spark, data_dir))
 
 
 def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets table of a dump of gzip JSON files; its users and rejects are stored too."""
+    """The tweets table of a dump of gzip JSON files; its users and rejects are stored too.
+
+    `dump_lines` is unpacked into files first, so this runs the very job that the `ingest` command
+    does.
+    """
     source = _dump_files(spark, data_dir)
     return jobs.ingest_dump(spark, source, new_folder(spark, "ingest"), line_end="\n").tweets
 
 
 def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank line of a dump under the tweet schema, with the misfits marked."""
+    """Every non-blank line of a dump under the tweet schema, with the misfits marked.
+
+    One row per `line_no`. A `malformed` line has null in all tweet columns. Nothing is validated or
+    deduplicated.
+    """
     source = _dump_files(spark, data_dir)
     records = jobs.scan_dump(spark, source, new_folder(spark, "malformed"), line_end="\n")
     renumbered = renumber_like(records, input_table(spark, data_dir, "dump_lines"))
@@ -58,24 +82,37 @@ def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path and JSON type in a dump, to spot drift before loading it."""
+    """Every path and JSON type in a dump, to spot drift before loading it.
+
+    A `path` reads like `entities.hashtags[].text`. A path with two rows has conflicting types, and
+    `line_count` shows which is the rare one.
+    """
     return dump.profile_schema(input_table(spark, data_dir, "dump_lines"))
 
 
 def tweet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that fail validation and why; their whole rows go to quarantine."""
+    """The deliveries that fail validation and why; their whole rows go to quarantine.
+
+    One row per `arrival_no`; `reason` names the first check that it fails.
+    """
     rejects = audit.invalid_deliveries(raw_tweets(spark, data_dir))
     quarantined = write_table(rejects, new_folder(spark, "quarantine"))
     return quarantined.select("arrival_no", "id", "lang", "reason")
 
 
 def repeated_tweet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets that were delivered more than once, and whether the choice of copy matters."""
+    """The tweets that were delivered more than once, and whether the choice of copy matters.
+
+    `row_count` includes exact replays, and `delivery_count` does not. Only valid deliveries count.
+    """
     return audit.repeated_deliveries(raw_tweets(spark, data_dir))
 
 
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each language survives cleaning."""
+    """How much of each language survives cleaning.
+
+    One row for each listed code, even if no tweet has it, and one for all `other` values.
+    """
     return audit.coverage_by_language(raw_tweets(spark, data_dir))
 
 

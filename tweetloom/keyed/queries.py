@@ -21,21 +21,31 @@ def _load(source: str, table: UpsertTable, layout: cells.Layout) -> jobs.Loaded:
 
 
 def keyed_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty keyed table after loading delimited key and document lines."""
+    """An empty keyed table after loading delimited key and document lines.
+
+    One cell per row key, from its last line. Bad lines are counted and quarantined, and never stop
+    the load.
+    """
     table = jobs.keyed_table(spark, new_folder(spark, "keyed"))
     _load(_load_files(spark, data_dir), table, cells.DOCUMENT_LAYOUT)
     return table.read()
 
 
 def keyed_load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty keyed table after loading lines that may carry a note after their document."""
+    """An empty keyed table after loading lines that may carry a note after their document.
+
+    Each cell has its own last line, so a later line without a note leaves an earlier note in place.
+    """
     table = jobs.keyed_table(spark, new_folder(spark, "keyed"))
     _load(_load_files(spark, data_dir), table, cells.Layout(header=("uid", "data", "note")))
     return table.read()
 
 
 def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of a filled keyed table after a bulk load, and what the load did to each."""
+    """The cells of a filled keyed table after a bulk load, and what the load did to each.
+
+    `action` is inserted, updated, unchanged or kept. A loaded value beats every stored version.
+    """
     table = jobs.keyed_table(spark, new_folder(spark, "keyed"))
     source, _ = together(
         spark,
@@ -46,7 +56,10 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the bulk loader refuses, with the reason."""
+    """The lines that the bulk loader refuses, with the reason.
+
+    `reason` is too_few_fields, too_many_fields or empty_key.
+    """
     rejects = cells.rejected_lines(input_table(spark, data_dir, "load_lines"))
     return write_table(rejects, new_folder(spark, "quarantine"))
 
@@ -57,12 +70,20 @@ def keyed_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current contact document for each request."""
+    """The current contact document for each request.
+
+    One row per `request_id`, also if nothing is `found`. The document comes back as stored,
+    readable or not.
+    """
     requests = input_table(spark, data_dir, "contact_requests")
     return documents.look_up(requests, input_table(spark, data_dir, "stored_cells"))
 
 
 def stored_documents_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's current contact documents, unpacked into an edge table."""
+    """The store's current contact documents, unpacked into an edge table.
+
+    One row per user and `entry_no`. A broken document gives no rows and is quarantined; no older
+    version stands in for it.
+    """
     stored = input_table(spark, data_dir, "stored_cells")
     return jobs.unpack_documents(stored, new_folder(spark, "quarantine"))

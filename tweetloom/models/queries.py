@@ -21,12 +21,19 @@ RECOMMENDATION_CUT = datetime(2023, 1, 9, tzinfo=UTC)
 
 
 def tweet_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main topic of each English tweet, out of twelve learnt from the topic words."""
+    """The main topic of each English tweet, out of twelve learnt from the topic words.
+
+    One row per tweet with a topic word. The model and each topic's leading words are stored.
+    """
     return learn_topics(worded_texts(spark, data_dir), new_folder(spark, "topic-model"))
 
 
 def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors in twelve audiences, by the hashtags they use."""
+    """The authors in twelve audiences, by the hashtags they use.
+
+    One row per author with a tag that is not on the popular list. Each audience's leading tags are
+    stored.
+    """
     popular = input_word_list(spark, data_dir, "popular_hashtags")
     user_tags = interests(clean_tweets(spark, data_dir), popular)
     return learn_audiences(user_tags, new_folder(spark, "audiences"))
@@ -35,23 +42,37 @@ def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_recommendations(
     spark: SparkSession, data_dir: str, cut: datetime = RECOMMENDATION_CUT
 ) -> DataFrame:
-    """Ten new hashtags for each author, learnt from the tweets before the cut."""
+    """Ten new hashtags for each author, learnt from the tweets before the cut.
+
+    The later tweets serve only to report how the offers did against offering popular tags.
+    """
     tweets = stored_tweets(spark, data_dir, "user_id_str", "hashtags", "created_at")
     popular = input_word_list(spark, data_dir, "popular_hashtags")
     return recommend_tags(tweets, popular, cut, new_folder(spark, "recommendation-hits"))
 
 
 def pair_return_model(spark: SparkSession, data_dir: str, cut: datetime = RETURN_CUT) -> DataFrame:
-    """For held-out pairs of users, the chance that they interact again after the cut."""
+    """For held-out pairs of users, the chance that they interact again after the cut.
+
+    `returned` is what happened. A pair is held out if its least earlier tweet id is divisible by 5.
+    """
     return forecast_returns(clean_tweets(spark, data_dir), cut, new_folder(spark, "return-model"))
 
 
 def retweet_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For held-out English tweets, the retweets to expect from their audience and content."""
+    """For held-out English tweets, the retweets to expect from their audience and content.
+
+    `actual` and `predicted` are ln(1 + retweets). Retweets are left out, and ids divisible by 5 are
+    held out.
+    """
     english = kept_tweets(spark, data_dir, ENGLISH)
     return forecast_retweets(english, new_folder(spark, "retweet-model"))
 
 
 def related_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic word's ten closest companions, to widen phrase and topic searches."""
+    """Each topic word's ten closest companions, to widen phrase and topic searches.
+
+    `pair_count` is how often the two stood within four words, and `strength` how unlikely that is
+    by chance.
+    """
     return related_words(worded_texts(spark, data_dir))

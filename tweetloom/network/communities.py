@@ -41,6 +41,7 @@ def _inner(condition: Column) -> Column:
 
 
 def _merge_groups(graph: Graph, min_gain: float) -> DataFrame:
+    """(uid, name) after the merging phase. A group's inner arcs become a weighted loop on it."""
     total = graph.arc_count
     level = Graph(graph.arcs.withColumn("weight", F.lit(1)), total, graph.hubs)
     levels, reached = [], -1.0
@@ -59,6 +60,7 @@ def _merge_groups(graph: Graph, min_gain: float) -> DataFrame:
 
 
 def _best_partners(level: Graph, total: int) -> DataFrame:
+    """Each group with the neighbour whose merger gains most, or with itself if none gains."""
     volumes = level.arcs.groupBy("uid").agg(F.sum("weight").alias("volume"))
     is_inner = F.col("uid") == F.col("cid")
     by_chance = F.col("uid_volume").cast("double") * F.col("cid_volume") / total
@@ -77,6 +79,7 @@ def _best_partners(level: Graph, total: int) -> DataFrame:
 
 
 def _move_users(graph: Graph, names: DataFrame, min_gain: float) -> DataFrame:
+    """The best (uid, name) of the moving phase. Each sweep measures the state it started from."""
     current, size = stash_measured(names.join(graph.degrees(), "uid"), "groups")
     best, reached = current, -1.0
     for sweep in count():

@@ -18,56 +18,94 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user sent and received, and whether their profile is known."""
+    """What each user sent and received, and whether their profile is known.
+
+    One row per user who wrote, was answered or was retweeted. `contact_count` leaves out the user
+    themselves.
+    """
     return activity.activity_by_user(clean_tweets(spark, data_dir))
 
 
 def pair_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's interactions by direction, to tell relationships from one-sided attention."""
+    """Each pair's interactions by direction, to tell relationships from one-sided attention.
+
+    `reciprocity` runs from 0, where only one user writes, to 1, where both write equally often.
+    """
     return activity.directed_counts(clean_tweets(spark, data_dir))
 
 
 def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far and for how long each retweeted tweet spread."""
+    """How far and for how long each retweeted tweet spread.
+
+    `half_ts` is when half of its dated retweets were out. `original_seen` says whether the tweet
+    itself is in the table.
+    """
     columns = ("id_str", "user_id_str", "retweet_id_str", "org_auth_str", "created_at")
     return activity.cascades(stored_tweets(spark, data_dir, *columns))
 
 
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How embedded each tie is, by the contacts that its two users have in common."""
+    """How embedded each tie is, by the contacts that its two users have in common.
+
+    `overlap` is the share of the two users' other contacts that both have.
+    """
     return neighbourhoods.common_contacts(_graph(spark, data_dir))
 
 
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many users each user reaches through at most one go-between."""
+    """An estimate of how many users each user reaches through at most one go-between.
+
+    Paths through hubs count. Small numbers are exact, and large ones are off by about 2%.
+    """
     return neighbourhoods.two_hop_reach(_graph(spark, data_dir))
 
 
 def contact_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new contacts for each user, from the friends of their friends."""
+    """Ten new contacts for each user, from the friends of their friends.
+
+    Friends have written to each other in both directions. Nobody is suggested with whom the user
+    has had any interaction.
+    """
     return suggest_contacts(pair_reciprocity(spark, data_dir))
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users who are connected at all."""
+    """The groups of users who are connected at all.
+
+    One row per user with a contact. `component_id` is the group's least user id.
+    """
     return connected_components(_graph(spark, data_dir))
 
 
 def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of users who interact mostly among themselves."""
+    """Circles of users who interact mostly among themselves.
+
+    One row per user with a contact. `community_id` is the circle's least user id.
+    """
     return find_communities(_graph(spark, data_dir))
 
 
 def contact_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's core number, which tells tightly knit users from those with loose contacts."""
+    """Each user's core number, which tells tightly knit users from those with loose contacts.
+
+    It is the greatest k such that the user is in a group whose members all have k contacts inside
+    it.
+    """
     return core_numbers(_graph(spark, data_dir))
 
 
 def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's degrees of separation from the best-connected account, with a shortest route."""
+    """Each user's degrees of separation from the best-connected account, with a shortest route.
+
+    Following `via_id` from user to user leads to the hub. Both columns are null for users it cannot
+    reach.
+    """
     return routes_from_hub(_graph(spark, data_dir))
 
 
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by the attention they get, directly and through others, from replies and retweets."""
+    """Users by the attention they get, directly and through others, from replies and retweets.
+
+    `influence` is weighted PageRank. The values sum to 1, and each is within 0.1% of its limit.
+    """
     return page_rank(clean_tweets(spark, data_dir))

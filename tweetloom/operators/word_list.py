@@ -19,8 +19,8 @@ class WordList:
 
     def __init__(self, words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         head = [row.word for row in words.limit(max_inline + 1).collect()]
-        is_short = len(head) <= max_inline
-        self._inline = [F.lit(word) for word in sorted(set(head))] if is_short else None
+        self.is_short = len(head) <= max_inline
+        self._inline = [F.lit(word) for word in sorted(set(head))] if self.is_short else []
         self._table = words
 
     def mark(self, rows: DataFrame, column: str, spread: Sequence[str]) -> DataFrame:
@@ -28,7 +28,7 @@ class WordList:
 
         `spread` names columns that differ among the rows of one word.
         """
-        if self._inline is not None:
+        if self.is_short:
             return rows.withColumn("listed", F.col(column).isin(self._inline))
         listed = self._table.distinct().toDF(column).withColumn("listed", F.lit(True))
         marked = salted_join(rows, listed, column, "left", spread=spread)
@@ -43,7 +43,7 @@ class WordList:
 
         Order, case and repeats are kept. `key` must identify a row.
         """
-        if self._inline is not None:
+        if self.is_short:
             kept = F.filter(items, lambda item: F.lower(item).isin(self._inline) == listed)
             return rows.withColumn(name, kept)
         each = rows.select(key, F.posexplode(items).alias("place", "item"))

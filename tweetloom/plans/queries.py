@@ -31,7 +31,10 @@ def _tweets_by_age(spark: SparkSession, data_dir: str, cut: datetime) -> DataFra
 
 
 def graph_build_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every stage of a graph build that is stopped half-way and started again."""
+    """The size of every stage of a graph build that is stopped half-way and started again.
+
+    The second start finds the first five stages finished and builds only the other four.
+    """
     popular = input_word_list(spark, data_dir, "popular_hashtags")
     start = partial(GraphBuild, raw_tweets(spark, data_dir), popular, new_folder(spark, "graph"))
     start().run(stages_until("user_hashtags"))
@@ -41,7 +44,11 @@ def graph_build_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweets_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tweets table stored by day, after loading each week's deliveries and the last again."""
+    """A tweets table stored by day, after loading each week's deliveries and the last again.
+
+    A late tweet is filed under the day it was written. `load_week` is the Monday of the load that
+    brought it.
+    """
     table = incremental.DailyTweets(spark, new_folder(spark, "daily-tweets"))
     loads = incremental.weekly_loads(raw_tweets(spark, data_dir))
     for deliveries, week in loads + loads[-1:]:
@@ -52,7 +59,10 @@ def tweets_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table after merging in a new dump, which never brings back an older profile."""
+    """The users table after merging in a new dump, which never brings back an older profile.
+
+    `action` is inserted, updated or kept.
+    """
     table = incremental.stored_users(spark, new_folder(spark, "users"))
     incremental.merge_users(table, latest_profiles(kept_tweets(spark, data_dir)), "collected")
     dumped = keep_first(parse_lines(input_table(spark, data_dir, "dump_lines")))
@@ -63,7 +73,11 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_tables_merge(
     spark: SparkSession, data_dir: str, cut: datetime = NEW_DELIVERY_FROM
 ) -> DataFrame:
-    """The stored pair tables after folding in the tweets received from the cut on."""
+    """The stored pair tables after folding in the tweets received from the cut on.
+
+    One row per `kind` and pair; `action` is inserted, updated or kept. The old tweets are not read
+    again.
+    """
     tweets = _tweets_by_age(spark, data_dir, cut)
     table = incremental.stored_pairs(spark, new_folder(spark, "pairs"))
     incremental.merge_pairs(table, tweets.where(~F.col("is_new")), "old")
@@ -76,7 +90,11 @@ def pair_tables_merge(
 def friend_table_changes(
     spark: SparkSession, data_dir: str, cut: datetime = NEW_DELIVERY_FROM
 ) -> DataFrame:
-    """The pairs whose scores or latest text change with the tweets received from the cut on."""
+    """The pairs whose scores or latest text change with the tweets received from the cut on.
+
+    `hscore` can change through either user's other tweets. The users whose documents are stale are
+    stored too.
+    """
     tweets = _tweets_by_age(spark, data_dir, cut)
     popular = input_word_list(spark, data_dir, "popular_hashtags")
     old, new = together(

@@ -13,7 +13,7 @@ from tweetloom.ingest.cleaning import flatten
 from tweetloom.operators.skew import HotKeys, hot_keys, salted_join
 from tweetloom.session import together
 from tweetloom.sources.batches import BatchTable, UpsertTable
-from tweetloom.streaming.runner import TweetJob, store
+from tweetloom.streaming.runner import TweetJob, computed_once, store
 
 MAX_DELAY = DAY
 CONVERSATION_GAP = 30 * MINUTE
@@ -48,11 +48,12 @@ class HashtagWindows(TweetJob):
             F.lit(1).alias("tweet_count"),
             F.isnotnull("org_auth_str").cast("int").alias("retweet_count"),
         )
-        together(
-            self.spark,
-            lambda: store(self.hours, self._merge(uses), name),
-            lambda: store(self.late, tweets.where(~F.col("timely")).drop("timely"), name),
-        )
+        with computed_once(tweets):
+            together(
+                self.spark,
+                lambda: store(self.hours, self._merge(uses), name),
+                lambda: store(self.late, tweets.where(~F.col("timely")).drop("timely"), name),
+            )
 
     def result(self) -> DataFrame:
         return self.hours.read()

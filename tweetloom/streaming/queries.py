@@ -12,7 +12,10 @@ from tweetloom.streaming.tables import DumpIngest, KeyedLoad, LatestUsers, PairS
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets table of JSON files that are cleaned as they land."""
+    """The tweets table of JSON files that are cleaned as they land.
+
+    It ends up equal to the table of `dump_ingest`.
+    """
     job = DumpIngest(spark, new_folder(spark, "dump-stream"))
     return replay_lines(input_table(spark, data_dir, "dump_lines"), job)
 
@@ -38,25 +41,37 @@ def stream_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of delimited lines that are upserted as they land."""
+    """The keyed table of delimited lines that are upserted as they land.
+
+    One row per row key, with the `line_no` of its value and the number of its lines.
+    """
     job = KeyedLoad(spark, new_folder(spark, "load-stream"))
     cells = replay_rows(input_table(spark, data_dir, "load_lines"), job)
     return cells.select("row_key", "cell_value", "line_no", "put_count")
 
 
 def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtag use per hour of event time, without the tweets that come over a day late."""
+    """Hashtag use per hour of event time, without the tweets that come over a day late.
+
+    One row per `window_start` and `tag`, the hours still open included.
+    """
     job = HashtagWindows(spark, new_folder(spark, "hashtag-stream"))
     return replay_rows(raw_tweets(spark, data_dir), job)
 
 
 def stream_reply_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies between two users, grouped into conversations as they arrive."""
+    """The replies between two users, grouped into conversations as they arrive.
+
+    A silence of over half an hour ends a conversation. It is `two_way` if both users wrote in it.
+    """
     job = ReplySessions(spark, new_folder(spark, "reply-stream"))
     return replay_rows(raw_tweets(spark, data_dir), job)
 
 
 def stream_retweet_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retweets matched with their originals as either arrives, and how quickly they followed."""
+    """Retweets matched with their originals as either arrives, and how quickly they followed.
+
+    One row per retweet that came within a day of its original.
+    """
     job = RetweetLags(spark, new_folder(spark, "retweet-stream"))
     return replay_rows(raw_tweets(spark, data_dir), job)

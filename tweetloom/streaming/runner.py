@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,17 +48,27 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _thin_out(ids: DataFrame) -> DataFrame:
+    """Drop most repeats of a hot id before the shuffle; a stream's `dropDuplicates` does not."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"id": batch["id"].unique()}) for batch in batches)
+
+    return ids.mapInArrow(distinct, "id bigint")
+
+
 def with_new_ids(rows: DataFrame, valid: DataFrame) -> DataFrame:
     """The stream `rows`, plus a row that `is_new` for each id when `valid` first holds it.
 
     Spark's own deduplication keeps an arbitrary copy from within a micro-batch. Run on the ids
     alone, it only says which are new, and `first_arrivals` picks the right copy.
     """
+    ids = _thin_out(valid.select("id"))
     if memory := valid.sparkSession.conf.get(FORGET_IDS_AFTER, None):
-        stamped = valid.select("id", F.current_timestamp().alias("seen_at"))
+        stamped = ids.withColumn("seen_at", F.current_timestamp())
         new = stamped.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["id"])
     else:
-        new = valid.select("id").dropDuplicates()
+        new = ids.dropDuplicates()
     return rows.unionByName(new.select("id", F.lit(True).alias("is_new")), allowMissingColumns=True)
 
 
@@ -71,8 +82,26 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return copies.where("is_new").select("first.*")
 
 
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch for several readers, each of which would otherwise redo its state."""
+    rows.persist()
+    try:
+        _compute(rows)
+        yield
+    finally:
+        rows.unpersist()
+
+
 def store(table: BatchTable, rows: DataFrame, name: str) -> Batch:
     """Add a micro-batch's rows to a table, and keep the table from crumbling into small files."""
+    if table.find(name):
+        # The table has them already, but the state advances only if the batch is computed.
+        _compute(rows)
     batch = table.append(rows, name)
     table.compact(COMPACTION_FAN_IN)
     return batch
@@ -105,13 +134,7 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # The state advances only if the batch is computed, even when the tables have it.
-            batch.write.format("noop").mode("append").save()
-            self.process(batch, f"batch-{number}")
-        finally:
-            batch.unpersist()
+        self.process(batch, f"batch-{number}")
 
 
 class TweetJob(StreamJob):

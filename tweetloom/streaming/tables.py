@@ -1,5 +1,7 @@
 """Streaming counterparts of the batch jobs. They end with the same tables, however batches fall."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
 from tweetloom.sources.batches import BatchTable, UpsertTable
 from tweetloom.sources.lines import with_position
-from tweetloom.streaming.runner import StreamJob, TweetJob, first_arrivals, store, with_new_ids
+from tweetloom.streaming.runner import (
+    StreamJob,
+    TweetJob,
+    computed_once,
+    first_arrivals,
+    store,
+    with_new_ids,
+)
 from tweetloom.text.scoring import ENGLISH, score_table, texts_of
 
 
@@ -31,11 +40,12 @@ class DumpIngest(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         new = first_arrivals(with_position(batch).where(F.isnull("reason")))
-        together(
-            self.spark,
-            lambda: store(self.tweets, flatten(new), name),
-            lambda: store(self.rejects, refused_lines(batch), name),
-        )
+        with computed_once(batch):
+            together(
+                self.spark,
+                lambda: store(self.tweets, flatten(new), name),
+                lambda: store(self.rejects, refused_lines(batch), name),
+            )
 
     def result(self) -> DataFrame:
         return self.tweets.read()
@@ -90,7 +100,9 @@ class TextScores(TweetJob):
         return texts_of(valid, "arrival_no")
 
     def absorb(self, tweets: DataFrame, name: str) -> None:
-        store(self.scores, score_table(tweets, *self._lists), name)
+        is_one_pass = all(words.is_short for words in self._lists)
+        with nullcontext() if is_one_pass else computed_once(tweets):
+            store(self.scores, score_table(tweets, *self._lists), name)
 
     def result(self) -> DataFrame:
         return self.scores.read()

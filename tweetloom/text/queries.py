@@ -25,7 +25,11 @@ def _banned_words(spark: SparkSession, data_dir: str) -> WordList:
 
 
 def word_lists_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of the three list files, in the form that the jobs match against."""
+    """The words of the three list files, in the form that the jobs match against.
+
+    One row per list and lower-cased `word`, with the number of lines that give it. Banned words are
+    decoded.
+    """
 
     def load(name: str) -> DataFrame:
         path = new_folder(spark, name)
@@ -37,7 +41,11 @@ def word_lists_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored score table: each English tweet's censored text, impact and word counts."""
+    """The stored score table: each English tweet's censored text, impact and word counts.
+
+    `freqmap` is a JSON object from topic word to count. `impact_score` is null if any of the three
+    audience counts is.
+    """
     lists = _stop_words(spark, data_dir), _banned_words(spark, data_dir)
     return jobs.write_scores(raw_tweets(spark, data_dir), *lists, new_folder(spark, "scores"))
 
@@ -59,55 +67,89 @@ def scoring_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def censor_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each English tweet with its banned words masked."""
+    """Each English tweet with its banned words masked.
+
+    A mask keeps a word's first and last character, so the text keeps its length. `banned_count`
+    counts whole tokens.
+    """
     censored = scoring.with_censored(english_texts(spark, data_dir), _banned_words(spark, data_dir))
     return censored.select("id", "censored", "banned_count")
 
 
 def impact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each English tweet's effective words, and their number times its audience."""
+    """Each English tweet's effective words, and their number times its audience.
+
+    Effective words are those left after removing URLs and stop words.
+    """
     return scored_texts(spark, data_dir).select("id", "word_count", "impact_score")
 
 
 def topic_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each topic word occurs in each English tweet."""
+    """How often each topic word occurs in each English tweet.
+
+    One row per tweet and `word`. Words keep their case; stop words are matched without it.
+    """
     return scoring.word_counts(english_texts(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def tweet_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word of each English tweet, weighed against the whole collection."""
+    """Each word of each English tweet, weighed against the whole collection.
+
+    `tfidf` is `word_count` times ln(English tweets / `tweet_count`), without smoothing.
+    """
     return statistics.tfidf(worded_texts(spark, data_dir))
 
 
 def range_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summed TF-IDF of every topic word in each requested time range and author range."""
+    """The summed TF-IDF of every topic word in each requested time range and author range.
+
+    One row per request and `word`. Bounds are inclusive; a request with a null or reversed bound
+    gets no rows.
+    """
     requests = input_table(spark, data_dir, "range_requests")
     return ranges.summed_tfidf(worded_texts(spark, data_dir), requests)
 
 
 def range_top_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tweets with the highest impact in each requested range, censored."""
+    """The ten tweets with the highest impact in each requested range, censored.
+
+    Ties go to the greater id, and tweets without a score are passed over.
+    """
     requests = input_table(spark, data_dir, "range_requests")
     banned = _banned_words(spark, data_dir)
     return ranges.leading_tweets(scored_texts(spark, data_dir), requests, banned)
 
 
 def author_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All authors of English tweets, ranked by their total impact."""
+    """All authors of English tweets, ranked by their total impact.
+
+    `rank` has neither gaps nor ties; equal totals go by `user_id`.
+    """
     return statistics.author_ranking(scored_texts(spark, data_dir))
 
 
 def banned_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each banned word is used per day, and by how many authors."""
+    """How often each banned word is used per day, and by how many authors.
+
+    Only whole tokens count. Undated tweets make up a null `day`.
+    """
     banned = _banned_words(spark, data_dir)
     return statistics.daily_banned_words(english_texts(spark, data_dir), banned)
 
 
 def approx_impact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's median and high impact scores, as thresholds for notable tweets."""
+    """Each day's median and high impact scores, as thresholds for notable tweets.
+
+    Each quantile is a real score, at most a thousandth of the day's tweets away from its true
+    position.
+    """
     return statistics.daily_impact_quantiles(scored_texts(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent topic words, as candidates for the stop list."""
+    """The most frequent topic words, as candidates for the stop list.
+
+    These are the lower-cased words with at least a thousandth of all occurrences. The counts are
+    exact.
+    """
     return statistics.frequent_words(worded_texts(spark, data_dir))

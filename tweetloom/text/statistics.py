@@ -15,7 +15,7 @@ from tweetloom.text.scoring import AUDIENCE, with_banned_tokens
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's position is off by at most the number of scores divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2500
 
 
 def _day() -> Column:
