@@ -105,8 +105,8 @@ def _numbered(lines: list[str]) -> list[dict]:
     ]
 
 
-def write_odd_tables(folder: Path) -> str:
-    chance = random.Random(7)
+def write_odd_tables(folder: Path, seed: int = 7) -> str:
+    chance = random.Random(seed)
     raw = _deliveries(chance, range(-20, 480)) + _outskirts()
     chance.shuffle(raw)
 

@@ -52,6 +52,7 @@ def test_split_points_divide_the_keys_evenly(spark, data_dir):
 
 
 def test_the_last_line_wins_and_loading_twice_changes_nothing(spark, tmp_path):
+    # The lines, the broken one included, are made up for the test.
     (tmp_path / "1.csv").write_text('"k|old"|note"\r\n"j|first"\r\n"j|second"\r\nbroken\r\n')
     (tmp_path / "2.csv").write_text('"k|new"|\n')
     table = jobs.keyed_table(spark, str(tmp_path / "table"))

@@ -31,6 +31,7 @@ def test_a_table_is_replaced_only_on_request(spark, tmp_path):
 
 
 def test_csv_gives_every_string_back(spark, tmp_path):
+    # The garbled strings are made up for the test.
     chance = random.Random(3)
     pieces = [*',"\\\r\n \t#é😀a', '""', "\r\n", "\\N", "null"]
     values = [None, "", *pieces, "x" * 100_000, "\0", "a\0b", "\ufeffa"]
