@@ -53,7 +53,7 @@ def documents(friends: DataFrame) -> DataFrame:
 def pages(friends: DataFrame, page_size: int = 100) -> DataFrame:
     """Each user's entries in contact order, cut into pages. No task holds all of a hub's."""
     # An entry is about as long as its pair has tweets, and `intscore` is the log of that.
-    bulky = hot_keys(from_both_ends(friends), "uid", weight=F.expm1("intscore"))
+    bulky = hot_keys(from_both_ends(friends), "uid", size=F.sum(F.expm1("intscore")))
     return paginate(entries(friends), ["uid"], ["cid"], page_size, bulky).select(
         "uid",
         "page_no",

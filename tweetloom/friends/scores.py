@@ -122,10 +122,10 @@ def with_user_hashtags(pairs: DataFrame, user_hashtags: DataFrame) -> DataFrame:
 
     The string is repeated for every contact, so a user is hot by contacts times tweets.
     """
-    contacts = from_both_ends(pairs).groupBy(F.col("uid").alias("user_id_str")).count()
-    volume = F.col("count") * (1 + F.col("tweet_count") / _TWEETS_PER_ROW)
-    users = contacts.join(user_hashtags, "user_id_str", "left").fillna(0)
-    bulky = hot_keys(users, "user_id_str", weight=volume)
+    contacts = from_both_ends(pairs).select("uid", F.lit(1), F.lit(0))
+    tweets = user_hashtags.select("user_id_str", F.lit(0), "tweet_count")
+    volume = F.sum("contacts") * (1 + F.sum("tweets") / _TWEETS_PER_ROW)
+    bulky = hot_keys(contacts.union(tweets).toDF("user", "contacts", "tweets"), "user", size=volume)
     hashes = user_hashtags.select("user_id_str", "hash")
     return join_both_ends(pairs, hashes, bulky, "left", fans_out=True)
 

@@ -35,24 +35,25 @@ def hot_key_rows(spark: SparkSession) -> int:
 def hot_keys(
     rows: DataFrame,
     *keys: str,
-    weight: Column | None = None,
+    size: Column | None = None,
     above: int | None = None,
     at_most: int | None = None,
 ) -> HotKeys:
-    """The largest keys among those with more than `above` rows, or more than that summed `weight`.
+    """The largest keys among those whose size is `above` a limit, by default `hot_key_rows`.
 
+    A key's size is its number of rows, unless another aggregate is given as `size`.
     `at_most` is a known bound on any key's size, which may save looking at the rows.
     """
     limit = hot_key_rows(rows.sparkSession) if above is None else above
     if at_most is not None and at_most <= limit:
         return {}
-    size = F.count("*") if weight is None else F.sum(weight)
+    size = F.count("*") if size is None else size
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
     largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "key")
     all_tasks = shuffle_partitions(rows.sparkSession)
     return {
-        key: _SALTS_PER_TASK * min(2 ** int(math.log2(size / max(limit, 1))), all_tasks)
-        for key, size in largest.limit(_MAX_HOT_KEYS).collect()
+        key: _SALTS_PER_TASK * min(2 ** int(math.log2(found / max(limit, 1))), all_tasks)
+        for key, found in largest.limit(_MAX_HOT_KEYS).collect()
     }
 
 
