@@ -29,6 +29,11 @@ def test_hot_keys_are_the_large_ones(facts):
     assert skew.hot_keys(facts, "key", above=900) == {}
 
 
+def test_a_heavy_key_gets_no_more_salts_than_it_has_rows(facts):
+    heavy = skew.hot_keys(facts.where("key = '999'"), "key", size=F.count("*") * 10**9)
+    assert list(heavy.values()) == [1]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, facts, how):
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("950", 3), (None, 4)], ["key", "x"])

@@ -43,7 +43,7 @@ def search_contacts(
     exchanges = _exchanges(tweets)
     (asked, much_asked), contacts, hubs = together(
         requests.sparkSession,
-        lambda: stash_with_hot_keys(_as_questions(requests), "requests", "uid"),
+        lambda: stash_with_hot_keys(_as_questions(requests), "requests", *_QUESTION),
         lambda: stash(_contacts(scores), "contacts"),
         lambda: find_hubs(interactions(tweets)),
     )
@@ -54,7 +54,7 @@ def search_contacts(
     inputs = questions, exchanges, contacts
     found = _by_scanning(*(rows.where(~is_busy) for rows in inputs), hubs)
     if busy:
-        found = found.unionByName(_by_terms(*(rows.where(is_busy) for rows in inputs), busy, count))
+        found = found.unionByName(_by_terms(*(rows.where(is_busy) for rows in inputs), count))
 
     order = [(F.col("phrase_hits") + F.col("hashtag_hits")).desc(), F.desc("score"), "cid"]
     answers = top_per_key(found, _QUESTION, order, count)
@@ -129,18 +129,21 @@ def _for_each_wanted(rows: DataFrame) -> DataFrame:
 
 
 def _term_hits(questions: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """(term, cid, hits) for the questions' phrases and for all tags."""
+    """(term, cid, hits) for the questions' phrases and tags."""
     phrases = questions.select("uid", "phrase").where(F.col("phrase") != "").distinct()
     worded = find_phrases(exchanges.drop("tags"), phrases, "uid", spread=["id"])
     by_phrase = worded.select(*PAIR, "kind", F.lit("phrase"), "phrase")
-    by_tag = exchanges.select(*PAIR, "kind", F.lit("hashtag"), F.explode("tags"))
+    tags = questions.select("uid", "hashtag").distinct()
+    used = exchanges.withColumn("hashtag", F.explode("tags"))
+    tagged = salted_join(used, tags, tags.columns, "semi", spread=["id"])
+    by_tag = tagged.select(*PAIR, "kind", F.lit("hashtag"), "hashtag")
     matches = _for_each_wanted(by_phrase.union(by_tag).toDF(*PAIR, "kind", "field", "text"))
     term = _term(F.col("field"), "text").alias("term")
     return matches.groupBy(term, "cid").agg(F.count("*").alias("hits"))
 
 
 def _by_terms(
-    questions: DataFrame, exchanges: DataFrame, contacts: DataFrame, busy: HotKeys, count: int
+    questions: DataFrame, exchanges: DataFrame, contacts: DataFrame, count: int
 ) -> DataFrame:
     """The contacts that can be among a question's first `count`, with their hits and score.
 
@@ -166,7 +169,7 @@ def _by_terms(
     term_leaders = top_per_key(scored_hits, ["term"], [F.desc("hits"), *by_score], count)
     leaders = top_per_key(_for_each_wanted(contacts), ["uid", "wanted"], by_score, count)
     candidates = (
-        salted_join(questions, leaders, ["uid", "wanted"], spread=_QUESTION, hot=busy)
+        salted_join(questions, leaders, ["uid", "wanted"], spread=_QUESTION)
         .select(*_QUESTION, "cid")
         .unionByName(contacts_for(F.least(*by_size), hits))
         .unionByName(contacts_for(F.greatest(*by_size), term_leaders))
@@ -175,10 +178,12 @@ def _by_terms(
     )
 
     # The same few leaders turn up in every question of a user.
-    found, favourites = stash_with_hot_keys(candidates, "candidates", "cid")
+    found = candidates = stash(candidates, "candidates")
+    lookups = [(contacts, PAIR)]
     for field in _TERMS:
-        counts = hits.toDF(f"{field}_term", "cid", f"{field}_hits")
-        on = ["cid", f"{field}_term"]
-        found = salted_join(found, counts, on, "left", spread=_QUESTION, hot=favourites)
-    scored = salted_join(found, contacts, ["cid", "uid"], spread=_QUESTION, hot=favourites)
-    return scored.select(*_QUESTION, *_FINDINGS).fillna(0)
+        on = [f"{field}_term", "cid"]
+        lookups.append((hits.toDF(*on, f"{field}_hits"), on))
+    for lookup, on in lookups:
+        hot = hot_keys(candidates, *on)
+        found = salted_join(found, lookup, on, "left", spread=_QUESTION, hot=hot)
+    return found.select(*_QUESTION, *_FINDINGS).fillna(0)

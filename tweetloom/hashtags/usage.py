@@ -1,12 +1,24 @@
 """The hashtags of each tweet and of each author."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.functions.tags import TAG_SEPARATOR, distinct_tags, tags
 from tweetloom.functions.times import HOUR, period_no
-from tweetloom.operators.skew import HotKeys, fold_groups, salted_join
+from tweetloom.operators.skew import (
+    HotKeys,
+    every_salt,
+    fold_groups,
+    hot_keys,
+    one_salt,
+    salt_count,
+    salted_join,
+    stash_with_hot_keys,
+)
 from tweetloom.operators.word_list import WordList
+from tweetloom.session import together
 
 
 def tagged(tweets: DataFrame, *columns: Column | str) -> DataFrame:
@@ -53,5 +65,18 @@ def common_tags(pairs: DataFrame, user_tags: DataFrame, hubs: HotKeys) -> DataFr
             F.col("user_id_str").alias(end), "tag", F.col("uses").alias(f"{end}_uses")
         )
 
-    tried = salted_join(pairs, tags_of("narrow"), "narrow", spread=["broad"], hot=hubs)
-    return salted_join(tried, tags_of("broad"), ["broad", "tag"], spread=["narrow"], hot=hubs)
+    if not hubs:
+        return pairs.join(tags_of("narrow"), "narrow").join(tags_of("broad"), ["broad", "tag"])
+
+    # A hub may have very many tags, so they must not all be copied for each of its salts. Only
+    # hubs that are often the narrow user need that, and otherwise only the tags that many use.
+    (pairs, often_narrow), widely_used = together(
+        pairs.sparkSession,
+        partial(stash_with_hot_keys, pairs, "oriented-pairs", "narrow"),
+        partial(hot_keys, user_tags, "tag"),
+    )
+    tried = salted_join(pairs, tags_of("narrow"), "narrow", spread=["broad"], hot=often_narrow)
+    salts = F.least(salt_count(hubs, "broad"), salt_count(widely_used, "tag"))
+    salted = tried.withColumn("salt", one_salt(salts, ["narrow"]))
+    copies = tags_of("broad").withColumn("salt", every_salt(salts))
+    return salted.join(copies, ["broad", "tag", "salt"]).drop("salt")

@@ -25,6 +25,7 @@ USE = ["user_id_str", "tag"]
 # So every tag counts, and the work grows with an author's tags and not with their square.
 _BASKET_SIZE = 16
 
+# Chances are counted in billionths.
 _CERTAIN = 10**9
 
 

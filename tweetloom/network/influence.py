@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tweetloom.friends.pairs import interactions
 from tweetloom.operators.skew import (
     HotKeys,
+    every_salt,
+    one_salt,
+    salt_count,
     salted_join,
     stash_with_hot_keys,
-    with_every_salt,
-    with_salt,
 )
 from tweetloom.session import shuffle_partitions
 from tweetloom.sources.scratch import LoopState, stash
@@ -38,20 +39,9 @@ def page_rank(tweets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     )
     ends = F.explode(F.array("user_id_str", "target")).alias("user_id_str")
     users = edges.select(ends).distinct()
-    keys = ["user_id_str", "salt"] if loud else ["user_id_str"]
-    salted = with_salt(_links(edges, users, damping, loud), "user_id_str", loud, ["target"])
+    links = stash(_links(edges, users, damping, loud), "links")
     # The links stay in place for all steps; a lost partition is rebuilt from their stored copy.
-    tasks = shuffle_partitions(tweets.sparkSession)
-    links = stash(salted, "links").repartition(tasks, *keys).persist()
-
-    rank = 1 + F.sum(F.col("rank") * F.col("share"))
-    before = F.max(F.when(F.col("user_id_str") == F.col("target"), F.col("rank")))
-    receiver = F.col("target").alias("user_id_str")
-    received = [rank.alias("rank"), (rank - before).alias("growth")]
-
-    def step(ranks: DataFrame) -> DataFrame:
-        senders = with_every_salt(ranks, "user_id_str", loud) if loud else ranks
-        return links.join(senders.hint("shuffle_hash"), keys).groupBy(receiver).agg(*received)
+    links = links.repartition(shuffle_partitions(tweets.sparkSession), *_sender(loud)).persist()
 
     loop = LoopState("ranks")
     ranks = users.withColumn("rank", F.lit(1.0))
@@ -59,7 +49,7 @@ def page_rank(tweets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         links.count()
         while True:
             for _ in range(_STEPS_PER_JOB):
-                ranks = step(ranks)
+                ranks = _step(links, ranks, loud)
             ranks, sums = loop.save(ranks, growth=F.max("growth"), total=F.sum("rank"))
             if not sums["rows"] or sums["growth"] <= tolerance:
                 break
@@ -68,10 +58,28 @@ def page_rank(tweets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     return ranks.select("user_id_str", (F.col("rank") / sums["total"]).alias("influence"))
 
 
+def _sender(loud: HotKeys) -> list[str]:
+    """Without a salt, each step finds the ranks where the one before has left them."""
+    return ["user_id_str", "salt"] if loud else ["user_id_str"]
+
+
+def _step(links: DataFrame, ranks: DataFrame, loud: HotKeys) -> DataFrame:
+    if loud:
+        ranks = ranks.withColumn("salt", every_salt(salt_count(loud, "user_id_str")))
+    rank = F.expr("1 + sum(rank * share)")
+    before = F.expr("max(rank) FILTER (WHERE user_id_str = target)")
+    return (
+        links.join(ranks.hint("shuffle_hash"), _sender(loud))
+        .groupBy(F.col("target").alias("user_id_str"))
+        .agg(rank.alias("rank"), (rank - before).alias("growth"))
+    )
+
+
 def _links(edges: DataFrame, users: DataFrame, damping: float, loud: HotKeys) -> DataFrame:
-    """(user_id_str, target, share). An empty link to oneself keeps each user in every step."""
+    """(user_id_str, target, share, salt). An empty self-link keeps each user in every step."""
     totals = edges.groupBy("user_id_str").agg(F.sum("weight").alias("total"))
     shares = salted_join(edges, totals, "user_id_str", spread=["target"], hot=loud).select(
         "user_id_str", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    return shares.union(users.select("user_id_str", "user_id_str", F.lit(0.0)))
+    links = shares.union(users.select("user_id_str", "user_id_str", F.lit(0.0)))
+    return links.withColumn("salt", one_salt(salt_count(loud, "user_id_str"), ["target"]))

@@ -95,5 +95,5 @@ def _through_hubs_alone(lists: DataFrame, hubs: HotKeys) -> DataFrame:
     )
     bands = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))).alias("band")
     wanted = readers.select("uid", "start", bands)
-    read = salted_join(wanted, heads, ["start", "band"], spread=["uid"], hot=long)
+    read = salted_join(wanted, heads, ["start", "band"], spread=["uid"])
     return read.select(*PAIR, "mutual_count")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.operators.skew import hot_keys, with_every_salt, with_salt
+from tweetloom.operators.skew import every_salt, hot_keys, one_salt, salt_count
 
 
 def find_phrases(
@@ -18,9 +18,6 @@ def find_phrases(
     A task reads each of its texts once for all its phrases (Aho-Corasick). Both sides of a hot key
     are cut into blocks, so no task gets all of either. `content` is left out of the result.
     """
-    many_texts, many_phrases = hot_keys(texts, key), hot_keys(phrases, key)
-    text_blocks = with_salt(texts, key, many_texts, spread).withColumnRenamed("salt", "block")
-    phrase_blocks = with_every_salt(phrases, key, many_texts).withColumnRenamed("salt", "block")
     kept = texts.drop("content").columns
 
     def search(own_texts: pa.Table, own_phrases: pa.Table) -> pa.Table:
@@ -36,8 +33,16 @@ def find_phrases(
         hits = own_texts.select(kept).take(pa.array(rows, pa.int64()))
         return hits.append_column("phrase", own_phrases["phrase"].take(pa.array(found, pa.int64())))
 
-    block = (key, "block", "salt")
-    left = with_every_salt(text_blocks, key, many_phrases).groupBy(*block)
-    right = with_salt(phrase_blocks, key, many_phrases, ["phrase"]).groupBy(*block)
+    text_blocks, phrase_blocks = (salt_count(hot_keys(side, key), key) for side in (texts, phrases))
+    left = (
+        texts.withColumn("text_block", one_salt(text_blocks, spread))
+        .withColumn("phrase_block", every_salt(phrase_blocks))
+        .groupBy(key, "text_block", "phrase_block")
+    )
+    right = (
+        phrases.withColumn("text_block", every_salt(text_blocks))
+        .withColumn("phrase_block", one_salt(phrase_blocks, ["phrase"]))
+        .groupBy(key, "text_block", "phrase_block")
+    )
     schema = texts.select(*kept, F.lit("").alias("phrase")).schema.toNullable()
     return left.cogroup(right).applyInArrow(search, schema)

@@ -48,13 +48,15 @@ def hot_keys(
     if at_most is not None and at_most <= limit:
         return {}
     size = F.count("*") if size is None else size
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"), F.count("*"))
     largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "key")
     all_tasks = shuffle_partitions(rows.sparkSession)
-    return {
-        key: _SALTS_PER_TASK * min(2 ** int(math.log2(found / max(limit, 1))), all_tasks)
-        for key, found in largest.limit(_MAX_HOT_KEYS).collect()
-    }
+    hot = {}
+    for key, key_size, key_rows in largest.limit(_MAX_HOT_KEYS).collect():
+        tasks = min(key_size / max(limit, 1), all_tasks)
+        # Powers of two keep the number of different counts, and so `salt_count`, short.
+        hot[key] = 2 ** int(math.log2(min(_SALTS_PER_TASK * tasks, key_rows)))
+    return hot
 
 
 def stash_with_hot_keys(rows: DataFrame, label: str, *keys: str) -> tuple[DataFrame, HotKeys]:
@@ -71,24 +73,25 @@ def is_hot(hot: Collection[int], *keys: str) -> Column:
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
-def _salt_count(hot: HotKeys, key: str) -> Column:
-    count = F.when(~is_hot(hot, key), 1)
+def salt_count(hot: HotKeys, *keys: str) -> Column:
+    """Over how many salts the row's key is spread: 1 unless it is hot."""
+    count = F.when(~is_hot(hot, *keys), 1)
     for salts in sorted(set(hot.values())):
-        count = count.when(is_hot([known for known in hot if hot[known] == salts], key), salts)
+        count = count.when(is_hot([key for key in hot if hot[key] == salts], *keys), salts)
     return count
 
 
-def with_salt(facts: DataFrame, key: str, hot: HotKeys, spread: Sequence[str]) -> DataFrame:
-    """Add `salt`: 0 for ordinary keys, and a hash of the `spread` columns for hot ones.
+def one_salt(salts: Column, spread: Sequence[str]) -> Column:
+    """One of that many salts, by a hash of the `spread` columns.
 
-    The salt is never random, so a task that runs again sends every row to the same place.
+    It is never random, so a task that runs again sends every row to the same place.
     """
-    return facts.withColumn("salt", F.pmod(F.xxhash64(*spread), _salt_count(hot, key)).cast("int"))
+    return F.pmod(F.xxhash64(*spread), salts).cast("int")
 
 
-def with_every_salt(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Add `salt`, repeating the rows of hot keys for each value that `with_salt` can give."""
-    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(hot, key) - 1)))
+def every_salt(salts: Column) -> Column:
+    """A generator that repeats its row for each of that many salts."""
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def salted_join(
@@ -103,18 +106,21 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the facts of hot keys over all tasks.
 
-    Heat is judged by the first join column, and is measured here unless `hot` is given.
-    `spread` names columns that differ among the facts of one key. Say that the join `fans_out` if
-    hot keys give far more than they take in, since Spark sizes its tasks by their input.
+    The lookup rows of a hot key are copied once for every few thousand of its facts. Hot keys are
+    measured here unless `hot` is given. `spread` names columns that differ among the facts of one
+    key. Say that the join `fans_out` if hot keys give far more than they take in, since Spark
+    sizes its tasks by their input.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(facts, keys[0]) if hot is None else hot
+    hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)
-    salted = with_salt(facts, keys[0], hot, spread)
+    salts = salt_count(hot, *keys)
+    salted = facts.withColumn("salt", one_salt(salts, spread))
     if fans_out:
         salted = salted.repartition(shuffle_partitions(facts.sparkSession), *keys, "salt")
-    return salted.join(with_every_salt(lookup, keys[0], hot), [*keys, "salt"], how).drop("salt")
+    copies = lookup.withColumn("salt", every_salt(salts))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def join_both_ends(
