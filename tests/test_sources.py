@@ -47,9 +47,9 @@ def test_lines_are_numbered_over_files_and_splits(spark, tmp_path):
     (tmp_path / "a.txt").write_text("\r\n".join(lines[:100]))
     write_gzip(tmp_path / "b.txt.gz", lines[100:400])
     (tmp_path / "c.txt").write_text("")
-    (tmp_path / "d.txt").write_text("\n".join(lines[400:]) + "\n")
+    (tmp_path / "d [1].txt").write_text("\n".join(lines[400:]) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        numbered = rows_of(with_line_no(read_lines(spark, str(tmp_path))))
+        numbered = rows_of(with_line_no(read_lines(spark, f"{tmp_path}/*")))
     assert sorted((row["line_no"], row["line"]) for row in numbered) == list(enumerate(lines, 1))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob. They cross over from the JVM in one call, however many."""
     file_system, location = locate(spark, pattern)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tweetloom.operators.ordering import count_off, number_rows
 from tweetloom.session import shuffle_partitions
-from tweetloom.sources.files import output_folder
+from tweetloom.sources.files import literal, matching, output_folder
 
 # Spark numbers its output files with five digits; beyond that their names no longer sort.
 _MAX_ORDERED_FILES = 100_000
@@ -32,7 +32,10 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """(file_name, line, position) for a file, folder or glob. Any line end goes by default."""
-    return with_position(_with_origin(spark.read.text(path, lineSep=line_end)))
+    found = [literal(match) for match in matching(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"nothing matches {path}")
+    return with_position(_with_origin(spark.read.text(found, lineSep=line_end)))
 
 
 def watch_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
