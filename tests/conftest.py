@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 from tweetloom.operators.skew import HOT_KEY_ROWS
-from tweetloom.session import get_session
+from tweetloom.session import get_session, settings
 
 # As on data too large to broadcast and full of hot keys, and far from UTC.
 STRAINED = {
@@ -24,7 +23,7 @@ STRAINED = {
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = get_session(
         local_cores=4,
-        settings={
+        overrides={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",

@@ -6,9 +6,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column_of, settings
+from tests.support import column_of
 from tweetloom.functions import encoding, tags, text, times
 from tweetloom.functions.arrays import tally
+from tweetloom.session import settings
 
 
 @pytest.fixture

@@ -50,7 +50,7 @@ def test_salted_join_spreads_a_hot_key(facts):
 def test_folding_in_pieces_loses_nothing(facts):
     merge = [F.sort_array(F.flatten(F.collect_list("values"))).alias("values")]
     parts = facts.select("key", F.array("value").alias("values"))
-    folded = skew.fold_groups(parts, ["key"], merge, F.col("values")[0] % 7)
+    folded = skew.fold_groups(parts, ["key"], merge, order=["values"])
     assert_same_rows(rows_of(folded), rows_of(parts.groupBy("key").agg(*merge)))
 
 

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tests.support import settings
 from tweetloom.friends import adjacency
 from tweetloom.friends.pairs import pair_table
 from tweetloom.friends.queries import friend_table, friend_table_base64
@@ -12,6 +11,7 @@ from tweetloom.ingest.cleaning import flatten, keep_first
 from tweetloom.ingest.dump import parse_lines
 from tweetloom.ingest.queries import tweets_table
 from tweetloom.network.queries import pair_reciprocity
+from tweetloom.session import settings
 from tweetloom.sources.tables import input_table
 from tweetloom.sources.word_lists import input_word_list
 from tweetloom.text.inputs import english_texts

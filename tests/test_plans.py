@@ -37,6 +37,8 @@ def test_a_build_resumes_and_redoes_only_what_was_half_written(spark, tmp_path):
     assert start().run() == []
     assert _files(tmp_path / "tweets_table") == finished
     assert dict(start().row_counts().collect()) == dict(zip(STAGES, [2, 3, 1, 1, 2, 2, 3, 3, 3]))
+    assert start().run(["tweets_table", "contact_cells"]) == ["contact_cells"]
+    assert start().output("contact_cells").count() == 8
 
 
 def test_loads_touch_only_the_days_with_new_tweets(spark, tmp_path):

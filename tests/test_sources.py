@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import write_gzip
-from tests.support import assert_same_rows, column_of, rows_of, settings
+from tests.support import assert_same_rows, column_of, rows_of
+from tweetloom.session import settings
 from tweetloom.sources import scratch
 from tweetloom.sources.batches import BatchTable, UpsertTable
 from tweetloom.sources.csv_files import read_csv, write_csv
-from tweetloom.sources.lines import read_lines, with_line_no
+from tweetloom.sources.lines import read_lines, unpack_lines, with_line_no
 from tweetloom.sources.tables import write_table
 from tweetloom.sources.word_lists import list_words, read_entries
 
@@ -53,6 +54,12 @@ def test_lines_are_numbered_over_files_and_splits(spark, tmp_path):
     assert sorted((row["line_no"], row["line"]) for row in numbered) == list(enumerate(lines, 1))
 
 
+def test_a_line_with_a_line_feed_is_not_unpacked_as_two(spark, tmp_path):
+    archive = spark.createDataFrame([(7, "one\ntwo")], ["line_no", "line"])
+    with pytest.raises(Exception, match="line 7 holds a line feed"):
+        unpack_lines(archive, str(tmp_path / "files"))
+
+
 def test_list_files_with_either_line_end(spark, tmp_path):
     (tmp_path / "list").write_bytes("PNG\r\n\r\n qbt\nÉ\n".encode())
     entries = read_entries(spark, str(tmp_path / "list"))

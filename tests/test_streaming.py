@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, delivery, json_line, profile, write_gzip
-from tests.support import assert_same_rows, rows_of, settings, stated_rows
+from tests.support import assert_same_rows, rows_of, stated_rows
 from tweetloom.ingest.inputs import raw_tweets
 from tweetloom.schemas import INPUT_TABLES
+from tweetloom.session import settings
 from tweetloom.sources.lines import watch_lines
 from tweetloom.streaming import runner
 from tweetloom.streaming.event_time import HashtagWindows, ReplySessions, RetweetLags

@@ -35,13 +35,13 @@ def entries(friends: DataFrame) -> DataFrame:
 
 
 def _gather(user_entries: DataFrame) -> DataFrame:
-    """(uid, data): each user's entries by contact. A hub's are sorted piecewise, by id prefix."""
+    """(uid, data): each user's entries in contact order."""
     in_order = F.sort_array(F.collect_list(F.struct("cid", "data")))
     return fold_groups(
         user_entries.select(*PAIR, F.array("entry").alias("data")),
         ["uid"],
         [F.min("cid").alias("cid"), F.flatten(in_order["data"]).alias("data")],
-        piece=F.substring("cid", 1, 4),
+        order=["cid"],
     ).drop("cid")
 
 

@@ -52,12 +52,14 @@ def write_pages(
     return write_table(keyed, output, overwrite)
 
 
-def load_contact_cells(tweets: DataFrame, popular: WordList, table: UpsertTable) -> None:
+def load_contact_cells(
+    tweets: DataFrame, popular: WordList, table: UpsertTable, name: str | None = None
+) -> None:
     """From the stored tweets table to a keyed table, with no value that grows with the data."""
     scored, pages = together(
         table.spark, lambda: score_pairs(tweets, popular), lambda: text_pages(tweets)
     )
-    table.append(adjacency.contact_cells(scored, pages), unique_name("contacts"))
+    table.append(adjacency.contact_cells(scored, pages), name or unique_name("contacts"))
 
 
 def write_changes(

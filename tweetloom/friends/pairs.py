@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.functions.times import MINUTE, period_no
 from tweetloom.operators.ordering import paginate
 from tweetloom.operators.skew import HotKeys, fold_groups, hot_keys
 
@@ -73,7 +72,8 @@ def merge_summaries(summaries: DataFrame, at_most: int | None = None) -> DataFra
     """Combine the summaries of separate sets of tweets, `at_most` so many, per kind and pair."""
     keys = ["kind", *PAIR]
     lists = ["tw_list", "ht_list"]
-    in_order = F.sort_array(F.collect_list(F.struct("latest.ts_tw", "latest.tweet_id", *lists)))
+    order = ["latest.ts_tw", "latest.tweet_id"]
+    in_order = F.sort_array(F.collect_list(F.struct(*order, *lists)))
     merged = fold_groups(
         summaries.select(*keys, "count", F.struct(*_LATEST).alias("latest"), *lists),
         keys,
@@ -82,8 +82,8 @@ def merge_summaries(summaries: DataFrame, at_most: int | None = None) -> DataFra
             F.max("latest").alias("latest"),
             *(F.array_join(in_order[name], LIST_SEPARATOR).alias(name) for name in lists),
         ],
-        piece=period_no("latest.ts_tw", 10 * MINUTE),
-        at_most=at_most,
+        order,
+        at_most,
     )
     return merged.select(*keys, "count", "latest.*", *lists)
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.functions.tags import TAG_SEPARATOR, distinct_tags, tags
-from tweetloom.functions.times import HOUR, period_no
 from tweetloom.operators.skew import (
     HotKeys,
     every_salt,
@@ -50,8 +49,7 @@ def hashtags_by_author(tweets: DataFrame) -> DataFrame:
         F.array_join(in_order["hash"], TAG_SEPARATOR).alias("hash"),
         F.sum("tweet_count").alias("tweet_count"),
     ]
-    hour = period_no("start.created_at", HOUR)
-    return fold_groups(singles, ["user_id_str"], merge, hour).drop("start")
+    return fold_groups(singles, ["user_id_str"], merge, order=["start"]).drop("start")
 
 
 def common_tags(pairs: DataFrame, user_tags: DataFrame, hubs: HotKeys) -> DataFrame:

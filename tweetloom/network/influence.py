@@ -13,13 +13,14 @@ from tweetloom.friends.pairs import interactions
 from tweetloom.operators.skew import (
     HotKeys,
     every_salt,
+    hot_key_rows,
     one_salt,
     salt_count,
     salted_join,
     stash_with_hot_keys,
 )
 from tweetloom.session import shuffle_partitions
-from tweetloom.sources.scratch import LoopState, stash
+from tweetloom.sources.scratch import LoopState, stash_measured
 
 # Steps that run as one job, between two stored states.
 _STEPS_PER_JOB = 6
@@ -39,9 +40,10 @@ def page_rank(tweets: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     )
     ends = F.explode(F.array("user_id_str", "target")).alias("user_id_str")
     users = edges.select(ends).distinct()
-    links = stash(_links(edges, users, damping, loud), "links")
-    # The links stay in place for all steps; a lost partition is rebuilt from their stored copy.
-    links = links.repartition(shuffle_partitions(tweets.sparkSession), *_sender(loud)).persist()
+    links, size = stash_measured(_links(edges, users, damping, loud), "links")
+    if size["rows"] > hot_key_rows(tweets.sparkSession):
+        # The links stay in place for all steps; a lost partition is rebuilt from the stored copy.
+        links = links.repartition(shuffle_partitions(tweets.sparkSession), *_sender(loud)).persist()
 
     loop = LoopState("ranks")
     ranks = users.withColumn("rank", F.lit(1.0))
@@ -66,10 +68,12 @@ def _sender(loud: HotKeys) -> list[str]:
 def _step(links: DataFrame, ranks: DataFrame, loud: HotKeys) -> DataFrame:
     if loud:
         ranks = ranks.withColumn("salt", every_salt(salt_count(loud, "user_id_str")))
+    if links.is_cached:
+        ranks = ranks.hint("shuffle_hash")
     rank = F.expr("1 + sum(rank * share)")
     before = F.expr("max(rank) FILTER (WHERE user_id_str = target)")
     return (
-        links.join(ranks.hint("shuffle_hash"), _sender(loud))
+        links.join(ranks, _sender(loud))
         .groupBy(F.col("target").alias("user_id_str"))
         .agg(rank.alias("rank"), (rank - before).alias("growth"))
     )

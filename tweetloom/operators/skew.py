@@ -145,18 +145,20 @@ def fold_groups(
     parts: DataFrame,
     keys: Sequence[str],
     merge: Sequence[Column],
-    piece: Column,
+    order: Sequence[str],
     at_most: int | None = None,
 ) -> DataFrame:
     """One row per key, for aggregates whose result grows with the group, such as joined lists.
 
     `merge` must turn rows shaped like `parts` into one row of the same shape. The rows of a hot
-    key are first merged per value of `piece`, all over the cluster, so that the task that
-    finishes the key only has to put a few long pieces end to end.
+    key are first cut into even stretches of `order` and merged all over the cluster, so that the
+    task that finishes the key only has to put a few long pieces end to end.
     """
     hot = hot_keys(parts, *keys, at_most=at_most)
     if hot:
         crowded = is_hot(hot, *keys)
-        pieces = parts.where(crowded).groupBy(*keys, piece.alias("piece")).agg(*merge)
+        stretches = parts.where(crowded).repartitionByRange(*keys, *order)
+        numbered = stretches.withColumn("piece", F.spark_partition_id())
+        pieces = numbered.groupBy(*keys, "piece").agg(*merge)
         parts = parts.where(~crowded).unionByName(pieces.drop("piece"))
     return parts.groupBy(*keys).agg(*merge)

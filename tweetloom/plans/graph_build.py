@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.friends import adjacency
-from tweetloom.friends.jobs import export_documents, write_friend_table
+from tweetloom.friends.jobs import export_documents, load_contact_cells, write_friend_table
 from tweetloom.friends.pairs import pair_table
 from tweetloom.friends.scores import classic_friend_table, combine_pair_tables
 from tweetloom.hashtags.usage import hashtags_by_author, interests
@@ -27,13 +27,17 @@ log = logging.getLogger(__name__)
 # The stages of one wave read only earlier waves, and run side by side.
 WAVES = (
     ("tweets_table", "users_table"),
-    ("reply_pairs", "retweet_pairs", "user_hashtags"),
+    ("reply_pairs", "retweet_pairs", "user_hashtags", "contact_cells"),
     ("friend_table",),
     ("adjacency_documents",),
     ("adjacency_export",),
     ("keyed_table",),
 )
-STAGES = tuple(stage for wave in WAVES for stage in wave)
+ALL_STAGES = tuple(stage for wave in WAVES for stage in wave)
+
+# `contact_cells` runs only on request. It needs just the tweets table, and takes the place of all
+# later stages where a user or a pair has more than fits into one value.
+STAGES = tuple(stage for stage in ALL_STAGES if stage != "contact_cells")
 
 _BATCH = "build"
 
@@ -63,7 +67,7 @@ class GraphBuild:
     def run(self, stages: Iterable[str] = STAGES) -> list[str]:
         """Build those of the chosen stages that are not finished, and return their names."""
         chosen = set(stages)
-        if unknown := chosen.difference(STAGES):
+        if unknown := chosen.difference(ALL_STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
         built = []
         for wave in WAVES:
@@ -97,7 +101,7 @@ class GraphBuild:
             size = F.count("*").alias("row_count")
             return self.output(stage).select(F.lit(stage).alias("stage"), size)
 
-        jobs = (partial(count, stage) for stage in STAGES if self.is_finished(stage))
+        jobs = (partial(count, stage) for stage in ALL_STAGES if self.is_finished(stage))
         return reduce(DataFrame.union, together(self._spark, *jobs))
 
     def _table(self, stage: str) -> BatchTable:
@@ -105,10 +109,12 @@ class GraphBuild:
 
     def _build(self, stage: str) -> None:
         log.info("building %s", stage)
-        if stage == "keyed_table":
-            table = keyed_table(self._spark, self._table(stage).path)
+        cells = keyed_table(self._spark, self._table(stage).path)
+        if stage == "contact_cells":
+            load_contact_cells(self.output("tweets_table"), self._popular, cells, _BATCH)
+        elif stage == "keyed_table":
             quarantine = f"{self._root}/rejected_lines"
-            bulk_load(self.folder("adjacency_export"), table, quarantine, name=_BATCH)
+            bulk_load(self.folder("adjacency_export"), cells, quarantine, name=_BATCH)
         else:
             self._table(stage).commit(_BATCH, lambda batch: self._write(stage, batch.folder))
 

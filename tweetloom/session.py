@@ -1,7 +1,8 @@
 """The Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,14 +22,30 @@ SETTINGS = {
 
 
 def get_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+    local_cores: int | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on the cluster that `spark-submit` names, or on `local_cores` of this machine."""
     builder = SparkSession.builder.appName("tweetloom").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=dict(overrides or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

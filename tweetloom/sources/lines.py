@@ -62,7 +62,9 @@ def unpack_lines(archive: DataFrame, path: str, compression: str = "none") -> st
     """
     files = min(shuffle_partitions(archive.sparkSession), _MAX_ORDERED_FILES)
     ordered = archive.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.text(path, compression=compression)
+    complaint = F.format_string("line %d holds a line feed", "line_no")
+    line = F.when(F.col("line").contains("\n"), F.raise_error(complaint)).otherwise(F.col("line"))
+    ordered.select(line.alias("line")).write.text(path, compression=compression)
     return path
 
 

@@ -12,7 +12,8 @@ LIST_NAMES = ("stop_words", "banned_words", "popular_hashtags")
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a list file as `entry`, whether they end in LF or in CRLF."""
-    return spark.read.text(path).toDF("entry")
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("entry"))
 
 
 def list_words(entries: DataFrame, name: str) -> DataFrame:

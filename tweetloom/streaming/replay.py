@@ -8,52 +8,61 @@ from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.ingest.cleaning import delivery_order
-from tweetloom.session import together
+from tweetloom.session import shuffle_partitions, together
 from tweetloom.sources.files import move
 from tweetloom.sources.lines import unpack_lines, watch_lines
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import write_table
 from tweetloom.streaming.runner import StreamJob
 
+_ROWS_PER_TASK = 1_000_000
+
 
 def replay_rows(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
     """Feed a table to a job as Parquet files, and return the job's result."""
     watch = job.spark.readStream.schema(archive.schema).parquet
-    return _replay(_in_parts(archive, parts), job, write_table, watch)
+    return _replay(archive, job, parts, write_table, watch)
 
 
 def replay_lines(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
     """Feed a table of numbered lines to a job as gzip text files, and return the job's result."""
     write = partial(unpack_lines, compression="gzip")
     watch = partial(watch_lines, job.spark, line_end="\n")
-    return _replay(_in_parts(archive, parts), job, write, watch)
-
-
-def _in_parts(archive: DataFrame, parts: int) -> list[DataFrame]:
-    """The archive in consecutive stretches of its delivery order, of about equal size."""
-    order = F.col(delivery_order(archive))
-    shares = [part / parts for part in range(1, parts)]
-    cuts = archive.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    if not cuts:
-        return [archive]
-    between = ((order > low) & (order <= high) for low, high in pairwise(cuts))
-    return [archive.where(part) for part in (order <= cuts[0], *between, order > cuts[-1])]
+    return _replay(archive, job, parts, write, watch)
 
 
 def _replay(
-    parts: list[DataFrame],
+    archive: DataFrame,
     job: StreamJob,
+    parts: int,
     write: Callable[[DataFrame, str], object],
     watch: Callable[[str], DataFrame],
 ) -> DataFrame:
-    waiting = [new_folder(job.spark, "waiting") for _ in parts]
-    together(job.spark, *(partial(write, *delivery) for delivery in zip(parts, waiting)))
-    landing = new_folder(job.spark, "landing")
+    spark = job.spark
+    order = F.col(delivery_order(archive))
+    shares = [part / parts for part in range(parts)]
+    rows, starts = archive.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+    stretches = [archive.where(stretch) for stretch in _stretches(order, (starts or [])[1:])]
+    waiting = [new_folder(spark, "waiting") for _ in stretches]
+    together(spark, *(partial(write, *delivery) for delivery in zip(stretches, waiting)))
+
+    # Spark does not fit a stream's tasks to its data, and each task keeps a state store.
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    tasks = min(needed, shuffle_partitions(spark))
+    landing = new_folder(spark, "landing")
     for number, folder in enumerate(waiting):
-        move(job.spark, folder, f"{landing}/{number:06d}")
-        job.start(watch(f"{landing}/*")).awaitTermination()
+        move(spark, folder, f"{landing}/{number:06d}")
+        job.start(watch(f"{landing}/*"), tasks=tasks).awaitTermination()
     return job.result()
+
+
+def _stretches(order: Column, cuts: list[int]) -> list[Column]:
+    """Conditions that divide all values of `order` at the cuts."""
+    if not cuts:
+        return [F.lit(True)]
+    between = ((order > low) & (order <= high) for low, high in pairwise(cuts))
+    return [order <= cuts[0], *between, order > cuts[-1]]

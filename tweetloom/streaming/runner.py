@@ -8,6 +8,7 @@ would move it by years, and whether a tweet counts must not depend on where batc
 store holds only tweet ids; all else is kept in the tables, as partial results that can be merged.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetloom.ingest.cleaning import GRAPH_RULES, delivery_order
+from tweetloom.session import settings
 from tweetloom.sources.batches import Batch, BatchTable
 
 # A session setting such as "30 days" that bounds the state; a copy that comes later counts again.
@@ -35,17 +37,18 @@ _STATE_SETTINGS = {
 
 COMPACTION_FAN_IN = 16
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, tasks: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only for that."""
+    with _STARTING:
+        wanted = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if tasks:
+            wanted["spark.sql.shuffle.partitions"] = str(tasks)
+        with settings(spark, wanted):
+            yield
 
 
 def _thin_out(ids: DataFrame) -> DataFrame:
@@ -114,11 +117,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The job stops once it has caught up, or goes on `every` "1 minute"."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, tasks: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. The job stops once it has caught up, or goes on `every` "1 minute".
+
+        The first start fixes the number of `tasks`, by default the session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _stream_settings(self.spark, tasks):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
