@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, column_of, rows_of
 from tweetloom.cli import main
 from tweetloom.keyed.jobs import keyed_table
 from tweetloom.plans.incremental import DailyTweets, stored_pairs, stored_users
-from tweetloom.streaming.tables import DumpIngest, LatestUsers
+from tweetloom.sources.batches import BatchTable
+from tweetloom.streaming.tables import DumpIngest, KeyedLoad, LatestUsers
 
 
 @pytest.fixture
@@ -30,7 +31,9 @@ def test_single_commands_end_where_the_build_does(spark, tmp_path, run):
         "pairs retweet @clean/tweets @retweets",
         "user-hashtags @clean/tweets @hashtags",
         "friends @replies @retweets @hashtags @friends --popular @popular",
+        "friends @replies @retweets @hashtags @encoded --popular @popular --form base64",
         "documents @friends @documents",
+        "documents @friends @pages --page-size 1",
         "export @documents @lines @aside",
         "load @lines @keyed @rejects",
     ):
@@ -40,6 +43,8 @@ def test_single_commands_end_where_the_build_does(spark, tmp_path, run):
         for path in ("graph/keyed_table", "keyed")
     )
     assert len(built) == 3
+    assert "abs_latest64" in spark.read.parquet(str(tmp_path / "encoded")).columns
+    assert spark.read.parquet(str(tmp_path / "pages")).count() == 4
     assert_same_rows(stepwise, built)
 
 
@@ -82,6 +87,11 @@ def test_queries_and_streams_run_by_name(spark, tmp_path, run, capsys):
     assert LatestUsers(spark, str(tmp_path / "live")).result().count() == 1
     assert run("stream-ingest @dump @landed") == 0
     assert DumpIngest(spark, str(tmp_path / "landed")).result().count() == 2
+    assert run("stream-scores @raw*.parquet @scored --stop-words @stop --banned-words @banned") == 0
+    assert BatchTable(spark, str(tmp_path / "scored" / "scores")).read().count() == 1
+    write_gzip(tmp_path / "lines" / "part.gz", ['"key<SEP>value"'])
+    assert run("stream-load @lines @loaded") == 0
+    assert KeyedLoad(spark, str(tmp_path / "loaded")).result().first().cell_value == "value"
     assert run("merge-tweets @raw_tweets.parquet @daily") == 0
     assert DailyTweets(spark, str(tmp_path / "daily")).read().count() == 1
     assert run("list") == 0

@@ -145,45 +145,59 @@ def _term_hits(questions: DataFrame, exchanges: DataFrame) -> DataFrame:
 def _by_terms(
     questions: DataFrame, exchanges: DataFrame, contacts: DataFrame, count: int
 ) -> DataFrame:
-    """The contacts that can be among a question's first `count`, with their hits and score.
-
-    They are those that its rarer term hits, the leaders for its commoner term, and the leaders by
-    score. Any other contact has `count` better ones ahead of it in one of the last two lists.
-    """
+    """The contacts that can be among a question's first `count`, with their hits and score."""
     hits = stash(_term_hits(questions, exchanges), "term-hits")
-    terms = {f"{field}_term": _term(F.lit(field), field) for field in _TERMS}
-    sought = questions.withColumns(terms)
-    popular = hot_keys(sought.select(F.explode(F.array(*terms)).alias("term")), "term")
-    sized = join_both_ends(sought, hits.groupBy("term").count(), popular, "left", tuple(terms))
-    by_size = [
-        F.struct(F.col(f"{term}_count").alias("size"), F.col(term).alias("term")) for term in terms
-    ]
+    candidates = _with_terms(stash(_candidates(questions, hits, contacts, count), "candidates"))
+    lookups = [(contacts, PAIR)]
+    for field in _TERMS:
+        on = [f"{field}_term", "cid"]
+        lookups.append((hits.toDF(*on, f"{field}_hits"), on))
+
+    found = candidates
+    for lookup, on in lookups:
+        # The same few leaders turn up in every question of a user.
+        hot = hot_keys(candidates, *on)
+        found = salted_join(found, lookup, on, "left", spread=_QUESTION, hot=hot)
+    return found.select(*_QUESTION, *_FINDINGS).fillna(0)
+
+
+def _with_terms(questions: DataFrame) -> DataFrame:
+    return questions.withColumns({f"{field}_term": _term(F.lit(field), field) for field in _TERMS})
+
 
-    def contacts_for(choice: Column, lists: DataFrame) -> DataFrame:
-        chosen = sized.select(*_QUESTION, choice["term"].alias("term"))
-        listed = lists.select("term", "cid")
-        return salted_join(chosen, listed, "term", spread=_QUESTION, hot=popular).drop("term")
+def _candidates(
+    questions: DataFrame, hits: DataFrame, contacts: DataFrame, count: int
+) -> DataFrame:
+    """Per question: whom its rarer term hits, who leads for its commoner term, and who by score.
 
+    Any other contact has `count` better ones ahead of it in one of the last two lists.
+    """
     by_score = [F.desc("score"), "cid"]
     scored_hits = hits.withColumn("uid", F.col("term.uid")).join(contacts, PAIR)
     term_leaders = top_per_key(scored_hits, ["term"], [F.desc("hits"), *by_score], count)
     leaders = top_per_key(_for_each_wanted(contacts), ["uid", "wanted"], by_score, count)
-    candidates = (
-        salted_join(questions, leaders, ["uid", "wanted"], spread=_QUESTION)
-        .select(*_QUESTION, "cid")
-        .unionByName(contacts_for(F.least(*by_size), hits))
-        .unionByName(contacts_for(F.greatest(*by_size), term_leaders))
+    weighed = stash(_with_rarer_term(questions, hits), "questions")
+
+    def listed(lists: DataFrame, *on: str) -> DataFrame:
+        joined = salted_join(weighed, lists.select(*on, "cid"), on, spread=_QUESTION)
+        return joined.select(*_QUESTION, "cid")
+
+    return (
+        listed(hits.withColumnRenamed("term", "rarer"), "rarer")
+        .union(listed(term_leaders.withColumnRenamed("term", "commoner"), "commoner"))
+        .union(listed(leaders, "uid", "wanted"))
         .distinct()
-        .withColumns(terms)
     )
 
-    # The same few leaders turn up in every question of a user.
-    found = candidates = stash(candidates, "candidates")
-    lookups = [(contacts, PAIR)]
-    for field in _TERMS:
-        on = [f"{field}_term", "cid"]
-        lookups.append((hits.toDF(*on, f"{field}_hits"), on))
-    for lookup, on in lookups:
-        hot = hot_keys(candidates, *on)
-        found = salted_join(found, lookup, on, "left", spread=_QUESTION, hot=hot)
-    return found.select(*_QUESTION, *_FINDINGS).fillna(0)
+
+def _with_rarer_term(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add a question's two terms as `rarer` and `commoner`, by the contacts that they hit."""
+    terms = ("phrase_term", "hashtag_term")
+    sought = _with_terms(questions)
+    popular = hot_keys(sought.select(F.explode(F.array(*terms)).alias("term")), "term")
+    sized = join_both_ends(sought, hits.groupBy("term").count(), popular, "left", terms)
+    by_size = [
+        F.struct(F.col(f"{term}_count").alias("size"), F.col(term).alias("term")) for term in terms
+    ]
+    rarer, commoner = F.least(*by_size)["term"], F.greatest(*by_size)["term"]
+    return sized.select(*_QUESTION, rarer.alias("rarer"), commoner.alias("commoner"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.functions.tags import distinct_tags
-from tweetloom.operators.skew import hot_keys, join_both_ends, salted_join
+from tweetloom.operators.skew import hot_keys, join_both_ends, salted_join, stash_with_hot_keys
 from tweetloom.sources.scratch import stash, stash_measured
 
 TAG_PAIR = ("tag_a", "tag_b")
@@ -12,6 +12,8 @@ TAG_PAIR = ("tag_a", "tag_b")
 # Up to this many tags, a tweet's pairs are listed where the tweet lies.
 MAX_PLAIN_TAGS = 32
 
+_MAX_TAGS_PAIRED_IN_ONE_TASK = 1000
+
 
 def tag_pairs(tweets: DataFrame, max_plain_tags: int = MAX_PLAIN_TAGS) -> DataFrame:
     """Each two tags that share at least two tweets, with their `lift` over chance."""
@@ -27,11 +29,9 @@ def tag_pairs(tweets: DataFrame, max_plain_tags: int = MAX_PLAIN_TAGS) -> DataFr
     repeated, size = stash_measured(pairs.where(F.col("pair_count") > 1), "tag-pairs")
 
     counts = sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    ends = repeated.select(F.explode(F.array(*TAG_PAIR)).alias("tag"))
-    hot = hot_keys(ends, "tag", at_most=size["rows"])
     by_chance = F.col("count_a").cast("double") * F.col("count_b")
     return (
-        join_both_ends(repeated, counts, hot, ends=TAG_PAIR)
+        _with_tag_facts(repeated, counts, size["rows"])
         .select(
             *TAG_PAIR,
             "pair_count",
@@ -42,6 +42,11 @@ def tag_pairs(tweets: DataFrame, max_plain_tags: int = MAX_PLAIN_TAGS) -> DataFr
     )
 
 
+def _with_tag_facts(pairs: DataFrame, facts: DataFrame, pair_count: int | None = None) -> DataFrame:
+    ends = pairs.select(F.explode(F.array(*TAG_PAIR)).alias("tag"))
+    return join_both_ends(pairs, facts, hot_keys(ends, "tag", at_most=pair_count), ends=TAG_PAIR)
+
+
 def _plain_pairs(sets: DataFrame) -> DataFrame:
     firsts = sets.select("tags", F.posexplode("tags").alias("place", "tag_a"))
     later = F.slice("tags", F.col("place") + 2, F.size("tags"))
@@ -52,23 +57,31 @@ def _plain_pairs(sets: DataFrame) -> DataFrame:
 def _add_stuffed(plain: DataFrame, stuffed: DataFrame) -> DataFrame:
     """Count in the tweets that are stuffed with tags, without listing all their pairs.
 
-    A pair needs two tweets. Either one of them is plain, so the pair is known and is only looked
-    up here, or both are stuffed, and then each of its tags recurs among the stuffed tweets.
-    Tweets with the same tags are handled once.
+    A pair needs two tweets. So a tag that only one stuffed tweet has matters only in pairs that a
+    plain tweet has too, and those are looked up. That leaves the tags that recur among the stuffed
+    tweets to be paired. Tweets with the same tags are handled once.
     """
     sets = stuffed.groupBy("tags").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    each = stash(sets.select("id", "copies", F.explode("tags").alias("tag")), "stuffed")
-    recurs = each.groupBy("tag").agg((F.sum("copies") > 1).alias("recurs"))
-    uses = stash(salted_join(each, recurs, "tag", spread=["id"]), "stuffed")
-    first = uses.withColumnsRenamed({"tag": "tag_a", "recurs": "a_recurs"})
-    second = uses.withColumnsRenamed({"tag": "tag_b", "recurs": "b_recurs"}).drop("copies")
-
-    tried = salted_join(plain.select(*TAG_PAIR), first, "tag_a", spread=["tag_b"], fans_out=True)
-    known = tried.join(second, ["id", "tag_b"]).where(~(F.col("a_recurs") & F.col("b_recurs")))
-    recurring = first.where("a_recurs"), second.where("b_recurs")
-    widest = hot_keys(recurring[0], "id", above=MAX_PLAIN_TAGS**2)
-    met = salted_join(*recurring, "id", spread=["tag_a"], hot=widest, fans_out=True)
-
-    found = known.unionByName(met.where(F.col("tag_a") < F.col("tag_b")))
-    everywhere = plain.union(found.select(*TAG_PAIR, "copies"))
-    return everywhere.groupBy(*TAG_PAIR).agg(F.sum("pair_count").alias("pair_count"))
+    uses, common = stash_with_hot_keys(
+        sets.select("id", "copies", F.explode("tags").alias("tag")), "stuffed", "tag"
+    )
+    tags = uses.groupBy("tag").agg(F.when(F.sum("copies") == 1, F.min("id")).alias("only_in"))
+
+    other_tag = F.when(F.isnull("tag_a_only_in"), F.col("tag_a")).otherwise(F.col("tag_b"))
+    only_tweet = F.coalesce("tag_a_only_in", "tag_b_only_in")
+    probes = _with_tag_facts(plain, tags).withColumns({"id": only_tweet, "tag": other_tag})
+    looked_up = probes.join(uses, ["id", "tag"])
+
+    recurring = tags.where(F.isnull("only_in"))
+    shared = stash(salted_join(uses, recurring, "tag", "semi", spread=["id"], hot=common), "shared")
+    paired = salted_join(
+        shared.withColumnRenamed("tag", "tag_a"),
+        shared.select("id", F.col("tag").alias("tag_b")),
+        "id",
+        spread=["tag_a"],
+        hot=hot_keys(shared, "id", above=_MAX_TAGS_PAIRED_IN_ONE_TASK),
+        fans_out=True,
+    ).where(F.col("tag_a") < F.col("tag_b"))
+
+    found = looked_up.select(*TAG_PAIR, "copies").union(paired.select(*TAG_PAIR, "copies"))
+    return plain.union(found).groupBy(*TAG_PAIR).agg(F.sum("pair_count").alias("pair_count"))
