@@ -107,17 +107,20 @@ def test_ingest_reads_a_glob_and_counts_what_it_sets_aside(spark, tmp_path):
     # The cut line and the notice are made up for the test.
     write_gzip(tmp_path / "in" / "b.json.gz", [json_line(delivery(1, text="copy")), '{"id": 2'])
     write_gzip(tmp_path / "in" / "a.json.gz", ["", '{"limit": {}}', json_line(delivery(1))])
+    write_gzip(tmp_path / "in" / "c.json.gz", [json_line(delivery(3, text="untagged", tags=[]))])
     (tmp_path / "in" / "notes.txt").write_text("not part of the dump")
     source, output = str(tmp_path / "in" / "*.gz"), str(tmp_path / "out")
 
     done = ingest_dump(spark, source, output)
     assert [row.content for row in done.tweets.collect()] == ["hello"]
     assert [row.user_id_str for row in done.users.collect()] == ["1"]
-    assert (done.malformed_lines, done.invalid_records) == (1, 1)
+    assert (done.malformed_lines, done.invalid_records) == (1, 2)
     assert dict(done.rejects.select("reason", "line").collect()) == {
         "malformed": '{"id": 2',
         "language": '{"limit": {}}',
+        "hashtags": None,
     }
+    assert done.rejects.select("id", "text").dropna().collect() == [(3, "untagged")]
     with pytest.raises(FileExistsError):
         ingest_dump(spark, source, output)
 

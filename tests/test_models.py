@@ -71,6 +71,13 @@ def test_a_stored_topic_model_labels_tweets_as_before(spark, tmp_path):
     }
 
 
+def test_every_author_with_an_interest_gets_a_cluster(spark, odd_dir, strained):
+    tag_counts = Counter(row["user_id_str"] for row in stated_rows(odd_dir, "user_tag_counts"))
+    found = queries.user_interest_clusters(spark, odd_dir).collect()
+    assert sorted(row[:2] for row in found) == sorted(tag_counts.items())
+    assert {row.cluster for row in found} <= set(range(12))
+
+
 def test_clusters_are_tighter_than_the_whole(spark, large_dir):
     vectors = defaultdict(dict)
     for row in stated_rows(large_dir, "user_tag_counts"):

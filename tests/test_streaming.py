@@ -81,7 +81,7 @@ def test_an_original_may_arrive_after_its_retweet(spark, tmp_path, feed):
     assert feed(job, delivery(9, "a")).collect() == [(1, 9, "b", "a", 86400)]
 
 
-def test_lateness_is_judged_by_a_tweets_own_first_row(spark, tmp_path, feed):
+def test_lateness_goes_by_a_tweets_own_first_row(spark, tmp_path, feed):
     job = HashtagWindows(spark, str(tmp_path / "job"))
     far_ahead = delivery(1, tags=["future"], second=10**9, received_at=at(0))
     feed(job, far_ahead, delivery(2, received_at=at(86401)), delivery(3, created_at=""))

@@ -14,8 +14,8 @@ OTHER_LANGUAGES = "other"
 
 def invalid_deliveries(raw: DataFrame, rules: Rules = GRAPH_RULES) -> DataFrame:
     """The whole rows that fail validation, with their `reason`. Replays count once."""
-    judged = raw.withColumn("reason", rules.reason())
-    return judged.where(F.col("reason").isNotNull()).dropDuplicates(["arrival_no"])
+    checked = raw.withColumn("reason", rules.reason())
+    return checked.where(F.col("reason").isNotNull()).dropDuplicates(["arrival_no"])
 
 
 def repeated_deliveries(raw: DataFrame, rules: Rules = GRAPH_RULES) -> DataFrame:

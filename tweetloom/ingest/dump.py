@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tweetloom.functions.arrays import once
 from tweetloom.functions.encoding import from_strict_json
@@ -26,15 +27,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def triage(records: DataFrame, rules: Rules = GRAPH_RULES) -> DataFrame:
-    """Add the `reason` why a parsed line is no valid tweet. Only such lines keep their text."""
+    """Add the `reason` why a parsed line is no valid tweet.
+
+    Only lines without a tweet id keep their text. It is many times the size of the parsed record,
+    and most tweets of a dump may well be invalid for want of a hashtag.
+    """
     reason = F.when(F.col("malformed"), "malformed").otherwise(rules.reason())
-    judged = records.withColumn("reason", reason)
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    checked = records.withColumn("reason", reason)
+    return checked.withColumn("line", F.when(F.isnull("id"), F.col("line")))
 
 
 def refused_lines(triaged: DataFrame) -> DataFrame:
-    """(file_name, line, reason) of the triaged lines that are no valid tweets."""
-    return triaged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    """The triaged lines that are no valid tweets: file, `reason`, text and tweet columns."""
+    refused = triaged.where(F.col("reason").isNotNull())
+    return refused.select("file_name", "reason", "line", *StructType.fromDDL(TWEET).names)
 
 
 def profile_schema(lines: DataFrame) -> DataFrame:

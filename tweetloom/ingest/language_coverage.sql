@@ -1,7 +1,7 @@
--- uses: judged_deliveries, kept_deliveries
+-- uses: checked_deliveries, kept_deliveries
 SELECT code AS lang,
     (
-        SELECT count(*) FROM judged_deliveries AS delivery
+        SELECT count(*) FROM checked_deliveries AS delivery
         WHERE if(reason = 'language', 'other', delivery.lang) = code
     ) AS raw_count,
     (SELECT count(*) FROM kept_deliveries AS kept WHERE kept.lang = code) AS kept_count,

@@ -1,2 +1,2 @@
--- uses: judged_deliveries
-SELECT DISTINCT arrival_no, id, lang, reason FROM judged_deliveries WHERE reason IS NOT NULL
+-- uses: checked_deliveries
+SELECT DISTINCT arrival_no, id, lang, reason FROM checked_deliveries WHERE reason IS NOT NULL

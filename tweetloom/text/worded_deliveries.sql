@@ -1,4 +1,4 @@
--- uses: judged_deliveries, word_lists_load
+-- uses: checked_deliveries, word_lists_load
 SELECT delivery.*, stop,
     CAST(epoch(ts) AS BIGINT) AS epochtime,
     CAST(favorite_count AS HUGEINT) + "user".followers_count + retweet_count AS audience,
@@ -18,7 +18,7 @@ SELECT delivery.*, stop,
         IF regexp_matches(run, '[A-Za-z]') AND NOT list_contains(stop, lower(run))
     ]) AS INTEGER) AS word_count,
     CAST(word_count * audience AS DOUBLE) AS impact_score
-FROM judged_deliveries AS delivery, (
+FROM checked_deliveries AS delivery, (
     SELECT coalesce(list(word) FILTER (list_name = 'stop_words'), []) AS stop,
         coalesce(list(word) FILTER (list_name = 'banned_words'), []) AS banned
     FROM word_lists_load
