@@ -50,10 +50,15 @@ def test_salted_join_spreads_a_hot_key(facts):
 def test_folding_in_pieces_loses_nothing(facts):
     merge = [F.sort_array(F.flatten(F.collect_list("values"))).alias("values")]
     parts = facts.select("key", F.array("value").alias("values"))
-    folded = skew.fold_groups(parts, ["key"], merge, order=["values"])
+    folded = skew.fold_groups(parts, ["key"], merge, ["values"], volume=F.lit(8))
     assert_same_rows(rows_of(folded), rows_of(parts.groupBy("key").agg(*merge)))
 
 
+def test_a_group_too_large_for_one_row_is_reported_at_once(facts):
+    with pytest.raises(ValueError, match="pages or cells"):
+        skew.fold_groups(facts, ["key"], [F.max("value")], ["value"], volume=F.lit(3_000_000))
+
+
 def test_top_per_key_is_cut_before_the_shuffle(facts, capsys):
     leaders = ordering.top_per_key(facts, ["key"], [F.desc("value")], 2)
     assert Counter(column_of(leaders)).most_common(3)[2][1] == 1

@@ -42,6 +42,7 @@ def _gather(user_entries: DataFrame) -> DataFrame:
         ["uid"],
         [F.min("cid").alias("cid"), F.flatten(in_order["data"]).alias("data")],
         order=["cid"],
+        volume=F.octet_length(F.col("data")[0].cast("string")),
     ).drop("cid")
 
 

@@ -83,7 +83,8 @@ def merge_summaries(summaries: DataFrame, at_most: int | None = None) -> DataFra
             *(F.array_join(in_order[name], LIST_SEPARATOR).alias(name) for name in lists),
         ],
         order,
-        at_most,
+        volume=F.octet_length("tw_list") + F.octet_length("ht_list"),
+        at_most=at_most,
     )
     return merged.select(*keys, "count", "latest.*", *lists)
 

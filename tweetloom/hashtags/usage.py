@@ -49,7 +49,8 @@ def hashtags_by_author(tweets: DataFrame) -> DataFrame:
         F.array_join(in_order["hash"], TAG_SEPARATOR).alias("hash"),
         F.sum("tweet_count").alias("tweet_count"),
     ]
-    return fold_groups(singles, ["user_id_str"], merge, order=["start"]).drop("start")
+    folded = fold_groups(singles, ["user_id_str"], merge, ["start"], F.octet_length("hash"))
+    return folded.drop("start")
 
 
 def common_tags(pairs: DataFrame, user_tags: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -22,6 +22,9 @@ _MAX_HOT_KEYS = 4096
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 16
 
+# No row of Spark can be larger.
+MAX_ROW_BYTES = 2**31
+
 # The number of salts for each hot key, largest key first. Keys are known by their 64-bit hash;
 # a collision only sends a small key down the careful path.
 HotKeys = Mapping[int, int]
@@ -146,6 +149,7 @@ def fold_groups(
     keys: Sequence[str],
     merge: Sequence[Column],
     order: Sequence[str],
+    volume: Column,
     at_most: int | None = None,
 ) -> DataFrame:
     """One row per key, for aggregates whose result grows with the group, such as joined lists.
@@ -153,10 +157,17 @@ def fold_groups(
     `merge` must turn rows shaped like `parts` into one row of the same shape. The rows of a hot
     key are first cut into even stretches of `order` and merged all over the cluster, so that the
     task that finishes the key only has to put a few long pieces end to end.
+
+    `volume` is the number of bytes that a part adds to the result. A hot key that would not fit
+    into a row is reported before the shuffle, and not by an executor running out of memory.
     """
     hot = hot_keys(parts, *keys, at_most=at_most)
     if hot:
         crowded = is_hot(hot, *keys)
+        if hot_keys(parts.where(crowded), *keys, size=F.sum(volume), above=MAX_ROW_BYTES):
+            raise ValueError(
+                f"one ({', '.join(keys)}) has more than fits into a row; use pages or cells"
+            )
         stretches = parts.where(crowded).repartitionByRange(*keys, *order)
         numbered = stretches.withColumn("piece", F.spark_partition_id())
         pieces = numbered.groupBy(*keys, "piece").agg(*merge)
