@@ -29,14 +29,14 @@ class Rules:
 
     def passes(self) -> Column:
         """True for valid tweets, and false or null for others. File scans can evaluate it."""
-        return reduce(operator.and_, self._checks().values())
+        return reduce(operator.and_, self._conditions().values())
 
     def reason(self) -> Column:
         """The name of the first check that a tweet fails; null for valid tweets."""
-        checks = self._checks().items()
+        checks = self._conditions().items()
         return F.coalesce(*(F.when(~check.eqNullSafe(True), name) for name, check in checks))
 
-    def _checks(self) -> dict[str, Column]:
+    def _conditions(self) -> dict[str, Column]:
         checks = {
             "language": F.col("lang").isin(*self.languages),
             "tweet_id": _present("id", "id_str"),
