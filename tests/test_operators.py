@@ -23,15 +23,29 @@ def facts(spark):
 
 
 def test_hot_keys_are_the_large_ones(facts):
-    hot = skew.hot_keys(facts, "key")
-    assert set(column_of(facts.where(skew.is_hot(hot, "key")))) == {"hot", None}
-    assert list(skew.hot_keys(facts, "key", above=50)) == list(hot)[:1]
-    assert skew.hot_keys(facts, "key", above=900) == {}
+    def hot(**limit) -> set:
+        return set(column_of(skew.hot_keys(facts, "key", **limit).split(facts, ["key"])[1]))
+
+    assert hot() == {"hot", None}
+    assert hot(above=50) == {"hot"}
+    assert not skew.hot_keys(facts, "key", above=900)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_any_number_of_hot_keys_is_salted(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", broadcast_rows)
+    key = F.when(F.col("id") < 50_000, F.col("id") % 5000).otherwise(F.col("id"))
+    rows = spark.range(50_100).select(key.alias("key"), F.col("id").alias("salt"))
+    hot = skew.hot_keys(rows, "key")
+    assert [part.count() for part in hot.split(rows, ["key"])] == [100, 50_000]
+    assert hot.with_salts(rows, ["key"], "salts").where("salts > 1").count() == 50_000
+    joined = skew.salted_join(rows, rows.groupBy("key").count(), "key", spread=["salt"], hot=hot)
+    assert joined.agg(F.sum("count"), F.count_distinct("salt")).first() == (500_100, 50_100)
 
 
 def test_a_heavy_key_gets_no_more_salts_than_it_has_rows(facts):
     heavy = skew.hot_keys(facts.where("key = '999'"), "key", size=F.count("*") * 10**9)
-    assert list(heavy.values()) == [1]
+    assert list(heavy.inline.values()) == [1]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -54,9 +68,11 @@ def test_folding_in_pieces_loses_nothing(facts):
     assert_same_rows(rows_of(folded), rows_of(parts.groupBy("key").agg(*merge)))
 
 
-def test_a_group_too_large_for_one_row_is_reported_at_once(facts):
+@pytest.mark.parametrize(("rows", "row_bytes"), [(900, 3_000_000), (3, 10**9)])
+def test_a_group_too_large_for_one_row_is_reported_at_once(spark, rows, row_bytes):
+    parts = spark.range(rows).withColumn("key", F.lit("hot"))
     with pytest.raises(ValueError, match="pages or cells"):
-        skew.fold_groups(facts, ["key"], [F.max("value")], ["value"], volume=F.lit(3_000_000))
+        skew.fold_groups(parts, ["key"], [F.max("id")], ["id"], volume=F.lit(row_bytes))
 
 
 def test_top_per_key_is_cut_before_the_shuffle(facts, capsys):

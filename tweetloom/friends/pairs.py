@@ -68,8 +68,8 @@ def _as_latest(tweets: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(summaries: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Combine the summaries of separate sets of tweets, `at_most` so many, per kind and pair."""
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of separate sets of tweets, per kind and pair."""
     keys = ["kind", *PAIR]
     lists = ["tw_list", "ht_list"]
     order = ["latest.ts_tw", "latest.tweet_id"]
@@ -83,8 +83,7 @@ def merge_summaries(summaries: DataFrame, at_most: int | None = None) -> DataFra
             *(F.array_join(in_order[name], LIST_SEPARATOR).alias(name) for name in lists),
         ],
         order,
-        volume=F.octet_length("tw_list") + F.octet_length("ht_list"),
-        at_most=at_most,
+        volume=F.octet_length("tw_list").cast("bigint") + F.octet_length("ht_list"),
     )
     return merged.select(*keys, "count", "latest.*", *lists)
 

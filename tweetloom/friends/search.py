@@ -5,6 +5,8 @@ user's tweets. For a user with many different questions that would cost question
 there the hits are counted once per phrase and per tag, and the answers are put together from those.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,12 @@ from tweetloom.operators.phrases import find_phrases
 from tweetloom.operators.skew import (
     HotKeys,
     hot_keys,
-    is_hot,
     join_both_ends,
     salted_join,
     stash_with_hot_keys,
 )
 from tweetloom.session import together
-from tweetloom.sources.scratch import stash
+from tweetloom.sources.scratch import stash, stash_measured
 
 MAX_SCANS_PER_USER = 16
 
@@ -48,13 +49,21 @@ def search_contacts(
         lambda: find_hubs(interactions(tweets)),
     )
     questions = asked.select(*_QUESTION).distinct()
-    busy = hot_keys(questions, "uid", above=max_scans)
+    asking = questions.groupBy("uid").count().where(F.col("count") > max_scans)
+    busy, size = stash_measured(asking, "busy-users", most=F.max("count"))
 
-    is_busy = is_hot(busy, "uid")
     inputs = questions, exchanges, contacts
-    found = _by_scanning(*(rows.where(~is_busy) for rows in inputs), hubs)
-    if busy:
-        found = found.unionByName(_by_terms(*(rows.where(is_busy) for rows in inputs), count))
+    if size["rows"]:
+        busiest = hot_keys(busy, "uid", count=F.sum("count"), at_most=size["most"])
+
+        def of_users(how: str) -> Iterator[DataFrame]:
+            for rows, hot in zip(inputs, (busiest, hubs, hubs)):
+                yield salted_join(rows, busy, "uid", how, spread=rows.columns, hot=hot)
+
+        scanned = _by_scanning(*of_users("anti"), hubs)
+        found = scanned.unionByName(_by_terms(*of_users("semi"), count))
+    else:
+        found = _by_scanning(*inputs, hubs)
 
     order = [(F.col("phrase_hits") + F.col("hashtag_hits")).desc(), F.desc("score"), "cid"]
     answers = top_per_key(found, _QUESTION, order, count)

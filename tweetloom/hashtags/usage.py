@@ -12,7 +12,6 @@ from tweetloom.operators.skew import (
     fold_groups,
     hot_keys,
     one_salt,
-    salt_count,
     salted_join,
     stash_with_hot_keys,
 )
@@ -75,7 +74,11 @@ def common_tags(pairs: DataFrame, user_tags: DataFrame, hubs: HotKeys) -> DataFr
         partial(hot_keys, user_tags, "tag"),
     )
     tried = salted_join(pairs, tags_of("narrow"), "narrow", spread=["broad"], hot=often_narrow)
-    salts = F.least(salt_count(hubs, "broad"), salt_count(widely_used, "tag"))
-    salted = tried.withColumn("salt", one_salt(salts, ["narrow"]))
-    copies = tags_of("broad").withColumn("salt", every_salt(salts))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        both = widely_used.with_salts(hubs.with_salts(rows, ["broad"], "salt"), ["tag"], "by_tag")
+        return both.withColumn("salt", F.least("salt", "by_tag")).drop("by_tag")
+
+    salted = with_salts(tried).withColumn("salt", one_salt(F.col("salt"), ["narrow"]))
+    copies = with_salts(tags_of("broad")).withColumn("salt", every_salt(F.col("salt")))
     return salted.join(copies, ["broad", "tag", "salt"]).drop("salt")

@@ -15,7 +15,6 @@ from tweetloom.operators.skew import (
     every_salt,
     hot_key_rows,
     one_salt,
-    salt_count,
     salted_join,
     stash_with_hot_keys,
 )
@@ -67,7 +66,8 @@ def _sender(loud: HotKeys) -> list[str]:
 
 def _step(links: DataFrame, ranks: DataFrame, loud: HotKeys) -> DataFrame:
     if loud:
-        ranks = ranks.withColumn("salt", every_salt(salt_count(loud, "user_id_str")))
+        ranks = loud.with_salts(ranks, ["user_id_str"], "salt")
+        ranks = ranks.withColumn("salt", every_salt(F.col("salt")))
     if links.is_cached:
         ranks = ranks.hint("shuffle_hash")
     rank = F.expr("1 + sum(rank * share)")
@@ -86,4 +86,5 @@ def _links(edges: DataFrame, users: DataFrame, damping: float, loud: HotKeys) ->
         "user_id_str", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     links = shares.union(users.select("user_id_str", "user_id_str", F.lit(0.0)))
-    return links.withColumn("salt", one_salt(salt_count(loud, "user_id_str"), ["target"]))
+    counted = loud.with_salts(links, ["user_id_str"], "salt")
+    return counted.withColumn("salt", one_salt(F.col("salt"), ["target"]))

@@ -1,13 +1,18 @@
 """Friends of friends, ranked exactly, without pairing all the friends of a hub.
 
-Candidates who share an ordinary friend with a user are few enough to be listed. For the rest,
-write down each user's hubs, largest first. A candidate who shares nothing but hubs with the user
-has a last shared one, and counts as many mutual friends as they have in the user's list up to that
-hub. Users whose lists begin alike therefore rank that hub's friends alike: the ranking is made
-once per distinct beginning, and each user reads only as far down as their list can need.
+Candidates who share an ordinary friend with a user are few enough to be listed. The others share
+nothing but some of the user's hubs. Call the users who have all hubs of such a set its circle: a
+candidate can only be among the best if they are among the first of that circle by id. So every
+circle is put in order once, and a user reads the top of each circle that they belong to.
+
+A user with more than `_MAX_CIRCLED_HUBS` hubs would belong to too many circles. Such users are
+compared with each distinct set of hubs that overlaps their own, and only the leaders are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.friends.pairs import PAIR, from_both_ends
@@ -15,14 +20,14 @@ from tweetloom.operators.ordering import number_within, top_per_key
 from tweetloom.operators.skew import (
     HotKeys,
     hot_keys,
-    is_hot,
     join_both_ends,
     salted_join,
     stash_with_hot_keys,
 )
-from tweetloom.sources.scratch import stash
+from tweetloom.sources.scratch import stash, stash_measured
 
 MAX_ORDINARY_FRIENDS = 256
+_MAX_CIRCLED_HUBS = 7
 
 
 def suggest_contacts(
@@ -30,41 +35,43 @@ def suggest_contacts(
 ) -> DataFrame:
     """Each user's strangers with the most mutual friends, from `directed_counts`.
 
-    Friends are users who have interacted in both directions.
+    Friends are users who have interacted in both directions. Hubs have more than `max_ordinary`.
     """
     mutual = (F.least("uid_to_cid", "cid_to_uid") > 0).alias("mutual")
     contacts = stash(from_both_ends(directed.select(*PAIR, mutual)), "contacts")
     friends = contacts.where("mutual").select("uid", F.col("cid").alias("via"))
-    hubs = hot_keys(friends, "via", above=max_ordinary)
-
-    ordinary = friends.where(~is_hot(hubs, "via"))
-    next_largest = hot_keys(ordinary, "via", above=max_ordinary) if hubs else {}
-    others = ordinary.toDF("cid", "via")
-    candidates = (
-        salted_join(ordinary, others, "via", spread=["uid"], hot=next_largest, fans_out=True)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("mutual_count"))
-    )
-    if hubs:
-        candidates = _add_hubs(candidates, _hub_lists(contacts, hubs, count), hubs)
+    popular = friends.groupBy("via").count().where(F.col("count") > max_ordinary)
+    hubs, size = stash_measured(popular, "hubs")
+
+    if size["rows"]:
+        hot = hot_keys(hubs, "via", count=F.sum("count"), above=max_ordinary)
+        ordinary, of_hubs = (
+            salted_join(friends, hubs, "via", how, spread=["uid"], hot=hot)
+            for how in ("anti", "semi")
+        )
+        candidates = _add_hubs(_paired(ordinary), _hub_lists(contacts, of_hubs, count), hot)
+    else:
+        candidates = _paired(friends)
 
     strangers = candidates.where(F.col("uid") != F.col("cid")).join(contacts, PAIR, "anti")
     best = top_per_key(strangers, ["uid"], [F.desc("mutual_count"), "cid"], count)
     return best.select("uid", "rank", "cid", "mutual_count")
 
 
-def _hub_lists(contacts: DataFrame, hubs: HotKeys, count: int) -> DataFrame:
-    """(uid, hubs, depth) for the hubs' friends. No list is longer than the list of all hubs.
+def _paired(friends: DataFrame) -> DataFrame:
+    others = friends.withColumnRenamed("uid", "cid")
+    return friends.join(others, "via").groupBy(*PAIR).agg(F.count("*").alias("mutual_count"))
+
+
+def _hub_lists(contacts: DataFrame, of_hubs: DataFrame, count: int) -> DataFrame:
+    """(uid, hubs, depth, wide) for the hubs' friends; the wide ones stay out of circles.
 
     The first `depth` users of any ranking hold `count` who are neither the user nor a contact.
     """
-    size_rank = F.array_position(F.lit(list(hubs)), F.xxhash64("cid")).alias("size_rank")
-    hub = F.when(F.col("mutual") & is_hot(hubs, "cid"), F.struct(size_rank, "cid"))
-    lists = contacts.groupBy("uid").agg(
-        F.sort_array(F.collect_list(hub))["cid"].alias("hubs"),
-        (F.count("*") + 1 + count).alias("depth"),
-    )
-    return stash(lists.where(F.size("hubs") > 0), "hub-lists")
+    lists = of_hubs.groupBy("uid").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+    depths = contacts.groupBy("uid").agg((F.count("*") + 1 + count).alias("depth"))
+    wide = F.size("hubs") > _MAX_CIRCLED_HUBS
+    return stash(lists.join(depths, "uid").withColumn("wide", wide), "hub-lists")
 
 
 def _add_hubs(candidates: DataFrame, lists: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -72,28 +79,50 @@ def _add_hubs(candidates: DataFrame, lists: DataFrame, hubs: HotKeys) -> DataFra
     completed = join_both_ends(candidates, lists.select("uid", "hubs"), hubs, "left").select(
         *PAIR, (F.col("mutual_count") + shared_hubs).alias("mutual_count")
     )
-    offers = completed.unionByName(_through_hubs_alone(lists, hubs))
+    offers = completed.unionByName(_through_hubs_alone(lists))
     return offers.groupBy(*PAIR).agg(F.max("mutual_count").alias("mutual_count"))
 
 
-def _through_hubs_alone(lists: DataFrame, hubs: HotKeys) -> DataFrame:
-    each = lists.select("*", F.posexplode("hubs").alias("at", "hub"))
-    readers = each.select("uid", "depth", "hub", F.slice("hubs", 1, F.col("at") + 1).alias("start"))
-    rankings = readers.groupBy("start", "hub").agg(F.max("depth").alias("depth"))
-    members = each.select(F.col("uid").alias("cid"), "hub", "hubs")
+def _subsets(items: Column) -> Column:
+    masks = F.sequence(F.lit(1), F.pow(2, F.size(items)).cast("int") - 1)
+    return F.transform(masks, lambda mask: F.filter(items, lambda _, at: F.getbit(mask, at) == 1))
 
-    overlap = F.size(F.array_intersect("start", "hubs")).alias("mutual_count")
-    entrants = salted_join(members, rankings, "hub", spread=["cid"], hot=hubs, fans_out=True)
-    rated, long = stash_with_hot_keys(
-        entrants.select("start", "cid", "depth", overlap), "rankings", "start"
+
+def _through_hubs_alone(lists: DataFrame) -> DataFrame:
+    circles = F.when(F.col("wide"), F.array("hubs")).otherwise(_subsets(F.col("hubs")))
+    readers = lists.select("uid", "depth", "wide", F.explode(circles).alias("circle"))
+    members = readers.where("NOT wide").select(
+        "circle", F.col("uid").alias("cid"), F.size("circle").alias("mutual_count")
     )
-    ranked = number_within(rated, ["start"], [F.desc("mutual_count"), "cid"], "place", long)
+    entrants = reduce(DataFrame.unionByName, _wide_entrants(lists), members)
+    rated, long = stash_with_hot_keys(entrants, "rankings", "circle")
+    ranked = number_within(rated, ["circle"], [F.desc("mutual_count"), "cid"], "place", long)
 
     # Rankings are handed out in bands of doubling length, so that reading one is an equi-join.
-    heads = ranked.where(F.col("place") <= F.col("depth")).select(
-        "start", F.length(F.bin("place")).alias("band"), "cid", "mutual_count"
-    )
+    banded = ranked.withColumn("band", F.length(F.bin("place")))
     bands = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))).alias("band")
-    wanted = readers.select("uid", "start", bands)
-    read = salted_join(wanted, heads, ["start", "band"], spread=["uid"])
-    return read.select(*PAIR, "mutual_count")
+    wanted = readers.select("uid", "depth", "circle", bands)
+    read = salted_join(wanted, banded, ["circle", "band"], spread=["uid"])
+    return read.where(F.col("place") <= F.col("depth")).select(*PAIR, "mutual_count")
+
+
+def _wide_entrants(lists: DataFrame) -> Iterator[DataFrame]:
+    """The leaders for each distinct set of hubs: among all users if it is wide, else the wide."""
+    if lists.where("wide").isEmpty():
+        return
+    users = lists.select(F.col("uid").alias("cid"), "hubs", "wide", F.explode("hubs").alias("via"))
+    depth = F.pow(8, F.ceil(F.length(F.bin(F.max("depth"))) / 3)).cast("bigint").alias("depth")
+    sets = stash(lists.groupBy(F.col("hubs").alias("circle"), "wide").agg(depth), "hub-sets")
+    widths = F.explode(F.array_distinct(F.array(~F.col("wide"), F.lit(True))))
+    asking = sets.withColumn("wide", widths).withColumn("via", F.explode("circle"))
+    crowded = hot_keys(users, "via", "wide", above=MAX_ORDINARY_FRIENDS)
+    common = F.array_intersect("circle", "hubs")
+
+    # A group limit needs a constant, so there is a branch for each power of 8.
+    for (limit,) in sets.select("depth").distinct().collect():
+        own = asking.where(F.col("depth") == limit)
+        met = salted_join(users, own, ["via", "wide"], spread=["cid"], hot=crowded, fans_out=True)
+        rated = met.where(F.col("via") == F.array_min(common)).select(
+            "circle", "cid", F.size(common).alias("mutual_count")
+        )
+        yield top_per_key(rated, ["circle"], [F.desc("mutual_count"), "cid"], limit).drop("rank")

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tweetloom.operators.skew import HotKeys, hot_keys, is_hot
+from tweetloom.operators.skew import HotKeys, hot_keys
+from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash
 
 Order = Sequence[Column | str]
@@ -27,7 +28,8 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key; see `top_per_key`."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    place = unique_name("place")
+    return top_per_key(rows, keys, order, 1, place).drop(place)
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, rank: str = "rank") -> DataFrame:
@@ -110,11 +112,12 @@ def _numbered_parts(
     window = Window.partitionBy(*keys).orderBy(*order)
     added = {name: F.row_number().over(window).cast("bigint")}
     added |= {lagged: F.lag(*source).over(window) for lagged, source in lags.items()}
-    yield rows.where(~is_hot(hot, *keys)).withColumns(added)
+    ordinary, crowded = hot.split(rows, keys)
+    yield ordinary.withColumns(added)
     if not hot:
         return
 
-    crowded = numbered = number_rows(rows.where(is_hot(hot, *keys)), order, name, keys)
+    crowded = numbered = number_rows(crowded, order, name, keys)
     for lagged, (column, offset) in lags.items():
         here = F.struct(*keys, name).alias("_at")
         there = F.struct(*keys, (F.col(name) + offset).alias(name)).alias("_at")

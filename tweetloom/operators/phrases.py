@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tweetloom.operators.skew import every_salt, hot_keys, one_salt, salt_count
+from tweetloom.operators.skew import every_salt, hot_keys, one_salt
 
 
 def find_phrases(
@@ -33,16 +33,16 @@ def find_phrases(
         hits = own_texts.select(kept).take(pa.array(rows, pa.int64()))
         return hits.append_column("phrase", own_phrases["phrase"].take(pa.array(found, pa.int64())))
 
-    text_blocks, phrase_blocks = (salt_count(hot_keys(side, key), key) for side in (texts, phrases))
-    left = (
-        texts.withColumn("text_block", one_salt(text_blocks, spread))
-        .withColumn("phrase_block", every_salt(phrase_blocks))
-        .groupBy(key, "text_block", "phrase_block")
-    )
-    right = (
-        phrases.withColumn("text_block", every_salt(text_blocks))
-        .withColumn("phrase_block", one_salt(phrase_blocks, ["phrase"]))
-        .groupBy(key, "text_block", "phrase_block")
-    )
+    many_texts, many_phrases = hot_keys(texts, key), hot_keys(phrases, key)
+
+    def blocks(side: DataFrame, own: str, other: str, by: Sequence[str]) -> GroupedData:
+        side = many_texts.with_salts(side, [key], "text_block")
+        side = many_phrases.with_salts(side, [key], "phrase_block")
+        placed = side.withColumn(own, one_salt(F.col(own), by))
+        copied = placed.withColumn(other, every_salt(F.col(other)))
+        return copied.groupBy(key, "text_block", "phrase_block")
+
+    left = blocks(texts, "text_block", "phrase_block", spread)
+    right = blocks(phrases, "phrase_block", "text_block", ["phrase"])
     schema = texts.select(*kept, F.lit("").alias("phrase")).schema.toNullable()
     return left.cogroup(right).applyInArrow(search, schema)

@@ -4,20 +4,28 @@ Adaptive execution splits a skewed join only when both sides come straight out o
 only by the size of its input. A lookup in an aggregate, or one that fans out, needs a salt.
 """
 
-import math
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.session import shuffle_partitions
+from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash_measured
 
 HOT_KEY_ROWS = "spark.tweetloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key that misses the list holds at most one in this many rows, and takes the ordinary path.
-_MAX_HOT_KEYS = 4096
+# Where heat is measured in bytes, so many of them weigh as much as a row.
+_BYTES_PER_ROW = 1024
+
+# Up to so many hot keys are written into the plan. More are kept in a table and joined.
+_INLINE_KEYS = 512
+
+# The most rows, of a few numbers or names each, that are sent to every executor.
+_BROADCAST_ROWS = 500_000
 
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 16
@@ -25,9 +33,43 @@ _SALTS_PER_TASK = 16
 # No row of Spark can be larger.
 MAX_ROW_BYTES = 2**31
 
-# The number of salts for each hot key, largest key first. Keys are known by their 64-bit hash;
-# a collision only sends a small key down the careful path.
-HotKeys = Mapping[int, int]
+
+@dataclass(frozen=True)
+class HotKeys:
+    """All hot keys with their numbers of salts: `inline` if they are few, else in a `table`.
+
+    Keys are known by their 64-bit hash; a collision only sends a small key down the careful path.
+    """
+
+    inline: Mapping[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+    largest_size: float = 0
+
+    def __bool__(self) -> bool:
+        return bool(self.inline) or self.table is not None
+
+    def with_salts(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the number of salts that each row's key is spread over: 1 unless it is hot."""
+        return self._looked_up(rows, keys, name).withColumn(name, F.coalesce(name, F.lit(1)))
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        salts = unique_name("salts")
+        marked = self._looked_up(rows, keys, salts)
+        is_ordinary = F.isnull(salts)
+        return marked.where(is_ordinary).drop(salts), marked.where(~is_ordinary).drop(salts)
+
+    def _looked_up(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        if self.table is not None:
+            key = unique_name("key")
+            matches = F.expr(hashed) == F.col(key)
+            return rows.join(self.table.toDF(key, name), matches, "left").drop(key)
+        by_salts = defaultdict(list)
+        for key, salts in self.inline.items():
+            by_salts[salts].append(f"{key}L")
+        cases = (f"IF({hashed} IN ({', '.join(own)}), {n}, NULL), " for n, own in by_salts.items())
+        return rows.withColumn(name, F.expr(f"coalesce({''.join(cases)}CAST(NULL AS INT))"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -35,31 +77,53 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark short rows for a broadcast if their measured number allows it."""
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many short rows may be sent to every executor."""
+    return row_count <= _BROADCAST_ROWS
+
+
 def hot_keys(
     rows: DataFrame,
     *keys: str,
+    count: Column | None = None,
     size: Column | None = None,
     above: int | None = None,
-    at_most: int | None = None,
+    at_most: float | None = None,
 ) -> HotKeys:
-    """The largest keys among those whose size is `above` a limit, by default `hot_key_rows`.
+    """Every key whose size is `above` a limit, by default `hot_key_rows`.
 
-    A key's size is its number of rows, unless another aggregate is given as `size`.
-    `at_most` is a known bound on any key's size, which may save looking at the rows.
+    A key's size is its number of rows, unless another aggregate is given as `size`. If `rows` are
+    already summed up, `count` is the aggregate that tells how many they stand for. `at_most` is a
+    known bound on any key's size, which may save looking at the rows.
     """
     limit = hot_key_rows(rows.sparkSession) if above is None else above
     if at_most is not None and at_most <= limit:
-        return {}
-    size = F.count("*") if size is None else size
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"), F.count("*"))
-    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "key")
-    all_tasks = shuffle_partitions(rows.sparkSession)
-    hot = {}
-    for key, key_size, key_rows in largest.limit(_MAX_HOT_KEYS).collect():
-        tasks = min(key_size / max(limit, 1), all_tasks)
-        # Powers of two keep the number of different counts, and so `salt_count`, short.
-        hot[key] = 2 ** int(math.log2(min(_SALTS_PER_TASK * tasks, key_rows)))
-    return hot
+        return HotKeys()
+    count = F.count("*") if count is None else count
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(
+        (count if size is None else size).alias("size"), count.alias("count")
+    )
+    tasks = F.least(F.col("size") / max(limit, 1), F.lit(shuffle_partitions(rows.sparkSession)))
+    # Powers of two keep the number of different counts, and so the inline lookup, short.
+    salts = F.pow(2, F.floor(F.log2(F.least(_SALTS_PER_TASK * tasks, "count")))).cast("int")
+    hot = sizes.where(F.col("size") > limit).select("key", salts.alias("salts"), "size")
+
+    leaders = hot.orderBy(F.desc("size"), "key").limit(_INLINE_KEYS + 1).collect()
+    largest = leaders[0].size if leaders else 0
+    if len(leaders) <= _INLINE_KEYS:
+        return HotKeys({row.key: row.salts for row in leaders}, None, largest)
+    table, stored = stash_measured(hot.drop("size"), "hot-keys")
+    return HotKeys({}, broadcast_if_small(table, stored["rows"]), largest)
+
+
+def size_by_bytes(volume: Column) -> Column:
+    """A `size` for `hot_keys` by which a key is hot for its rows or for their `volume` in bytes."""
+    return F.greatest(F.count("*"), F.sum(volume) / _BYTES_PER_ROW)
 
 
 def stash_with_hot_keys(rows: DataFrame, label: str, *keys: str) -> tuple[DataFrame, HotKeys]:
@@ -68,23 +132,7 @@ def stash_with_hot_keys(rows: DataFrame, label: str, *keys: str) -> tuple[DataFr
     return stored, hot_keys(stored, *keys, at_most=size["rows"])
 
 
-def is_hot(hot: Collection[int], *keys: str) -> Column:
-    """Whether the row's key is one of the hot keys."""
-    if not hot:
-        return F.lit(False)
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
-
-
-def salt_count(hot: HotKeys, *keys: str) -> Column:
-    """Over how many salts the row's key is spread: 1 unless it is hot."""
-    count = F.when(~is_hot(hot, *keys), 1)
-    for salts in sorted(set(hot.values())):
-        count = count.when(is_hot([key for key in hot if hot[key] == salts], *keys), salts)
-    return count
-
-
-def one_salt(salts: Column, spread: Sequence[str]) -> Column:
+def one_salt(salts: Column, spread: Sequence[Column | str]) -> Column:
     """One of that many salts, by a hash of the `spread` columns.
 
     It is never random, so a task that runs again sends every row to the same place.
@@ -103,7 +151,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread: Sequence[str],
+    spread: Sequence[Column | str],
     hot: HotKeys | None = None,
     fans_out: bool = False,
 ) -> DataFrame:
@@ -118,12 +166,12 @@ def salted_join(
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)
-    salts = salt_count(hot, *keys)
-    salted = facts.withColumn("salt", one_salt(salts, spread))
+    salt = unique_name("salt")
+    salted = hot.with_salts(facts, keys, salt).withColumn(salt, one_salt(F.col(salt), spread))
     if fans_out:
-        salted = salted.repartition(shuffle_partitions(facts.sparkSession), *keys, "salt")
-    copies = lookup.withColumn("salt", every_salt(salts))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+        salted = salted.repartition(shuffle_partitions(facts.sparkSession), *keys, salt)
+    copies = hot.with_salts(lookup, keys, salt).withColumn(salt, every_salt(F.col(salt)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def join_both_ends(
@@ -150,7 +198,6 @@ def fold_groups(
     merge: Sequence[Column],
     order: Sequence[str],
     volume: Column,
-    at_most: int | None = None,
 ) -> DataFrame:
     """One row per key, for aggregates whose result grows with the group, such as joined lists.
 
@@ -158,18 +205,19 @@ def fold_groups(
     key are first cut into even stretches of `order` and merged all over the cluster, so that the
     task that finishes the key only has to put a few long pieces end to end.
 
-    `volume` is the number of bytes that a part adds to the result. A hot key that would not fit
-    into a row is reported before the shuffle, and not by an executor running out of memory.
+    `volume` is the number of bytes that a part adds to the result. A key that would not fit into
+    a row is reported before the shuffle, and not by an executor running out of memory.
     """
-    hot = hot_keys(parts, *keys, at_most=at_most)
+    hot = hot_keys(parts, *keys, size=size_by_bytes(volume))
     if hot:
-        crowded = is_hot(hot, *keys)
-        if hot_keys(parts.where(crowded), *keys, size=F.sum(volume), above=MAX_ROW_BYTES):
+        ordinary, crowded = hot.split(parts, keys)
+        bound = hot.largest_size * _BYTES_PER_ROW
+        if hot_keys(crowded, *keys, size=F.sum(volume), above=MAX_ROW_BYTES, at_most=bound):
             raise ValueError(
                 f"one ({', '.join(keys)}) has more than fits into a row; use pages or cells"
             )
-        stretches = parts.where(crowded).repartitionByRange(*keys, *order)
+        stretches = crowded.repartitionByRange(*keys, *order)
         numbered = stretches.withColumn("piece", F.spark_partition_id())
         pieces = numbered.groupBy(*keys, "piece").agg(*merge)
-        parts = parts.where(~crowded).unionByName(pieces.drop("piece"))
+        parts = ordinary.unionByName(pieces.drop("piece"))
     return parts.groupBy(*keys).agg(*merge)

@@ -94,5 +94,5 @@ def merge_pairs(table: UpsertTable, new_tweets: DataFrame, name: str) -> Batch:
     if table.batches():
         added = stash(changed, "new-pairs")
         touched = table.read().join(added, table.keys, "semi")
-        changed = merge_summaries(touched.unionByName(added), at_most=2)
+        changed = merge_summaries(touched.unionByName(added))
     return table.append(changed, name)

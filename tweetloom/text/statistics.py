@@ -29,7 +29,7 @@ def tfidf(worded: DataFrame) -> DataFrame:
     )
     terms = tallied.select("id", F.inline("tally").alias("word", "word_count"))
     vocabulary = stash(terms.groupBy("word").agg(F.count("*").alias("tweet_count")), "vocabulary")
-    common = hot_keys(vocabulary, "word", size=F.sum("tweet_count"), at_most=size["rows"])
+    common = hot_keys(vocabulary, "word", count=F.sum("tweet_count"), at_most=size["rows"])
     weight = F.col("word_count") * F.log(size["rows"] / F.col("tweet_count"))
     weighed = salted_join(terms, vocabulary, "word", spread=["id"], hot=common)
     return weighed.select(*terms.columns, "tweet_count", weight.alias("tfidf"))
