@@ -82,3 +82,14 @@ def output_folder(spark: SparkSession, path: str, overwrite: bool) -> Iterator[s
     move(spark, path, old)
     move(spark, new, path)
     log.info("replaced %s; what it held is now in %s", path, old)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for files on their way into `parent`, which is removed when the block ends."""
+    own_folder = posixpath.join(parent, unique_name("_staging"))
+    try:
+        yield own_folder
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
