@@ -16,7 +16,7 @@ from tweetloom.models import queries
 from tweetloom.models.audiences import learn_audiences
 from tweetloom.models.forecasts import forecast_returns, forecast_retweets
 from tweetloom.models.grouping import Grouping
-from tweetloom.models.recommendations import recommend_tags
+from tweetloom.models.recommendations import TagModel, recommend_tags
 from tweetloom.models.related_words import related_words
 from tweetloom.models.topics import learn_topics, word_vectors
 from tweetloom.sources.word_lists import input_word_list
@@ -61,8 +61,8 @@ def test_a_stored_topic_model_labels_tweets_as_before(spark, tmp_path):
     themes = [["sun", "Moon", "star"], ["cat", "dog", "ox"]]
     worded = spark.createDataFrame(list(enumerate(themes * 20)), ["id", "topic_words"])
     topics = dict(learn_topics(worded, str(tmp_path)).select("id", "topic").collect())
-    again = Grouping.load(spark, str(tmp_path / "model")).assign(word_vectors(worded), "topic")
-    assert dict(again.select("id", "topic").collect()) == topics
+    again = Grouping.load(spark, str(tmp_path / "model")).assign(word_vectors(worded))
+    assert dict(again.select("owner", "group").collect()) == topics
     leading = spark.read.parquet(str(tmp_path / "leading_words"))
     assert {row.word for row in leading.where(F.col("topic") == topics[0]).collect()} == {
         "sun",
@@ -107,6 +107,27 @@ def test_proportional_authors_share_a_cluster(spark, strained, tmp_path):
     assert {row.tag for row in leading.where("rank = 1").collect()} == {"a", "b"}
 
 
+def test_tags_are_told_apart_even_if_their_hashes_are_equal(spark, tmp_path):
+    names = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("tag"))
+    twins = names.groupBy(F.hash("tag")).agg(F.collect_list("tag").alias("tags"))
+    tags = twins.where(F.size("tags") == 2).first().tags
+    uses = [(f"{tag} {no}", tag, 1) for tag in tags for no in range(5)]
+    interests = spark.createDataFrame(uses, ["user_id_str", "tag", "uses"])
+    assert learn_audiences(interests, str(tmp_path)).select("cluster").distinct().count() == 2
+
+
+def test_an_author_with_500_tags_is_offered_the_rest_of_their_theme(spark):
+    def authors(name: str, count: int, tags: range) -> list[tuple]:
+        return [(f"{name}{no}", f"tag{tag}") for no in range(count) for tag in tags]
+
+    uses = authors("broad", 1, range(500)) + authors("peer", 2, range(510))
+    for start in range(1000, 1200, 20):
+        uses += authors(f"other{start}-", 40, range(start, start + 20))
+    model = TagModel(spark.createDataFrame(uses, ["user_id_str", "tag"]))
+    offers = model.theme_offers(model.popular_offers(10), 10).where("user_id_str = 'broad0'")
+    assert {row.tag for row in offers.collect()} == {f"tag{tag}" for tag in range(500, 510)}
+
+
 def test_recommendations_are_new_known_and_as_many_as_can_be(spark, data_dir):
     past, _ = _tags_by_period(data_dir)
     known = set().union(*past.values())
@@ -195,3 +216,8 @@ def test_related_words_stay_within_their_theme(spark):
     worded = spark.createDataFrame([(themes[no % 2],) for no in range(20)], ["topic_words"])
     found = related_words(worded).where("word = 'sun'").collect()
     assert {row.related for row in found} == {"moon", "star"}
+
+
+def test_words_that_meet_only_once_are_related(spark):
+    found = related_words(spark.createDataFrame([(["ox", "yak"],)], ["topic_words"])).collect()
+    assert sorted((row.word, row.related) for row in found) == [("ox", "yak"), ("yak", "ox")]

@@ -1,11 +1,10 @@
 """Audiences: k-means over the authors' hashtag vectors, each scaled to length 1."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.models.grouping import ANCHOR, SLOTS, Grouping, slot_of, vector
-from tweetloom.operators.ordering import top_per_key
+from tweetloom.models.grouping import Grouping, GroupSum, Vectors, refine
+from tweetloom.operators.ordering import top_per_key, top_rows
 from tweetloom.operators.skew import salted_join, stash_with_hot_keys
 from tweetloom.sources.scratch import stash
 from tweetloom.sources.tables import write_table
@@ -14,56 +13,45 @@ from tweetloom.sources.tables import write_table
 _SEED_LENGTH = 0.3
 
 
-def tag_vectors(interests: DataFrame) -> DataFrame:
-    """Each author's `tag_count` and vector, which has at most one entry per slot."""
-    slots = interests.groupBy("user_id_str", slot_of(F.col("tag")).alias("slot")).agg(
-        F.sum("uses").cast("double").alias("uses"), F.count("*").alias("tags")
-    )
-    authors = slots.groupBy("user_id_str").agg(
-        F.sum("tags").alias("tag_count"),
-        F.sqrt(F.sum(F.col("uses") ** 2)).alias("length"),
-        F.sort_array(F.collect_list(F.struct("slot", "uses"))).alias("entries"),
-    )
-    scaled = F.transform("entries.uses", lambda uses: uses / F.col("length"))
-    unit_vector = vector(F.col("entries.slot"), scaled, anchor=F.lit(1))
-    return authors.select("user_id_str", "tag_count", *unit_vector)
+def tag_vectors(interests: DataFrame) -> Vectors:
+    """Each author's uses of each tag, scaled to length 1."""
+    uses, prolific = stash_with_hot_keys(interests, "interests", "user_id_str")
+    square = F.col("uses") ** 2
+    lengths = uses.groupBy("user_id_str").agg(F.sum(square).alias("squares"))
+    measured = salted_join(uses, lengths, "user_id_str", spread=["tag"], hot=prolific)
+    # Dividing before the root gives proportional authors the very same values.
+    return Vectors(measured.select("user_id_str", "tag", F.sqrt(square / F.col("squares"))))
 
 
-def fit_clusters(vectors: DataFrame, clusters: int = 12, steps: int = 4) -> Grouping:
+def fit_clusters(vectors: Vectors, clusters: int = 12, tolerance: float = 1e-3) -> Grouping:
     """Weights under which the nearest centre scores highest.
 
     Random authors are poor first centres, as most share no tag with them. So one centre starts at
     the origin and the others on the axes of the heaviest tags.
     """
-    entries = vectors.select(F.inline(F.arrays_zip("slots", "values")))
-    tags = entries.where(F.col("slots") != ANCHOR)
-    mass = tags.groupBy("slots").agg(F.sum("values").alias("mass"))
-    heaviest = mass.orderBy(F.desc("mass"), "slots").limit(clusters - 1).collect()
-    centres = np.zeros((SLOTS, clusters))
-    for cluster, seed in enumerate(heaviest, start=1):
-        centres[seed.slots, cluster] = _SEED_LENGTH
+    mass = vectors.entries.groupBy("item").agg(F.sum("value").alias("mass"))
+    heaviest = top_rows(mass, [F.desc("mass"), "item"], clusters - 1)
+    axes = (2 * _SEED_LENGTH * (F.col("rank") == no).cast("double") for no in range(clusters))
+    weights = heaviest.select("item", F.array(*axes).alias("weights"))
+    first = Grouping(weights, [0.0] + [-(_SEED_LENGTH**2)] * (clusters - 1))
+    return refine(first, vectors, _nearness, tolerance)
 
-    for _ in range(steps):
-        sums = _nearest(centres).sums(vectors)
-        np.divide(sums[:ANCHOR], sums[ANCHOR], out=centres, where=sums[ANCHOR] > 0)
-    return _nearest(centres)
 
-
-def _nearest(centres: np.ndarray) -> Grouping:
-    return Grouping(np.vstack([2 * centres, -np.square(centres).sum(axis=0)]))
+def _nearness(cluster: GroupSum) -> tuple[Column, float]:
+    members = max(cluster.members, 1)
+    return 2 * cluster.of_item / members, -cluster.squares / members**2
 
 
 def learn_audiences(
     interests: DataFrame, output: str, clusters: int = 12, leading: int = 10
 ) -> DataFrame:
     """(user_id_str, tag_count, cluster); the `model` and its `leading_tags` go to `output`."""
-    user_tags, prolific = stash_with_hot_keys(interests, "interests", "user_id_str")
-    vectors = stash(tag_vectors(user_tags), "tag-vectors")
+    vectors = tag_vectors(interests)
     model = fit_clusters(vectors, clusters)
-    model.save(interests.sparkSession, f"{output}/model")
-    assigned = stash(model.assign(vectors, "cluster"), "clusters")
-    used = salted_join(user_tags, assigned, "user_id_str", spread=["tag"], hot=prolific)
-    authors = used.groupBy("cluster", "tag").agg(F.count("*").alias("author_count"))
+    model.save(f"{output}/model")
+    assigned = stash(model.assign(vectors).select("owner", "items", "group"), "clusters")
+    used = vectors.joined(assigned, "owner").groupBy("group", "item")
+    authors = used.count().toDF("cluster", "tag", "author_count")
     leaders = top_per_key(authors, ["cluster"], [F.desc("author_count"), "tag"], leading)
     write_table(leaders, f"{output}/leading_tags")
-    return assigned
+    return assigned.toDF("user_id_str", "tag_count", "cluster")

@@ -1,100 +1,119 @@
 """Sorting sparse vectors into groups by a linear score: the core of topics and of k-means.
 
-A vector is a row with the aligned arrays `slots` and `values`. Words or tags are hashed to a fixed
-number of slots, so a model has the same bounded size whatever the vocabulary. A training step
-reads the vectors where they lie and shuffles only each task's sums.
+Vectors are rows of (owner, item, value), and a model is a table with one row per word or tag. Both
+are joined and summed by Spark, so neither the vocabulary nor any vector has to fit into a task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLOTS = 2**18
+from tweetloom.operators.skew import hot_keys, salted_join
+from tweetloom.sources.scratch import LoopState, stash_measured
+from tweetloom.sources.tables import write_table
 
-# One more slot, which every vector must have. It carries each group's constant term.
-ANCHOR = SLOTS
+# Scores are summed in whole multiples of 1 / _UNITS, so they do not depend on the order of rows.
+_UNITS = 2**30
 
 
-def slot_of(item: Column) -> Column:
-    """The slot of a word or tag."""
-    return F.pmod(F.hash(item), F.lit(SLOTS))
+class Vectors:
+    """Stored `entries` (owner, item, value), with their hot owners and items."""
 
+    def __init__(self, entries: DataFrame):
+        self.entries, size = stash_measured(entries.toDF("owner", "item", "value"), "vectors")
+        self._hot = {
+            key: hot_keys(self.entries, key, at_most=size["rows"]) for key in ("owner", "item")
+        }
 
-def vector(slots: Column, values: Column, anchor: Column) -> list[Column]:
-    """The two columns of a vector, with `anchor` as the value of the anchor slot."""
-    return [
-        F.array_append(slots, ANCHOR).alias("slots"),
-        F.array_append(values.cast("array<float>"), anchor.cast("float")).alias("values"),
-    ]
+    def joined(self, facts: DataFrame, key: str) -> DataFrame:
+        """The entries with what `facts` say of their `key`, which is "owner" or "item"."""
+        spread, hot = list(self._hot), self._hot[key]
+        return salted_join(self.entries, facts, key, "left", spread=spread, hot=hot)
 
 
+@dataclass(frozen=True)
 class Grouping:
-    """Weights of shape (SLOTS + 1, groups). A vector joins the group that scores it highest."""
-
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
-
-    def assign(self, vectors: DataFrame, name: str) -> DataFrame:
-        """Replace each row's vector by the number of its group."""
-        choose = _chooser(vectors.sparkSession.sparkContext.broadcast(self.weights))
-
-        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                groups = pa.array(choose(batch), pa.int32())
-                yield batch.drop_columns(["slots", "values"]).append_column(name, groups)
-
-        labelled = vectors.drop("slots", "values").withColumn(name, F.lit(None).cast("int"))
-        return vectors.mapInArrow(label, labelled.schema)
-
-    def sums(self, vectors: DataFrame) -> np.ndarray:
-        """The sum of the vectors in each group, in the shape of the weights."""
-        shared = vectors.sparkSession.sparkContext.broadcast(self.weights)
-        choose, shape = _chooser(shared), self.weights.shape
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(shape)
-            for batch in batches:
-                slots, values = batch["slots"], batch["values"].flatten().to_numpy()
-                groups = np.repeat(choose(batch), slots.value_lengths().to_numpy())
-                cells = slots.flatten().to_numpy() * shape[1] + groups
-                np.add.at(totals.ravel(), cells, values.astype(np.float64))
-            filled = np.flatnonzero(totals)
-            yield pa.record_batch({"cell": filled, "total": totals.ravel()[filled]})
-
-        partial = vectors.select("slots", "values").mapInArrow(add_up, "cell bigint, total double")
-        merged = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-        shared.destroy()
-        sums = np.zeros(shape)
-        sums.ravel()[merged["cell"].to_numpy()] = merged["total"].to_numpy()
-        return sums
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the weights as a table of (slot, weights), leaving out unused slots."""
-        used = np.union1d(np.flatnonzero(self.weights.any(axis=1)), [ANCHOR])
-        table = pa.table({"slot": used, "weights": list(self.weights[used])})
-        spark.createDataFrame(table).write.parquet(path)
+    """A vector joins the group that scores it highest: its constant plus the weighted values.
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Grouping":
-        """Read the weights that `save` stored."""
-        table = spark.read.parquet(path).toArrow()
-        stored = np.array(table["weights"].to_pylist())
-        weights = np.zeros((SLOTS + 1, stored.shape[1]))
-        weights[table["slot"].to_numpy()] = stored
-        return cls(weights)
+    `weights` is a table of (item, weights), with one weight for each group. Other items weigh 0.
+    """
+
+    weights: DataFrame
+    constants: list[float]
 
+    def assign(self, vectors: Vectors) -> DataFrame:
+        """(owner, items, total, group, score), with the number and the sum of its values."""
 
-def _chooser(weights: Broadcast) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A closure travels with its code, so executors do not need this package installed."""
+        def score(group: int, constant: float) -> Column:
+            term = F.coalesce(F.col("value") * F.col("weights")[group], F.lit(0))
+            return F.sum((term * _UNITS).cast("bigint")) / _UNITS + constant
 
-    def choose(batch: pa.RecordBatch) -> np.ndarray:
-        slots, values = batch["slots"], batch["values"].flatten().to_numpy()
-        lengths = slots.value_lengths().to_numpy()
-        terms = weights.value[slots.flatten().to_numpy()] * values[:, None]
-        return np.add.reduceat(terms, np.cumsum(lengths) - lengths).argmax(axis=1)
+        owners = vectors.joined(self.weights, "item").groupBy("owner")
+        scored = owners.agg(
+            F.count("*").alias("items"),
+            F.sum("value").alias("total"),
+            F.array(*(score(*group) for group in enumerate(self.constants))).alias("scores"),
+        )
+        best = F.array_max("scores")
+        group = (F.array_position("scores", best) - 1).cast("int")
+        return scored.withColumns({"group": group, "score": best}).drop("scores")
 
-    return choose
+    def save(self, path: str) -> None:
+        """Store the model as a table of (item, weights), with the constants under a null item."""
+        constants = self.weights.sparkSession.range(1).select(F.lit(None), F.lit(self.constants))
+        write_table(self.weights.union(constants), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Grouping":
+        """The model that `save` stored."""
+        table = spark.read.parquet(path)
+        return cls(table.dropna(), table.where(F.isnull("item")).first().weights)
+
+
+@dataclass(frozen=True)
+class GroupSum:
+    """The sum of the vectors of a group's `members`, which is `of_item` for each of `items`."""
+
+    of_item: Column
+    items: int
+    members: int
+    total: float
+    squares: float
+
+
+def refine(
+    model: Grouping,
+    vectors: Vectors,
+    fit: Callable[[GroupSum], tuple[Column, float]],
+    tolerance: float,
+) -> Grouping:
+    """Assign vectors and `fit` each group's weights and constant by turns, until that stops paying.
+
+    It stops once a turn raises the summed score by less than the share `tolerance` of it.
+    """
+    groups = range(len(model.constants))
+    assignments, sums, scores = LoopState("groups"), LoopState("group-sums"), []
+    members = {f"members_{group}": F.count_if(F.col("group") == group) for group in groups}
+    while True:
+        assigned, found = assignments.save(model.assign(vectors), score=F.sum("score"), **members)
+        scores.append(found["score"])
+        # The first model was not fitted, so its score is no measure for the second's.
+        settled = len(scores) > 2 and scores[-1] - scores[-2] <= tolerance * abs(scores[-1])
+        if settled or not found["rows"]:
+            return model
+
+        items = vectors.joined(assigned.select("owner", "group"), "owner").groupBy("item")
+        table, summed = sums.save(
+            items.agg(*(F.expr(f"sum(if(group = {no}, value, 0D)) AS sum_{no}") for no in groups)),
+            **{f"total_{no}": F.sum(f"sum_{no}") for no in groups},
+            **{f"squares_{no}": F.sum(F.col(f"sum_{no}") ** 2) for no in groups},
+        )
+        weights, constants = zip(*(fit(_group_sum(no, found | summed)) for no in groups))
+        model = Grouping(table.select("item", F.array(*weights).alias("weights")), list(constants))
+
+
+def _group_sum(group: int, figures: dict) -> GroupSum:
+    own = (figures[f"{name}_{group}"] for name in ("members", "total", "squares"))
+    return GroupSum(F.col(f"sum_{group}"), figures["rows"], *own)

@@ -1,32 +1,34 @@
-"""Hashtags for each author to try: an item-to-item neighbour model.
+"""Hashtags for each author to try, from the themes that their own tags belong to.
 
-A tag's neighbours are the tags that its authors use most besides it. An author is offered the
-neighbours of their own tags, and popular tags where those do not fill the list.
+Themes are communities in the graph of who uses which tag. They are found by label propagation for
+bipartite modularity (Barber and Clark, "Detecting network communities by propagating labels under
+constraints", 2009): authors and tags take turns at joining the theme that most of their links lead
+to, beyond what its size explains. Every use counts, and no author's tags are ever paired.
 """
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.hashtags.usage import interests
-from tweetloom.operators.ordering import number_rows, top_per_key
-from tweetloom.operators.skew import hot_keys, salted_join
+from tweetloom.operators.ordering import number_rows, number_within, top_per_key
+from tweetloom.operators.skew import hot_keys, salted_join, stash_with_hot_keys
 from tweetloom.operators.word_list import WordList
-from tweetloom.sources.scratch import stash, stash_measured
+from tweetloom.sources.scratch import LoopState, stash, stash_measured
 from tweetloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 USE = ["user_id_str", "tag"]
 
-# An author's tags are dealt into baskets of about this size, and meet only within a basket.
-# So every tag counts, and the work grows with an author's tags and not with their square.
-_BASKET_SIZE = 16
+# How much a theme's size counts against joining it. At 1, the commonest tags swallow their kin.
+_RESOLUTION = 4
 
-# Chances are counted in billionths.
-_CERTAIN = 10**9
+# Propagation stops when a turn raises the modularity by less than this.
+_TOLERANCE = 2e-3
 
 
 class TagModel:
@@ -34,8 +36,7 @@ class TagModel:
 
     def __init__(self, uses: DataFrame):
         self.uses, size = stash_measured(uses.select(*USE), "uses")
-        self._prolific = hot_keys(self.uses, "user_id_str", at_most=size["rows"])
-        self._common = hot_keys(self.uses, "tag", at_most=size["rows"])
+        self._hot = {side: hot_keys(self.uses, side, at_most=size["rows"]) for side in USE}
         self._rows = size["rows"]
         self._breadth = self.uses.groupBy("user_id_str").agg(F.count("*").alias("tags"))
         authors = self.uses.groupBy("tag").agg(F.count("*").alias("authors"))
@@ -49,42 +50,60 @@ class TagModel:
         offers = salted_join(wanted, self._popularity, "place", spread=["user_id_str"], hot=crowded)
         return self._best_unused(offers.select(*USE, (-F.col("place")).alias("score")), count)
 
-    def neighbour_offers(self, fallback: DataFrame, count: int, neighbours: int = 15) -> DataFrame:
-        """The `count` unused tags closest to each author's own, filled up from `fallback`."""
-        ranked = top_per_key(self._affinity(), ["tag"], [F.desc("score"), "other"], neighbours)
-        nearest = stash(ranked.drop("rank"), "tag-neighbours")
-        offers = salted_join(self.uses, nearest, "tag", spread=["user_id_str"], hot=self._common)
-        close = offers.select("user_id_str", F.col("other").alias("tag"), "score")
-        spare = fallback.select(*USE, (-F.col("rank")).alias("score"))
-        return self._best_unused(close.union(spare), count)
+    def theme_offers(self, fallback: DataFrame, count: int) -> DataFrame:
+        """The `count` unused tags likeliest in each author's themes, filled up from `fallback`.
 
-    def _affinity(self) -> DataFrame:
-        """(tag, other, score): the chance of a walk from a tag over an author to another tag.
-
-        Chances are whole numbers, so their sums do not depend on the order of the rows.
+        A tag scores its share of its theme, times the author's number of tags in that theme.
         """
-        sized = salted_join(
-            self.uses, self._breadth, "user_id_str", spread=["tag"], hot=self._prolific
-        )
-        basket = F.pmod(F.xxhash64(*USE), F.ceil(F.col("tags") / _BASKET_SIZE))
-        baskets = sized.groupBy("user_id_str", basket).agg(F.collect_list("tag").alias("basket"))
-        met = (
-            baskets.withColumn("tag", F.explode("basket"))
-            .withColumn("other", F.explode("basket"))
-            .where(F.col("tag") != F.col("other"))
-            .groupBy("tag", "other")
-            .agg(F.sum(F.floor(_CERTAIN / F.size("basket"))).alias("weight"))
-        )
-        score = F.floor(F.col("weight") / F.col("authors")).alias("score")
-        weighed = salted_join(met, self._popularity, "tag", spread=["other"], hot=self._common)
-        return weighed.select("tag", "other", score)
+        themed, large = stash_with_hot_keys(self._themes(), "themes", "theme")
+        volumes = themed.groupBy("theme").agg(F.sum("links").alias("volume"))
+        ranked = number_within(themed, ["theme"], [F.desc("links"), "tag"], "place", large)
+        shares = salted_join(ranked, volumes, "theme", spread=["tag"], hot=large)
+
+        # An author's own tags can push the best unused ones only so far down a theme's ranking.
+        own = salted_join(self.uses, themed, "tag", spread=USE, hot=self._hot["tag"])
+        depth = F.explode(F.sequence(F.lit(1), F.col("count") + count))
+        wanted = own.groupBy("user_id_str", "theme").count().withColumn("place", depth)
+        offers = salted_join(wanted, shares, ["theme", "place"], spread=["user_id_str"])
+        score = F.col("count") * F.col("links") / F.col("volume")
+        spare = fallback.select(*USE, -F.col("rank"))
+        return self._best_unused(offers.select(*USE, score.alias("score")).union(spare), count)
+
+    def _themes(self) -> DataFrame:
+        """(tag, theme, links), where `links` is the tag's number of authors."""
+        placed = salted_join(self.uses, self._popularity, "tag", spread=USE, hot=self._hot["tag"])
+        loop, modularity = LoopState("themes"), -math.inf
+        first = F.min("place").alias("theme"), F.count("*").alias("links")
+        authors, _ = loop.save(placed.groupBy("user_id_str").agg(*first))
+        while True:
+            tags, found = loop.save(self._join_themes("tag", authors), gain=F.sum("gain"))
+            before, modularity = modularity, (found["gain"] or 0) / max(self._rows, 1)
+            if modularity - before < _TOLERANCE:
+                return tags.drop("gain")
+            authors, _ = loop.save(self._join_themes("user_id_str", tags))
+
+    def _join_themes(self, side: str, others: DataFrame) -> DataFrame:
+        """(side, theme, links, gain): the best theme for each author or tag, given the others'."""
+        other = others.columns[0]
+        volumes = others.groupBy("theme").agg(F.sum("links").alias("volume"))
+        large = hot_keys(others, "theme", at_most=self._rows)
+        themes = others.select(other, "theme")
+        sized = salted_join(themes, volumes, "theme", spread=[other], hot=large)
+        linked = salted_join(self.uses, sized, other, spread=USE, hot=self._hot[other])
+        options = linked.groupBy(side, "theme", "volume").count()
+        degrees = self.uses.groupBy(side).agg(F.count("*").alias("links"))
+        weighed = salted_join(options, degrees, side, spread=["theme"], hot=self._hot[side])
+        expected = F.col("links") * (F.col("volume") / max(self._rows, 1))
+        best = F.max(F.struct((F.col("count") - _RESOLUTION * expected).alias("gain"), "theme"))
+        chosen = weighed.groupBy(side, "links").agg(best.alias("best"))
+        return chosen.select(side, "links", "best.*")
 
     def _best_unused(self, offers: DataFrame, count: int) -> DataFrame:
-        """Sums each author's offers per tag. A used tag takes part without a score, as a veto."""
+        """Takes the best offer of each tag. A used tag takes part without a score, as a veto."""
         totals = (
             offers.unionByName(self.uses, allowMissingColumns=True)
             .groupBy(*USE)
-            .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("used"))
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("used"))
         )
         unused = totals.where(~F.col("used")).drop("used")
         return top_per_key(unused, ["user_id_str"], [F.desc("score"), "tag"], count)
@@ -101,7 +120,7 @@ def recommend_tags(
     is_past = F.col("created_at") < F.lit(cut)
     model = TagModel(interests(tweets.where(is_past), popular))
     baseline = stash(model.popular_offers(count), "popular-offers")
-    offers = stash(model.neighbour_offers(baseline, count), "offers")
+    offers = stash(model.theme_offers(baseline, count), "offers")
 
     both = offers.withColumn("ours", F.lit(True)).union(baseline.withColumn("ours", F.lit(False)))
     taken = both.join(interests(tweets.where(~is_past), popular), USE, "semi")

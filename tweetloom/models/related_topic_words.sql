@@ -16,6 +16,6 @@ SELECT word,
 FROM (
     SELECT *, round(pair_count * ln(pair_count / expected) - pair_count + expected, 6) AS strength
     FROM met
-    WHERE pair_count >= 2 AND pair_count > expected
+    WHERE pair_count > expected
 )
 QUALIFY rank <= 10

@@ -12,15 +12,13 @@ from tweetloom.sources.scratch import stash_measured
 _ENDS = ("word", "related")
 
 
-def related_words(
-    worded: DataFrame, span: int = 4, min_count: int = 2, count: int = 10
-) -> DataFrame:
+def related_words(worded: DataFrame, span: int = 4, count: int = 10) -> DataFrame:
     """(word, rank, related, pair_count, strength) for the lower-cased topic words.
 
     Two different words meet when they stand at most `span` places apart in a tweet, so the work
     grows with a text's length and not with its square. `strength` is the Poisson log-likelihood
     ratio of their meetings against chance, which neither rare nor very common words can win
-    merely by being so.
+    merely by being so. Every meeting counts, and every word that meets another gets a row.
     """
     texts = worded.select(once(lower_each("topic_words")).alias("words"))
     placed = texts.select("words", F.posexplode("words").alias("place", "word"))
@@ -41,7 +39,7 @@ def related_words(
     expected = F.col("word_met") * F.col("related_met") / (2 * (size["total"] or 1))
     mirrored = F.struct(F.col("related").alias("word"), F.col("word").alias("related"))
     attracted = (
-        join_both_ends(meetings.where(seen >= min_count), margins, common, ends=_ENDS)
+        join_both_ends(meetings, margins, common, ends=_ENDS)
         .where(seen > expected)
         .select(
             F.inline(F.array(F.struct(*_ENDS), mirrored)),

@@ -4,13 +4,12 @@ For texts this short that fits better than a model that mixes topics within a te
 turns: give each tweet its likeliest topic, then count each topic's words.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.functions.arrays import once
+from tweetloom.functions.arrays import tally
 from tweetloom.functions.text import lower_each
-from tweetloom.models.grouping import ANCHOR, SLOTS, Grouping, slot_of, vector
+from tweetloom.models.grouping import Grouping, GroupSum, Vectors, refine
 from tweetloom.operators.ordering import top_per_key
 from tweetloom.sources.scratch import stash
 from tweetloom.sources.tables import write_table
@@ -19,38 +18,32 @@ from tweetloom.sources.tables import write_table
 _SMOOTHING = 0.4
 
 
-def word_vectors(worded: DataFrame) -> DataFrame:
-    """The tweets that have topic words, with those `words` in lower case and as a vector."""
-    each = worded.select("id", once(lower_each("topic_words")).alias("words"))
-    total = F.size("words").cast("bigint")
-    return each.where(total > 0).select(
-        "id",
-        "words",
-        total.alias("word_total"),
-        *vector(F.transform("words", slot_of), F.array_repeat(F.lit(1), F.size("words")), total),
-    )
+def word_vectors(worded: DataFrame) -> Vectors:
+    """How often each tweet holds each of its topic words, in lower case."""
+    return Vectors(worded.select("id", F.inline(tally(lower_each("topic_words")))))
 
 
-def fit_topics(vectors: DataFrame, topics: int = 12, steps: int = 8, seed: int = 0) -> Grouping:
+def fit_topics(
+    vectors: Vectors, topics: int = 12, tolerance: float = 1e-3, seed: int = 0
+) -> Grouping:
     """Weights under which a vector's score is its log-likelihood in each topic."""
-    model = Grouping(np.random.default_rng(seed).standard_normal((SLOTS + 1, topics)))
-    model.weights[ANCHOR] = 0
-    for _ in range(steps):
-        counts = model.sums(vectors)
-        vocabulary = max(np.count_nonzero(counts[:ANCHOR].any(axis=1)), 1)
-        weights = np.log1p(counts / _SMOOTHING)
-        weights[ANCHOR] = -np.log(counts[ANCHOR] / _SMOOTHING + vocabulary)
-        model = Grouping(weights)
-    return model
+    draws = (F.xxhash64("item", F.lit(seed), F.lit(topic)) / 2.0**63 for topic in range(topics))
+    weights = vectors.entries.select("item").distinct().withColumn("weights", F.array(*draws))
+    return refine(Grouping(weights, [0.0] * topics), vectors, _likelihood, tolerance)
+
+
+def _likelihood(topic: GroupSum) -> tuple[Column, float]:
+    return F.log((topic.of_item + _SMOOTHING) / (topic.total + _SMOOTHING * topic.items)), 0.0
 
 
 def learn_topics(worded: DataFrame, output: str, topics: int = 12, leading: int = 10) -> DataFrame:
     """(id, word_total, topic) per tweet; the `model` and its `leading_words` go to `output`."""
-    vectors = stash(word_vectors(worded), "word-vectors")
+    vectors = word_vectors(worded)
     model = fit_topics(vectors, topics)
-    model.save(worded.sparkSession, f"{output}/model")
-    assigned = stash(model.assign(vectors, "topic"), "topics")
-    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
-    leaders = top_per_key(uses.count(), ["topic"], [F.desc("count"), "word"], leading)
+    model.save(f"{output}/model")
+    assigned = stash(model.assign(vectors).select("owner", "total", "group"), "topics")
+    uses = vectors.joined(assigned, "owner").groupBy("group", "item").sum("value")
+    counts = uses.toDF("topic", "word", "count")
+    leaders = top_per_key(counts, ["topic"], [F.desc("count"), "word"], leading)
     write_table(leaders, f"{output}/leading_words")
-    return assigned.drop("words")
+    return assigned.toDF("id", "word_total", "topic")
