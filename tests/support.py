@@ -68,3 +68,16 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert _same(got, wanted), f"got    {got}\nwanted {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def counted_calls(monkeypatch, module, name: str) -> list[int]:
+    """A list that gets the number of rows that each later call of the module's function returns."""
+    function, counts = getattr(module, name), []
+
+    def counting(*arguments, **options) -> DataFrame:
+        rows = function(*arguments, **options)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counts

@@ -6,10 +6,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.builders import replies_frame
-from tests.support import stated_rows
-from tweetloom.network import queries
+from tests.support import counted_calls, stated_rows
+from tweetloom.network import queries, suggestions
 from tweetloom.network.activity import directed_counts
 from tweetloom.network.communities import find_communities
 from tweetloom.network.components import connected_components
@@ -94,8 +96,24 @@ def test_routes(spark, data_dir, near):
     assert sorted(queries.hops_from_hub(spark, data_dir).collect()) == _routes(near)
 
 
-def test_routes_follow_a_long_tail(spark):
-    edges = [*pairwise(range(14)), (0, "a"), (0, "b"), ("a", 2), ("x", "y")]
+@pytest.mark.parametrize(
+    ("algorithm", "plain"), [(routes_from_hub, _routes), (core_numbers, _cores)]
+)
+def test_chains_of_thousands_take_few_jobs(spark, algorithm, plain):
+    def chain(name: str, length: int, start, end) -> list[tuple]:
+        return list(pairwise([start, *(f"{name}{no}" for no in range(length)), end]))
+
+    edges = [*pairwise(range(3000)), *combinations([0, "a", "b", "c"], 2), ("a", 2), ("x", "y")]
+    edges += chain("shortcut", 700, 0, 2000) + chain("loop", 301, 2500, 2500)
+    edges += chain("ring", 200, "ring", "ring") + chain("twig", 90, 2900, "leaf")
+    spark.sparkContext.setJobGroup(algorithm.__name__, "chains")
+    found = algorithm(contact_graph(replies_frame(spark, edges))).collect()
+    assert sorted(found) == plain(_neighbours(edges))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(algorithm.__name__)) < 200
+
+
+def test_routes_from_a_hub_on_a_ring(spark):
+    edges = [*pairwise(range(10)), (9, 0)]
     found = routes_from_hub(contact_graph(replies_frame(spark, edges)))
     assert sorted(found.collect()) == _routes(_neighbours(edges))
 
@@ -179,3 +197,24 @@ def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, strained, max_ordi
         expected += [(user, no, other, -n) for no, (n, other) in enumerate(ranked[:10], start=1)]
     found = suggest_contacts(directed_counts(tweets), max_ordinary=max_ordinary)
     assert sorted(found.collect()) == expected
+
+
+def _mutual(friends: DataFrame) -> DataFrame:
+    return friends.toDF("uid", "cid").withColumns({"uid_to_cid": F.lit(1), "cid_to_uid": F.lit(1)})
+
+
+def test_no_hub_has_its_friends_paired_however_many_hubs_there_are(spark, monkeypatch):
+    paired = counted_calls(monkeypatch, suggestions, "_paired")
+    friends = spark.range(15_000).selectExpr("concat('fan', id)", "concat('hub', id % 5000)")
+    assert suggest_contacts(_mutual(friends), max_ordinary=2).count() == 30_000
+    # All that is left to pair is each hub with itself, through its fans.
+    assert paired == [5000]
+
+
+def test_offers_through_hubs_grow_in_proportion_to_their_friends(spark, monkeypatch):
+    offers = counted_calls(monkeypatch, suggestions, "_through_hubs_alone")
+    chance, hubs = random.Random(0), [f"hub{no}" for no in range(20)]
+    for fans in (1500, 6000):
+        friends = [(f"fan{no}", hub) for no in range(fans) for hub in chance.sample(hubs, 5)]
+        suggest_contacts(_mutual(spark.createDataFrame(friends)))
+    assert offers[1] < 5 * offers[0]

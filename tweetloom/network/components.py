@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetloom.network.graph import Graph, describe_groups, final_names
+from tweetloom.sources.scratch import stash
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each user with the least id and the size of their component."""
     levels = []
     while graph.arc_count or not levels:
-        names = _pick_names(graph, len(levels))
+        names = stash(_pick_names(graph, len(levels)), "names")
         levels.append((graph, names))
         graph = Graph.of(graph.renamed(names).where(F.col("uid") != F.col("cid")).distinct())
     return describe_groups(final_names(levels), "component")

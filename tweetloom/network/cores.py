@@ -2,7 +2,8 @@
 
 Every user's bound starts at their degree and falls to the greatest k for which k neighbours have
 a bound of at least k, until none changes (Montresor et al., "Distributed k-Core Decomposition",
-2013). All cores are found at once, instead of peeling one after the other.
+2013). All cores are found at once, instead of peeling one after the other. Trees that hang off the
+graph would lose one link per pass, so they are cut off beforehand, a whole chain at a time.
 """
 
 from dataclasses import replace
@@ -10,9 +11,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tweetloom.network.chains import follow_chains
 from tweetloom.network.graph import Graph
-from tweetloom.operators.skew import hot_key_rows
-from tweetloom.sources.scratch import LoopState
+from tweetloom.operators.skew import hot_key_rows, join_both_ends
+from tweetloom.sources.scratch import LoopState, stash_measured
 
 # Passes over the whole graph that run as one job.
 _PASSES_PER_JOB = 3
@@ -23,10 +25,28 @@ _FEW_CHANGES = 20
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Each user's degree and core number."""
+    users = graph.degrees().join(_bounds(_without_trees(graph)), "uid", "left")
+    core_number = F.coalesce("bound", F.lit(1)).cast("int").alias("core_number")
+    return users.select(F.col("uid").alias("user_id_str"), "degree", core_number)
+
+
+def _without_trees(graph: Graph) -> Graph:
+    """Cuts off all dead ends until none is left. Each time, at most half as many new ones show."""
+    while True:
+        doomed = follow_chains(graph, graph.degrees()).where(F.col("end_degree") == 1)
+        dead_ends, found = stash_measured(doomed.select("cid"), "dead-ends")
+        if not found["rows"]:
+            return graph
+        rest = join_both_ends(graph.arcs, dead_ends, graph.hubs, "anti")
+        arcs, size = stash_measured(rest.select("uid", "cid"), "arcs")
+        graph = replace(graph, arcs=arcs, arc_count=size["rows"])
+
+
+def _bounds(graph: Graph) -> DataFrame:
     # In a graph that is only a task's worth of rows, picking out a part costs more than it saves.
     is_large = graph.arc_count > hot_key_rows(graph.arcs.sparkSession)
     loop = LoopState("cores")
-    start = graph.degrees().withColumns({"bound": F.col("degree"), "fell": F.lit(True)})
+    start = graph.degrees().toDF("uid", "bound").withColumn("fell", F.lit(True))
     users, counts = loop.save(start, fell=F.count_if("fell"))
     while counts["fell"]:
         bounds = users.select("uid", "bound")
@@ -37,13 +57,11 @@ def core_numbers(graph: Graph) -> DataFrame:
                 bounds = _tighten(graph, bounds)
         lowered = users.join(bounds.toDF("uid", "new"), "uid", "left").select(
             "uid",
-            "degree",
             F.least("bound", "new").alias("bound"),
             (F.col("new") < F.col("bound")).alias("fell"),
         )
         users, counts = loop.save(lowered, fell=F.count_if("fell"))
-    core_number = F.col("bound").cast("int").alias("core_number")
-    return users.select(F.col("uid").alias("user_id_str"), "degree", core_number)
+    return users.select("uid", "bound")
 
 
 def _next_to(graph: Graph, users: DataFrame) -> Graph:

@@ -1,49 +1,57 @@
-"""Shortest routes from the best-connected user, by breadth-first search."""
+"""Shortest routes from the best-connected user.
+
+The search spreads only among junctions, the users with three or more neighbours, and crosses a
+whole chain between two of them in one step. All other users then read their distance off the
+junctions at the ends of their chain.
+"""
 
 from dataclasses import replace
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetloom.network.chains import follow_chains
 from tweetloom.network.graph import Graph
-from tweetloom.operators.skew import salted_join
-from tweetloom.sources.scratch import new_folder, stash
-from tweetloom.sources.tables import write_measured, write_table
-
-# After this many hops the arcs of reached users are dropped, so that a long tail scans little.
-_PRUNE_EVERY = 10
+from tweetloom.sources.scratch import LoopState, stash
 
 
 def routes_from_hub(graph: Graph) -> DataFrame:
     """Each user's `hops` from the hub and least neighbour on the way, `via_id`; null if cut off."""
-    spark = graph.arcs.sparkSession
-    folder = new_folder(spark, "routes")
-
-    def reached() -> DataFrame:
-        return spark.read.schema("uid string, via_id string, hops int").parquet(folder)
-
-    hub = graph.degrees().orderBy(F.desc("degree"), "uid").limit(1)
-    start = hub.select("uid", F.lit(None).cast("string").alias("via_id"))
-    previous = frontier = write_table(start, f"{folder}/hops=0")
-    remaining = graph
-    for hops in count(1):
-        near = remaining.from_neighbours(frontier.select("uid"))
-        # In an undirected graph a neighbour is new unless it lies in one of the last two layers.
-        fresh = (
-            near.groupBy("uid")
-            .agg(F.min("cid").alias("via_id"))
-            .join(frontier.union(previous), "uid", "anti")
-        )
-        layer, size = write_measured(fresh, f"{folder}/hops={hops}")
-        if not size["rows"]:
-            break
-        previous, frontier = frontier, layer
-        if hops % _PRUNE_EVERY == 0:
-            unvisited = salted_join(
-                remaining.arcs, reached(), "uid", "anti", spread=["cid"], hot=remaining.hubs
-            )
-            remaining = replace(remaining, arcs=stash(unvisited, "arcs"))
-
-    routes = graph.degrees().join(reached(), "uid", "left")
-    return routes.select(F.col("uid").alias("user_id_str"), "hops", "via_id")
+    degrees = stash(graph.degrees(), "degrees")
+    hub = degrees.orderBy(F.desc("degree"), "uid").first()
+    is_hub = F.col("uid") == (hub and hub.uid)
+    # The hub is a junction however few neighbours it has.
+    degrees = degrees.withColumn("degree", F.when(is_hub, 3).otherwise(F.col("degree")))
+    walks = stash(follow_chains(graph, degrees).where(F.col("end_degree") > 2), "walks")
+    inwards = replace(graph, arcs=walks.select("uid", F.col("end").alias("cid"), "length"))
+    outwards = replace(graph, arcs=inwards.arcs.toDF("cid", "uid", "length"))
+
+    junctions = _spread(outwards, degrees.where(is_hub).select("uid", F.lit(0).alias("hops")))
+    everyone = junctions.union(_offers(inwards, junctions)).groupBy("uid")
+    reached = everyone.agg(F.min("hops").alias("hops"))
+    nearest = F.min(F.struct("hops", "cid")).alias("nearest")
+    routes = degrees.join(graph.from_neighbours(reached).groupBy("uid").agg(nearest), "uid", "left")
+    return routes.select(
+        F.col("uid").alias("user_id_str"),
+        F.when(is_hub, 0).otherwise(F.col("nearest.hops") + 1).alias("hops"),
+        F.when(~is_hub, F.col("nearest.cid")).alias("via_id"),
+    )
+
+
+def _offers(graph: Graph, reached: DataFrame) -> DataFrame:
+    hops = F.col("hops") + F.col("length")
+    return graph.from_neighbours(reached).select("uid", hops.alias("hops"))
+
+
+def _spread(graph: Graph, start: DataFrame) -> DataFrame:
+    """(uid, hops) for all who can be reached. Only those who have just come closer pass it on."""
+    loop, reached, frontier = LoopState("routes"), start, start
+    while True:
+        known = reached.withColumn("closer", F.lit(False))
+        offered = _offers(graph, frontier).withColumn("closer", F.lit(True))
+        best = F.min(F.struct("hops", "closer")).alias("best")
+        users = known.union(offered).groupBy("uid").agg(best).select("uid", "best.*")
+        users, counts = loop.save(users, closer=F.count_if("closer"))
+        reached, frontier = users.drop("closer"), users.where("closer").drop("closer")
+        if not counts["closer"]:
+            return reached
