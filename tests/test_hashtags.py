@@ -9,8 +9,8 @@ from itertools import combinations
 import pytest
 
 from tests.builders import delivery, tweets_frame, word_list
-from tests.support import column_of, stated_rows
-from tweetloom.hashtags import queries
+from tests.support import column_of, counted_calls, stated_rows
+from tweetloom.hashtags import queries, sketches
 from tweetloom.hashtags.cooccurrence import tag_pairs
 from tweetloom.hashtags.jobs import refresh_popular_list
 from tweetloom.hashtags.similarity import similar_authors
@@ -64,6 +64,23 @@ def test_no_similar_pair_is_missed(spark, strained, threshold):
     assert expected and sorted(found.collect()) == expected
 
 
+def test_sketches_find_similar_authors_with_work_in_proportion_to_them(spark, monkeypatch):
+    filed = counted_calls(monkeypatch, sketches, "_sketches")
+    met, chance = counted_calls(monkeypatch, sketches, "_candidates"), random.Random(5)
+
+    def tags(circle: int) -> list[str]:
+        common, own = chance.sample("abcdefghij", 2), chance.sample("tuvwxyz", 4)
+        return common + [f"{circle}{tag}" for tag in own]
+
+    for authors in (500, 2000):
+        uses = [(str(user), tag, 1) for user in range(authors) for tag in tags(user // 5)]
+        interests = spark.createDataFrame(uses, ["user_id_str", "tag", "uses"])
+        found = set(sketches.sketched_similar_authors(interests).collect())
+    assert filed[1] < 4.5 * filed[0] and met[1] < 4.5 * met[0]
+    exact = set(similar_authors(interests).collect())
+    assert found <= exact and len(found) > 0.98 * len(exact)
+
+
 def test_the_new_popular_list_can_be_read_as_a_list_file(spark, tmp_path):
     rows = [delivery(1, "1", tags=["B", "a", "two\nlines"]), delivery(2, "2", tags=["b"])]
     output = str(tmp_path / "list")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetloom.hashtags import cooccurrence, jobs, similarity, trends, usage
+from tweetloom.hashtags import cooccurrence, jobs, sketches, trends, usage
 from tweetloom.ingest.inputs import clean_tweets, stored_tweets
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import write_table
@@ -65,6 +65,7 @@ def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors who share at least two fifths of their combined interests.
 
-    Both need five or more distinct tags that are not on the popular list. No such pair is missed.
+    Both need five or more distinct tags that are not on the popular list.
+    Figures are exact, but about one pair in a hundred may be missing.
     """
-    return similarity.similar_authors(user_tag_counts(spark, data_dir))
+    return sketches.sketched_similar_authors(user_tag_counts(spark, data_dir))

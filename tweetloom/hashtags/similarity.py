@@ -5,6 +5,9 @@ so early that enough tags remain behind it on both sides (prefix and position fi
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). So authors meet only on their
 rare tags, and a tag that everybody uses pairs nobody. Bitmaps of the tag sets then rule out most
 meetings inside the join (Sandes et al., "Bitmap Filter", 2017), and the rest are counted exactly.
+
+At low thresholds the prefixes are long, and the meetings grow with the square of a tag's authors.
+On large data, use `sketches` for those.
 """
 
 from fractions import Fraction
@@ -27,7 +30,12 @@ def similar_authors(
     """(uid, cid, shared_count, jaccard) for all authors whose Jaccard similarity is that high."""
     user_tags, size = stash_measured(interests, "interests")
     ranked = stash(_ranked(user_tags, min_interests, size["rows"]), "ranked-tags")
-    candidates, size = stash_measured(_candidates(ranked, threshold), "candidates")
+    return confirmed(_candidates(ranked, threshold), user_tags, threshold)
+
+
+def confirmed(candidates: DataFrame, user_tags: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar ones among `candidates` (narrow, broad, both_sizes), with their exact figures."""
+    candidates, size = stash_measured(candidates, "candidates")
     ends = candidates.select(F.explode(F.array("narrow", "broad")).alias("user"))
     counted = (
         common_tags(candidates, user_tags, hot_keys(ends, "user", at_most=size["rows"]))
@@ -35,7 +43,7 @@ def similar_authors(
         .agg(F.count("*").alias("shared_count"))
     )
     shared, both_sizes = F.col("shared_count"), F.col("both_sizes")
-    return counted.where(_is_enough(shared, both_sizes, threshold)).select(
+    return counted.where(is_enough(shared, both_sizes, threshold)).select(
         F.least("narrow", "broad").alias("uid"),
         F.greatest("narrow", "broad").alias("cid"),
         shared,
@@ -43,7 +51,7 @@ def similar_authors(
     )
 
 
-def _is_enough(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
+def is_enough(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
     """Whether that many shared tags reach the threshold, in whole numbers."""
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
@@ -79,8 +87,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         return ranked.where(early).select("tag", F.col("user_id_str").alias(name), *facts)
 
     rest, size = F.col("rest"), F.col("size")
-    narrow = side("narrow", _is_enough(rest, 2 * size, threshold))
-    broad = side("broad", _is_enough(rest, size + rest, threshold))
+    narrow = side("narrow", is_enough(rest, 2 * size, threshold))
+    broad = side("broad", is_enough(rest, size + rest, threshold))
     # The work on a tag is the square of its rows.
     crowded = hot_keys(broad, "tag", above=isqrt(100 * hot_key_rows(ranked.sparkSession)))
     met = salted_join(broad, narrow, "tag", spread=["broad"], hot=crowded, fans_out=True)
@@ -95,5 +103,5 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         for word in _BITMAP_WORDS
     )
     at_most = F.least("narrow_rest", "broad_rest", F.floor((both_sizes - differing) / 2))
-    possible = met.where(in_order & _is_enough(at_most, both_sizes, threshold))
+    possible = met.where(in_order & is_enough(at_most, both_sizes, threshold))
     return possible.select("narrow", "broad", both_sizes.alias("both_sizes")).distinct()
