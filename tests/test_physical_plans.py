@@ -41,7 +41,10 @@ def test_validation_and_nested_pruning_reach_the_scan(spark, sample_dir, plan_of
 
 def test_a_dump_line_is_parsed_once(spark, sample_dir, plan_of):
     tweets = flatten(keep_first(parse_lines(input_table(spark, sample_dir, "dump_lines"))))
-    assert plan_of(tweets).count("from_json") == 1
+    plan = plan_of(tweets)
+    assert plan.count("from_json(StructField(_") == 1
+    # The other two calls are the branch that restores the spelling of a number in a string field.
+    assert plan.count("from_json") == 3 and plan.count("THEN from_json") == 1
 
 
 def test_a_pair_table_takes_one_shuffle_and_no_join(spark, sample_dir, plan_of):

@@ -1,9 +1,13 @@
 """JSON, Base64 and delimited text."""
 
+import operator
 import re
+import secrets
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tweetloom.functions.arrays import let
 
@@ -13,26 +17,103 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A number that no input can know.
+_SECRET = str(10**18 + secrets.randbelow(8 * 10**18))
+
+# The tokens of JSON. `\G` ties each match to the last, so that none starts inside a string.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_INTEGER = r"-?(?:0|[1-9]\d*+)(?![\d.eE-])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE-])"
+_NEXT_FLOAT = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})'
+_NEXT_INTEGER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INTEGER}){_NUMBER})*+){_INTEGER}'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+
+# How the parser begins a string that it has made from a float, an array or an object.
+_RESPELLED = r'^(?:-?\d+\.\d+(?:E-?\d+)?$|"?-?Infinity|[\[{].*[\]}]$)'
+
 
 def from_strict_json(text: Column, data_type: str) -> Column:
     """The value of a JSON text, or null unless it is exactly one value that fits `data_type`.
 
-    `from_json` alone ignores whatever follows the first value and keeps the parts of a value
-    that fit. Parsing the text inside an envelope exposes both faults in the same single pass.
+    `from_json` alone ignores whatever follows the first value and keeps the parts of a value that
+    fit. Here the text is parsed as the first element of an array whose second holds a secret. That
+    is found in its place only if the text neither added an element nor closed the array. The first
+    plain field of the type must be a string or a bigint.
     """
+    sentinel, path = _sentinel(DataType.fromDDL(data_type))
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{data_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"_{_SECRET}":['), text, F.lit(f",{sentinel}]}}")),
+        f"_{_SECRET} array<{data_type}>, corrupt string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["content"]) == 1)
-        return F.when(whole, parsed["content"][0])
+        values = parsed[f"_{_SECRET}"]
+        found = F.get(values, 1)
+        for step in path:
+            found = F.get(found, step) if step == 0 else found[step]
+        return F.when(parsed["corrupt"].isNull() & (found.cast("string") == _SECRET), values[0])
 
     return let(envelope, unwrap)
 
 
+def _sentinel(data_type: DataType) -> tuple[str, list[str | int]]:
+    """A JSON value of the type that holds the secret, and the way to it."""
+    if isinstance(data_type, StructType):
+        inner, path = _sentinel(data_type[0].dataType)
+        return f'{{"{data_type[0].name}":{inner}}}', [data_type[0].name, *path]
+    if isinstance(data_type, ArrayType):
+        inner, path = _sentinel(data_type.elementType)
+        return f"[{inner}]", [0, *path]
+    return _SECRET, []
+
+
+def from_exact_json(text: Column, data_type: str) -> Column:
+    """Like `from_strict_json`, but a number in a string field keeps the spelling of the source.
+
+    Only values that may hold such a number are parsed again, with their floats in marked quotes.
+    The type must therefore have no fields for floats.
+    """
+    quoted = F.regexp_replace(text, _NEXT_FLOAT, f'$1"<{_SECRET}>$2<{_SECRET}>"')
+    marks = rf'\\"<{_SECRET}>|<{_SECRET}>(?:\\")?'
+    unmarked = F.regexp_replace(F.to_json(F.from_json(quoted, data_type)), marks, "")
+
+    def respell(value: Column) -> Column:
+        doubtful = _is_doubtful(value, DataType.fromDDL(data_type))
+        return F.when(doubtful, F.from_json(unmarked, data_type)).otherwise(value)
+
+    return let(from_strict_json(text, data_type), respell)
+
+
+def _is_doubtful(value: Column, data_type: DataType) -> Column:
+    """Whether any string in the value looks as if the parser had spelled it."""
+    if isinstance(data_type, StructType):
+        fields = (_is_doubtful(value[field.name], field.dataType) for field in data_type)
+        return reduce(operator.or_, fields)
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda item: _is_doubtful(item, data_type.elementType))
+    return value.rlike(_RESPELLED) if isinstance(data_type, StringType) else F.lit(False)
+
+
+def json_skeleton(text: Column) -> Column:
+    """A text that is valid JSON exactly if this one is, and then has the same keys and types.
+
+    Strings and numbers are blanked and keys are sorted, so documents of one shape become equal.
+    """
+    for token, blank in ((_NEXT_STRING_VALUE, '""'), (_NEXT_FLOAT, "1.1"), (_NEXT_INTEGER, "1")):
+        text = F.regexp_replace(text, token, rf"$1\{blank}")
+
+    def sort_keys(blanked: Column) -> Column:
+        def unless_shorter(ordered: Column) -> Column:
+            lengths = (F.length(F.translate(form, " \t\r\n", "")) for form in (ordered, blanked))
+            return F.when(F.equal_null(*lengths), ordered).otherwise(blanked)
+
+        # A variant sorts keys, but drops what follows the first value.
+        return let(F.to_json(F.try_parse_json(blanked)), unless_shorter)
+
+    return let(text, sort_keys)
+
+
 def base64_line(text: Column | str) -> Column:
     """Padded Base64 of the text's UTF-8 bytes, without the line breaks that Spark puts in."""
     return F.replace(F.base64(text), F.lit("\r\n"), F.lit(""))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tweetloom.functions.arrays import once
-from tweetloom.functions.encoding import from_strict_json
+from tweetloom.functions.encoding import from_exact_json, json_skeleton
 from tweetloom.ingest.cleaning import GRAPH_RULES, Rules
 from tweetloom.schemas import TWEET
 
@@ -21,7 +21,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is malformed unless it is one JSON object whose declared fields have their declared
     kinds; its tweet columns are then null. Undeclared fields are dropped.
     """
-    parsed = from_strict_json(F.col("line"), f"struct<{TWEET}>")
+    parsed = from_exact_json(F.col("line"), f"struct<{TWEET}>")
     records = lines.where(F.col("line").rlike(r"[^ \t]")).withColumn("record", once(parsed))
     return records.select(*lines.columns, F.isnull("record").alias("malformed"), "record.*")
 
@@ -46,8 +46,8 @@ def refused_lines(triaged: DataFrame) -> DataFrame:
 def profile_schema(lines: DataFrame) -> DataFrame:
     """How many lines hold each path with each JSON type, over all lines that are JSON objects.
 
-    Spark's functions cannot walk a document of unknown depth in one pass, so each task does it
-    in Python and hands on only its counts.
+    Lines are reduced to their skeletons and counted. Spark's functions cannot walk a document of
+    unknown depth in one pass, so Python does that, once for each distinct skeleton.
     """
     json_types = {
         tuple: "object",
@@ -79,8 +79,8 @@ def profile_schema(lines: DataFrame) -> DataFrame:
         decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=len, parse_constant=refuse)
         for batch in batches:
             seen = Counter()
-            for line in batch["line"].to_pylist():
-                seen.update(typed_paths(line, decoder))
+            for skeleton, count in zip(*batch.to_pydict().values()):
+                seen.update(dict.fromkeys(typed_paths(skeleton, decoder), count))
             if seen:
                 yield pa.record_batch(
                     {
@@ -90,7 +90,6 @@ def profile_schema(lines: DataFrame) -> DataFrame:
                     }
                 )
 
-    counts = lines.select("line").mapInArrow(
-        count_paths, "path string, json_type string, lines bigint"
-    )
+    skeletons = lines.groupBy(json_skeleton(F.col("line")).alias("skeleton")).count()
+    counts = skeletons.mapInArrow(count_paths, "path string, json_type string, lines bigint")
     return counts.groupBy("path", "json_type").agg(F.sum("lines").alias("line_count"))
