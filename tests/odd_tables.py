@@ -45,17 +45,25 @@ BROKEN_LINES = [
     *('{"entities": {"hashtags": "a"}}', '{"entities": {"hashtags": ["a"]}}', '{"id": 1}]}'),
     *('{"user": {"followers_count": ""}}', '{"ID": 1, "text": 5, "lang": [true, {"a": null}]}'),
     *('{"delete": {"status": {"id": 5}}}', ' {"a.b": [[1, 2.0], [], 1e3], "": {"": null}} '),
+    *('{"x": 01}', '{"x": 2.5-5}', '{"x": 1.}', '{"x": 1 1}', '{"x": "\\q"}', '{"x": "a\tb"}'),
+    '{"x\\"1": "2.5:\\"", "\\u0041" : -0, "big": 123456789012345678901234567890123456789012}',
+    *(f'{{"delete": {{"status": {{"id": {no}}}}}}}' for no in (*range(1000, 1080, 4), '"1001"')),
+    *('{"delete": {"status": {"id": 1002.0}}}', '{"delete": {"status": {"id": 1003}}, "id": []}'),
 ]
+# Endings that would close and reopen whatever a line is wrapped in.
+FORGED_ENDS = ['],"x":[', '],"closed":true} junk', ",null]} junk", '],"content":[{}', ",{}"]
 LOAD_LINES = [
     *('"{key}<SEP>[{no}]"', '"{key}<SEP>same"', '"{key}<SEP>"', '"{key}<SEP>é😀', "{key}<SEP>{no}"),
     *('"{key}<SEP>a\rb"<SEP><SEP>', '"{key}<SEP>{no}"<SEP>note{no}"', '"{key}<SEP><SEP>note"'),
     *('"{key}<SEP>a<SEP>b<SEP>c"', '"{key}<SEP>', '"{key},x"', '"<SEP>x"', "<SEP>x", "<SEP>", ""),
+    *('\ufeff"{key}<SEP>marked"', "\ufeff{key}<SEP>marked"),
 ]
 DOCUMENTS = [
     '[{"cid": "1", "hscore": 1, "intscore": 0.5, "abs_latest": "\\u00e9"}, {"cid": "1"}, {}]',
     '[{"hscore": null, "other": [1]}]',
     *("[]", "", "same", "null", "[null]", "[1]", '{"cid": "1"}', '[{"cid": "1"}', "[] []"),
     *('[{"hscore": "1"}]', '[{"intscore": "NaN"}]', '[{"cid": "1"}, {"hscore": true}]'),
+    *('[{"cid": "a"}]' + end for end in FORGED_ENDS),
 ]
 
 
@@ -113,6 +121,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     dump = [json_line(row) for row in _deliveries(chance, range(1000, 1080))]
     dump += [json.dumps(dict(reversed(json.loads(line).items()))) for line in dump[:5]]
     dump += [line[:-9] for line in dump[:5]] + BROKEN_LINES
+    dump += [json_line(delivery(2000, HUB, second=10**7)) + end for end in FORGED_ENDS]
+    dump += ["\ufeff" + json_line(delivery(no)) for no in range(3000, 3030)]
     chance.shuffle(dump)
 
     keys = [HUB] * 4 + ["9", "10", "é", "K", "k", " k", "100", "101"]

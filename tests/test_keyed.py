@@ -72,13 +72,13 @@ def test_the_last_line_wins_and_loading_twice_changes_nothing(spark, tmp_path):
 
 def test_an_external_store_gets_every_cell_in_bounded_puts(spark, strained, tmp_path):
     @contextmanager
-    def open_store():
+    def open_store(table_name):
         puts = []
         yield SimpleNamespace(put=lambda row, data: puts.append((row, data)))
         (tmp_path / uuid.uuid4().hex).write_bytes(pickle.dumps(puts))
 
     table = [("wide", "cf", str(no), "é") for no in range(200)] + [("narrow", "f", "q", "")]
-    send_cells(spark.createDataFrame(table, [*cells.CELL, "cell_value"]), open_store, max_cells=7)
+    send_cells(spark.createDataFrame(table, [*cells.CELL, "cell_value"]), open_store, "ft", 7)
     tasks = [pickle.loads(file.read_bytes()) for file in tmp_path.iterdir()]
     puts = [put for task in tasks for put in task]
     assert len(tasks) > 1 and max(len(data) for _, data in puts) == 7

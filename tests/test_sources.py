@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import write_gzip
 from tests.support import assert_same_rows, column_of, rows_of
+from tweetloom.schemas import NUMBERED_LINE
 from tweetloom.session import settings
-from tweetloom.sources import scratch
+from tweetloom.sources import batches, scratch
 from tweetloom.sources.batches import BatchTable, UpsertTable
 from tweetloom.sources.csv_files import read_csv, write_csv
 from tweetloom.sources.lines import read_lines, unpack_lines, with_line_no
@@ -54,8 +55,31 @@ def test_lines_are_numbered_over_files_and_splits(spark, tmp_path):
     assert sorted((row["line_no"], row["line"]) for row in numbered) == list(enumerate(lines, 1))
 
 
+@pytest.mark.parametrize(("partitions", "compression"), [(1, "gzip"), (2, "none"), (8, "gzip")])
+def test_unpacked_lines_come_back_whole_and_named(spark, tmp_path, partitions, compression):
+    lines = ["\ufeff" * (1 + no % 2) + "x\r" * (no % 3) for no in range(12)] + ["", "last"]
+    names = ["b.json"] * 5 + ["a.json", "b.json"] + ["a.json"] * 7
+    archive = spark.createDataFrame(zip(range(-3, 99, 4), names, lines), NUMBERED_LINE)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        folder = unpack_lines(archive, str(tmp_path / "files"), compression)
+    found = read_lines(spark, folder, "\n").orderBy("position").collect()
+    assert [row.line for row in found] == lines
+    assert all(name in row.file_name for name, row in zip(names, found))
+
+
+def test_retired_batches_are_not_listed_but_still_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_GRACE_VERSIONS", 2)
+    table = BatchTable(spark, str(tmp_path))
+    for no in [*range(8), 0]:
+        table.append(spark.range(no, no + 1), f"load-{no}")
+        table.compact(fan_in=2)
+    assert not list(tmp_path.glob("*-load-[0-3]"))
+    assert sorted(column_of(table.read())) == list(range(8))
+    assert sorted(column_of(table.read(table.find("load-2").version))) == [0, 1, 2]
+
+
 def test_a_line_with_a_line_feed_is_not_unpacked_as_two(spark, tmp_path):
-    archive = spark.createDataFrame([(7, "one\ntwo")], ["line_no", "line"])
+    archive = spark.createDataFrame([(7, "name", "one\ntwo")], NUMBERED_LINE)
     with pytest.raises(Exception, match="line 7 holds a line feed"):
         unpack_lines(archive, str(tmp_path / "files"))
 

@@ -1,21 +1,24 @@
 """Streaming jobs across batch borders and restarts."""
 
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, delivery, json_line, profile, write_gzip
+from tests.builders import arrow_table, at, delivery, json_line, profile, word_list, write_gzip
 from tests.support import assert_same_rows, rows_of, stated_rows
 from tweetloom.ingest.inputs import raw_tweets
-from tweetloom.schemas import INPUT_TABLES
-from tweetloom.session import settings
+from tweetloom.keyed.jobs import bulk_load, keyed_table
+from tweetloom.session import together
 from tweetloom.sources.lines import watch_lines
+from tweetloom.sources.tables import input_table, watch_deliveries
+from tweetloom.stored import read_stored
 from tweetloom.streaming import runner
 from tweetloom.streaming.event_time import HashtagWindows, ReplySessions, RetweetLags
-from tweetloom.streaming.replay import replay_rows
-from tweetloom.streaming.tables import DumpIngest, KeyedLoad, PairScores
+from tweetloom.streaming.replay import replay_lines, replay_rows
+from tweetloom.streaming.tables import DumpIngest, KeyedLoad, LatestUsers, PairScores, TextScores
 
 
 @pytest.fixture
@@ -24,10 +27,9 @@ def feed(spark, tmp_path):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def run(job, *rows):
+    def run(job, *rows, **options):
         pq.write_table(arrow_table("raw_tweets", rows), landing / f"{next(numbers)}.parquet")
-        stream = spark.readStream.schema(INPUT_TABLES["raw_tweets"]).parquet(str(landing))
-        job.start(stream).awaitTermination()
+        job.start(watch_deliveries(spark, str(landing)), **options).awaitTermination()
         return job.result()
 
     return run
@@ -58,10 +60,9 @@ def test_other_borders_and_compaction_give_the_same_table(spark, odd_dir, tmp_pa
 def test_ids_are_forgotten_only_on_request(spark, tmp_path, feed):
     for memory, expected in (("1 hour", 1), ("1 millisecond", 2)):
         job = PairScores(spark, str(tmp_path / f"job-{expected}"))
-        with settings(spark, {runner.FORGET_IDS_AFTER: memory}):
-            feed(job, delivery(expected, answers=memory))
-            feed(job, delivery(99))
-            pairs = feed(job, delivery(expected, answers=memory))
+        copy = delivery(expected, answers=memory)
+        for row in (copy, delivery(99), copy):
+            pairs = feed(job, row, forget_ids_after=memory)
         assert dict(pairs.select("cid", "reply_count").collect())[memory] == expected
 
 
@@ -110,3 +111,38 @@ def test_a_later_file_wins_even_if_it_lands_first(spark, tmp_path):
         job.start(watch_lines(spark, str(tmp_path / "in"))).awaitTermination()
     assert job.result().select("row_key", "cell_value", "put_count").collect() == [("k", "c", 3)]
     assert [row.line for row in job.rejects.read().collect()] == ["broken"]
+    table = keyed_table(spark, job.cells.path)
+    assert table.read().first().cell_value == "c"
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        bulk_load(str(tmp_path / "in"), table, str(tmp_path / "quarantine"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    job = KeyedLoad(spark, str(tmp_path / "job"))
+    for no in range(3):
+        write_gzip(tmp_path / "in" / f"{no}.gz", [f'"k<SEP>{no}"'])
+    job.start(watch_lines(spark, str(tmp_path / "in"), max_bytes=1)).awaitTermination()
+    assert len(job.cells.batches()) == 3
+    assert job.result().select("cell_value", "put_count").collect() == [("2", 3)]
+
+
+def test_every_streamed_table_can_be_read_from_its_path_alone(spark, odd_dir, tmp_path):
+    def check(kind: type, table: str, source: str = "raw_tweets", *lists) -> None:
+        replay = replay_rows if source == "raw_tweets" else replay_lines
+        job = kind(spark, str(tmp_path / table), *lists)
+        expected = rows_of(replay(input_table(spark, odd_dir, source), job, parts=2))
+        stored = read_stored(spark.newSession(), f"{job.folder}/{table}")
+        assert expected
+        assert_same_rows(rows_of(stored), expected)
+
+    cases = [
+        (DumpIngest, "tweets", "dump_lines"),
+        (KeyedLoad, "cells", "load_lines"),
+        (TextScores, "scores", "raw_tweets", word_list(spark, "the"), word_list(spark, "cat")),
+        (LatestUsers, "users"),
+        (PairScores, "pairs"),
+        (HashtagWindows, "hours"),
+        (ReplySessions, "sessions"),
+        (RetweetLags, "matches"),
+    ]
+    together(spark, *(partial(check, *case) for case in cases))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tweetloom.functions.arrays import once
 from tweetloom.functions.encoding import split_fields, without_first, without_last
+from tweetloom.ingest.cleaning import delivery_order
 from tweetloom.operators.ordering import first_per_key, number_rows
+from tweetloom.sources.batches import MergeRule
 from tweetloom.sources.scratch import stash_measured
 
 SEPARATOR = "<SEP>"
@@ -91,3 +93,16 @@ def split_points(cells: DataFrame, ranges: int = 16) -> DataFrame:
         .where(F.col("wanted") == F.col("place"))
         .select((F.col("split") + 1).alias("split_no"), F.col("row_key").alias("split_key"))
     )
+
+
+def _last_lines(puts: DataFrame) -> DataFrame:
+    order = delivery_order(puts)
+    return puts.groupBy(*CELL).agg(
+        F.max_by("cell_value", order).alias("cell_value"),
+        F.max(order).alias(order),
+        F.sum("put_count").alias("put_count"),
+    )
+
+
+# The rule of a streamed table: a cell's last line wins in whichever batch it came.
+LAST_LINE = MergeRule("last_line", _last_lines)

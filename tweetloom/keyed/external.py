@@ -1,39 +1,88 @@
 """Sending cells to a wide-column store outside Spark, through a client that the caller brings."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from itertools import batched, groupby
+from operator import itemgetter
+from types import SimpleNamespace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tweetloom.keyed.cells import CELL
+from tweetloom.sources.scratch import stash
+
+_RECEIPTS = pa.schema({"row_key": pa.string(), "receipt": pa.string()})
+_RECEIPTS_PER_BATCH = 100
 
 
 class Store(Protocol):
-    """What is needed of a client."""
+    """What is needed of a client's connection to one table."""
+
+    def put(self, row: bytes, data: Mapping[bytes, bytes]) -> str | None:
+        """Set cells of one row, each named `family:qualifier`, and leave its other cells alone.
+
+        It raises if the store does not take them, and may return a receipt.
+        """
+
 
-    def put(self, row: bytes, data: Mapping[bytes, bytes]) -> None:
-        """Set cells of one row, each named `family:qualifier`, and leave its other cells alone."""
+# Opens the table of the given name.
+Connect = Callable[[str], AbstractContextManager[Store]]
 
 
 def send_cells(
-    cells: DataFrame, connect: Callable[[], AbstractContextManager[Store]], max_cells: int = 1000
-) -> None:
-    """Put the cells of a keyed table into a store, up to `max_cells` of a row at a time.
+    cells: DataFrame, connect: Connect, table_name: str, max_cells: int | None = None
+) -> DataFrame:
+    """Put the cells of a keyed table into a store, and return the (row_key, receipt) of each put.
 
-    Each task connects once and sends one range of keys, so it talks to few of the store's servers;
-    a very wide row is shared among tasks. A task that runs again only puts the same values again.
+    A row goes as one put, unless that is limited to `max_cells`; very wide rows are then shared
+    among tasks. Each task connects once and sends one range of keys, so it talks to few of the
+    store's servers. A task that runs again only puts the same values again.
     """
 
-    def send(share: Iterator[Row]) -> None:
-        with connect() as store:
-            for row_key, own in groupby(share, key=lambda cell: cell.row_key):
-                for some in batched(own, max_cells):
-                    data = {
-                        f"{cell.family}:{cell.qualifier}".encode(): cell.cell_value.encode()
-                        for cell in some
-                    }
-                    store.put(row_key.encode(), data)
-
-    cells.select(*CELL, "cell_value").orderBy(*CELL).foreachPartition(send)
+    def receipts(put: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        share = (cell for batch in batches for cell in zip(*batch.to_pydict().values()))
+        for row_key, own in groupby(share, itemgetter(0)):
+            for some in batched(own, max_cells) if max_cells else [own]:
+                data = {":".join(name).encode(): text.encode() for _, *name, text in some}
+                yield {"row_key": row_key, "receipt": put(row_key.encode(), data)}
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connect(table_name) as store:
+            for some in batched(receipts(store.put, batches), _RECEIPTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), _RECEIPTS)
+
+    ranges = cells.select(*CELL, "cell_value").repartitionByRange(*CELL if max_cells else CELL[:1])
+    sent = ranges.sortWithinPartitions(*CELL).mapInArrow(send, "row_key string, receipt string")
+    return stash(sent, "receipts")
+
+
+def dry_run() -> Connect:
+    """A client that sends nothing, and gives a record of each put as its receipt."""
+
+    def connect(table_name: str) -> AbstractContextManager:
+        def put(row: bytes, data: Mapping[bytes, bytes]) -> str:
+            cells = [[*name.decode().split(":", 1), data[name].decode()] for name in sorted(data)]
+            return json.dumps({"row_key": row.decode(), "table_name": table_name, "cells": cells})
+
+        return nullcontext(SimpleNamespace(put=put))
+
+    return connect
+
+
+def recorded_puts(receipts: DataFrame) -> DataFrame:
+    """What a `dry_run` was sent, with one row per put of a single family."""
+    record = F.from_json("receipt", "row_key string, table_name string, cells array<array<string>>")
+    values = F.transform("cells", lambda cell: cell[2])
+    size = F.aggregate(values, F.lit(0).cast("bigint"), lambda n, text: n + F.octet_length(text))
+    return receipts.select(F.inline(F.array(record))).select(
+        "row_key",
+        "table_name",
+        F.col("cells")[0][0].alias("family"),
+        F.transform("cells", lambda cell: cell[1]).alias("qualifiers"),
+        values.alias("cell_values"),
+        size.alias("value_bytes"),
+    )

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetloom.keyed import cells, documents
+from tweetloom.keyed.external import Connect, send_cells
 from tweetloom.session import together
-from tweetloom.sources.batches import BatchTable, UpsertTable
+from tweetloom.sources.batches import NEWEST, BatchTable, UpsertTable, recorded_merge
 from tweetloom.sources.files import unique_name
 from tweetloom.sources.lines import read_lines
 from tweetloom.sources.scratch import stash
@@ -24,9 +25,18 @@ class Loaded:
     rejected_lines: int
 
 
+@dataclass(frozen=True)
+class Sent:
+    """An external store's receipt for each put of a load, and the number of lines refused."""
+
+    receipts: DataFrame
+    rejected_lines: int
+
+
 def keyed_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of (row_key, family, qualifier, cell_value) at a path, empty if there is none."""
-    return UpsertTable(spark, path, cells.CELL)
+    is_streamed = recorded_merge(spark, path) == (cells.LAST_LINE.name, list(cells.CELL))
+    return UpsertTable(spark, path, cells.CELL, cells.LAST_LINE if is_streamed else NEWEST)
 
 
 def import_cells(stored: DataFrame, table: UpsertTable) -> None:
@@ -48,21 +58,50 @@ def bulk_load(
     Of several lines for a cell the last wins, by file name and place in the file. Refused lines
     go to `quarantine`. A load with the `name` of a finished one is skipped.
     """
+    if table.rule != NEWEST:
+        raise ValueError(f"{table.path} belongs to a stream; land the files in its source folder")
     spark = table.spark
     name = name or unique_name("load")
     lines = read_lines(spark, source, line_end)
-    loaded = cells.newest_cells(cells.puts(lines, "position", layout), "position")
-    refused = cells.rejected_lines(lines, layout)
-    batch, rejects = together(
+    batch, rejected_lines = together(
         spark,
-        lambda: table.append(loaded.drop("position"), name),
-        lambda: BatchTable(spark, quarantine).append(refused.drop("position"), name),
+        lambda: table.append(_loaded_cells(lines, layout), name),
+        lambda: _set_aside(lines, layout, quarantine, name),
     )
-    rejected_lines = spark.read.schema("reason string").parquet(rejects.folder).count()
     log.info("%s is version %d; %d lines rejected", name, batch.version, rejected_lines)
     return Loaded(batch.version, rejected_lines)
 
 
+def send_load(
+    spark: SparkSession,
+    source: str,
+    connect: Connect,
+    table_name: str,
+    quarantine: str,
+    layout: cells.Layout = cells.DOCUMENT_LAYOUT,
+    line_end: str | None = None,
+) -> Sent:
+    """Like `bulk_load`, but into a table of an external store, with one put per row key.
+
+    It returns only if the store took every put. After a failure, just send the load again.
+    """
+    lines = read_lines(spark, source, line_end)
+    rejected_lines = _set_aside(lines, layout, quarantine, unique_name("load"))
+    receipts = send_cells(_loaded_cells(lines, layout), connect, table_name)
+    log.info("%s took every put; %d lines rejected", table_name, rejected_lines)
+    return Sent(receipts, rejected_lines)
+
+
+def _loaded_cells(lines: DataFrame, layout: cells.Layout) -> DataFrame:
+    return cells.newest_cells(cells.puts(lines, "position", layout), "position").drop("position")
+
+
+def _set_aside(lines: DataFrame, layout: cells.Layout, quarantine: str, name: str) -> int:
+    spark, refused = lines.sparkSession, cells.rejected_lines(lines, layout)
+    batch = BatchTable(spark, quarantine).append(refused.drop("position"), name)
+    return spark.read.schema("reason string").parquet(batch.folder).count()
+
+
 def unpack_documents(stored: DataFrame, quarantine: str) -> DataFrame:
     """The edges in a store's current documents. The bad documents go to `quarantine`."""
     parsed = stash(documents.parse_documents(documents.current_documents(stored)), "documents")

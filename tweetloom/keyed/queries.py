@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetloom.keyed import cells, documents, jobs
+from tweetloom.keyed import cells, documents, external, jobs
 from tweetloom.session import together
 from tweetloom.sources.batches import UpsertTable
 from tweetloom.sources.lines import unpack_lines
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import input_table, write_table
 
+_WITH_NOTES = cells.Layout(header=("uid", "data", "note"))
+
 
 def _load_files(spark: SparkSession, data_dir: str) -> str:
-    folder = unpack_lines(input_table(spark, data_dir, "load_lines"), new_folder(spark, "load"))
-    return f"{folder}/*.txt"
+    return unpack_lines(input_table(spark, data_dir, "load_lines"), new_folder(spark, "load"))
 
 
 def _load(source: str, table: UpsertTable, layout: cells.Layout) -> jobs.Loaded:
@@ -37,10 +38,20 @@ def keyed_load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     Each cell has its own last line, so a later line without a note leaves an earlier note in place.
     """
     table = jobs.keyed_table(spark, new_folder(spark, "keyed"))
-    _load(_load_files(spark, data_dir), table, cells.Layout(header=("uid", "data", "note")))
+    _load(_load_files(spark, data_dir), table, _WITH_NOTES)
     return table.read()
 
 
+def keyed_store_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The puts by which `keyed_load_wide`'s cells would reach the table "ft" of an external store.
+
+    One row per row key, as a client that only records them has received it.
+    """
+    source, quarantine = _load_files(spark, data_dir), new_folder(spark, "quarantine")
+    sent = jobs.send_load(spark, source, external.dry_run(), "ft", quarantine, _WITH_NOTES, "\n")
+    return external.recorded_puts(sent.receipts)
+
+
 def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of a filled keyed table after a bulk load, and what the load did to each.
 

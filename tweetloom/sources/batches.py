@@ -7,17 +7,26 @@ recognised by its name, and nothing is changed or removed in place. A table has
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.operators.ordering import first_per_key
-from tweetloom.sources.files import exists, matching
+from tweetloom.sources.files import exists, literal, make_folder, matching, move
 
 # Starts the name of a batch that stands in for all earlier ones from a given version on.
 _MERGED = "_since"
 
+# Batches that were merged at least so many versions ago are moved to a subfolder, by their names.
+_GRACE_VERSIONS = 64
+_RETIRED = "_retired"
+
+# Starts the name of the empty subfolder that records a table's merge rule and keys.
+_MERGE_RULE = "_merge"
+SNAPSHOTS = "snapshots"
+
 
 class Batch(NamedTuple):
     """One attempt to write a batch."""
@@ -42,8 +51,10 @@ class BatchTable:
 
     def batches(self, as_of: int | None = None) -> list[Batch]:
         """The batches that make up the table, now or as it stood at a version, oldest first."""
-        live = []
-        for batch in reversed(self._attempts()):
+        attempts, live = self._attempts(), []
+        if attempts and as_of is not None and as_of < attempts[-1].version - _GRACE_VERSIONS:
+            attempts = sorted(attempts + self._attempts(f"{_RETIRED}/*/"))
+        for batch in reversed(attempts):
             if (as_of is None or batch.version <= as_of) and self._is_finished(batch):
                 live.append(batch)
                 as_of = batch.covers.start - 1
@@ -51,7 +62,8 @@ class BatchTable:
 
     def find(self, name: str) -> Batch | None:
         """The finished batch of that name, if there is one."""
-        named = (batch for batch in self._attempts() if batch.name == name)
+        attempts = self._attempts() + self._attempts(f"{_RETIRED}/{literal(name)}/")
+        named = (batch for batch in attempts if batch.name == name)
         return next(filter(self._is_finished, named), None)
 
     def commit(self, name: str, write: Callable[[Batch], object]) -> Batch:
@@ -79,10 +91,21 @@ class BatchTable:
         if len(newest) == fan_in and sizes[0] <= sum(sizes[1:]):
             name = f"{_MERGED}{newest[0].covers.start}"
             self._attempt(name, lambda batch: self._write(self._combine(newest), batch))
-
-    def _attempts(self) -> list[Batch]:
+            self._retire()
+
+    def _retire(self) -> None:
+        """Keep the list of batches short. Retired ones are still found by name or by version."""
+        attempts = self._attempts()
+        horizon = attempts[-1].version - _GRACE_VERSIONS
+        needed = self.batches(horizon)
+        for batch in attempts:
+            if batch.version <= horizon and batch not in needed:
+                shelf = f"{self.path}/{_RETIRED}/{batch.name}"
+                move(self.spark, batch.folder, f"{shelf}/{batch.version:08d}-{batch.name}")
+
+    def _attempts(self, subfolder: str = "") -> list[Batch]:
         attempts = []
-        for folder in matching(self.spark, f"{self.path}/[0-9]*-*"):
+        for folder in matching(self.spark, f"{self.path}/{subfolder}[0-9]*-*"):
             version, name = folder.rsplit("/", 1)[1].split("-", 1)
             attempts.append(Batch(int(version), name, folder))
         return sorted(attempts)
@@ -110,23 +133,56 @@ class BatchTable:
         return self._scan(batches)
 
 
+class SnapshotTable(BatchTable):
+    """A table of which each batch is a whole new version."""
+
+    def _write(self, rows: DataFrame, batch: Batch) -> None:
+        make_folder(self.spark, f"{self.path}/{_MERGE_RULE}-{SNAPSHOTS}")
+        super()._write(rows, batch)
+
+    def _combine(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._scan(batches[-1:])
+
+
+class MergeRule(NamedTuple):
+    """How the batches of a keyed table make up its rows.
+
+    `merge` turns the rows of consecutive batches, which carry their `version`, into the rows of
+    one; without it, the newest row of a key wins. `present` turns those into what readers see.
+    """
+
+    name: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+NEWEST = MergeRule("newest")
+
+
+def recorded_merge(spark: SparkSession, path: str) -> tuple[str, list[str]] | None:
+    """The name of the rule and the keys with which a keyed table was written, if it is one."""
+    for marker in matching(spark, f"{path}/{_MERGE_RULE}-*"):
+        _, rule, *keys = marker.rsplit("/", 1)[1].split("-")
+        return rule, keys
+    return None
+
+
 class UpsertTable(BatchTable):
     """A keyed table. A batch holds only the keys it changes, so it costs its own size to write.
 
-    `merge` turns the rows of consecutive batches, which carry their `version`, into the rows of
-    one. By default the newest row of a key wins. Files are sorted by key.
+    Its rule and keys are recorded with it, and no others open it. Files are sorted by key.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, keys: Sequence[str], rule: MergeRule = NEWEST
     ):
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self._merge = merge or (lambda rows: first_per_key(rows, keys, [F.desc("version")]))
+        self.keys, self.rule = list(keys), rule
+        if (recorded := recorded_merge(spark, path)) not in (None, (rule.name, self.keys)):
+            raise ValueError(f"{path} is merged by {recorded}; open it with `read_stored`")
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self.rule.present(super().read(as_of))
 
     def versions(self, as_of: int | None = None) -> DataFrame:
         """The unmerged rows behind the table, now or as it stood at a version."""
@@ -154,9 +210,12 @@ class UpsertTable(BatchTable):
         return rows.select(*self.keys, "row.*", "action")
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:
+        marker = "-".join([_MERGE_RULE, self.rule.name, *self.keys])
+        make_folder(self.spark, f"{self.path}/{marker}")
         versioned = rows.withColumn("version", F.lit(batch.version))
         versioned.sortWithinPartitions(*self.keys).write.parquet(batch.folder)
 
     def _combine(self, batches: Sequence[Batch]) -> DataFrame:
         rows = self._scan(batches)
-        return (self._merge(rows) if len(batches) > 1 else rows).drop("version")
+        merge = self.rule.merge or partial(first_per_key, keys=self.keys, order=[F.desc("version")])
+        return (merge(rows) if len(batches) > 1 else rows).drop("version")

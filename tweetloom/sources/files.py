@@ -48,6 +48,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they are there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     file_system, new = locate(spark, target)

@@ -1,14 +1,17 @@
 """Text files, plain or compressed, line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetloom.operators.ordering import count_off, number_rows
 from tweetloom.session import shuffle_partitions
-from tweetloom.sources.files import literal, matching, output_folder
+from tweetloom.sources.files import literal, matching, move, output_folder, staging_folder
+from tweetloom.sources.tables import TRIGGER_BYTES, file_stream
 
-# Spark numbers its output files with five digits; beyond that their names no longer sort.
-_MAX_ORDERED_FILES = 100_000
+_BYTE_ORDER_MARK = "\ufeff"
+_SUFFIXES = {"none": ".txt", "gzip": ".gz"}
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -38,9 +41,14 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return with_position(_with_origin(spark.read.text(found, lineSep=line_end)))
 
 
-def watch_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """A stream of (file_name, split_start, line) for the files that land in a folder."""
-    return _with_origin(spark.readStream.text(path, lineSep=line_end))
+def watch_lines(
+    spark: SparkSession,
+    path: str,
+    line_end: str | None = None,
+    max_bytes: int | None = TRIGGER_BYTES,
+) -> DataFrame:
+    """A `file_stream` of (file_name, split_start, line) for the files that land in a folder."""
+    return _with_origin(file_stream(spark, max_bytes).text(path, lineSep=line_end))
 
 
 def with_line_no(lines: DataFrame) -> DataFrame:
@@ -56,15 +64,43 @@ def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def unpack_lines(archive: DataFrame, path: str, compression: str = "none") -> str:
-    """Write the lines of a table of (line_no, line) as a folder of text files, keeping their order.
+    """Write a table of (line_no, file_name, line) as a folder of text files, keeping its order.
 
-    Read them with the line end "\\n" to get every line back as it was.
+    A file is named by a serial number and its lines' `file_name`, less any odd characters. Read the
+    files with the line end "\\n" to get every line back as it was. No lines give one empty file.
     """
-    files = min(shuffle_partitions(archive.sparkSession), _MAX_ORDERED_FILES)
-    ordered = archive.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
+    spark, line = archive.sparkSession, F.col("line")
+    tasks = shuffle_partitions(spark)
+    ranges = archive.repartitionByRange(tasks, "line_no")
+    shares = ranges.withColumn("share", F.spark_partition_id())
+    in_order = Window.partitionBy("share").orderBy("line_no")
+    opens_file = ~F.lag("file_name").over(in_order).eqNullSafe(F.col("file_name"))
+    first = F.max(F.when(F.col("opens_file"), F.col("line_no"))).over(in_order)
+    name = F.concat(F.lit("-"), F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(99)))
     complaint = F.format_string("line %d holds a line feed", "line_no")
-    line = F.when(F.col("line").contains("\n"), F.raise_error(complaint)).otherwise(F.col("line"))
-    ordered.select(line.alias("line")).write.text(path, compression=compression)
+    # Readers drop one byte order mark from the start of a file, so a line's own needs another.
+    is_marked = F.col("opens_file") & line.startswith(_BYTE_ORDER_MARK)
+    text = (
+        F.when(line.contains("\n"), F.raise_error(complaint))
+        .when(is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), line))
+        .otherwise(line)
+    )
+    files = (
+        shares.repartitionById(tasks, "share")
+        .withColumn("opens_file", opens_file)
+        .select(F.concat(first, name).alias("file"), "line_no", text.alias("line"))
+        .sortWithinPartitions("file", "line_no")
+        .drop("line_no")
+    )
+    with staging_folder(spark, path) as staging:
+        files.write.option("maxRecordsPerFile", 0).partitionBy("file").text(staging, compression)
+        parts = matching(spark, f"{literal(staging)}/file=*/part-*")
+        found = (re.search(r"/file=(-?\d+)(-[^/]*)/[^/]+$", part) for part in parts)
+        for serial, part in enumerate(sorted(found, key=lambda own: int(own[1]))):
+            suffix = _SUFFIXES[compression]
+            move(spark, part.string, f"{path}/{serial:09}{part[2].removesuffix(suffix)}{suffix}")
+    if not parts:
+        archive.select("line").write.mode("append").text(path, compression)
     return path
 
 

@@ -4,16 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.files import output_folder
 
+# A backlog of files is worked off in micro-batches of about this size.
+TRIGGER_BYTES = 64 << 30
+
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, max_bytes: int | None = TRIGGER_BYTES) -> DataStreamReader:
+    """A reader of files in the order in which they land, with `max_bytes` to a micro-batch."""
+    return spark.readStream.options(**{"maxBytesPerTrigger": max_bytes} if max_bytes else {})
+
+
+def watch_deliveries(spark: SparkSession, path: str, max_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """A `file_stream` of the raw tweets in the Parquet files that land in a folder."""
+    return file_stream(spark, max_bytes).schema(INPUT_TABLES["raw_tweets"]).parquet(path)
+
+
 def write_table(
     rows: DataFrame, path: str, overwrite: bool = False, options: Mapping[str, int] | None = None
 ) -> DataFrame:

@@ -12,13 +12,17 @@ from tweetloom.hashtags.usage import tagged
 from tweetloom.ingest.cleaning import flatten
 from tweetloom.operators.skew import HotKeys, hot_keys, salted_join
 from tweetloom.session import together
-from tweetloom.sources.batches import BatchTable, UpsertTable
+from tweetloom.sources.batches import BatchTable, MergeRule, UpsertTable
 from tweetloom.streaming.runner import TweetJob, computed_once, store
 
 MAX_DELAY = DAY
 CONVERSATION_GAP = 30 * MINUTE
 MAX_RETWEET_LAG = DAY
 
+_TAG_HOUR = ("window_start", "tag")
+
+EVERY_ROW = MergeRule("every_row", lambda rows: rows)
+
 
 def _with_timeliness(valid: DataFrame, *columns: str) -> DataFrame:
     deadline = F.timestamp_seconds(F.unix_seconds("created_at") + MAX_DELAY)
@@ -27,15 +31,20 @@ def _with_timeliness(valid: DataFrame, *columns: str) -> DataFrame:
     return tweets.select("id", "arrival_no", "created_at", *columns, timely)
 
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("tweet_count", "retweet_count"))
+    return counts.groupBy(*_TAG_HOUR).agg(*sums)
+
+
+HOURLY_COUNTS = MergeRule("hourly_counts", _add_counts)
+
+
 class HashtagWindows(TweetJob):
     """Counts each tag's tweets and retweets per clock hour, and sets late tweets aside."""
 
-    _KEYS = ("window_start", "tag")
-    _COUNTS = ("tweet_count", "retweet_count")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = UpsertTable(spark, f"{folder}/hours", self._KEYS, self._merge)
+        self.hours = UpsertTable(spark, f"{folder}/hours", _TAG_HOUR, HOURLY_COUNTS)
         self.late = BatchTable(spark, f"{folder}/late")
 
     def narrow(self, valid: DataFrame) -> DataFrame:
@@ -51,16 +60,13 @@ class HashtagWindows(TweetJob):
         with computed_once(tweets):
             together(
                 self.spark,
-                lambda: store(self.hours, self._merge(uses), name),
+                lambda: store(self.hours, _add_counts(uses), name),
                 lambda: store(self.late, tweets.where(~F.col("timely")).drop("timely"), name),
             )
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
-    def _merge(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._KEYS).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-
 
 def merge_conversations(spans: DataFrame) -> DataFrame:
     """Join each pair's spans of replies wherever no more than the gap lies between them.
@@ -89,13 +95,21 @@ def merge_conversations(spans: DataFrame) -> DataFrame:
     return joined(numbered, F.col("conversation"))
 
 
+def _with_two_way(spans: DataFrame) -> DataFrame:
+    two_way = (F.col("by_uid") > 0) & (F.col("by_uid") < F.col("reply_count"))
+    return spans.withColumn("two_way", two_way).drop("by_uid")
+
+
+CONVERSATIONS = MergeRule("conversations", merge_conversations, _with_two_way)
+
+
 class ReplySessions(TweetJob):
     """Groups the replies between two users into conversations. A late reply may join two."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         keys = [*PAIR, "start_ts"]
-        self.sessions = UpsertTable(spark, f"{folder}/sessions", keys, merge_conversations)
+        self.sessions = UpsertTable(spark, f"{folder}/sessions", keys, CONVERSATIONS)
 
     def narrow(self, valid: DataFrame) -> DataFrame:
         return _with_timeliness(valid, "user_id_str", "replier_id_str")
@@ -111,8 +125,7 @@ class ReplySessions(TweetJob):
         store(self.sessions, merge_conversations(replies), name)
 
     def result(self) -> DataFrame:
-        two_way = (F.col("by_uid") > 0) & (F.col("by_uid") < F.col("reply_count"))
-        return self.sessions.read().withColumn("two_way", two_way).drop("by_uid")
+        return self.sessions.read()
 
 
 class RetweetLags(TweetJob):
@@ -122,7 +135,7 @@ class RetweetLags(TweetJob):
         super().__init__(spark, folder)
         self.matches = BatchTable(spark, f"{folder}/matches")
         # Sorted by time, so that a batch reads only the files of the days next to its own.
-        self._seen = UpsertTable(spark, f"{folder}/seen", ["second", "id"], lambda rows: rows)
+        self._seen = UpsertTable(spark, f"{folder}/seen", ["second", "id"], EVERY_ROW)
 
     def narrow(self, valid: DataFrame) -> DataFrame:
         return _with_timeliness(valid, "id_str", "user_id_str", "retweet_id_str")

@@ -1,7 +1,8 @@
 """Backfilling a streaming job from an archive table.
 
 The archive lands in a watched folder part by part. The job is started for each part and resumes
-from its checkpoint, just as it would when run on a schedule.
+from its checkpoint, just as it would when run on a schedule. A part is one micro-batch, which
+keeps the rows in order, so a large archive gets more parts than were asked for.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,7 @@ from tweetloom.sources.tables import write_table
 from tweetloom.streaming.runner import StreamJob
 
 _ROWS_PER_TASK = 1_000_000
+_ROWS_PER_PART = 500_000_000
 
 
 def replay_rows(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
@@ -31,7 +33,7 @@ def replay_rows(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame
 def replay_lines(archive: DataFrame, job: StreamJob, parts: int = 3) -> DataFrame:
     """Feed a table of numbered lines to a job as gzip text files, and return the job's result."""
     write = partial(unpack_lines, compression="gzip")
-    watch = partial(watch_lines, job.spark, line_end="\n")
+    watch = partial(watch_lines, job.spark, line_end="\n", max_bytes=None)
     return _replay(archive, job, parts, write, watch)
 
 
@@ -44,8 +46,10 @@ def _replay(
 ) -> DataFrame:
     spark = job.spark
     order = F.col(delivery_order(archive))
+    rows = archive.count()
+    parts = max(parts, rows // _ROWS_PER_PART)
     shares = [part / parts for part in range(parts)]
-    rows, starts = archive.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+    (starts,) = archive.agg(F.percentile_approx(order, shares, 30 * parts)).first()
     stretches = [archive.where(stretch) for stretch in _stretches(order, (starts or [])[1:])]
     waiting = [new_folder(spark, "waiting") for _ in stretches]
     together(spark, *(partial(write, *delivery) for delivery in zip(stretches, waiting)))

@@ -22,10 +22,6 @@ from tweetloom.ingest.cleaning import GRAPH_RULES, delivery_order
 from tweetloom.session import settings
 from tweetloom.sources.batches import Batch, BatchTable
 
-# A session setting such as "30 days" that bounds the state; a copy that comes later counts again.
-# It must stay set, or unset, for the life of a checkpoint.
-FORGET_IDS_AFTER = "spark.tweetloom.forgetIdsAfter"
-
 # The ids outgrow any heap, so they are kept on disk, and each batch uploads only its new ones.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,14 +56,14 @@ def _thin_out(ids: DataFrame) -> DataFrame:
     return ids.mapInArrow(distinct, "id bigint")
 
 
-def with_new_ids(rows: DataFrame, valid: DataFrame) -> DataFrame:
+def with_new_ids(rows: DataFrame, valid: DataFrame, memory: str | None) -> DataFrame:
     """The stream `rows`, plus a row that `is_new` for each id when `valid` first holds it.
 
     Spark's own deduplication keeps an arbitrary copy from within a micro-batch. Run on the ids
     alone, it only says which are new, and `first_arrivals` picks the right copy.
     """
     ids = _thin_out(valid.select("id"))
-    if memory := valid.sparkSession.conf.get(FORGET_IDS_AFTER, None):
+    if memory:
         stamped = ids.withColumn("seen_at", F.current_timestamp())
         new = stamped.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["id"])
     else:
@@ -118,18 +114,25 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(
-        self, stream: DataFrame, every: str | None = None, tasks: int | None = None
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        tasks: int | None = None,
+        forget_ids_after: str | None = None,
     ) -> StreamingQuery:
         """Start or resume. The job stops once it has caught up, or goes on `every` "1 minute".
 
         The first start fixes the number of `tasks`, by default the session's shuffle partitions.
+        Tweet ids are remembered for ever unless `forget_ids_after` is a time such as "30 days"; a
+        copy that comes later then counts again. Give it at every start of a job or at none.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        prepared = self.prepare(stream, forget_ids_after)
+        writer = prepared.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with _stream_settings(self.spark, tasks):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, id_memory: str | None) -> DataFrame:
         """The part of the work that is done on the stream itself."""
         return stream
 
@@ -158,9 +161,9 @@ class TweetJob(StreamJob):
     def absorb(self, tweets: DataFrame, name: str) -> None:
         """Write the new tweets of one micro-batch to the job's tables under `name`."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, id_memory: str | None) -> DataFrame:
         valid = stream.where(self.rules.passes())
-        return with_new_ids(self.narrow(valid), valid)
+        return with_new_ids(self.narrow(valid), valid, id_memory)
 
     def process(self, batch: DataFrame, name: str) -> None:
         self.absorb(first_arrivals(batch).drop("arrival_no"), name)

@@ -13,7 +13,7 @@ from tweetloom.ingest.users import USER_COLUMNS, latest_sightings, sightings
 from tweetloom.keyed import cells
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
-from tweetloom.sources.batches import BatchTable, UpsertTable
+from tweetloom.sources.batches import BatchTable, MergeRule, UpsertTable
 from tweetloom.sources.lines import with_position
 from tweetloom.streaming.runner import (
     StreamJob,
@@ -25,6 +25,13 @@ from tweetloom.streaming.runner import (
 )
 from tweetloom.text.scoring import ENGLISH, score_table, texts_of
 
+_PAIR_SCORES = (*PAIR, "reply_count", "retweet_count", "intscore", "abs_latest")
+
+LATEST_SIGHTING = MergeRule("sighting", latest_sightings, lambda rows: rows.select(*USER_COLUMNS))
+PAIR_ACTIVITY = MergeRule(
+    "activity", merge_activity, lambda rows: scored_activity(rows).select(*_PAIR_SCORES)
+)
+
 
 class DumpIngest(StreamJob):
     """Appends each tweet in a `watch_lines` stream of JSON once, and sets other lines aside."""
@@ -34,9 +41,9 @@ class DumpIngest(StreamJob):
         self.tweets = BatchTable(spark, f"{folder}/tweets")
         self.rejects = BatchTable(spark, f"{folder}/rejects")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, id_memory: str | None) -> DataFrame:
         records = triage(parse_lines(stream))
-        return with_new_ids(records, records.where(F.isnull("reason")))
+        return with_new_ids(records, records.where(F.isnull("reason")), id_memory)
 
     def process(self, batch: DataFrame, name: str) -> None:
         new = first_arrivals(with_position(batch).where(F.isnull("reason")))
@@ -56,7 +63,7 @@ class LatestUsers(TweetJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.users = UpsertTable(spark, f"{folder}/users", ["user_id_str"], latest_sightings)
+        self.users = UpsertTable(spark, f"{folder}/users", ["user_id_str"], LATEST_SIGHTING)
 
     def narrow(self, valid: DataFrame) -> DataFrame:
         return valid.select("id", "arrival_no", "id_str", "created_at", "user", "retweeted_status")
@@ -65,7 +72,7 @@ class LatestUsers(TweetJob):
         store(self.users, latest_sightings(sightings(tweets).dropna(subset="user_id_str")), name)
 
     def result(self) -> DataFrame:
-        return self.users.read().select(*USER_COLUMNS)
+        return self.users.read()
 
 
 class PairScores(TweetJob):
@@ -73,7 +80,7 @@ class PairScores(TweetJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, merge_activity)
+        self.pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, PAIR_ACTIVITY)
 
     def narrow(self, valid: DataFrame) -> DataFrame:
         return flatten(valid, "arrival_no").select(*TWEET_COLUMNS, "arrival_no")
@@ -82,8 +89,7 @@ class PairScores(TweetJob):
         store(self.pairs, pair_activity(tweets), name)
 
     def result(self) -> DataFrame:
-        scored = scored_activity(self.pairs.read())
-        return scored.select(*PAIR, "reply_count", "retweet_count", "intscore", "abs_latest")
+        return self.pairs.read()
 
 
 class TextScores(TweetJob):
@@ -119,27 +125,19 @@ class KeyedLoad(StreamJob):
         self, spark: SparkSession, folder: str, layout: cells.Layout = cells.DOCUMENT_LAYOUT
     ):
         super().__init__(spark, folder)
-        self.cells = UpsertTable(spark, f"{folder}/cells", cells.CELL, self._merge)
+        self.cells = UpsertTable(spark, f"{folder}/cells", cells.CELL, cells.LAST_LINE)
         self.rejects = BatchTable(spark, f"{folder}/rejects")
         self._layout = layout
 
     def process(self, batch: DataFrame, name: str) -> None:
         lines = batch if "line_no" in batch.columns else with_position(batch)
         puts = cells.puts(lines, delivery_order(lines), self._layout)
+        counted = puts.withColumn("put_count", F.lit(1))
         together(
             self.spark,
-            lambda: store(self.cells, self._merge(puts.withColumn("put_count", F.lit(1))), name),
+            lambda: store(self.cells, cells.LAST_LINE.merge(counted), name),
             lambda: store(self.rejects, cells.rejected_lines(lines, self._layout), name),
         )
 
     def result(self) -> DataFrame:
         return self.cells.read()
-
-    @staticmethod
-    def _merge(puts: DataFrame) -> DataFrame:
-        order = delivery_order(puts)
-        return puts.groupBy(*cells.CELL).agg(
-            F.max_by("cell_value", order).alias("cell_value"),
-            F.max(order).alias(order),
-            F.sum("put_count").alias("put_count"),
-        )
