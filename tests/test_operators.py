@@ -10,7 +10,7 @@ from tests.builders import word_list
 from tests.support import assert_same_rows, column_of, rows_of
 from tweetloom.operators import ordering, skew
 from tweetloom.operators.phrases import find_phrases
-from tweetloom.operators.ranges import interval_join
+from tweetloom.operators.ranges import range_join
 
 pytestmark = pytest.mark.usefixtures("strained")
 
@@ -104,17 +104,16 @@ def test_numbering_within_hot_and_ordinary_keys(facts):
     assert_same_rows(rows_of(numbered), expected)
 
 
-def test_interval_join_equals_trying_every_pair(spark, capsys):
+def test_range_join_equals_trying_every_pair(spark, capsys):
     chance = random.Random(1)
     values = [-(2**63), 2**63 - 1, 0, -1, 15, 16, 17, 255, 256]
     values += [chance.randrange(-(2**bits), 2**bits) for bits in range(1, 63, 2)]
     spans = [(low, high) for low in values for high in values] + [(None, 5), (5, None)]
-    joined = interval_join(
+    joined = range_join(
         spark.createDataFrame([(value,) for value in [*values, None]], "at bigint"),
         spark.createDataFrame(spans, "low bigint, high bigint"),
-        "at",
-        "low",
-        "high",
+        {"at": ("low", "high")},
+        spread=["at"],
     )
     expected = [(at, low, high) for at in values for low, high in spans[:-2] if low <= at <= high]
     assert sorted(map(tuple, joined.collect())) == sorted(expected)
@@ -122,6 +121,17 @@ def test_interval_join_equals_trying_every_pair(spark, capsys):
     assert "NestedLoop" not in capsys.readouterr().out
 
 
+def test_range_join_splits_a_crowded_cell_among_many_narrow_boxes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", 0)
+    points = spark.range(9000).selectExpr("id AS time", "if(id % 3 = 0, id, 7) AS user")
+    boxes = spark.range(3000).selectExpr("0L AS since", "9000L AS until", "id AS low", "id AS high")
+    bounds = {"time": ("since", "until"), "user": ("low", "high")}
+    joined = range_join(points, boxes, bounds, spread=["time"])
+    per_task = Counter(column_of(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 7000
+    assert max(per_task.values()) < 2500
+
+
 @pytest.mark.parametrize("max_inline", [100, 1])
 def test_short_and_long_word_lists_match_alike(spark, max_inline):
     animals = word_list(spark, "cat", "cat", "dog", max_inline=max_inline)

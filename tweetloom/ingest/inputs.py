@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetloom.ingest.cleaning import GRAPH_RULES, Rules, flatten, keep_first
-from tweetloom.sources.scratch import stash
+from tweetloom.sources.lines import unpack_lines
+from tweetloom.sources.scratch import new_folder, stash
 from tweetloom.sources.tables import input_table
 
 
@@ -25,3 +26,9 @@ def clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tweets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Those columns of the tweets table, stored: for jobs that read it several times."""
     return stash(clean_tweets(spark, data_dir).select(*columns), "tweets")
+
+
+def dump_files(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the lines of `dump_lines` as gzip files."""
+    archive = input_table(spark, data_dir, "dump_lines")
+    return unpack_lines(archive, new_folder(spark, "dump"), "gzip")

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tweetloom.ingest import audit, dump, jobs, users
 from tweetloom.ingest.cleaning import Rules, flatten
-from tweetloom.ingest.inputs import clean_tweets, kept_tweets, raw_tweets, stored_tweets
-from tweetloom.sources.lines import renumber_like, unpack_lines
+from tweetloom.ingest.inputs import clean_tweets, dump_files, kept_tweets, raw_tweets, stored_tweets
+from tweetloom.sources.lines import renumber_like
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import input_table, write_table
 
 
-def _dump_files(spark: SparkSession, data_dir: str) -> str:
-    archive = input_table(spark, data_dir, "dump_lines")
-    return unpack_lines(archive, new_folder(spark, "dump"), "gzip")
-
-
 def tweets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid tweets, each once and flattened: the table that all graph jobs read.
 
@@ -65,7 +60,7 @@ def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     `dump_lines` is unpacked into files first, so this runs the very job that the `ingest` command
     does.
     """
-    source = _dump_files(spark, data_dir)
+    source = dump_files(spark, data_dir)
     return jobs.ingest_dump(spark, source, new_folder(spark, "ingest"), line_end="\n").tweets
 
 
@@ -75,7 +70,7 @@ def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `line_no`. A `malformed` line has null in all tweet columns. Nothing is validated or
     deduplicated.
     """
-    source = _dump_files(spark, data_dir)
+    source = dump_files(spark, data_dir)
     records = jobs.scan_dump(spark, source, new_folder(spark, "malformed"), line_end="\n")
     renumbered = renumber_like(records, input_table(spark, data_dir, "dump_lines"))
     return renumbered.select(*records.columns)

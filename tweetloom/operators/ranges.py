@@ -1,34 +1,68 @@
-"""Joining points with the intervals that hold them, as an equi-join."""
+"""Joining points with the boxes that hold them, as an equi-join."""
+
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each grid is 2**4 times coarser than the one before, so an interval covers at most 17 cells.
-_BITS_PER_GRID = 4
-
+from tweetloom.operators.skew import fits_broadcast, salted_join
+from tweetloom.sources.scratch import stash
 
-def _cell(value: str) -> Column:
-    return F.call_function("shiftright", F.col(value), F.col("_grid"))
+# Each grid is 2**3 times coarser than the one before, so a range covers at most 9 cells.
+_BITS_PER_GRID = 3
 
 
-def interval_join(
-    points: DataFrame, intervals: DataFrame, point: str, start: str, end: str
+def range_join(
+    points: DataFrame,
+    boxes: DataFrame,
+    bounds: Mapping[str, tuple[str, str]],
+    spread: Sequence[str],
 ) -> DataFrame:
-    """Each row of `points` with every row of `intervals` for which start <= point <= end.
+    """Each row of `points` with every row of `boxes` that holds it.
 
-    The three columns are bigints; a null matches nothing. Every interval is filed in the cells
-    of the grid that suits its length, and every point probes its one cell on each grid in use.
-    No point is compared with intervals that lie far from it, and either side may be large.
+    `bounds` maps each coordinate of the points to the boxes' columns for its start and end, which
+    are inclusive. All are bigints, and a null matches nothing. Every box is filed in the cells of a
+    grid that suits each of its sides, and every point probes its one cell on each grid in use. So a
+    point meets only boxes that are near it in all coordinates, and either side may be large. The
+    points of a crowded cell are dealt out by their `spread` columns.
     """
-    length = F.col(end).cast("double") - F.col(start).cast("double") + 1
-    bits = F.floor(F.log2(length) / _BITS_PER_GRID) * _BITS_PER_GRID
-    graded = intervals.where(F.col(start) <= F.col(end)).withColumn(
-        "_grid", F.least(bits, F.lit(64 - _BITS_PER_GRID)).cast("int")
-    )
-    grids, lowest, highest = graded.agg(F.collect_set("_grid"), F.min(start), F.max(end)).first()
-    filed = graded.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
-    probes = points.where(F.col(point).between(lowest, highest)).withColumn(
-        "_grid", F.explode(F.lit(grids).cast("array<int>"))
+    sides = list(bounds.values())
+    graded = boxes.where(_all(F.col(start) <= F.col(end) for start, end in sides)).withColumn(
+        "_grid", F.array(*(_grid_for(*side) for side in sides))
     )
-    near = probes.withColumn("_cell", _cell(point)).join(filed, ["_grid", "_cell"])
-    return near.where(F.col(point).between(F.col(start), F.col(end))).drop("_grid", "_cell")
+    cells, filed = [f"_cell_{axis}" for axis in range(len(sides))], graded
+    for axis, (start, end) in enumerate(sides):
+        covered = F.sequence(_cell(start, axis), _cell(end, axis))
+        filed = filed.withColumn(cells[axis], F.explode(covered))
+    extents = (F.struct(F.min(start), F.max(end)) for start, end in sides)
+    entries, grids, *extents = filed.agg(F.count("*"), F.collect_set("_grid"), *extents).first()
+
+    inside = points.where(_all(F.col(name).between(*own) for name, own in zip(bounds, extents)))
+    if fits_broadcast(entries):
+        near = _probes(inside, list(bounds), grids).join(F.broadcast(filed), ["_grid", *cells])
+    else:
+        probes = _probes(stash(inside, "points"), list(bounds), grids)
+        near = salted_join(probes, filed, ["_grid", *cells], spread=spread, fans_out=True)
+    held = _all(F.col(name).between(*map(F.col, side)) for name, side in bounds.items())
+    return near.where(held).drop("_grid", *cells)
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def _grid_for(start: str, end: str) -> Column:
+    length = F.col(end).cast("double") - F.col(start).cast("double") + 1
+    return (F.floor(F.log2(length) / _BITS_PER_GRID) * _BITS_PER_GRID).cast("int")
+
+
+def _cell(value: str, axis: int) -> Column:
+    return F.call_function("shiftright", F.col(value), F.col("_grid")[axis])
+
+
+def _probes(points: DataFrame, coordinates: list[str], grids: list[list[int]]) -> DataFrame:
+    gridded = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<array<int>>")))
+    cells = {f"_cell_{axis}": _cell(name, axis) for axis, name in enumerate(coordinates)}
+    return gridded.withColumns(cells)

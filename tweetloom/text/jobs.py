@@ -21,10 +21,17 @@ def write_scores(
     output: str,
     fixed: bool = False,
     overwrite: bool = False,
+    with_authors: bool = False,
 ) -> DataFrame:
-    """Write the score table of the English tweets among raw deliveries, and return it."""
+    """Write the score table of the English tweets among raw deliveries, and return it.
+
+    `with_authors` adds the `user_id` that range requests need, and sorts each file by time, which
+    lets a request for a short period skip most of it.
+    """
     texts = texts_of(keep_first(raw, ENGLISH_NOT_EMPTY if fixed else ENGLISH))
-    return write_table(score_table(texts, stop_words, banned, fixed), output, overwrite)
+    scores = score_table(texts, stop_words, banned, fixed, "user_id")
+    scores = scores.sortWithinPartitions("epochtime") if with_authors else scores.drop("user_id")
+    return write_table(scores, output, overwrite)
 
 
 def validate(

@@ -5,10 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetloom.ingest.inputs import raw_tweets
+from tweetloom.functions.arrays import tally
+from tweetloom.ingest.dump import parse_lines
+from tweetloom.ingest.inputs import dump_files, raw_tweets
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
-from tweetloom.sources.lines import write_lines
+from tweetloom.sources.lines import read_lines, write_lines
 from tweetloom.sources.scratch import new_folder
 from tweetloom.sources.tables import input_table
 from tweetloom.sources.word_lists import LIST_NAMES, input_word_list, list_words, read_entries
@@ -107,7 +109,8 @@ def range_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     gets no rows.
     """
     requests = input_table(spark, data_dir, "range_requests")
-    return ranges.summed_tfidf(worded_texts(spark, data_dir), requests)
+    tallied = worded_texts(spark, data_dir).withColumn("tally", tally(F.col("topic_words")))
+    return ranges.summed_tfidf(tallied, requests)
 
 
 def range_top_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,22 @@ def range_top_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = input_table(spark, data_dir, "range_requests")
     banned = _banned_words(spark, data_dir)
-    return ranges.leading_tweets(scored_texts(spark, data_dir), requests, banned)
+    return ranges.censored_leaders(scored_texts(spark, data_dir), requests, banned)
+
+
+def topic_requests_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each range request's ten leading words, and its ten leading tweets that hold one of them.
+
+    The JSON dump is scored and stored with its authors. The answers come from that table alone.
+    """
+    scores = jobs.write_scores(
+        parse_lines(read_lines(spark, dump_files(spark, data_dir), "\n")),
+        input_word_list(spark, data_dir, "stop_words"),
+        _banned_words(spark, data_dir),
+        new_folder(spark, "scores"),
+        with_authors=True,
+    )
+    return ranges.topic_answers(scores, input_table(spark, data_dir, "range_requests"))
 
 
 def author_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.functions.arrays import tally
 from tweetloom.operators.ordering import top_per_key
-from tweetloom.operators.ranges import interval_join
+from tweetloom.operators.ranges import range_join
 from tweetloom.operators.skew import salted_join, stash_with_hot_keys
 from tweetloom.operators.word_list import WordList
 from tweetloom.sources.scratch import stash
-from tweetloom.text.scoring import AUDIENCE, with_censored
+from tweetloom.text.scoring import with_censored
 
 # No word is empty, so counting this one once per tweet counts the tweets in the same pass.
 _EVERY_TWEET = ""
@@ -17,16 +16,25 @@ _EVERY_TWEET = ""
 
 def in_range(texts: DataFrame, requests: DataFrame) -> DataFrame:
     """Each tweet with every request whose time range and author range hold it."""
-    in_time = interval_join(texts, requests, "epochtime", "time_start", "time_end")
-    return in_time.where(F.col("user_id").between(F.col("uid_start"), F.col("uid_end")))
+    bounds = {"epochtime": ("time_start", "time_end"), "user_id": ("uid_start", "uid_end")}
+    return range_join(texts, requests, bounds, spread=["id"])
 
 
-def summed_tfidf(worded: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request and topic word: its occurrences times ln(tweets in range / tweets holding it)."""
-    counted = tally(F.array_append("topic_words", _EVERY_TWEET))
-    tallied = worded.select("user_id", "epochtime", counted.alias("tally"))
+def with_stored_tally(scores: DataFrame) -> DataFrame:
+    """Add the `tally` of topic words that a score table holds, so that no text is split again."""
+    words = F.map_entries(F.from_json("freqmap", "map<string, int>"))
+    return scores.withColumn("tally", words.cast("array<struct<item: string, occurrences: int>>"))
+
+
+def summed_tfidf(tallied: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and topic word: its occurrences times ln(tweets in range / tweets holding it).
+
+    `tallied` has the `tally` of each tweet's topic words.
+    """
+    itself = F.struct(F.lit(_EVERY_TWEET).alias("item"), F.lit(1).alias("occurrences"))
+    counted = F.array_append("tally", itself).alias("tally")
     counts, broad = stash_with_hot_keys(
-        in_range(tallied, requests)
+        in_range(tallied.select("id", "user_id", "epochtime", counted), requests)
         .select("request_id", F.inline_outer("tally").alias("word", "occurrences"))
         .groupBy("request_id", "word")
         .agg(F.sum("occurrences").alias("term_count"), F.count("*").alias("tweet_count")),
@@ -40,13 +48,38 @@ def summed_tfidf(worded: DataFrame, requests: DataFrame) -> DataFrame:
     return words.select(*counts.columns, score.alias("score"))
 
 
-def leading_tweets(
-    scored: DataFrame, requests: DataFrame, banned: WordList, count: int = 10
-) -> DataFrame:
-    """The tweets with the highest impact for each request. Only those are censored."""
-    rated = scored.dropna(subset=AUDIENCE).drop(*AUDIENCE)
-    order = [F.desc("impact_score"), F.desc("id")]
-    leaders = top_per_key(in_range(rated, requests), ["request_id"], order, count)
-    shown = stash(leaders.select("request_id", "rank", "id", "impact_score", "tweet"), "leaders")
+def leading_tweets(rated: DataFrame, requests: DataFrame, text: str, count: int = 10) -> DataFrame:
+    """For each request, the tweets with the highest `impact_score`, with their column `text`."""
+    shown = ["id", "impact_score", text]
+    held = in_range(rated.select("user_id", "epochtime", *shown), requests)
+    leaders = top_per_key(held, ["request_id"], [F.desc("impact_score"), F.desc("id")], count)
+    return leaders.dropna(subset="impact_score").select("request_id", "rank", *shown)
+
+
+def censored_leaders(scored: DataFrame, requests: DataFrame, banned: WordList) -> DataFrame:
+    """The `leading_tweets` among tweets that are not censored yet. Only the leaders are."""
+    shown = stash(leading_tweets(scored, requests, "tweet"), "leaders")
     censored = with_censored(shown.select("id", "tweet").distinct(), banned)
     return shown.join(censored, "id").select("request_id", "rank", "id", "impact_score", "censored")
+
+
+def topic_answers(scores: DataFrame, requests: DataFrame, count: int = 10) -> DataFrame:
+    """Each request's leading words and then its leading tweets among those that hold one of them.
+
+    `scores` is a stored score table with `user_id`. The result has the columns (request_id,
+    section, rank, id, item, score), where the section is "word" or "tweet".
+    """
+    tallied = with_stored_tally(scores)
+    weighed, order = summed_tfidf(tallied, requests), [F.round("score", 6).desc(), "word"]
+    words = stash(top_per_key(weighed, ["request_id"], order, count), "leading-words")
+    answered = words.groupBy("request_id").agg(F.collect_list("word").alias("words"))
+    rated = tallied.dropna(subset="impact_score").select(
+        "id", "user_id", "epochtime", "censored", "impact_score", "tally.item"
+    )
+    held = in_range(rated, requests.join(answered, "request_id"))
+    on_topic = held.where(F.arrays_overlap("item", "words"))
+    tweets = top_per_key(on_topic, ["request_id"], [F.desc("impact_score"), F.desc("id")], count)
+    sections = tweets.select(
+        "request_id", F.lit("tweet"), "rank", "id", "censored", "impact_score"
+    ).union(words.select("request_id", F.lit("word"), "rank", F.lit(None), "word", "score"))
+    return sections.toDF("request_id", "section", "rank", "id", "item", "score")

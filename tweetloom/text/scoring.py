@@ -76,11 +76,11 @@ def word_counts(texts: DataFrame, stop_words: WordList) -> DataFrame:
 
 
 def score_table(
-    texts: DataFrame, stop_words: WordList, banned: WordList, fixed: bool = False
+    texts: DataFrame, stop_words: WordList, banned: WordList, fixed: bool = False, *extra: str
 ) -> DataFrame:
-    """The score table. `fixed` removes whole URLs and masks only whole tokens."""
+    """The score table and `extra` columns. `fixed` removes whole URLs and masks whole tokens."""
     scored = with_impact(with_censored(texts, banned, fixed), stop_words, fixed)
-    freqmap = F.to_json(F.map_from_entries(tally(F.col("topic_words"))))
+    freqmap = F.to_json(F.map_from_entries(tally(F.col("topic_words")))).alias("freqmap")
     return with_topic_words(scored, stop_words).select(
-        "id", *AUDIENCE, "tweet", "epochtime", "censored", "impact_score", freqmap.alias("freqmap")
+        "id", *AUDIENCE, "tweet", "epochtime", "censored", "impact_score", freqmap, *extra
     )
