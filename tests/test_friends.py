@@ -7,8 +7,8 @@ from collections import defaultdict
 import pytest
 
 from tests.builders import delivery, replies_frame, tweets_frame, word_list
-from tests.support import assert_same_rows, column_of, rows_of, stated_rows
-from tweetloom.friends import adjacency, jobs, queries, scores
+from tests.support import assert_same_rows, column_of, counted_calls, rows_of, stated_rows
+from tweetloom.friends import adjacency, jobs, queries, scores, search
 from tweetloom.friends.pairs import pair_table
 from tweetloom.friends.search import search_contacts
 from tweetloom.hashtags.usage import hashtags_by_author, interests
@@ -136,6 +136,21 @@ def test_search_term_by_term_finds_the_same(spark, data_dir):
     assert_same_rows(rows_of(found), stated_rows(data_dir, "contact_search"))
 
 
+def test_no_busy_user_is_searched_by_scanning_however_many_there_are(spark, monkeypatch):
+    scanned = counted_calls(monkeypatch, search, "_by_scanning")
+    tweets = replies_frame(spark, [(user, "friend") for user in range(5001)])
+    requests = spark.range(10_001).selectExpr(
+        "id AS request_id",
+        "string(id div 2) AS user_id_str",
+        "'reply' AS kind",
+        "string(id) AS phrase",
+        "'' AS hashtag",
+    )
+    scored = scores.score_pairs(tweets, word_list(spark))
+    found = search_contacts(requests, tweets, scored, max_scans=1)
+    assert (found.count(), scanned) == (10_001, [1])
+
+
 def test_both_users_of_a_changed_pair_are_reloaded(spark, tmp_path):
     columns = ["uid", "cid", "intscore", "hscore", "abs_latest"]
     old = [("a", "b", 1.0, 1.0, "x"), ("c", "d", 1.0, 1.0, "x")]

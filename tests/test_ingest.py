@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -10,11 +12,13 @@ from tests.builders import at, delivery, json_line, profile, raw_frame, write_gz
 from tests.support import assert_same_rows, connect, rows_of, stated_rows
 from tweetloom.ingest import queries
 from tweetloom.ingest.cleaning import flatten, keep_first
+from tweetloom.ingest.dump import parse_lines
 from tweetloom.ingest.jobs import ingest_dump, scan_dump
 from tweetloom.ingest.users import latest_profiles, profile_versions
-from tweetloom.plans.queries import users_upsert
-from tweetloom.schemas import TWEET
+from tweetloom.plans.queries import tweet_deletions_apply, users_upsert
+from tweetloom.schemas import INPUT_TABLES, TWEET
 from tweetloom.streaming.queries import stream_dump_ingest
+from tweetloom.text.queries import topic_requests_from_store
 
 
 def _object_of(line: str) -> dict | None:
@@ -57,11 +61,17 @@ def _scanned(data_dir: str) -> list[dict]:
     return rows
 
 
+def _as_deliveries(records: list[dict], data_dir: str, folder: Path) -> str:
+    others = INPUT_TABLES.keys() - {"raw_tweets"}
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in others}
+    rows = [dict(row, arrival_no=row["line_no"], received_at=at(0)) for row in records]
+    return write_inputs(folder, tables | {"raw_tweets": rows})
+
+
 @pytest.fixture
 def dump_as_deliveries(spark, data_dir, tmp_path) -> str:
     """Input tables whose `raw_tweets` are the dump's records, as plain Python parses them."""
-    rows = [dict(row, arrival_no=row["line_no"], received_at=at(0)) for row in _scanned(data_dir)]
-    return write_inputs(tmp_path, {"raw_tweets": rows})
+    return _as_deliveries(_scanned(data_dir), data_dir, tmp_path)
 
 
 def test_dump_scan_equals_plain_parsing(spark, data_dir):
@@ -86,6 +96,62 @@ def test_a_dump_updates_only_older_profiles(spark, data_dir, dump_as_deliveries)
     assert_same_rows(rows_of(users_upsert(spark, data_dir)), list(merged.values()))
 
 
+def test_numbers_in_string_fields_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "12345678901234567890.5", "-1E+400", '[0.10,{"a":2e0},"1.50"]', "7"]
+    form = '{"id": 5, "lang": "2.50 \\"", "entities": {"hashtags": [{"text": %s}]}, "geo": 1.5}'
+    lines = spark.createDataFrame([(form % number,) for number in numbers], ["line"])
+    parsed = parse_lines(lines).select("id", "lang", "entities.hashtags.text")
+    assert parsed.collect() == [(5, '2.50 "', [number]) for number in numbers]
+
+
+def test_topic_requests_are_answered_from_the_scored_dump(spark, data_dir, dump_as_deliveries):
+    def stated(name: str) -> list[dict]:
+        return stated_rows(dump_as_deliveries, name)
+
+    words, in_range, counts = map(stated, ("range_tfidf", "tweets_in_range", "topic_word_counts"))
+    censored, expected = {row["id"]: row["censored"] for row in stated("text_scores")}, []
+    for request in {row["request_id"] for row in words}:
+        own = (row for row in words if row["request_id"] == request)
+        best = sorted(own, key=lambda row: (-round(row["score"], 6), row["word"]))[:10]
+        on_topic = {row["id"] for row in counts if any(row["word"] == b["word"] for b in best)}
+        rated = [
+            (row["impact_score"], row["id"])
+            for row in in_range
+            if row["request_id"] == request and row["id"] in on_topic
+            if row["impact_score"] is not None
+        ]
+        for rank, row in enumerate(best, 1):
+            expected.append((request, "word", rank, None, row["word"], row["score"]))
+        for rank, (score, tweet) in enumerate(sorted(rated, reverse=True)[:10], 1):
+            expected.append((request, "tweet", rank, tweet, censored[tweet], score))
+    found = topic_requests_from_store(spark, data_dir)
+    assert expected
+    assert_same_rows(rows_of(found), [dict(zip(found.columns, row)) for row in expected])
+
+
+def test_delete_notices_leave_a_build_without_their_tweets(spark, data_dir, tmp_path_factory):
+    lines, records = dict(_dump_lines(data_dir)), _scanned(data_dir)
+    notices = (_object_of(lines[row["line_no"]]) for row in records if not row["malformed"])
+    named = (notice.get("delete", {}).get("status", {}).get("id") for notice in notices)
+    deleted = {tweet for tweet in named if type(tweet) is int}
+    before, after = (
+        _as_deliveries(own, data_dir, tmp_path_factory.mktemp("build"))
+        for own in (records, [row for row in records if row["id"] not in deleted])
+    )
+
+    def scores(folder: str) -> dict[tuple, dict]:
+        names, rows = ("intscore", "hscore", "abs_latest"), stated_rows(folder, "friend_table")
+        return {(row["uid"], row["cid"]): {name: row[name] for name in names} for row in rows}
+
+    passed = {(row["uid"], row["cid"], row["id"]) for row in stated_rows(before, "pair_tweets")}
+    lost, now, expected = Counter(own[:2] for own in passed if own[2] in deleted), scores(after), []
+    for pair, old in scores(before).items():
+        action = "removed" if pair not in now else "kept" if now[pair] == old else "updated"
+        outcome = {"uid": pair[0], "cid": pair[1], "action": action, "deleted_count": lost[pair]}
+        expected.append(outcome | now.get(pair, dict.fromkeys(old)))
+    assert_same_rows(rows_of(tweet_deletions_apply(spark, data_dir)), expected)
+
+
 def test_schema_profile_equals_a_recursive_walk(spark, data_dir):
     names = {dict: "object", list: "array", str: "string", int: "integer", float: "float"}
 

@@ -102,8 +102,13 @@ def pair_summaries(tweets: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame
 
 def pair_table(tweets: DataFrame, kind: str) -> DataFrame:
     """The reply pair table or the retweet pair table."""
-    summaries = pair_summaries(tweets, [kind])
-    return summaries.select(*PAIR, "count", "tweet", "ts_tw", "tweet_id", "tw_list", "ht_list")
+    return of_kind(pair_summaries(tweets, [kind]), kind)
+
+
+def of_kind(summaries: DataFrame, kind: str) -> DataFrame:
+    """One of the pair tables, out of `pair_summaries` that may hold both."""
+    own = summaries.where(F.col("kind") == kind)
+    return own.select(*PAIR, "count", "tweet", "ts_tw", "tweet_id", "tw_list", "ht_list")
 
 
 def text_pages(tweets: DataFrame, page_size: int = 100) -> DataFrame:

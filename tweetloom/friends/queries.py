@@ -9,7 +9,7 @@ from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.jobs import keyed_table
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
-from tweetloom.sources.scratch import new_folder, stash
+from tweetloom.sources.scratch import new_folder, stash, stash_measured
 from tweetloom.sources.tables import input_table, write_table
 from tweetloom.sources.word_lists import input_word_list
 
@@ -29,13 +29,13 @@ def _stored_pairs(tweets: DataFrame, kind: str) -> DataFrame:
 
 
 def _combined_pairs(tweets: DataFrame, popular: WordList) -> DataFrame:
-    replies, retweets, user_tags = together(
+    (summaries, size), user_tags = together(
         tweets.sparkSession,
-        lambda: _stored_pairs(tweets, "reply"),
-        lambda: _stored_pairs(tweets, "retweet"),
+        lambda: stash_measured(pairs.pair_summaries(tweets), "pair-tables"),
         lambda: stash(interests(tweets, popular), "interests"),
     )
-    return scores.combine_pair_tables(replies, retweets, user_tags)
+    tables = (pairs.of_kind(summaries, kind) for kind in pairs.KINDS)
+    return scores.combine_pair_tables(*tables, user_tags, size["rows"])
 
 
 def _friends(spark: SparkSession, data_dir: str) -> DataFrame:

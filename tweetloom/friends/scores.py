@@ -90,10 +90,13 @@ def score_pairs(tweets: DataFrame, popular: WordList) -> DataFrame:
     return with_hashtag_score(scored_activity(activity), user_tags, hubs)
 
 
-def combine_pair_tables(replies: DataFrame, retweets: DataFrame, user_tags: DataFrame) -> DataFrame:
+def combine_pair_tables(
+    replies: DataFrame, retweets: DataFrame, user_tags: DataFrame, pair_count: int | None = None
+) -> DataFrame:
     """One scored row per pair of either table: the friend table, short of the users' hashtags.
 
-    Scores are worked out on the ids alone, and the texts are joined to them last.
+    Scores are worked out on the ids alone, and the texts are joined to them last. Knowing the
+    `pair_count` of both tables together may save looking for hubs.
     """
 
     def side(table: DataFrame, kind: str, prefix: str) -> DataFrame:
@@ -105,13 +108,10 @@ def combine_pair_tables(replies: DataFrame, retweets: DataFrame, user_tags: Data
             F.col("ht_list").alias(f"{prefix}_htlist"),
         )
 
-    listed = replies.select(*PAIR).union(retweets.select(*PAIR))
-    combined = (
-        with_hashtag_score(listed.distinct(), user_tags, find_hubs(listed))
-        .join(side(replies, "reply", "rp"), PAIR, "left")
-        .join(side(retweets, "retweet", "rt"), PAIR, "left")
-        .fillna(0, ["reply_count", "retweet_count"])
-    )
+    sides = side(replies, "reply", "rp").unionByName(side(retweets, "retweet", "rt"), True)
+    either = (F.any_value(name, True).alias(name) for name in sides.drop(*PAIR).columns)
+    paired = sides.groupBy(*PAIR).agg(*either).fillna(0, ["reply_count", "retweet_count"])
+    combined = with_hashtag_score(paired, user_tags, find_hubs(sides, pair_count))
     return scored_activity(combined).withColumns(
         {"rp_tw": F.col("latest_reply.tweet"), "rt_tw": F.col("latest_retweet.tweet")}
     )

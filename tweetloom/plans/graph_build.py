@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tweetloom.friends import adjacency
 from tweetloom.friends.jobs import export_documents, load_contact_cells, write_friend_table
-from tweetloom.friends.pairs import pair_table
+from tweetloom.friends.pairs import of_kind, pair_summaries
 from tweetloom.friends.scores import classic_friend_table, combine_pair_tables
 from tweetloom.hashtags.usage import hashtags_by_author, interests
 from tweetloom.ingest.cleaning import flatten, keep_first
@@ -17,7 +17,7 @@ from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.jobs import bulk_load, keyed_table
 from tweetloom.operators.word_list import WordList
 from tweetloom.session import together
-from tweetloom.sources.batches import BatchTable
+from tweetloom.sources.batches import SNAPSHOTS, BatchTable, recorded_merge
 from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash
 from tweetloom.sources.tables import write_table
@@ -39,6 +39,8 @@ ALL_STAGES = tuple(stage for wave in WAVES for stage in wave)
 # later stages where a user or a pair has more than fits into one value.
 STAGES = tuple(stage for stage in ALL_STAGES if stage != "contact_cells")
 
+_PAIR_STAGES = {"reply_pairs": "reply", "retweet_pairs": "retweet"}
+
 _BATCH = "build"
 
 
@@ -53,14 +55,14 @@ class GraphBuild:
     A stage counts as finished only once its output is whole, so a build that stopped for whatever
     reason is resumed by running it again. New input needs a new folder.
 
-    Two stages read `raw`, each its own columns. If reading it means parsing JSON, `read_once`
-    has them share one pass.
+    Stages that are due together share their common work: the tweets and users tables one pass over
+    `raw`, and the two pair tables one aggregate.
     """
 
-    def __init__(self, raw: DataFrame, popular: WordList, root: str, read_once: bool = False):
+    def __init__(self, raw: DataFrame, popular: WordList, root: str):
         self._spark = raw.sparkSession
         self._kept = keep_first(raw)
-        self._read_once = read_once
+        self._summaries: DataFrame | None = None
         self._popular = popular
         self._root = root
 
@@ -72,9 +74,11 @@ class GraphBuild:
         built = []
         for wave in WAVES:
             due = [stage for stage in wave if stage in chosen and not self.is_finished(stage)]
-            if self._read_once and tuple(due) == WAVES[0]:
+            if tuple(due) == WAVES[0]:
                 self._kept = stash(self._kept.drop("line", "file_name", "position"), "kept")
-            together(self._spark, *(partial(self._build, stage) for stage in due))
+            runs = [[stage] for stage in due if stage not in _PAIR_STAGES]
+            runs.append([stage for stage in due if stage in _PAIR_STAGES])
+            together(self._spark, *(partial(self._build_all, run) for run in runs))
             built += due
         return built
 
@@ -83,11 +87,13 @@ class GraphBuild:
         return self._table(stage).find(_BATCH) is not None
 
     def folder(self, stage: str) -> str:
-        """Where the output of a finished stage lies."""
-        batch = self._table(stage).find(_BATCH)
+        """Where the output of a finished stage lies, less any tweets deleted from it since."""
+        table = self._table(stage)
+        batch = table.find(_BATCH)
         if batch is None:
             raise FileNotFoundError(f"the stage {stage} has not been built in {self._root}")
-        return batch.folder
+        is_repaired = recorded_merge(self._spark, table.path) == (SNAPSHOTS, [])
+        return (table.batches()[-1] if is_repaired else batch).folder
 
     def output(self, stage: str) -> DataFrame:
         """The rows, lines or cells of a finished stage."""
@@ -107,6 +113,11 @@ class GraphBuild:
     def _table(self, stage: str) -> BatchTable:
         return BatchTable(self._spark, f"{self._root}/{stage}")
 
+    def _build_all(self, stages: list[str]) -> None:
+        if kinds := [_PAIR_STAGES[stage] for stage in stages if stage in _PAIR_STAGES]:
+            self._summaries = stash(pair_summaries(self.output("tweets_table"), kinds), "pairs")
+        together(self._spark, *(partial(self._build, stage) for stage in stages))
+
     def _build(self, stage: str) -> None:
         log.info("building %s", stage)
         cells = keyed_table(self._spark, self._table(stage).path)
@@ -125,10 +136,8 @@ class GraphBuild:
                 write_table(flatten(self._kept), folder)
             case "users_table":
                 write_table(latest_profiles(self._kept), folder)
-            case "reply_pairs":
-                write_table(pair_table(read("tweets_table"), "reply"), folder)
-            case "retweet_pairs":
-                write_table(pair_table(read("tweets_table"), "retweet"), folder)
+            case "reply_pairs" | "retweet_pairs":
+                write_table(of_kind(self._summaries, _PAIR_STAGES[stage]), folder)
             case "user_hashtags":
                 write_table(hashtags_by_author(read("tweets_table")), folder)
             case "friend_table":

@@ -14,6 +14,7 @@ from tweetloom.ingest.dump import parse_lines
 from tweetloom.ingest.inputs import kept_tweets, raw_tweets
 from tweetloom.ingest.users import latest_profiles
 from tweetloom.plans import incremental
+from tweetloom.plans.deletions import GraphTables, deleted_id
 from tweetloom.plans.graph_build import GraphBuild, stages_until
 from tweetloom.session import together
 from tweetloom.sources.scratch import new_folder, stash
@@ -103,3 +104,19 @@ def friend_table_changes(
         lambda: score_pairs(tweets, popular),
     )
     return write_changes(old, new, new_folder(spark, "changes"))
+
+
+def tweet_deletions_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What honouring a dump's delete notices does to the friend table built from that dump.
+
+    One row per earlier pair, whose `action` is removed, updated or kept. A pair's hashtag score can
+    fall even if none of its own tweets, `deleted_count`, was deleted.
+    """
+    parsed = parse_lines(input_table(spark, data_dir, "dump_lines")).where("NOT malformed")
+    records = stash(parsed.withColumn("deletes", deleted_id(F.col("line"))).drop("line"), "records")
+    popular = input_word_list(spark, data_dir, "popular_hashtags")
+    tables = GraphTables(spark, new_folder(spark, "graph"), popular)
+    tables.build(flatten(keep_first(records)))
+    earlier = tables.friends.read()
+    tables.delete(records.select("deletes"), "notices")
+    return tables.outcome(earlier)
