@@ -1,15 +1,20 @@
 """The command line, from files to files."""
 
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import delivery, json_line, write_gzip, write_inputs
 from tests.support import assert_same_rows, column_of, rows_of
 from tweetloom.cli import main
+from tweetloom.keyed.external import dry_run
 from tweetloom.keyed.jobs import keyed_table
+from tweetloom.plans.deletions import GraphTables
 from tweetloom.plans.incremental import DailyTweets, stored_pairs, stored_users
 from tweetloom.sources.batches import BatchTable
+from tweetloom.stored import read_stored
 from tweetloom.streaming.tables import DumpIngest, KeyedLoad, LatestUsers
 
 
@@ -73,10 +78,11 @@ def test_failures_show_in_the_exit_code(run):
 
 
 @pytest.mark.parametrize(("expected_score", "exit_code"), [("3.0", 0), ("4.0", 1)])
-def test_scoring_and_validation(tmp_path, run, expected_score, exit_code):
+def test_scoring_and_validation(tmp_path, run, capsys, expected_score, exit_code):
     (tmp_path / "answers").write_text(json.dumps({"tweet_id": "1", "impactScore": expected_score}))
     assert run("score @dump @scores --stop-words @stop --banned-words @banned") == 0
-    assert run("validate @scores @answers @comparison") == exit_code
+    assert run("validate @scores @answers @comparison --spot-checks 3") == exit_code
+    assert capsys.readouterr().out.count(f"{expected_score}|\n") == 3
 
 
 def test_queries_and_streams_run_by_name(spark, tmp_path, run, capsys):
@@ -92,7 +98,63 @@ def test_queries_and_streams_run_by_name(spark, tmp_path, run, capsys):
     write_gzip(tmp_path / "lines" / "part.gz", ['"key<SEP>value"'])
     assert run("stream-load @lines @loaded") == 0
     assert KeyedLoad(spark, str(tmp_path / "loaded")).result().first().cell_value == "value"
+    assert run("read @loaded/cells --output @copy") == 0
+    assert spark.read.parquet(str(tmp_path / "copy")).first().cell_value == "value"
     assert run("merge-tweets @raw_tweets.parquet @daily") == 0
     assert DailyTweets(spark, str(tmp_path / "daily")).read().count() == 1
     assert run("list") == 0
     assert "friend_table" in capsys.readouterr().out
+
+
+def test_range_requests_are_answered_from_stored_scores(spark, tmp_path, run):
+    request = {"request_id": 1, "time_start": 0, "time_end": 2**40, "uid_start": 1, "uid_end": 1}
+    write_inputs(tmp_path, {"range_requests": [request]})
+    assert run("score @dump @scores --stop-words @stop --banned-words @banned --with-authors") == 0
+    for wanted, column, expected in (
+        ("words", "word", {"cat", "hello"}),
+        ("tweets", "censored", {"the c*t", "hello"}),
+        ("topics", "item", {"cat", "the c*t", "hello"}),
+    ):
+        assert run(f"ranges {wanted} @scores @range_requests.parquet @{wanted}") == 0
+        assert set(column_of(spark.read.parquet(str(tmp_path / wanted)).select(column))) == expected
+
+
+def test_a_load_succeeds_only_if_the_store_takes_it(tmp_path, run, monkeypatch):
+    def refuse(table_name: str):
+        raise ConnectionError(table_name)
+
+    monkeypatch.setitem(sys.modules, "stores", SimpleNamespace(taking=dry_run(), refusing=refuse))
+    write_gzip(tmp_path / "lines" / "part.gz", ['"key<SEP>value"', "broken"])
+    assert run("send @lines/*.gz ft @rejects --client stores:refusing") == 1
+    assert run("send @lines/*.gz ft @rejects --client stores:taking") == 0
+
+
+def test_deletions_are_finished_after_a_stop(spark, tmp_path, run, monkeypatch):
+    def stop(*_):
+        raise ValueError("stopped")
+
+    # The notice is made up for the test.
+    write_gzip(tmp_path / "notices" / "part.gz", ['{"delete": {"status": {"id": 1}}}'])
+    stages = "tweets_table,reply_pairs,retweet_pairs,user_hashtags,friend_table"
+    assert run(f"build @dump @graph --popular @popular --stages {stages}") == 0
+    with monkeypatch.context() as patch:
+        patch.setattr(GraphTables, "_friends", stop)
+        assert run("delete @notices @graph --popular @popular --name first") == 1
+    assert run("delete @notices @graph --popular @popular --name second") == 0
+    tables = (read_stored(spark, f"{tmp_path}/graph/{stage}") for stage in stages.split(","))
+    assert list(map(column_of, tables)) == [[2], [], ["b"], ["b"], ["b"]]
+
+
+@pytest.mark.parametrize(
+    ("line", "kept"),
+    [
+        ("topics @dump @out --stop-words @stop", "leading_words"),
+        ("audiences @tweets @out --popular @popular", "leading_tags"),
+        ("recommend @tweets @out --popular @popular --cut 2030-01-01", "report"),
+        ("forecast-returns @tweets @out --cut 2030-01-01", "report"),
+        ("forecast-retweets @dump @out", "report"),
+    ],
+)
+def test_models_outlast_their_command(tmp_path, run, line, kept):
+    assert run("tweets @dump @tweets") == run(line) == 0
+    assert all((tmp_path / "out" / name / "_SUCCESS").exists() for name in ("result", kept))

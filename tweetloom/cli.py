@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from tweetloom.catalog import all_queries
 from tweetloom.commands import COMMANDS
@@ -65,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         succeeded = command(spark, **arguments) is not False
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
+    except (PySparkException, FileExistsError, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         succeeded = False
     finally:

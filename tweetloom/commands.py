@@ -4,9 +4,10 @@ A function's parameters after the session are its command's arguments, and its k
 parameters are the options. It returns False to report a failure that is no error.
 """
 
+from pkgutil import resolve_name
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tweetloom.catalog import all_queries
 from tweetloom.friends import adjacency, scores
@@ -18,16 +19,20 @@ from tweetloom.ingest.cleaning import Rules, flatten, keep_first
 from tweetloom.ingest.jobs import ingest_dump, read_deliveries
 from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.cells import SEPARATOR, Layout
-from tweetloom.keyed.jobs import bulk_load, keyed_table
+from tweetloom.keyed.jobs import bulk_load, keyed_table, send_load
+from tweetloom.models import commands as models
 from tweetloom.plans import incremental
+from tweetloom.plans.deletions import GraphTables, deleted_id
 from tweetloom.plans.graph_build import STAGES, GraphBuild
-from tweetloom.schemas import INPUT_TABLES
 from tweetloom.sources.lines import watch_lines
 from tweetloom.sources.scratch import stash
-from tweetloom.sources.tables import write_table
+from tweetloom.sources.tables import TRIGGER_BYTES, watch_deliveries, write_table
 from tweetloom.sources.word_lists import read_word_list
+from tweetloom.stored import read_stored
 from tweetloom.streaming import event_time, tables
 from tweetloom.text import jobs as text_jobs
+from tweetloom.text.ranges import leading_tweets, summed_tfidf, topic_answers, with_stored_tally
+from tweetloom.text.validation import read_answers, spot_check
 
 Format = Literal["json", "parquet"]
 
@@ -163,6 +168,21 @@ def load(
     bulk_load(source, keyed_table(spark, table), quarantine, layout, name)
 
 
+def send(
+    spark: SparkSession,
+    source: str,
+    table_name: str,
+    quarantine: str,
+    *,
+    client: str,
+    separator: str = SEPARATOR,
+    header: str = "uid,data",
+) -> None:
+    """Load delimited files into an external store, whose tables a `module:function` opens."""
+    layout = Layout(separator, tuple(header.split(",")))
+    send_load(spark, source, resolve_name(client), table_name, quarantine, layout)
+
+
 def cells(spark: SparkSession, tweets_table: str, table: str, *, popular: str) -> None:
     """Load a tweets table's contacts into a keyed table as small cells instead of documents."""
     excluded = read_word_list(spark, popular, "popular_hashtags")
@@ -182,7 +202,7 @@ def build(
     """Run or resume the whole graph build, from raw tweets to the keyed table."""
     raw = read_deliveries(spark, source, source_format)
     excluded = read_word_list(spark, popular, "popular_hashtags")
-    graph = GraphBuild(raw, excluded, output, read_once=source_format == "json")
+    graph = GraphBuild(raw, excluded, output)
     graph.run(stages.split(","))
     graph.row_counts().show(truncate=False)
 
@@ -206,6 +226,13 @@ def merge_pairs(spark: SparkSession, new_tweets: str, table: str, *, name: str)
     incremental.merge_pairs(stored, spark.read.parquet(new_tweets), name)
 
 
+def delete(spark: SparkSession, source: str, graph: str, *, popular: str, name: str) -> None:
+    """Apply a named dump's delete notices to a build's tweets, pair, hashtag and friend tables."""
+    records = read_deliveries(spark, source, "json").where("NOT malformed")
+    stored = GraphTables(spark, graph, read_word_list(spark, popular, "popular_hashtags"))
+    stored.delete(records.select(deleted_id(records["line"])), name)
+
+
 def popular_list(
     spark: SparkSession,
     tweets_table: str,
@@ -230,6 +257,7 @@ def score(
     banned_words: str,
     source_format: Format = "json",
     fixed: bool = False,
+    with_authors: bool = False,
     overwrite: bool = False,
 ) -> None:
     """Write the censored text, impact score and topic words of every English tweet."""
@@ -240,27 +268,73 @@ def score(
         output,
         fixed,
         overwrite,
+        with_authors,
     )
 
 
+def ranges(
+    spark: SparkSession,
+    wanted: Literal["topics", "words", "tweets"],
+    score_table: str,
+    requests: str,
+    output: str,
+    *,
+    overwrite: bool = False,
+) -> None:
+    """Answer a table of range requests from the table that `score --with-authors` has stored."""
+    scored, asked = spark.read.parquet(score_table), spark.read.parquet(requests)
+    match wanted:
+        case "topics":
+            answers = topic_answers(scored, asked)
+        case "words":
+            answers = summed_tfidf(with_stored_tally(scored), asked)
+        case "tweets":
+            answers = leading_tweets(scored, asked, "censored")
+    write_table(answers, output, overwrite)
+
+
 def validate(
-    spark: SparkSession, score_table: str, answers: str, output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    score_table: str,
+    answers: str,
+    output: str,
+    *,
+    spot_checks: int = 0,
+    overwrite: bool = False,
 ) -> bool:
-    """Compare a score table with expected answers, and fail unless all of them are met."""
+    """Fail unless a score table meets all expected answers; show some of them drawn at random."""
     _, verdict = text_jobs.validate(spark, score_table, answers, output, overwrite)
+    if spot_checks:
+        scored, expected = spark.read.parquet(score_table), read_answers(spark, answers)
+        spot_check(scored, expected, spot_checks).orderBy("draw_no").show(spot_checks)
     return verdict.passed
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = TRIGGER_BYTES,
+    forget_ids_after: str | None = None,
 ) -> None:
     """Append the tweets of JSON-lines files as they land in a folder."""
-    tables.DumpIngest(spark, output).start(watch_lines(spark, source), every).awaitTermination()
+    job, lines = tables.DumpIngest(spark, output), watch_lines(spark, source, max_bytes=batch_bytes)
+    job.start(lines, every, forget_ids_after=forget_ids_after).awaitTermination()
 
 
-def stream_load(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> None:
+def stream_load(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = TRIGGER_BYTES,
+) -> None:
     """Upsert delimited files into a keyed table as they land in a folder."""
-    tables.KeyedLoad(spark, output).start(watch_lines(spark, source), every).awaitTermination()
+    lines = watch_lines(spark, source, max_bytes=batch_bytes)
+    tables.KeyedLoad(spark, output).start(lines, every).awaitTermination()
 
 
 def stream(
@@ -270,10 +344,13 @@ def stream(
     output: str,
     *,
     every: str | None = None,
+    batch_bytes: int = TRIGGER_BYTES,
+    forget_ids_after: str | None = None,
 ) -> None:
     """Keep a table current as Parquet files of raw deliveries land in a folder."""
-    deliveries = spark.readStream.schema(INPUT_TABLES["raw_tweets"]).parquet(source)
-    _TWEET_STREAMS[table](spark, output).start(deliveries, every).awaitTermination()
+    job = _TWEET_STREAMS[table](spark, output)
+    deliveries = watch_deliveries(spark, source, batch_bytes)
+    job.start(deliveries, every, forget_ids_after=forget_ids_after).awaitTermination()
 
 
 def stream_scores(
@@ -284,12 +361,22 @@ def stream_scores(
     stop_words: str,
     banned_words: str,
     every: str | None = None,
+    batch_bytes: int = TRIGGER_BYTES,
+    forget_ids_after: str | None = None,
 ) -> None:
     """Score English tweets as Parquet files of raw deliveries land in a folder."""
     stop = read_word_list(spark, stop_words, "stop_words")
     banned = read_word_list(spark, banned_words, "banned_words")
-    deliveries = spark.readStream.schema(INPUT_TABLES["raw_tweets"]).parquet(source)
-    tables.TextScores(spark, output, stop, banned).start(deliveries, every).awaitTermination()
+    job = tables.TextScores(spark, output, stop, banned)
+    deliveries = watch_deliveries(spark, source, batch_bytes)
+    job.start(deliveries, every, forget_ids_after=forget_ids_after).awaitTermination()
+
+
+def read(
+    spark: SparkSession, table: str, *, output: str | None = None, overwrite: bool = False
+) -> None:
+    """Copy any stored table, such as a stream's, to plain Parquet, or show its first rows."""
+    _store_or_show(read_stored(spark, table), output, overwrite)
 
 
 def query(
@@ -304,7 +391,10 @@ def query(
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"there is no query {name}; `list` shows them all")
-    result = queries[name](spark, data_dir)
+    _store_or_show(queries[name](spark, data_dir), output, overwrite)
+
+
+def _store_or_show(result: DataFrame, output: str | None, overwrite: bool) -> None:
     if output:
         write_table(result, output, overwrite)
     else:
@@ -323,16 +413,21 @@ COMMANDS = (
     documents,
     export,
     load,
+    send,
     cells,
     merge_tweets,
     merge_users,
     merge_pairs,
+    delete,
     popular_list,
     score,
+    ranges,
     validate,
+    *models.COMMANDS,
     stream_ingest,
     stream_load,
     stream_scores,
     stream,
+    read,
     query,
 )
