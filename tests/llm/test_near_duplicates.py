@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, stated_rows, with_clashes
-from tests.support import assert_same_rows, rows_of
-from tweetloom.llm import minhash, queries
+from tests.support import assert_same_rows, counted_calls, rows_of
+from tweetloom.llm import minhash, near_duplicates, queries
 from tweetloom.llm.components import name_components
 from tweetloom.llm.linking import link_within_groups
 from tweetloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -112,3 +112,13 @@ def test_collisions_are_binomial_in_the_similarity():
     assert collisions.mean() == pytest.approx(minhash.COORDINATES * 0.8, abs=0.5)
     assert collisions.var() == pytest.approx(minhash.COORDINATES * 0.8 * 0.2, rel=0.15)
     assert collisions.min() >= minhash.min_collisions(0.8, 1e-6)
+
+
+def test_a_crowd_of_almost_similar_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    regrouped = counted_calls(monkeypatch, near_duplicates, "_by_rare_shingles")
+    chance = random.Random(4)
+    texts = [prose(7, 200)] + [_changed(prose(7, 200), 7, chance) for _ in range(300)]
+    documents = frame(spark, enumerate(map(" ".join, texts)))
+    found = near_duplicate_groups(documents, block_documents=50).collect()
+    assert sorted(found) == _by_all_pairs(texts)
+    assert regrouped[0] < 300 * 40

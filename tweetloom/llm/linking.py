@@ -29,12 +29,19 @@ _TILES_PER_BATCH = 256
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_size: int
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_size: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (a, b) that connect any two similar nodes of a group, directly or through others.
 
     `members` is a stored table of (group, node, typicality, size), and `payloads` of (node,
     payload). A block's members have sizes that add up to about `block_size`.
+
+    `regroup` can spare the strays most of their tests. From the (group, node, strays, payload) of
+    all groups with strays, it makes `members` that put each stray with all that are similar to it.
     """
     groups, figures = stash_measured(
         _distinct_groups(members, block_size), "groups", most=F.max("count")
@@ -63,6 +70,10 @@ def link_within_groups(
     unsettled = with_group(settled, groups.join(counted, "group").withColumn("bands", bands))
     rooted = unsettled.distinct().withColumn("root", F.col("merged"))
     loaded = stash(rooted.join(payloads, "node"), "unsettled")
+    if regroup:
+        regrouped = stash(regroup(loaded), "regrouped")
+        return links.union(link_within_groups(regrouped, payloads, matcher, block_size)).distinct()
+
     seeking = loaded.where("strays").withColumn("block", every_salt(blocks))
     sought = loaded.withColumn("band", every_salt(F.col("bands")))
     tiled = seeking.withColumns(

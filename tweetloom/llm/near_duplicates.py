@@ -108,14 +108,15 @@ def _groups(
         block_documents,
     )
     clustered = name_components(matches).join(prefixes, "node").join(sets, "node")
-    size = 1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT
-    columns = F.col("name").alias("group"), "node", "row", "typicality", size.alias("size")
+    columns = F.col("name").alias("group"), "node", "row", "typicality", _block_share()
     suspects = stash(clustered.select(*columns), "suspects")
+    exactly = Fraction(similarity).limit_denominator(10**6)
     links = link_within_groups(
         suspects,
         _full_sets(texts, suspects, width),
-        partial(minhash.overlapping, similarity=Fraction(similarity).limit_denominator(10**6)),
+        partial(minhash.overlapping, similarity=exactly),
         block_documents,
+        partial(_by_rare_shingles, similarity=exactly),
     )
 
     linked = name_components(links).join(suspects.select("node", "row"), "node")
@@ -147,26 +148,62 @@ def _sketch(width: int) -> Callable[..., Column]:
     return text_function(lambda: sketch, fields, _SLICE_BYTES)
 
 
-def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
-    """(node, prefix, typicality) for the nodes that collide with anything often enough.
+def _shared_lists(postings: DataFrame) -> DataFrame:
+    """For each node of (node, list, ...): the `lists` that it shares, shortest first.
 
-    The prefix is a node's shared lists without the `needed` - 1 longest.
+    Its `typicality` is their summed length. Further columns must be the same for all of a node.
     """
-    postings = sets.select("node", F.explode("signature").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
     shared, figures = stash_measured(lengths.where("length > 1"), "lists", most=F.max("length"))
     hot = hot_keys(shared, "list", count=F.sum("length"), at_most=figures["most"] or 0)
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list")))["list"]
     return (
         salted_join(postings, shared, "list", spread=["node"], hot=hot)
-        .groupBy("node")
+        .groupBy(*postings.drop("list").columns)
         .agg(shortest_first.alias("lists"), F.sum("length").alias("typicality"))
-        .where(F.size("lists") >= needed)
-        .withColumn("prefix", F.slice("lists", 1, F.size("lists") - needed + 1))
-        .drop("lists")
     )
 
 
+def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
+    """(node, typicality, prefix): the shared lists but the `needed` - 1 longest, if any remain."""
+    nodes = _shared_lists(sets.select("node", F.explode("signature").alias("list")))
+    length = F.size("lists") - needed + 1
+    return nodes.where(length > 0).withColumn("prefix", F.slice("lists", 1, length)).drop("lists")
+
+
+def _block_share() -> Column:
+    return (1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("size")
+
+
+def _by_rare_shingles(unsettled: DataFrame, similarity: Fraction) -> DataFrame:
+    """Break large clusters up into a group per shingle that a stray could share first with another.
+
+    Rarest first, two sets have no more in common than either has left from their first common
+    shingle on. That rules out nearly all shingles that a crowd of almost-similar texts shares.
+    """
+    exploded = unsettled.select("*", F.size("payload").alias("n_shingles"), F.explode("payload"))
+    facts = "node", "strays", "n_shingles"
+    nodes = _shared_lists(exploded.select(*facts, F.xxhash64("group", "col").alias("list")))
+    commonest_first = F.posexplode(F.reverse("lists")).alias("place", "group")
+    ranked = nodes.select(*facts, "typicality", commonest_first)
+    left = ranked.withColumn("left", F.col("place").cast("bigint") + 1)
+
+    def suffices(common: Column, union: Column) -> Column:
+        return common * similarity.denominator >= union.cast("bigint") * similarity.numerator
+
+    def could_match(other: Column) -> Column:
+        common = F.least("left", other["left"])
+        union = F.col("n_shingles") + other["n_shingles"] - common
+        return (F.col("strays") | other["strays"]) & suffices(common, union)
+
+    early = stash(left.where(suffices(F.col("left"), F.col("n_shingles"))), "rare-shingles")
+    kinds = early.groupBy("group", "strays", "n_shingles").agg(F.max("left").alias("left"))
+    offers = kinds.groupBy("group").agg(F.collect_list(F.struct(kinds.columns[1:])).alias("offers"))
+    offered = salted_join(early, offers, "group", spread=["node"])
+    hopeful = offered.where(F.exists("offers", could_match))
+    return hopeful.select("group", "node", "typicality", _block_share())
+
+
 def _full_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     def shingle(own: pa.Array) -> pa.Array:
         shingles, offsets = minhash.shingle_sets(own, width)
