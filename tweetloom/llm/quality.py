@@ -151,8 +151,8 @@ def _features(words: Words, matters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for terms in _terms(words):
         counted = np.flatnonzero((matters[terms] & (terms != _ECHO))[ids])
         uses.append(text_of[counted] << _TERM_BITS | terms[ids[counted]])
-    # A repeated word may have a run of symbols behind it, so look two places back.
-    echoes = (ids[2:] == ids[:-2]) & (text_of[2:] == text_of[:-2])
+    # A repeated word may have a run of symbols behind it, so look up to two places back.
+    echoes = ((ids[2:] == ids[1:-1]) | (ids[2:] == ids[:-2])) & (text_of[2:] == text_of[:-2])
     uses.append(text_of[2:][echoes] << _TERM_BITS | _ECHO)
 
     used, counts = np.unique(np.concatenate(uses), return_counts=True)
