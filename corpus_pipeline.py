@@ -1,5 +1,9 @@
-"""From raw documents to a training mix, in five stages that each work on what the last one kept."""
+"""From raw documents to a training mix, in five stages that each work on what the last one kept.
 
+Run it as `spark-submit corpus_pipeline.py <folder with the tables> <output>`.
+"""
+
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +15,18 @@ from tweetloom.llm.mixing import cyclic_weights, mix_sources, repeat_documents,
 from tweetloom.llm.near_duplicates import drop_near_duplicates
 from tweetloom.llm.quality import GOOD, fit_quality, grade_documents, graded_ratings
 from tweetloom.llm.tables import corpus_table
-from tweetloom.sources.scratch import stash
+from tweetloom.session import get_session
+from tweetloom.sources.scratch import clear_scratch, stash
+from tweetloom.sources.tables import write_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are more likely good than poor or toxic, as learned from `labels`.
 
-    Null and blank texts go. If no document has a usable label, all others stay.
+    Null and blank texts go. If no row of `documents` has a usable label, all others stay.
     """
-    model = fit_quality(docs, graded_ratings(corpus_table(spark, sf_dir, "labels")))
+    ratings = graded_ratings(corpus_table(spark, sf_dir, "labels"))
+    model = fit_quality(corpus_table(spark, sf_dir, "documents"), ratings)
     return _refined(docs, lambda own: grade_documents(own, model, GOOD).where("selected"))
 
 
@@ -83,3 +90,16 @@ def _refined(docs: DataFrame, refine: Callable[[DataFrame], DataFrame]) -> DataF
     refined = refine(docs.select("doc_id", "text", "source", others))
     restored = F.col("others").withField("text", F.col("text"))
     return refined.select(restored.alias("row")).select("row.*")
+
+
+def main(data_dir: str, output: str) -> None:
+    """Store the mix at `output`, and remove the intermediate tables."""
+    spark = get_session()
+    try:
+        write_table(run(spark, data_dir), output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])
