@@ -32,16 +32,12 @@ def remove_boilerplate(
     has no lines; a text that is all boilerplate becomes empty. `doc_id` may be null or repeated.
     A sketch has 2 ** `sketch_bits` registers.
     """
-    found = documents.select(
-        _identity().alias("document"), F.concat(site).alias("site"), F.posexplode(_lines())
-    )
+    site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
+    found = documents.select(_identity().alias("document"), site_hash, F.posexplode(_lines()))
     content = F.btrim("col", F.lit(" \t\r"))
     lines = stash(
         found.where(content != "").select(
-            "document",
-            F.when(F.isnotnull("site"), F.xxhash64("site")).alias("site"),
-            F.col("pos").alias("line_no"),
-            F.xxhash64(content).alias("line"),
+            "document", "site", F.col("pos").alias("line_no"), F.xxhash64(content).alias("line")
         ),
         "lines",
     )
