@@ -27,11 +27,15 @@ from tweetloom.llm.components import name_components
 from tweetloom.llm.linking import link_within_groups
 from tweetloom.operators.ordering import first_per_key
 from tweetloom.operators.skew import hot_keys, salted_join
+from tweetloom.session import settings
 from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash, stash_measured
 
 _SLICE_BYTES = 1 << 20
 
+# Every step ends in a stored table, after which its shuffle files only take up disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # In a block of full sets, so many shingles weigh as much as one document.
 _SHINGLES_PER_DOCUMENT = 500
 
@@ -54,7 +58,8 @@ def near_duplicate_groups(
     that repeat an id are each judged by their own text. A row without an id is linked like others
     and is kept only if its whole group has none. A task holds about twice `block_documents`.
     """
-    groups = _groups(documents, similarity, width, miss_rate, block_documents)
+    with settings(documents.sparkSession, _FREE_SHUFFLES):
+        groups = _groups(documents, similarity, width, miss_rate, block_documents)
     own, least = F.col("row.doc_id"), F.col("keeper.doc_id")
     return groups.select(
         own, "n_shingles", least.alias("component_id"), own.eqNullSafe(least).alias("kept")
@@ -69,18 +74,21 @@ def drop_near_duplicates(
     block_documents: int = 1000,
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: one with the least id."""
-    groups = _groups(documents, similarity, width, miss_rate, block_documents)
+    with settings(documents.sparkSession, _FREE_SHUFFLES):
+        groups = _groups(documents, similarity, width, miss_rate, block_documents)
     row = unique_name("row")
     keepers = groups.where(F.col("row") == F.col("keeper")).select(F.col("row").alias(row))
     # Of rows that are equal in id and text, the other columns decide.
     rest = F.to_json(F.struct("*").dropFields("text"))
-    single = first_per_key(documents.withColumn(row, _identity()), [row], [rest])
+    single = first_per_key(documents.withColumn(row, _identity(documents)), [row], [rest])
     return single.join(keepers, row, "semi").drop(row)
 
 
-def _identity() -> Column:
+def _identity(documents: DataFrame) -> Column:
     """Tells apart rows that differ in id or text, and sorts by id with null last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    # Unless it has the very type that Parquet gives back, a join on it shuffles the texts again.
+    return row.cast(documents.select(row).schema.toNullable()[0].dataType)
 
 
 def _groups(
@@ -88,7 +96,7 @@ def _groups(
 ) -> DataFrame:
     """(row, n_shingles, keeper), where both rows are given by their `_identity`."""
     needed = minhash.min_collisions(similarity, miss_rate)
-    texts = documents.select(_identity().alias("row"), "text")
+    texts = documents.select(_identity(documents).alias("row"), "text")
     sketches = stash(with_fields(texts, _sketch(width)("text")).drop("text"), "sketches")
     distinct = sketches.where("n_shingles > 0").groupBy("fingerprint")
     sets = stash(
