@@ -58,8 +58,7 @@ def near_duplicate_groups(
     that repeat an id are each judged by their own text. A row without an id is linked like others
     and is kept only if its whole group has none. A task holds about twice `block_documents`.
     """
-    with settings(documents.sparkSession, _FREE_SHUFFLES):
-        groups = _groups(documents, similarity, width, miss_rate, block_documents)
+    groups = _groups(documents, similarity, width, miss_rate, block_documents)
     own, least = F.col("row.doc_id"), F.col("keeper.doc_id")
     return groups.select(
         own, "n_shingles", least.alias("component_id"), own.eqNullSafe(least).alias("kept")
@@ -74,8 +73,7 @@ def drop_near_duplicates(
     block_documents: int = 1000,
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: one with the least id."""
-    with settings(documents.sparkSession, _FREE_SHUFFLES):
-        groups = _groups(documents, similarity, width, miss_rate, block_documents)
+    groups = _groups(documents, similarity, width, miss_rate, block_documents)
     row = unique_name("row")
     keepers = groups.where(F.col("row") == F.col("keeper")).select(F.col("row").alias(row))
     # Of rows that are equal in id and text, the other columns decide.
@@ -97,47 +95,20 @@ def _groups(
     """(row, n_shingles, keeper), where both rows are given by their `_identity`."""
     needed = minhash.min_collisions(similarity, miss_rate)
     texts = documents.select(_identity(documents).alias("row"), "text")
-    sketches = stash(with_fields(texts, _sketch(width)("text")).drop("text"), "sketches")
-    distinct = sketches.where("n_shingles > 0").groupBy("fingerprint")
-    sets = stash(
-        distinct.agg(
-            F.min("row").alias("row"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "signature", "digest")),
-        ).withColumn("node", F.monotonically_increasing_id()),
-        "sets",
-    )
-
-    prefixes = stash(_prefixes(sets, needed), "prefixes")
-    matches = link_within_groups(
-        prefixes.withColumn("group", F.explode("prefix")).withColumn("size", F.lit(1)),
-        sets.select("node", F.col("digest").alias("payload")),
-        partial(minhash.colliding, needed=needed),
-        block_documents,
-    )
-    clustered = name_components(matches).join(prefixes, "node").join(sets, "node")
-    columns = F.col("name").alias("group"), "node", "row", "typicality", _block_share()
-    suspects = stash(clustered.select(*columns), "suspects")
     exactly = Fraction(similarity).limit_denominator(10**6)
-    links = link_within_groups(
-        suspects,
-        _full_sets(texts, suspects, width),
-        partial(minhash.overlapping, similarity=exactly),
-        block_documents,
-        partial(_by_rare_shingles, similarity=exactly),
-    )
-
-    linked = name_components(links).join(suspects.select("node", "row"), "node")
-    least = linked.groupBy("name").agg(F.min("row").alias("keeper"))
-    keepers = salted_join(linked.drop("row"), least, "name", spread=["node"])
-    grouped = sets.join(keepers, "node", "left").where("copies > 1 OR keeper IS NOT NULL")
-    return salted_join(
-        sketches,
-        grouped.select("fingerprint", F.coalesce("keeper", "row").alias("keeper")),
-        "fingerprint",
-        "left",
-        spread=["row"],
-    ).select("row", "n_shingles", F.coalesce("keeper", "row").alias("keeper"))
+    with settings(documents.sparkSession, _FREE_SHUFFLES):
+        sketches = stash(with_fields(texts, _sketch(width)("text")).drop("text"), "sketches")
+        sets = stash(_distinct_sets(sketches), "sets")
+        suspects = stash(_clusters(sets, needed, block_documents), "suspects")
+        links = link_within_groups(
+            suspects,
+            stash(_full_sets(texts, suspects, width), "full-sets"),
+            partial(minhash.overlapping, similarity=exactly),
+            block_documents,
+            partial(_by_rare_shingles, similarity=exactly),
+        )
+        linked = name_components(links).join(suspects.select("node", "row"), "node")
+        return _with_keepers(sketches, sets, linked)
 
 
 def _sketch(width: int) -> Callable[..., Column]:
@@ -156,6 +127,36 @@ def _sketch(width: int) -> Callable[..., Column]:
     return text_function(lambda: sketch, fields, _SLICE_BYTES)
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """A numbered `node` for each distinct shingle set, with its least `row` and its `copies`."""
+    distinct = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    return distinct.agg(
+        F.min("row").alias("row"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "signature", "digest")),
+    ).withColumn("node", F.monotonically_increasing_id())
+
+
+def _clusters(sets: DataFrame, needed: int, block_documents: int) -> DataFrame:
+    """The nodes with `needed` collisions with another, in one `group` with all that those reach."""
+    prefixes = stash(_prefixes(sets, needed), "prefixes")
+    matches = link_within_groups(
+        prefixes.withColumn("group", F.explode("prefix")).withColumn("size", F.lit(1)),
+        sets.select("node", F.col("digest").alias("payload")),
+        partial(minhash.colliding, needed=needed),
+        block_documents,
+    )
+    clustered = name_components(matches).toDF("node", "group").join(prefixes, "node")
+    return clustered.join(sets, "node").select("group", "node", "row", "typicality", _block_share())
+
+
+def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
+    """(node, typicality, prefix): the shared lists but the `needed` - 1 longest, if any remain."""
+    nodes = _shared_lists(sets.select("node", F.explode("signature").alias("list")))
+    length = F.size("lists") - needed + 1
+    return nodes.where(length > 0).withColumn("prefix", F.slice("lists", 1, length)).drop("lists")
+
+
 def _shared_lists(postings: DataFrame) -> DataFrame:
     """For each node of (node, list, ...): the `lists` that it shares, shortest first.
 
@@ -172,17 +173,20 @@ def _shared_lists(postings: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
-    """(node, typicality, prefix): the shared lists but the `needed` - 1 longest, if any remain."""
-    nodes = _shared_lists(sets.select("node", F.explode("signature").alias("list")))
-    length = F.size("lists") - needed + 1
-    return nodes.where(length > 0).withColumn("prefix", F.slice("lists", 1, length)).drop("lists")
-
-
 def _block_share() -> Column:
     return (1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("size")
 
 
+def _full_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    def shingle(own: pa.Array) -> pa.Array:
+        shingles, offsets = minhash.shingle_sets(own, width)
+        return as_lists(shingles.view(np.int64), offsets)
+
+    found = first_per_key(texts, ["row"], ["row"]).join(suspects, "row")
+    payload = text_function(lambda: shingle, "array<bigint>")("text").alias("payload")
+    return found.select("node", payload)
+
+
 def _by_rare_shingles(unsettled: DataFrame, similarity: Fraction) -> DataFrame:
     """Break large clusters up into a group per shingle that a stray could share first with another.
 
@@ -212,11 +216,14 @@ def _by_rare_shingles(unsettled: DataFrame, similarity: Fraction) -> DataFrame:
     return hopeful.select("group", "node", "typicality", _block_share())
 
 
-def _full_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    def shingle(own: pa.Array) -> pa.Array:
-        shingles, offsets = minhash.shingle_sets(own, width)
-        return as_lists(shingles.view(np.int64), offsets)
-
-    found = first_per_key(texts, ["row"], ["row"]).join(suspects, "row")
-    payload = text_function(lambda: shingle, "array<bigint>")("text").alias("payload")
-    return stash(found.select("node", payload), "full-sets")
+def _with_keepers(sketches: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    least = linked.groupBy("name").agg(F.min("row").alias("keeper"))
+    keepers = salted_join(linked.drop("row"), least, "name", spread=["node"])
+    grouped = sets.join(keepers, "node", "left").where("copies > 1 OR keeper IS NOT NULL")
+    return salted_join(
+        sketches,
+        grouped.select("fingerprint", F.coalesce("keeper", "row").alias("keeper")),
+        "fingerprint",
+        "left",
+        spread=["row"],
+    ).select("row", "n_shingles", F.coalesce("keeper", "row").alias("keeper"))
