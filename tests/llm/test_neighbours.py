@@ -27,7 +27,7 @@ def _recall(vectors: np.ndarray, found: list) -> float:
     return hits / (20 * len(asked))
 
 
-@pytest.mark.parametrize("radius", [0, 19, 20, 47, 120, hamming.BITS])
+@pytest.mark.parametrize("radius", [0, 19, 20, 31, 32, 47, 120, hamming.BITS])
 def test_probing_retrieves_exactly_the_codes_within_a_radius(radius):
     chance = np.random.default_rng(radius)
     signs = chance.random((3000, hamming.BITS)) - np.linspace(0, 1, 3000)[:, None] ** 2

@@ -7,14 +7,16 @@ bits, then by the pigeonhole principle some substring of them differs in at most
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 
-from tweetloom.llm.columnar import offsets_of, ranges
+# Each byte of a code is a substring.
+SUBSTRINGS = 32
+BITS = 8 * SUBSTRINGS
 
-SUBSTRINGS = 20
-SUBSTRING_BITS = 14
-BITS = SUBSTRINGS * SUBSTRING_BITS
+# The codes of one batch of a search are at most so many bits apart in their distance.
+_BAND = 8
 
 _TOLERANCE = 1e-3
 
@@ -33,9 +35,8 @@ def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """Each vector's code, as a line of `SUBSTRINGS` numbers."""
-    signs = (vectors @ rotation > 0).reshape(-1, SUBSTRINGS, SUBSTRING_BITS)
-    return (signs << np.arange(SUBSTRING_BITS, dtype=np.uint16)).sum(axis=2, dtype=np.uint16)
+    """Each vector's code, as a line of `SUBSTRINGS` bytes."""
+    return np.packbits(vectors @ rotation > 0, axis=1)
 
 
 def radius_for(cosine: float, margin: float) -> int:
@@ -47,33 +48,44 @@ def radius_for(cosine: float, margin: float) -> int:
 
 
 class MultiIndex:
-    """One table per substring, from its value to the codes that have it."""
+    """One table per substring, from its value to a bitmap of the codes that have it."""
 
     def __init__(self, codes: np.ndarray):
         self._words = np.ascontiguousarray(codes).view(np.uint64).T.copy()
-        self._tables = np.arange(SUBSTRINGS) << SUBSTRING_BITS
-        buckets = (codes + self._tables).ravel()
-        self._rows = np.argsort(buckets) // SUBSTRINGS
-        self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts = offsets_of(self._sizes)
-        weights = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
-        self._flips = [np.flatnonzero(weights == count) for count in range(SUBSTRING_BITS + 1)]
+        self._tables, rows = np.arange(SUBSTRINGS), np.arange(len(codes))[:, None]
+        buckets = np.zeros((SUBSTRINGS, 256, len(codes) // 8 + 1), np.uint8)
+        np.bitwise_or.at(buckets, (self._tables, codes, rows // 8), np.uint8(128 >> rows % 8))
+        self._unions = [buckets]
 
     def within(self, code: np.ndarray, radius: Callable[[], int]) -> Iterator[np.ndarray]:
-        """Every row whose code is within the radius, once, in batches that start with the near.
+        """Every row whose code is within the radius, once, in batches from near to far.
 
         The radius is asked for before each batch, and may shrink on the way.
         """
-        seen = np.zeros(self._words.shape[1], bool)
-        for flipped, masks in enumerate(self._flips):
-            # A code not met so far differs in `flipped` bits or more in every substring. If the
-            # next `tables` miss it too, it differs in one bit more than the radius allows.
-            tables = (limit := radius()) - flipped * SUBSTRINGS + 1
-            if tables <= 0:
+        waiting = np.full(self._words.shape[1], BITS + 1, np.uint16)
+        met = np.uint8(0)
+        for flipped in range(BITS // SUBSTRINGS + 1):
+            if flipped * SUBSTRINGS > radius():
                 return
-            buckets = ((code + self._tables)[:tables, None] ^ masks).ravel()
-            before = seen.copy()
-            seen[self._rows[ranges(self._starts[buckets], self._sizes[buckets])]] = True
-            rows = np.flatnonzero(seen != before)
+            before, met = met, self._probe(code, flipped)
+            rows = np.flatnonzero(np.unpackbits(met ^ before).view(bool))
             differing = self._words.take(rows, axis=1) ^ code.view(np.uint64)[:, None]
-            yield rows[np.bitwise_count(differing).sum(axis=0, dtype=np.uint16) <= limit]
+            waiting[rows] = np.bitwise_count(differing).sum(axis=0, dtype=np.uint16)
+
+            # A code that has not been met differs in more than `flipped` bits of every substring.
+            complete = (flipped + 1) * SUBSTRINGS - 1
+            while (nearest := waiting.min(initial=BITS + 1)) <= (limit := min(complete, radius())):
+                rows = np.flatnonzero(waiting <= min(nearest + _BAND, limit))
+                waiting[rows] = BITS + 1
+                yield rows
+
+    def _probe(self, code: np.ndarray, flipped: int) -> np.ndarray:
+        """A bitmap of the codes that have some substring within `flipped` bits of this one's.
+
+        The union of the buckets around each value is made once, and shared by all searches.
+        """
+        while len(self._unions) <= flipped:
+            nearer = self._unions[-1]
+            around = (nearer.take(np.arange(256) ^ 1 << bit, axis=1) for bit in range(8))
+            self._unions.append(reduce(np.bitwise_or, around, nearer))
+        return np.bitwise_or.reduce(self._unions[flipped][self._tables, code])

@@ -24,8 +24,8 @@ from tweetloom.operators.skew import every_salt, one_salt
 from tweetloom.session import shuffle_partitions
 from tweetloom.sources.scratch import stash, stash_measured
 
-# Probing is cheapest with about one code for each value of a substring.
-SHARD_ROWS = 1 << hamming.SUBSTRING_BITS
+# A shard's tables take 1 KB per code for each of up to nine probing depths.
+SHARD_ROWS = 16_384
 BLOCK_ROWS = 4096
 
 # From a shard's codes: a function from a query's code and radius to batches of rows to rerank.
@@ -68,7 +68,7 @@ def nearest_neighbours(
 
     `queries` is (vec_id, embedding); unusable ones, as in `index_vectors`, get no rows. A query
     never finds its own id. Scores are exact, in double precision, and ties go to the smaller id.
-    `margin` widens the radius by so many standard deviations; 2 finds about 99 neighbours in 100.
+    `margin` widens the radius by so many standard deviations; 2 finds over 99 neighbours in 100.
     """
 
     def retriever(codes: np.ndarray) -> Callable:
@@ -102,7 +102,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
 
 def _codes(rows: pa.Table) -> np.ndarray:
     data, _ = text_bytes(rows["code"].combine_chunks())
-    return data.view(np.uint16).reshape(-1, hamming.SUBSTRINGS)
+    return data.reshape(-1, hamming.SUBSTRINGS)
 
 
 def _coded(usable: DataFrame, rotation: np.ndarray) -> tuple[DataFrame, int]:
