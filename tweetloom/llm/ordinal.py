@@ -6,7 +6,7 @@ in their ordered thresholds: P(grade above the k-th) = sigmoid(score - threshold
 
 import numpy as np
 
-from tweetloom.llm.columnar import owners
+from tweetloom.llm.columnar import sums
 
 _TOLERANCE = 1e-4
 _FIRST_FEATURES = 32
@@ -26,22 +26,29 @@ def fit_ordinal(
     0 without gaps. Features join the model, most promising first, until no other would pay for
     its penalty; in between, coordinate descent runs until the objective stops falling.
     """
-    rows = owners(offsets).astype(np.int32)
+    distinct, rows, starts = _by_feature(features, offsets)
     fit = _Fit(ranks, penalty)
     while True:
-        pull = np.abs(np.bincount(features, fit.slopes(slice(None))[0][rows]))
+        pull = np.abs(sums(fit.slopes(slice(None))[0].astype(np.float32)[rows], starts))
         pull[list(fit.weights)] = 0
         wanted = np.flatnonzero(pull > penalty * (1 + _TOLERANCE))
         if not len(wanted):
             break
         strongest = np.argsort(-pull[wanted], kind="stable")
-        joining = wanted[strongest[: max(_FIRST_FEATURES, len(fit.weights) // 2)]]
-        held = np.flatnonzero(np.isin(features, joining))
-        held = held[np.argsort(features[held], kind="stable")]
-        joined, firsts = np.unique(features[held], return_index=True)
-        fit.descend(dict(zip(joined.tolist(), np.split(rows[held], firsts[1:]))))
-    kept = sorted(feature for feature, weight in fit.weights.items() if weight)
-    return np.array(kept, np.int32), np.array([fit.weights[f] for f in kept]), fit.edges[1:-1]
+        joining = np.sort(wanted[strongest[: max(_FIRST_FEATURES, len(fit.weights) // 2)]])
+        fit.descend({no: rows[starts[no] : starts[no + 1]] for no in joining.tolist()})
+    kept = sorted(no for no, weight in fit.weights.items() if weight)
+    return distinct[kept], np.array([fit.weights[no] for no in kept]), fit.edges[1:-1]
+
+
+def _by_feature(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct features, the rows that hold each, and the offsets of those."""
+    pairs = np.empty((len(features), 2), "<i4")
+    pairs[:, 0] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    pairs[:, 1] = features
+    pairs.view("<i8").ravel().sort()
+    firsts = np.flatnonzero(np.diff(pairs[:, 1], prepend=np.int32(-1)))
+    return pairs[firsts, 1], pairs[:, 0].copy(), np.append(firsts, len(pairs))
 
 
 class _Fit:
