@@ -19,8 +19,8 @@ from tweetloom.llm.columnar import (
     with_fields,
 )
 from tweetloom.llm.context_tree import MAX_ORDER, ContextTree, grams_of
-from tweetloom.operators.ordering import top_per_key
-from tweetloom.sources.scratch import stash
+from tweetloom.operators.skew import broadcast_if_small
+from tweetloom.sources.scratch import stash_measured
 
 UNDETERMINED = "und"
 
@@ -38,9 +38,9 @@ def fit_languages(
 ) -> LanguageModels:
     """Count byte contexts for each `lang` of `labelled` (text, lang).
 
-    They are counted in a sample of whole texts, drawn by their hash: at most `sample_texts` of
-    each language, within an equal share of `sample_bytes`. That also bounds the models' size. Null
-    labels and null or empty texts teach nothing, and copies of a text count once.
+    They are counted in a sample of whole texts, drawn by their hash: about `sample_texts` of each
+    language, and never more than its equal share of `sample_bytes`, which bounds the models' size.
+    Null labels and null or empty texts teach nothing, and copies of a text count once.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -64,15 +64,17 @@ def fit_languages(
     return LanguageModels(order, counts)
 
 
-def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).dropna()
-    sizes = texts.select("lang", "draw", F.octet_length("text").alias("size")).where("size > 0")
-    leaders = stash(top_per_key(sizes.distinct(), ["lang"], ["draw"], max_texts), "language-sample")
-    share = max_bytes / max(leaders.select("lang").distinct().count(), 1)
-    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("rank"))
-    chosen = leaders.where(F.col("size") <= share).withColumn("so_far", so_far)
-    drawn = F.broadcast(chosen.where(F.col("so_far") <= share))
-    return texts.join(drawn, ["lang", "draw"], "semi").distinct()
+def _sample(labelled: DataFrame, wanted_texts: int, max_bytes: int) -> DataFrame:
+    size, draw = F.octet_length("text"), F.xxhash64("text") / 2.0**64 + 0.5
+    texts = labelled.select("lang", "text").dropna().where(size > 0)
+    languages, found = stash_measured(
+        texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")), "languages"
+    )
+    share = max_bytes / max(found["rows"], 1)
+    counted = texts.join(broadcast_if_small(languages, found["rows"]), "lang")
+    drawn = counted.where((draw * F.col("texts") <= wanted_texts) & (size <= share)).distinct()
+    so_far = F.sum(size).over(Window.partitionBy("lang").orderBy(draw))
+    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= share)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
