@@ -7,7 +7,7 @@ that is left, it gives documents in a seeded random order until they come closes
 misses its target by at most half a document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,24 +74,13 @@ def mix_sources(
     quotas = targets.withColumns(
         {"epochs": epochs, "quota": F.col("target") - epochs * F.col("source_size")}
     )
-    ranged = draws.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-    ranges = with_source(_running(ranged, ["key"], "range"), quotas.select("key", "quota"), "range")
-    left = F.col("quota") - F.col("before")
-    last_ranges = ranges.where((left > 0) & (left <= F.col("size"))).select(
-        "key", F.col("range").alias("last_range"), left.alias("left")
-    )
-    near_quota = with_source(ranged, stash(last_ranges, "last-ranges"), "draw")
-    last_draws = (
-        _running(near_quota.where("range = last_range"), ["key", "last_range", "left"], "draw")
-        .groupBy("key", "last_range", "left")
-        .agg(F.expr("max(draw) FILTER (WHERE before + size / 2 < left)").alias("last_draw"))
-    )
+    cut_offs = _cut_offs(draws, quotas.select("key", "quota"), with_source)
+    plans = quotas.join(cut_offs, "key", "left").select("key", F.struct("*").alias("plan"))
 
     key, plan = unique_name("key"), unique_name("plan")
-    plans = quotas.join(last_draws, "key", "left").select("key", F.struct("*").alias("plan"))
     planned = with_source(sized.withColumn(key, source), stash(plans, "mix").toDF(key, plan), draw)
     own = F.col(plan)
-    drawn = (F.shiftright(draw, 64 - _RANGE_BITS) < own["last_range"]) | (draw <= own["last_draw"])
+    drawn = (_range_of(draw) < own["last_range"]) | (draw <= own["last_draw"])
     repeats = (own["epochs"] + F.when(drawn, 1).otherwise(0)).cast("int")
     added = {"source_size": own["source_size"], "target": own["target"], "repeats": repeats}
     return planned.withColumns(added).drop(key, plan)
@@ -119,6 +108,26 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFra
         level = raised
 
 
+def _range_of(draw: Column | str) -> Column:
+    return F.shiftright(draw, 64 - _RANGE_BITS)
+
+
+def _cut_offs(draws: DataFrame, quotas: DataFrame, with_source: Callable) -> DataFrame:
+    """Per source, the `last_range` of draws that its quota reaches, and the `last_draw` in it."""
+    ranged = draws.withColumn("range", _range_of("draw"))
+    ranges = with_source(_running(ranged, ["key"], "range"), quotas, "range")
+    left = F.col("quota") - F.col("before")
+    last_ranges = ranges.where((left > 0) & (left <= F.col("size"))).select(
+        "key", F.col("range").alias("last_range"), left.alias("left")
+    )
+    near_quota = with_source(ranged, stash(last_ranges, "last-ranges"), "draw")
+    return (
+        _running(near_quota.where("range = last_range"), last_ranges.columns, "draw")
+        .groupBy(*last_ranges.columns)
+        .agg(F.expr("max(draw) FILTER (WHERE before + size / 2 < left)").alias("last_draw"))
+    )
+
+
 def _running(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     """For each value of `order` within a key, its `size` and the size of all `before` it."""
     summed = rows.groupBy(*keys, order).agg(F.sum("size").alias("size"))
