@@ -104,6 +104,18 @@ def test_numbers_in_string_fields_keep_their_spelling(spark):
     assert parsed.collect() == [(5, '2.50 "', [number]) for number in numbers]
 
 
+def test_minus_zero_keeps_its_sign_only_as_text(spark):
+    lines = [
+        '{"id": -0, "lang": -0 , "text": "[1-0, -0]", "geo": 1e-0}',
+        '{"id": -10, "lang": 0, "text": [-0,-0.0,1e-0,0]}',
+    ]
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], ["line"]))
+    assert parsed.select("id", "lang", "text").collect() == [
+        (0, "-0", "[1-0, -0]"),
+        (-10, "0", "[-0,-0.0,1e-0,0]"),
+    ]
+
+
 def test_topic_requests_are_answered_from_the_scored_dump(spark, data_dir, dump_as_deliveries):
     def stated(name: str) -> list[dict]:
         return stated_rows(dump_as_deliveries, name)

@@ -28,8 +28,8 @@ _NEXT_FLOAT = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})'
 _NEXT_INTEGER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INTEGER}){_NUMBER})*+){_INTEGER}'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
 
-# How the parser begins a string that it has made from a float, an array or an object.
-_RESPELLED = r'^(?:-?\d+\.\d+(?:E-?\d+)?$|"?-?Infinity|[\[{].*[\]}]$)'
+# How the parser begins a string that it has made from -0, a float, an array or an object.
+_RESPELLED = r'^(?:0$|-?\d+\.\d+(?:E-?\d+)?$|"?-?Infinity|[\[{].*[\]}]$)'
 
 
 def from_strict_json(text: Column, data_type: str) -> Column:
@@ -75,8 +75,10 @@ def from_exact_json(text: Column, data_type: str) -> Column:
     The type must therefore have no fields for floats.
     """
     quoted = F.regexp_replace(text, _NEXT_FLOAT, f'$1"<{_SECRET}>$2<{_SECRET}>"')
-    marks = rf'\\"<{_SECRET}>|<{_SECRET}>(?:\\")?'
-    unmarked = F.regexp_replace(F.to_json(F.from_json(quoted, data_type)), marks, "")
+    # -0 also fits an integer field, so a number stands in for it and not a string.
+    marked = F.regexp_replace(quoted, r"-0(?=\s*+[,\]}])", f"-{_SECRET}")
+    signed = F.regexp_replace(F.to_json(F.from_json(marked, data_type)), f"-{_SECRET}", "-0")
+    unmarked = F.regexp_replace(signed, rf'\\"<{_SECRET}>|<{_SECRET}>(?:\\")?', "")
 
     def respell(value: Column) -> Column:
         doubtful = _is_doubtful(value, DataType.fromDDL(data_type))
