@@ -52,6 +52,15 @@ def test_hostile_turns_come_back_unchanged(spark, strained, template):
         assert (digest.n_turns, digest.loss_chars) == (len(own), len("".join(answers)))
 
 
+def test_digests_do_not_depend_on_where_parts_end_or_lie(spark):
+    said = [(size, no, "assistant", f"turn {no}") for size in range(1, 8) for no in range(size)]
+    turns = frame(spark, said, TURNS)
+    parts = format_conversations(turns, max_turns=3)
+    scattered = digest_conversations(with_clashes(parts.repartition(5))).collect()
+    assert sorted(row.n_turns for row in scattered) == list(range(1, 8))
+    assert sorted(scattered) == sorted(digest_conversations(format_conversations(turns)).collect())
+
+
 def test_odd_rows(spark):
     long = "\\é" * 1_000_000
     turns = [(None, None, "user", "last"), (None, 0, "user", "b"), (None, 0, "user", "a")]

@@ -6,7 +6,7 @@ and each kind of segment is scattered into one Arrow buffer that is allocated be
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -32,18 +32,20 @@ from tweetloom.llm.columnar import (
 )
 from tweetloom.operators.ordering import paginate
 from tweetloom.operators.skew import hot_keys, size_by_bytes
+from tweetloom.sources.scratch import stash
 
 _ESCAPE = "\\"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 _FORMATTED = (
-    "conv_id bigint, part int, n_turns bigint, text string,"
+    "conv_id bigint, part int, is_full boolean, n_turns bigint, text string,"
     " loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint"
 )
+_OUTCOMES = f"digest struct<{_DIGESTS}>, unread struct<{_FORMATTED}>"
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -88,10 +90,10 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     max_turns: int = 1000,
 ) -> DataFrame:
-    """(conv_id, part, n_turns, text, loss_spans) from rows of (conv_id, turn, role, text).
+    """(conv_id, part, is_full, n_turns, text, loss_spans) from rows of (conv_id, turn, role, text).
 
     `loss_spans` give, in code points of `text`, the text of each turn by one of `trained_roles`. A
-    conversation with more than `max_turns` goes on in further parts, so no task needs all of it.
+    part `is_full` at `max_turns`; any more turns go into further parts, so no task needs them all.
 
     Rows go by `turn`, with null last, then by role and text; repeated rows are repeated turns. A
     null role or text is empty. Rows without a `conv_id` are one conversation. Other columns are
@@ -105,10 +107,12 @@ def format_conversations(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["page"].flatten().field("text")
-            for some in slices(sums(byte_lengths(texts), list_offsets(batch["page"]))):
-                keys = {"conv_id": batch["conv_id"][some], "part": batch["page_no"][some]}
-                yield pa.record_batch(keys | _assemble(batch["page"][some], template, trained))
+            texts, offsets = batch["page"].flatten().field("text"), list_offsets(batch["page"])
+            is_full = np.diff(offsets) == max_turns
+            facts = {"conv_id": batch["conv_id"], "part": batch["page_no"], "is_full": is_full}
+            for some in slices(sums(byte_lengths(texts), offsets)):
+                own = {name: column[some] for name, column in facts.items()}
+                yield pa.record_batch(own | _assemble(batch["page"][some], template, trained))
 
     return parts.mapInArrow(assemble, _FORMATTED)
 
@@ -167,19 +171,37 @@ def digest_conversations(formatted: DataFrame, template: Template = Template())
     """Read formatted conversations back into one row each, to compare with their source.
 
     `turns_sha256` hashes role, line feed, text, line feed of every turn. `loss_chars` and
-    `loss_sha256` count and hash the unescaped text under the loss mask. A hash has to be taken in
-    order, so a conversation's parts stream through one task, one at a time.
+    `loss_sha256` count and hash the unescaped text under the loss mask.
+
+    A conversation that does not fill its first part is read where it lies, without a shuffle. A
+    hash has to be taken in order, so the parts of any other stream through one task, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
         digests = (_digest(*own, template) for own in groupby(parts, itemgetter("conv_id")))
         for rows in batched(digests, _DIGESTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    schema = arrow_schema(_DIGESTS)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, _DIGESTS)
+    def digest_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_long = (pc.field("part") > 1) | pc.field("is_full")
+        for batch in batches:
+            table, part_type = pa.table(batch), pa.struct(batch.schema)
+            for long in table.filter(is_long).to_batches():
+                yield outcome(pa.nulls(len(long), pa.struct(schema)), long.to_struct_array())
+            for short in digest(table.filter(~is_long).to_batches()):
+                yield outcome(short.to_struct_array(), pa.nulls(len(short), part_type))
+
+    def outcome(digests: pa.Array, unread: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"digest": digests, "unread": unread})
+
+    schema, parts = arrow_schema(_DIGESTS), formatted.select(arrow_schema(_FORMATTED).names)
+    outcomes = stash(parts.mapInArrow(digest_short, _OUTCOMES), "digests")
+    digests, unread = (
+        outcomes.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("digest", "unread")
+    )
+    ordered = unread.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(ordered.mapInArrow(digest, _DIGESTS))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict], template: Template) -> dict:
