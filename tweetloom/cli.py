@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import PySparkException
 
-from tweetloom.catalog import all_queries
+from tweetloom.catalog import Query, all_queries
 from tweetloom.commands import COMMANDS
 from tweetloom.session import get_session
 from tweetloom.sources.scratch import clear_scratch, scratch_folder
@@ -21,8 +21,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         details = {}
         if parameter.annotation is bool:
             details["action"] = "store_true"
-        elif parameter.annotation is int:
-            details["type"] = int
+        elif parameter.annotation in (int, float):
+            details["type"] = parameter.annotation
         elif get_origin(parameter.annotation) is Literal:
             details["choices"] = get_args(parameter.annotation)
 
@@ -36,14 +36,14 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(option, default=parameter.default, help=hint, **details)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tweetloom")
+def _parser(program: str, commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument(
         "--keep-scratch", action="store_true", help="leave this run's scratch folder in place"
     )
     choices = parser.add_subparsers(required=True, metavar="command")
     choices.add_parser("list", help="Show all queries.").set_defaults(command=None)
-    for command in COMMANDS:
+    for command in commands:
         name = command.__name__.replace("_", "-")
         own = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
@@ -53,10 +53,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    arguments = vars(_parser().parse_args(argv))
+    return run_command("tweetloom", COMMANDS, all_queries(), argv)
+
+
+def run_command(
+    program: str,
+    commands: Sequence[Callable],
+    queries: Mapping[str, Query],
+    argv: Sequence[str] | None,
+) -> int:
+    """Run one of a program's `commands`, or list its `queries`, and return the exit code."""
+    arguments = vars(_parser(program, commands).parse_args(argv))
     command, keep_scratch = arguments.pop("command"), arguments.pop("keep_scratch")
     if command is None:
-        for name, query in all_queries().items():
+        for name, query in queries.items():
             print(f"{name:26} {query.__doc__.splitlines()[0]}")
         return 0
 
