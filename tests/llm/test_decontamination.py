@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.support import assert_same_rows, rows_of
 from tweetloom.llm import queries
 from tweetloom.llm.decontamination import find_contamination, without_spans
 from tweetloom.llm.fm_index import END, PADDING, FmIndex
+from tweetloom.sources.scratch import scratch_folder
 
 ITEMS = "item_id bigint, text string"
 
@@ -57,6 +59,17 @@ def test_any_shards_and_blocks_give_what_a_scan_gives(spark, shard_bytes, block_
     assert [(r.n_hit, r.item_ids, len(r.spans), r.rest.split()) for r in rows] == expected
 
 
+def test_many_blocks_leave_only_two_copies_of_the_corpus(spark):
+    def copies() -> set[Path]:
+        return set(Path(scratch_folder(spark)).glob("partly-searched*"))
+
+    items, before = [(no, f"item {no}") for no in range(5)], copies()
+    documents = frame(spark, [(1, "item 0 and item 3")])
+    found = find_contamination(documents, frame(spark, items, ITEMS), block_bytes=6)
+    assert found.first().item_ids == ["0", "3"]
+    assert len(copies() - before) == 2
+
+
 def test_odd_rows(spark):
     items = [(10, "Élan vital"), (9, "élan VITAL"), (9, "élan vital"), (11, "élan vital")]
     items += [(None, "nameless"), (1, None), (2, "?!"), (3, "la " * 12)]

@@ -28,7 +28,7 @@ from tweetloom.llm.columnar import (
 )
 from tweetloom.llm.fm_index import END, PADDING, FmIndex
 from tweetloom.llm.words import ALPHANUMERIC, Words, split_words
-from tweetloom.sources.scratch import stash, stash_measured
+from tweetloom.sources.scratch import LoopState, stash_measured
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>"
@@ -49,7 +49,7 @@ def find_contamination(
 
     Every row stays and is judged alone. Null and empty texts have no words. Repeated items count
     once, and an item with a null id is searched for but not listed. The benchmark is broadcast in
-    blocks of about `block_bytes`; each block takes a pass over the corpus.
+    blocks of about `block_bytes`; each takes a pass over the corpus, and the last two stay on disk.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
@@ -62,10 +62,11 @@ def find_contamination(
     marked = documents.withColumns(
         {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     )
+    passes = LoopState("partly-searched")
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         search = _searcher(own, window, shard_bytes)
-        marked = stash(marked, "partly-searched") if block else marked
+        marked = passes.save(marked)[0] if block else marked
         marked = with_fields(marked, search("text", "spans", "item_ids"))
     return marked
 
