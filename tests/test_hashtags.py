@@ -81,6 +81,27 @@ def test_sketches_find_similar_authors_with_work_in_proportion_to_them(spark, mo
     assert found <= exact and len(found) > 0.98 * len(exact)
 
 
+@pytest.mark.parametrize(("common", "own"), [(3, 5), (40, 80)])
+def test_authors_who_meet_by_chance_do_not_leave_the_join(spark, monkeypatch, common, own):
+    met = counted_calls(monkeypatch, sketches, "_candidates")
+    circles = {str(user): user for user in range(60)} | {"twin": 0}
+    uses = [(user, f"all{no}", 1) for user in circles for no in range(common)]
+    uses += [(user, f"{circle}/{no}", 1) for user, circle in circles.items() for no in range(own)]
+    interests = spark.createDataFrame(uses, ["user_id_str", "tag", "uses"])
+    found = sketches.sketched_similar_authors(interests).collect()
+    assert found == [("0", "twin", common + own, 1.0)]
+    assert met == [1]
+
+
+def test_similar_authors_are_found_whatever_their_outlines_hold(spark, strained):
+    sizes = {"a": 20, "b": 30, "c": 40, "d": 900, "e": 1100, "f": 1500}
+    uses = [(user, str(tag), 1) for user, size in sizes.items() for tag in range(size)]
+    interests = spark.createDataFrame(uses, ["user_id_str", "tag", "uses"])
+    pairs = [*combinations("abc", 2), *combinations("def", 2)]
+    expected = [(u, c, sizes[u], sizes[u] / sizes[c]) for u, c in pairs]
+    assert sorted(sketches.sketched_similar_authors(interests).collect()) == expected
+
+
 def test_the_new_popular_list_can_be_read_as_a_list_file(spark, tmp_path):
     rows = [delivery(1, "1", tags=["B", "a", "two\nlines"]), delivery(2, "2", tags=["b"])]
     output = str(tmp_path / "list")

@@ -56,19 +56,32 @@ def is_enough(shared: Column, both_sizes: Column, threshold: Fraction) -> Column
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _ranked(user_tags: DataFrame, min_interests: int, row_count: int) -> DataFrame:
-    """The tags that several authors use, with their author's `size` and bitmap.
-
-    `rest` counts a tag together with its author's commoner tags.
-    """
+def author_bitmaps(user_tags: DataFrame) -> DataFrame:
+    """Each author's number of tags as `size`, and a bitmap in which every tag flips one bit."""
     bit = F.pmod(F.hash("tag"), F.lit(64 * len(_BITMAP_WORDS)))
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     bitmap = [
         F.bit_xor(F.when(F.floor(bit / 64) == word, flag).otherwise(0)).alias(name)
         for word, name in enumerate(_BITMAP_WORDS)
     ]
-    authors = user_tags.groupBy("user_id_str").agg(F.count("*").alias("size"), *bitmap)
-    eligible = authors.where(F.col("size") >= min_interests)
+    return user_tags.groupBy("user_id_str").agg(F.count("*").alias("size"), *bitmap)
+
+
+def shared_at_most() -> Column:
+    """The most tags that two authors can share, by `author_bitmaps` named narrow_* and broad_*."""
+    differing = sum(
+        F.bit_count(F.col(f"narrow_{word}").bitwiseXOR(F.col(f"broad_{word}")))
+        for word in _BITMAP_WORDS
+    )
+    return F.floor((F.col("narrow_size") + F.col("broad_size") - differing) / 2)
+
+
+def _ranked(user_tags: DataFrame, min_interests: int, row_count: int) -> DataFrame:
+    """The tags that several authors use, with their author's `size` and bitmap.
+
+    `rest` counts a tag together with its author's commoner tags.
+    """
+    eligible = author_bitmaps(user_tags).where(F.col("size") >= min_interests)
     popularity = user_tags.groupBy("tag").agg(F.count("*").alias("authors"))
 
     common = hot_keys(user_tags, "tag", at_most=row_count)
@@ -98,10 +111,6 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     in_order = (narrow_size < broad_size) | (
         (narrow_size == broad_size) & (F.col("narrow") < F.col("broad"))
     )
-    differing = sum(
-        F.bit_count(F.col(f"narrow_{word}").bitwiseXOR(F.col(f"broad_{word}")))
-        for word in _BITMAP_WORDS
-    )
-    at_most = F.least("narrow_rest", "broad_rest", F.floor((both_sizes - differing) / 2))
+    at_most = F.least("narrow_rest", "broad_rest", shared_at_most())
     possible = met.where(in_order & is_enough(at_most, both_sizes, threshold))
     return possible.select("narrow", "broad", both_sizes.alias("both_sizes")).distinct()

@@ -4,6 +4,10 @@ In each of many random orders of the tags, an author is filed under their first
 authors under the same few meet. That takes as many tags in common as the smallest similar authors
 have, so a tag that everybody uses pairs nobody by itself. The orders share one set of files, which
 lets an author with few tags get by with few entries and yet meet everyone whom they could match.
+
+Authors also meet by chance, on a few widely used tags, and such meetings grow with the square of
+the authors. So every entry carries an outline of its author's tags, by which the join drops those
+pairs before they are stored or shuffled. An outline never rules out a similar pair.
 """
 
 import math
@@ -12,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetloom.hashtags.similarity import confirmed, is_enough
+from tweetloom.hashtags.similarity import author_bitmaps, confirmed, is_enough, shared_at_most
 from tweetloom.operators.skew import hot_key_rows, hot_keys, salted_join
 from tweetloom.sources.scratch import stash_measured
 
@@ -43,32 +47,56 @@ def sketched_similar_authors(
 def _sketches(
     user_tags: DataFrame, row_count: int, min_interests: int, width: int, orders: int
 ) -> DataFrame:
-    """(user_id_str, size, sketch): a hash of the author's first `width` tags in each order."""
+    """(user_id_str, size, sketch): a hash of the author's first `width` tags in each order.
+
+    Each row has its author's outline: a bitmap, which is quick to compare, and the tags' 16-bit
+    hashes as `marks`, which are nearly exact. An author of several parts has no marks.
+    """
 
     def first(drawn: Column) -> Column:
         return F.slice(F.sort_array(drawn), 1, width)
 
-    authors = user_tags.groupBy("user_id_str").agg(F.count("*").alias("size"))
-    eligible = authors.where(F.col("size") >= min_interests)
+    def leaders(order: Column) -> Column:
+        drawn = F.transform("tags", lambda tag: F.struct(F.xxhash64(tag, order), tag.alias("tag")))
+        return first(drawn)
+
+    def sketch(leading: Column) -> Column:
+        return F.xxhash64(F.sort_array(leading["tag"]))
+
+    size = F.col("size")
+    eligible = author_bitmaps(user_tags).where(size >= min_interests)
+    author = eligible.columns
     prolific = hot_keys(user_tags, "user_id_str", at_most=row_count)
-    part = F.pmod(F.xxhash64("tag"), F.ceil(F.col("size") / _TAGS_PER_PART))
-    drawn = F.transform("tags", lambda tag: F.struct(F.xxhash64(tag, "order"), tag.alias("tag")))
-    leaders = first(F.flatten(F.collect_list(first(drawn))))["tag"]
-    return (
+    part = F.pmod(F.xxhash64("tag"), F.ceil(size / _TAGS_PER_PART))
+    mark = F.shiftright(F.hash("tag"), 16).cast("smallint")
+    parts = (
         salted_join(user_tags, eligible, "user_id_str", spread=["tag"], hot=prolific)
-        .groupBy("user_id_str", "size", part)
-        .agg(F.collect_list(F.xxhash64("tag")).alias("tags"))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .groupBy("user_id_str", "size", "order")
-        .agg(F.xxhash64(F.sort_array(leaders)).alias("sketch"))
+        .groupBy(*author, part)
+        .agg(F.collect_list(F.xxhash64("tag")).alias("tags"), F.collect_set(mark).alias("marks"))
+        .withColumn("leaders", F.transform(F.sequence(F.lit(1), F.lit(orders)), leaders))
+    )
+    each_once = F.explode(F.array_distinct(F.transform("leaders", sketch)))
+    whole = parts.where(size <= _TAGS_PER_PART).select(*author, "marks", each_once.alias("sketch"))
+    pieced = (
+        parts.where(size > _TAGS_PER_PART)
+        .select(*author, F.posexplode("leaders").alias("order", "leading"))
+        .groupBy(*author, "order")
+        .agg(sketch(first(F.flatten(F.collect_list("leading")))).alias("sketch"))
         .drop("order")
         .distinct()
     )
+    return whole.unionByName(pieced, allowMissingColumns=True)
 
 
 def _candidates(filed: DataFrame, row_count: int, threshold: Fraction) -> DataFrame:
-    """(narrow, broad, both_sizes) for the pairs that share a sketch and are of similar size."""
-    narrow, broad = (filed.toDF(side, f"{side}_size", "sketch") for side in ("narrow", "broad"))
+    """(narrow, broad, both_sizes) for the pairs that share a sketch and have similar outlines."""
+
+    def side(name: str) -> DataFrame:
+        outline = filed.drop("user_id_str", "sketch").columns
+        facts = (F.col(fact).alias(f"{name}_{fact}") for fact in outline)
+        return filed.select("sketch", F.col("user_id_str").alias(name), *facts)
+
+    narrow, broad = side("narrow"), side("broad")
     # The work on a sketch is the square of its rows.
     limit = math.isqrt(100 * hot_key_rows(filed.sparkSession))
     crowded = hot_keys(filed, "sketch", above=limit, at_most=row_count)
@@ -79,5 +107,12 @@ def _candidates(filed: DataFrame, row_count: int, threshold: Fraction) -> DataFr
     in_order = (narrow_size < broad_size) | (
         (narrow_size == broad_size) & (F.col("narrow") < F.col("broad"))
     )
-    possible = met.where(in_order & is_enough(narrow_size, both_sizes, threshold))
+    by_bitmap = F.least(narrow_size, shared_at_most())
+    unmatched = F.array_size(F.array_except("narrow_marks", "broad_marks"))
+    by_marks = narrow_size - F.coalesce(unmatched, F.lit(0))
+    possible = met.where(
+        in_order
+        & is_enough(by_bitmap, both_sizes, threshold)
+        & is_enough(by_marks, both_sizes, threshold)
+    )
     return possible.select("narrow", "broad", both_sizes.alias("both_sizes")).distinct()
