@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, delivery, raw_frame, tweets_frame
-from tests.support import connect, rows_of, stated_rows
+from tests.support import connect, counted_calls, rows_of, stated_rows
 from tweetloom.ingest.inputs import clean_tweets, kept_tweets
-from tweetloom.models import queries
+from tweetloom.models import grouping, queries
 from tweetloom.models.audiences import learn_audiences
 from tweetloom.models.forecasts import forecast_returns, forecast_retweets
 from tweetloom.models.grouping import Grouping
@@ -71,6 +71,31 @@ def test_a_stored_topic_model_labels_tweets_as_before(spark, tmp_path):
     }
 
 
+def test_learning_topics_shuffles_only_the_rare_words_again(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(grouping, "_FREQUENT_ITEMS", 8, raising=False)
+    shuffled = counted_calls(monkeypatch, grouping, "salted_join")
+    texts = [["sun", "moon", "star"], ["cat", "dog", "ox"]] * 50
+    texts += [["sun", f"rare{no}"] for no in range(5)]
+    worded = spark.createDataFrame(list(enumerate(texts)), ["id", "topic_words"])
+    assert learn_topics(worded, str(tmp_path)).count() == len(texts)
+    assert set(shuffled) == {5}
+
+
+@pytest.mark.parametrize("frequent_items", [0, 6, 1000])
+def test_vectors_score_the_same_wherever_they_lie(spark, strained, monkeypatch, frequent_items):
+    monkeypatch.setattr(grouping, "_FREQUENT_ITEMS", frequent_items)
+    entries = [(no, item, 1 + no % 3) for no in range(30) for item in ("all", f"some{no % 4}")]
+    entries += [(7, f"rare{no}", 2) for no in range(20)] + [(None, "all", 1), (None, "rare1", 1)]
+    entries += [(3, "rare3", 1), (4, None, 1), (40, "unknown", 1)]
+    known = sorted({item for _, item, _ in entries} - {None, "unknown", "some0"})
+    weights = [(item, [math.sin(no), math.cos(no)]) for no, item in enumerate(known)]
+    model = Grouping(spark.createDataFrame(weights, ["item", "weights"]), [0.0, 0.1])
+    vectors = grouping.Vectors(spark.createDataFrame(entries))
+    expected = Counter(model.assign(vectors).collect())
+    with vectors:
+        assert Counter(model.assign(vectors).collect()) == expected
+
+
 def test_every_author_with_an_interest_gets_a_cluster(spark, odd_dir, strained):
     tag_counts = Counter(row["user_id_str"] for row in stated_rows(odd_dir, "user_tag_counts"))
     found = queries.user_interest_clusters(spark, odd_dir).collect()

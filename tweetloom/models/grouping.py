@@ -6,31 +6,93 @@ are joined and summed by Spark, so neither the vocabulary nor any vector has to
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetloom.operators.skew import hot_keys, salted_join
-from tweetloom.sources.scratch import LoopState, stash_measured
+from tweetloom.session import shuffle_partitions
+from tweetloom.sources.scratch import LoopState, stash, stash_measured
 from tweetloom.sources.tables import write_table
 
 # Scores are summed in whole multiples of 1 / _UNITS, so they do not depend on the order of rows.
 _UNITS = 2**30
 
+# The most items whose weights are sent to every executor.
+_FREQUENT_ITEMS = 100_000
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The entries of `frequent` items, `resting` in the cache by owner, and any `moving` others."""
+
+    frequent: DataFrame
+    resting: DataFrame
+    moving: DataFrame | None
+    tasks: int
+
 
 class Vectors:
-    """Stored `entries` (owner, item, value), with their hot owners and items."""
+    """Stored `entries` (owner, item, value), with their hot owners and items.
+
+    Join them in a `with` block if that is done many times. There most entries stay where they are,
+    and a join shuffles only those of rare items and of hot owners.
+    """
 
     def __init__(self, entries: DataFrame):
         self.entries, size = stash_measured(entries.toDF("owner", "item", "value"), "vectors")
         self._hot = {
             key: hot_keys(self.entries, key, at_most=size["rows"]) for key in ("owner", "item")
         }
+        self._layout: _Layout | None = None
+
+    def __enter__(self) -> Self:
+        frequent = F.broadcast(_frequent_items(self.entries))
+        ordinary, crowded = self._hot["owner"].split(self.entries, ["owner"])
+        rare = ordinary.join(frequent, "item", "anti")
+        moving, size = stash_measured(rare.unionByName(crowded), "moving-entries")
+        tasks = shuffle_partitions(self.entries.sparkSession)
+        by_owner = ordinary.join(frequent, "item", "semi").repartition(tasks, "owner")
+        resting = by_owner.sortWithinPartitions("owner").persist()
+        # Spark relies on the partitions and the order of a cache only once it is filled.
+        resting.count()
+        self._layout = _Layout(frequent, resting, moving if size["rows"] else None, tasks)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._layout.resting.unpersist()
+        self._layout = None
 
     def joined(self, facts: DataFrame, key: str) -> DataFrame:
         """The entries with what `facts` say of their `key`, which is "owner" or "item"."""
-        spread, hot = list(self._hot), self._hot[key]
-        return salted_join(self.entries, facts, key, "left", spread=spread, hot=hot)
+
+        def shuffled(entries: DataFrame) -> DataFrame:
+            spread, hot = list(self._hot), self._hot[key]
+            return salted_join(entries, facts, key, "left", spread=spread, hot=hot)
+
+        layout = self._layout
+        if layout is None:
+            return shuffled(self.entries)
+        by_item = key == "item"
+        at_hand = F.broadcast(facts.join(layout.frequent, key, "semi")) if by_item else facts
+        in_place = layout.resting.join(at_hand, key, "left")
+        if layout.moving is None:
+            return in_place
+        moved = shuffled(layout.moving)
+        # Once these lie with their owners' other entries, summing by owner takes no shuffle.
+        return in_place.unionByName(moved.repartition(layout.tasks, "owner") if by_item else moved)
+
+
+def _frequent_items(entries: DataFrame) -> DataFrame:
+    """The items with the most entries, `_FREQUENT_ITEMS` at most."""
+    uses = stash(entries.groupBy("item").agg(F.count("*").alias("uses")), "item-uses")
+    # There are fewer different counts than the root of twice the entries.
+    levels = sorted(uses.groupBy("uses").count().collect(), reverse=True)
+    taken = accumulate(items for _, items in levels)
+    too_few = next((level.uses for level, n in zip(levels, taken) if n > _FREQUENT_ITEMS), 0)
+    return uses.where(F.col("uses") > too_few).select("item")
 
 
 @dataclass(frozen=True)
