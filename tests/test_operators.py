@@ -22,6 +22,16 @@ def facts(spark):
     return spark.range(1000).select(key.alias("key"), (F.col("id") * 37 % 1000).alias("value"))
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_repeats_are_dropped_however_crowded_their_bitmap_is(facts, monkeypatch, words):
+    monkeypatch.setattr(ordering, "_REPEAT_WORDS", words)
+    least = {}
+    for key, value in facts.collect():
+        least[key] = min(value, least.get(key, value))
+    found = ordering.without_repeats(facts, ["key"], ["value"]).collect()
+    assert Counter(map(tuple, found)) == Counter(least.items())
+
+
 def test_hot_keys_are_the_large_ones(facts):
     def hot(**limit) -> set:
         return set(column_of(skew.hot_keys(facts, "key", **limit).split(facts, ["key"])[1]))

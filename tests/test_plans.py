@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tests.builders import delivery, raw_frame, tweets_frame, word_list
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, column_of, counted_calls, rows_of
 from tweetloom.friends.pairs import pair_summaries
 from tweetloom.ingest.users import latest_profiles
-from tweetloom.plans import incremental
+from tweetloom.operators import ordering
+from tweetloom.plans import graph_build, incremental
 from tweetloom.plans.graph_build import STAGES, GraphBuild, stages_until
 
 MONDAY, NEXT_MONDAY = date(2022, 12, 26), date(2023, 1, 2)
@@ -41,6 +42,21 @@ def test_a_build_resumes_and_redoes_only_what_was_half_written(spark, tmp_path):
     assert start().output("contact_cells").count() == 8
 
 
+def test_a_build_neither_shuffles_nor_copies_tweets_to_drop_repeats(spark, monkeypatch, tmp_path):
+    picked = counted_calls(monkeypatch, ordering, "top_per_key")
+    copied = counted_calls(monkeypatch, graph_build, "stash")
+    rows = [delivery(no, "a", answers="b") for no in range(200)]
+    rows += [rows[5], delivery(9, "a", text="later copy", arrival_no=500)]
+    rows.append(delivery(11, "a", text=None, arrival_no=-1))
+    build = GraphBuild(raw_frame(spark, rows), word_list(spark), str(tmp_path))
+    build.run()
+    assert column_of(build.output("tweets_table").select("content")) == ["hello"] * 200
+    assert column_of(build.output("reply_pairs").select("count")) == [200]
+    assert sorted(column_of(build.output("keyed_table"))) == ["a", "b"]
+    # The two repeated tweets, the author's profile, and the author's one interest.
+    assert (picked, copied) == ([2, 1], [1])
+
+
 def test_loads_touch_only_the_days_with_new_tweets(spark, tmp_path):
     table = incremental.DailyTweets(spark, str(tmp_path / "tweets"))
     table.load(raw_frame(spark, [delivery(1), delivery(2, second=86400)]), MONDAY)

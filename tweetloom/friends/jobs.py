@@ -12,13 +12,13 @@ from tweetloom.session import together
 from tweetloom.sources.batches import UpsertTable
 from tweetloom.sources.files import unique_name
 from tweetloom.sources.lines import write_lines
-from tweetloom.sources.tables import write_measured, write_table
+from tweetloom.sources.tables import TEXT_HEAVY, write_measured, write_table
 
 log = logging.getLogger(__name__)
 
 # A prolific user's hashtags recur for each contact. A roomy dictionary stores them once per row
 # group, and early size checks keep the writer from buffering hundreds of such rows.
-_FRIEND_TABLE_OPTIONS = {
+_FRIEND_TABLE_OPTIONS = TEXT_HEAVY | {
     "parquet.dictionary.page.size": 64 * 2**20,
     "parquet.page.size.row.check.min": 4,
     "parquet.page.size.row.check.max": 64,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tweetloom.functions.tags import TAG_SEPARATOR
 from tweetloom.functions.times import parse_created_at
-from tweetloom.operators.ordering import first_per_key
+from tweetloom.operators.ordering import first_per_key, without_repeats
 
 # The language codes of the tweets that enter the contact graph.
 LANGUAGES = ("en", "ar", "fr", "in", "pt", "es", "tr", "ja")
@@ -60,9 +60,13 @@ def delivery_order(raw: DataFrame) -> str:
     raise ValueError("raw tweets need one of the columns arrival_no, line_no and position")
 
 
-def keep_first(raw: DataFrame, rules: Rules = GRAPH_RULES) -> DataFrame:
-    """The first valid delivery of each tweet. A broken copy never hides a later, whole one."""
-    return first_per_key(raw.where(rules.passes()), ["id"], [delivery_order(raw)])
+def keep_first(raw: DataFrame, rules: Rules = GRAPH_RULES, in_place: bool = False) -> DataFrame:
+    """The first valid delivery of each tweet. A broken copy never hides a later, whole one.
+
+    `in_place` shuffles only the repeated tweets, but reads `raw` three times.
+    """
+    pick = without_repeats if in_place else first_per_key
+    return pick(raw.where(rules.passes()), ["id"], [delivery_order(raw)])
 
 
 def flatten(kept: DataFrame, *extra: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tweetloom.functions.arrays import once
 from tweetloom.functions.encoding import split_fields, without_first, without_last
 from tweetloom.ingest.cleaning import delivery_order
-from tweetloom.operators.ordering import first_per_key, number_rows
+from tweetloom.operators.ordering import first_per_key, number_rows, without_repeats
 from tweetloom.sources.batches import MergeRule
 from tweetloom.sources.scratch import stash_measured
 
@@ -77,9 +77,13 @@ def puts(lines: DataFrame, order: str, layout: Layout = DOCUMENT_LAYOUT) -> Data
     )
 
 
-def newest_cells(versions: DataFrame, order: str) -> DataFrame:
-    """Of all puts or stored versions of a cell, the one that is greatest in `order`."""
-    return first_per_key(versions, CELL, [F.desc(order)])
+def newest_cells(versions: DataFrame, order: str, in_place: bool = False) -> DataFrame:
+    """Of all puts or stored versions of a cell, the one that is greatest in `order`.
+
+    `in_place` shuffles only the cells with several versions, but reads all up to three times.
+    """
+    pick = without_repeats if in_place else first_per_key
+    return pick(versions, CELL, [F.desc(order)])
 
 
 def split_points(cells: DataFrame, ranges: int = 16) -> DataFrame:

@@ -52,11 +52,13 @@ def bulk_load(
     layout: cells.Layout = cells.DOCUMENT_LAYOUT,
     name: str | None = None,
     line_end: str | None = None,
+    in_place: bool = False,
 ) -> Loaded:
     """Upsert a folder or glob of delimited files into the keyed table, wholly or not at all.
 
     Of several lines for a cell the last wins, by file name and place in the file. Refused lines
-    go to `quarantine`. A load with the `name` of a finished one is skipped.
+    go to `quarantine`. A load with the `name` of a finished one is skipped. Files that seldom
+    repeat a key can be loaded `in_place`; see `newest_cells`.
     """
     if table.rule != NEWEST:
         raise ValueError(f"{table.path} belongs to a stream; land the files in its source folder")
@@ -65,7 +67,7 @@ def bulk_load(
     lines = read_lines(spark, source, line_end)
     batch, rejected_lines = together(
         spark,
-        lambda: table.append(_loaded_cells(lines, layout), name),
+        lambda: table.append(_loaded_cells(lines, layout, in_place), name),
         lambda: _set_aside(lines, layout, quarantine, name),
     )
     log.info("%s is version %d; %d lines rejected", name, batch.version, rejected_lines)
@@ -92,8 +94,9 @@ def send_load(
     return Sent(receipts, rejected_lines)
 
 
-def _loaded_cells(lines: DataFrame, layout: cells.Layout) -> DataFrame:
-    return cells.newest_cells(cells.puts(lines, "position", layout), "position").drop("position")
+def _loaded_cells(lines: DataFrame, layout: cells.Layout, in_place: bool = False) -> DataFrame:
+    puts = cells.puts(lines, "position", layout)
+    return cells.newest_cells(puts, "position", in_place).drop("position")
 
 
 def _set_aside(lines: DataFrame, layout: cells.Layout, quarantine: str, name: str) -> int:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tweetloom.operators.skew import HotKeys, hot_keys
 from tweetloom.sources.files import unique_name
-from tweetloom.sources.scratch import stash
+from tweetloom.sources.scratch import stash, stash_measured
 
 Order = Sequence[Column | str]
 Lags = Mapping[str, tuple[str, int]]
 
+# The most 64-bit words in a bitmap of repeated keys, which is sent to every executor.
+_REPEAT_WORDS = 500_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank"
@@ -32,6 +35,28 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, place).drop(place)
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Like `first_per_key`, for long rows that are cheap to read again and seldom share a key.
+
+    A pass over the keys marks the repeated ones in a bitmap of bounded size, and only marked rows
+    are shuffled. A key that is marked by a collision costs its shuffle and nothing else.
+    """
+    hashed, word, bits = (unique_name(label) for label in ("hashed", "word", "bits"))
+    keyed = rows.withColumn(hashed, F.xxhash64(*keys))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(_REPEAT_WORDS)).alias(word)
+    bit = F.col(hashed).bitwiseAND(63).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    repeated = keyed.groupBy(hashed).count().where(F.col("count") > 1)
+    words = repeated.groupBy(place).agg(F.bit_or(flag).alias(bits))
+    bitmap, size = stash_measured(words, "repeated-keys")
+    if not size["rows"]:
+        return rows
+    looked_up = keyed.select("*", place).join(F.broadcast(bitmap), word, "left")
+    is_marked = F.bit_get(bits, bit).eqNullSafe(1)
+    single, marked = (looked_up.where(own).select(*rows.columns) for own in (~is_marked, is_marked))
+    return single.union(first_per_key(marked, keys, order))
+
+
 def top_rows(rows: DataFrame, order: Order, count: int, rank: str = "rank") -> DataFrame:
     """The first `count` rows of the table, numbered from 1. Only those rows meet in one task."""
     leaders = rows.orderBy(*order).limit(count)

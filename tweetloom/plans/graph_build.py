@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tweetloom.friends import adjacency
 from tweetloom.friends.jobs import export_documents, load_contact_cells, write_friend_table
-from tweetloom.friends.pairs import of_kind, pair_summaries
+from tweetloom.friends.pairs import pair_table
 from tweetloom.friends.scores import classic_friend_table, combine_pair_tables
 from tweetloom.hashtags.usage import hashtags_by_author, interests
-from tweetloom.ingest.cleaning import flatten, keep_first
+from tweetloom.ingest.cleaning import delivery_order, flatten, keep_first
 from tweetloom.ingest.users import latest_profiles
 from tweetloom.keyed.jobs import bulk_load, keyed_table
 from tweetloom.operators.word_list import WordList
@@ -20,7 +20,7 @@ from tweetloom.session import together
 from tweetloom.sources.batches import SNAPSHOTS, BatchTable, recorded_merge
 from tweetloom.sources.files import unique_name
 from tweetloom.sources.scratch import stash
-from tweetloom.sources.tables import write_table
+from tweetloom.sources.tables import TEXT_HEAVY, write_table
 
 log = logging.getLogger(__name__)
 
@@ -54,15 +54,13 @@ class GraphBuild:
 
     A stage counts as finished only once its output is whole, so a build that stopped for whatever
     reason is resumed by running it again. New input needs a new folder.
-
-    Stages that are due together share their common work: the tweets and users tables one pass over
-    `raw`, and the two pair tables one aggregate.
     """
 
     def __init__(self, raw: DataFrame, popular: WordList, root: str):
         self._spark = raw.sparkSession
-        self._kept = keep_first(raw)
-        self._summaries: DataFrame | None = None
+        self._raw = raw
+        self._is_collected = delivery_order(raw) == "arrival_no"
+        self._kept: DataFrame | None = None
         self._popular = popular
         self._root = root
 
@@ -74,11 +72,9 @@ class GraphBuild:
         built = []
         for wave in WAVES:
             due = [stage for stage in wave if stage in chosen and not self.is_finished(stage)]
-            if tuple(due) == WAVES[0]:
-                self._kept = stash(self._kept.drop("line", "file_name", "position"), "kept")
-            runs = [[stage] for stage in due if stage not in _PAIR_STAGES]
-            runs.append([stage for stage in due if stage in _PAIR_STAGES])
-            together(self._spark, *(partial(self._build_all, run) for run in runs))
+            if due and wave == WAVES[0]:
+                self._kept = self._first_deliveries(readers=len(due))
+            together(self._spark, *(partial(self._build, stage) for stage in due))
             built += due
         return built
 
@@ -113,10 +109,12 @@ class GraphBuild:
     def _table(self, stage: str) -> BatchTable:
         return BatchTable(self._spark, f"{self._root}/{stage}")
 
-    def _build_all(self, stages: list[str]) -> None:
-        if kinds := [_PAIR_STAGES[stage] for stage in stages if stage in _PAIR_STAGES]:
-            self._summaries = stash(pair_summaries(self.output("tweets_table"), kinds), "pairs")
-        together(self._spark, *(partial(self._build, stage) for stage in stages))
+    def _first_deliveries(self, readers: int) -> DataFrame:
+        """A collector's table is cheap to read again by column; a dump is parsed only once."""
+        if self._is_collected:
+            return keep_first(self._raw, in_place=True)
+        kept = keep_first(self._raw).drop("line", "file_name", "position")
+        return stash(kept, "kept") if readers > 1 else kept
 
     def _build(self, stage: str) -> None:
         log.info("building %s", stage)
@@ -125,27 +123,28 @@ class GraphBuild:
             load_contact_cells(self.output("tweets_table"), self._popular, cells, _BATCH)
         elif stage == "keyed_table":
             quarantine = f"{self._root}/rejected_lines"
-            bulk_load(self.folder("adjacency_export"), cells, quarantine, name=_BATCH)
+            lines = self.folder("adjacency_export")
+            bulk_load(lines, cells, quarantine, name=_BATCH, in_place=True)
         else:
             self._table(stage).commit(_BATCH, lambda batch: self._write(stage, batch.folder))
 
     def _write(self, stage: str, folder: str) -> None:
-        read = self.output
+        read, write = self.output, partial(write_table, path=folder, options=TEXT_HEAVY)
         match stage:
             case "tweets_table":
-                write_table(flatten(self._kept), folder)
+                write(flatten(self._kept))
             case "users_table":
-                write_table(latest_profiles(self._kept), folder)
+                write(latest_profiles(self._kept))
             case "reply_pairs" | "retweet_pairs":
-                write_table(of_kind(self._summaries, _PAIR_STAGES[stage]), folder)
+                write(pair_table(read("tweets_table"), _PAIR_STAGES[stage]))
             case "user_hashtags":
-                write_table(hashtags_by_author(read("tweets_table")), folder)
+                write(hashtags_by_author(read("tweets_table")))
             case "friend_table":
                 user_tags = stash(interests(read("tweets_table"), self._popular), "interests")
                 pairs = combine_pair_tables(read("reply_pairs"), read("retweet_pairs"), user_tags)
                 write_friend_table(classic_friend_table(pairs, read("user_hashtags")), folder)
             case "adjacency_documents":
-                write_table(adjacency.documents(read("friend_table")), folder)
+                write(adjacency.documents(read("friend_table")))
             case "adjacency_export":
                 set_aside = f"{self._root}/unexportable/{unique_name('export')}"
                 export_documents(read("adjacency_documents"), folder, set_aside)

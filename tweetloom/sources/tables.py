@@ -12,6 +12,9 @@ from tweetloom.sources.files import output_folder
 # A backlog of files is worked off in micro-batches of about this size.
 TRIGGER_BYTES = 64 << 30
 
+# Writer options for tables that are mostly free text, which Snappy leaves far larger.
+TEXT_HEAVY = {"compression": "zstd"}
+
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its declared schema."""
@@ -29,7 +32,7 @@ def watch_deliveries(spark: SparkSession, path: str, max_bytes: int = TRIGGER_BY
 
 
 def write_table(
-    rows: DataFrame, path: str, overwrite: bool = False, options: Mapping[str, int] | None = None
+    rows: DataFrame, path: str, overwrite: bool = False, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Write a table, with any `options` for the Parquet writer, and return it as read back."""
     spark = rows.sparkSession
